@@ -1,0 +1,57 @@
+"""Shared working storage. Everything lies below ``spark.checkpoint.dir``, so it outlives any executor."""
+
+import os
+import re
+import tempfile
+import uuid
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from forecourt.sources import storage
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+def qualify(spark: SparkSession, path: str) -> str:
+    """``path`` with an explicit file system, so that Spark and ``sources.storage`` mean the same place."""
+    path = os.fspath(path)
+    if re.match(r"[A-Za-z][A-Za-z0-9+.-]*:/", path):
+        return path
+    default_store = spark.sparkContext._jsc.hadoopConfiguration().get("fs.defaultFS")
+    if default_store.startswith("file:"):
+        return f"file://{os.path.abspath(path)}"
+    if not path.startswith("/"):
+        raise ValueError(f"Give an absolute path on {default_store}, not {path}")
+    return default_store.rstrip("/") + path
+
+
+def shared_root(spark: SparkSession) -> str:
+    """The folder that the session names for checkpoints. Only a local session may do without one."""
+    context = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if not root:
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
+            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
+        root = tempfile.mkdtemp(prefix="forecourt-")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(root)
+    return qualify(spark, root)
+
+
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """The path of a shared folder that nothing else uses."""
+    return storage.join(shared_root(spark), f"forecourt_{purpose}_{uuid.uuid4().hex[:12]}")
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into shared storage and cut their lineage."""
+    shared_root(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Like ``checkpoint``, but as Parquet: later joins see the true size and read only the columns they use."""
+    folder = new_folder(rows.sparkSession, "table")
+    rows.write.partitionBy(*partition_by).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -1,0 +1,77 @@
+"""File access that works alike on executors and in the application, for any store that Arrow supports.
+
+Spark's own readers skip empty files and names starting with an underscore, and cannot write a file
+byte for byte under a chosen name. Landing-zone work needs both.
+"""
+
+import json
+import posixpath
+import sys
+import uuid
+from collections.abc import Iterable
+from typing import Any
+from urllib.parse import quote
+
+import pyarrow as pa
+from pyarrow import fs
+from pyspark import cloudpickle
+
+# Tasks carry this module with them, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
+
+def join(folder: str, *names: str) -> str:
+    """A path below ``folder``."""
+    return "/".join((folder.rstrip("/"), *names))
+
+
+def _resolve(uri: str) -> tuple[fs.FileSystem, str]:
+    scheme, _, rest = uri.partition(":")
+    if uri.startswith("/"):
+        return fs.LocalFileSystem(), uri
+    if scheme == "file":
+        return fs.LocalFileSystem(), "/" + rest.lstrip("/")
+    return fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, safe='/:@')}")
+
+
+def list_folder(uri: str) -> list[tuple[str, bool]]:
+    """The name of each entry of a folder, and whether it is a folder itself. An absent folder has none."""
+    store, path = _resolve(uri)
+    if store.get_file_info(path).type != fs.FileType.Directory:
+        return []
+    entries = store.get_file_info(fs.FileSelector(path))
+    return sorted((entry.base_name, entry.type == fs.FileType.Directory) for entry in entries)
+
+
+def open_file(uri: str) -> pa.NativeFile:
+    """A seekable binary reader."""
+    store, path = _resolve(uri)
+    return store.open_input_file(path)
+
+
+def write_file(uri: str, blocks: Iterable[bytes]) -> None:
+    """Write under a hidden name, then rename: a lost or speculative task never leaves half a file in place."""
+    store, path = _resolve(uri)
+    folder = posixpath.dirname(path)
+    store.create_dir(folder)
+    draft = f"{folder}/.{uuid.uuid4().hex}.draft"
+    with store.open_output_stream(draft, compression=None) as sink:
+        for block in blocks:
+            sink.write(block)
+    store.move(draft, path)
+
+
+def write_json(uri: str, document: Any) -> None:
+    """Write a small JSON document."""
+    write_file(uri, [json.dumps(document, ensure_ascii=False).encode()])
+
+
+def read_json(uri: str) -> Any:
+    """Read a small JSON document; None if there is no such file."""
+    try:
+        with open_file(uri) as source:
+            return json.loads(source.read())
+    except FileNotFoundError:
+        return None
