@@ -31,7 +31,7 @@ CLEANING_RULES = {
             THEN replace(replace({_TRIM}, '.', ''), ',', '.')
         WHEN regexp_full_match({_TRIM}, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN {_TRIM}
         END AS DECIMAL(20, 3))""",
-    # Thousandths as a 128-bit integer. Half-up rounding of a / b is then (2 * a + b) // (2 * b).
+    # Thousandths as a 128-bit integer. Half-up rounding of a / b is then (2 * a // b + 1) // 2.
     "units": "(($) * 1000)::HUGEINT",
 }
 
