@@ -36,9 +36,10 @@ def share_pct(part: str, total: str) -> Column:
 
 def rounded_ratio(part: ColumnOrName, whole: ColumnOrName, digits: int, places: int, times: int = 1) -> Column:
     """The exact ``times * part / whole``, rounded half away from zero to ``decimal(digits, places)``."""
-    scaled, divisor = _exact(part) * (times * 10 ** (places + 1)), _exact(whole)
-    truncated = F.try_divide(scaled - F.try_mod(scaled, divisor), divisor)
-    return rounded(truncated * F.lit(Decimal(1).scaleb(-places - 1)), digits, places)
+    shift = 10 ** (places + 1)
+    scaled, divisor = _exact(part) * (times * shift), _exact(whole)
+    # Without the remainder, the quotient ends one digit after the last one kept, within Spark's six places.
+    return rounded(F.try_divide(scaled - F.try_mod(scaled, divisor), divisor * shift), digits, places)
 
 
 def rounded_percent(part: ColumnOrName, whole: ColumnOrName, digits: int, places: int) -> Column:

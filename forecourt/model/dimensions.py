@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.dates import half_year
 from forecourt.functions.identifiers import is_code, is_state
-from forecourt.functions.text import fold, smallest_filled
+from forecourt.functions.text import fold, name_key, smallest_filled
 from forecourt.model import labels
 from forecourt.model.settings import ModelSettings
 from forecourt.operators.joins import union_all
@@ -67,11 +67,11 @@ def products(product_rules: DataFrame) -> DataFrame:
 def sellers(declarations: DataFrame, seller_rules: DataFrame) -> DataFrame:
     """Every seller with a dated declaration. Without a rule it is its own company, in no group."""
     activity = (
-        declarations.where("month_start IS NOT NULL")
-        .groupBy("seller_key", "seller")
+        declarations.groupBy("seller")
         .agg(F.min("month_start").alias("first_month"), F.max("month_start").alias("last_month"))
-        # A minimum of text needs a sort, so it is taken over the spellings rather than over the rows.
-        .groupBy("seller_key")
+        .where("first_month IS NOT NULL")
+        # Keys and minimums of text are costly, so they are taken per spelling rather than per row.
+        .groupBy(name_key("seller").alias("seller_key"))
         .agg(
             F.min("seller").alias("seller"),
             F.min("first_month").alias("first_month"),

@@ -16,15 +16,22 @@ MODERATE_HHI = 1500
 HIGH_HHI = 2500
 
 
-def seller_balances(declarations: DataFrame, *extra: Column) -> DataFrame:
-    """The signed sum of each seller's eligible declarations per market, plus any ``extra`` aggregates.
+def seller_balances(declarations: DataFrame, **counted_flags: str) -> DataFrame:
+    """The signed sum of each seller's eligible declarations per market, and how many were adjustments.
 
-    Repeated declarations are summed, not dropped, and balances of zero or less stay.
+    Repeated declarations are summed, not dropped, and balances of zero or less stay. ``counted_flags`` names
+    further flags to count.
     """
+    # As a filter, eligibility would be pushed below the typing and parse every column a second time.
+    flags = {"negative_rows": "is_negative", **counted_flags}
     return (
-        declarations.where("eligible")
+        declarations.where("is_main")
         .groupBy(*MARKET, "seller_key")
-        .agg(F.sum("volume_litres").alias("net_litres"), F.count_if("is_negative").alias("negative_rows"), *extra)
+        .agg(
+            F.expr("sum(volume_litres) FILTER (WHERE eligible) AS net_litres"),
+            *(F.expr(f"count_if(eligible AND {flag}) AS {name}") for name, flag in flags.items()),
+        )
+        .where("net_litres IS NOT NULL")
     )
 
 
@@ -35,7 +42,7 @@ def with_companies(rows: DataFrame, seller_dim: DataFrame) -> DataFrame:
 
 def seller_net_volume(conformed: DataFrame, seller_dim: DataFrame) -> DataFrame:
     """The seller fact: balances with their company, and how many adjustments and repeats went into them."""
-    balances = seller_balances(conformed, F.count_if("repeated").alias("repeated_rows"))
+    balances = seller_balances(conformed, repeated_rows="repeated")
     return with_companies(balances, seller_dim).select(
         *(*MARKET, "seller_key", "company", "seller_group", "is_mapped", "net_litres"),
         cubic_metres("net_litres").alias("net_m3"),

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from forecourt.model import dimensions, mappings, market, marts, observations, prices, registry, volumes
 from forecourt.model.settings import DEFAULT_SETTINGS, ModelSettings
+from forecourt.operators.partitioning import spread
 from forecourt.sources import feeds
 from forecourt.sources.batches import RawBatch
 
@@ -125,7 +126,8 @@ class MarketModel:
 
     @cached_property
     def resolved_prices(self) -> DataFrame:
-        return observations.with_products(self.located_prices, self.product_rules)
+        raw_rows = spread(self.raw.rows(feeds.PRICE_SURVEY))
+        return observations.resolve(raw_rows, self.dim_municipality, self.product_rules, self.settings)
 
     @cached_property
     def conform_prices(self) -> DataFrame:
@@ -168,7 +170,8 @@ class MarketModel:
 
     @cached_property
     def mapped_declarations(self) -> DataFrame:
-        return volumes.mapped_declarations(self.typed_declarations, self.product_rules)
+        raw_rows = spread(self.raw.rows(feeds.SELLER_VOLUMES))
+        return volumes.resolve_declarations(raw_rows, self.product_rules, self.settings)
 
     @cached_property
     def conform_seller_volumes(self) -> DataFrame:

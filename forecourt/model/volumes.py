@@ -82,6 +82,11 @@ def mapped_declarations(declarations: DataFrame, product_rules: DataFrame) -> Da
     )
 
 
+def resolve_declarations(seller_volumes: DataFrame, product_rules: DataFrame, settings: ModelSettings) -> DataFrame:
+    """The three steps above: what can be known of a raw row without looking at other declarations."""
+    return mapped_declarations(in_period_or_undated(typed_declarations(seller_volumes), settings), product_rules)
+
+
 def conform_declarations(mapped: DataFrame) -> DataFrame:
     """Mapped declarations, keyed by month, state, source product and seller, with repeated keys flagged."""
     keyed = mapped.withColumn("row_key", row_key("month_start", "state", "source_product", "seller_key"))

@@ -1,0 +1,17 @@
+"""Parallelism for inputs that are small on disk but costly to process."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal the rows of a file scan out to all cores, but only if its splits would leave most of them idle.
+
+    Feeds compress so well that one split can hold a million rows to parse. A table of any real size has
+    more splits than there are cores and is returned as it is, without a shuffle.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    if 2 * scan.rdd.getNumPartitions() >= cores:
+        return scan
+    # A row's position in its split is the same on a retry, and no value in the data can skew it.
+    return scan.repartition(cores, F.monotonically_increasing_id())

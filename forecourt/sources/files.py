@@ -58,7 +58,7 @@ def from_folder(spark: SparkSession, root: str) -> DataFrame:
         try:
             with open_bytes({"uri": uri}) as stream:
                 digest = hashlib.file_digest(stream, "sha256")
-                yield {"uri": uri, "size_bytes": stream.tell(), "sha256": digest.hexdigest()}
+                yield {"uri": uri, "size_bytes": stream.seek(0, io.SEEK_END), "sha256": digest.hexdigest()}
         except OSError:
             yield {"uri": uri}
 
@@ -89,7 +89,11 @@ def open_bytes(file: Record) -> BinaryIO:
     """In a task: a seekable reader of one row's bytes."""
     if file.get("content") is not None:
         return io.BytesIO(file["content"])
-    return io.BufferedReader(storage.open_file(file["uri"]), BLOCK_BYTES)
+    source = storage.open_file(file["uri"])
+    if source.size() > BLOCK_BYTES:
+        return io.BufferedReader(source, BLOCK_BYTES)
+    with source:
+        return io.BytesIO(source.read())
 
 
 def map_files(

@@ -26,8 +26,7 @@ class MarketConcentration(StreamingJob):
         self.markets = KeyedTable(self.spark, self.path("markets"), MARKET)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        declarations = volumes.in_period_or_undated(volumes.typed_declarations(stream), self.settings)
-        return market.seller_balances(volumes.mapped_declarations(declarations, self.product_rules))
+        return market.seller_balances(volumes.resolve_declarations(stream, self.product_rules, self.settings))
 
     def apply(self, rows: DataFrame, step: int) -> None:
         if step in self.balances.steps():

@@ -43,7 +43,7 @@ def market_segments(municipal_mart: DataFrame, segments: int = 5, seed: int = 7)
         .sortWithinPartitions(*FEATURES)
         .select(array_to_vector(standardized).alias("features"), "count")
     )
-    fitted = KMeans(k=segments, seed=seed, weightCol="count", maxIter=100, tol=0.005).fit(points)
+    fitted = KMeans(k=segments, seed=seed, weightCol="count", maxIter=100, tol=0.005, solver="row").fit(points)
     centres = sorted(centre.tolist() for centre in fitted.clusterCenters())
     distances = F.array(
         *(sum((standardized[axis] - value) ** 2 for axis, value in enumerate(centre)) for centre in centres)

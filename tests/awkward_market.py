@@ -10,7 +10,7 @@ from pathlib import Path
 from tests.helpers import write_raw_tables
 
 STATES = ["AA"] * 6 + ["BB"] * 4 + [" aa", "cc", "NA", "N/A", "", None, "AA\n"]
-PLACES = ["São João"] * 4 + ["SAO JOAO ", "Pôrto D'Água", "PORTO D AGUA", "Ñandu", "SAO JOA", "São João", "", None]
+PLACES = ["São João"] * 4 + ["SAO JOAO ", "Pôrto D'Água", "PORTO D AGUA", "Ñandu", "SAO JOA", "Sa\u0303o Joa\u0303o", "", None]
 TAX_IDS = [f"00.000.00{n}/0001-0{n}" for n in range(8)] + ["00000001000101", "123", "ISENTO", "", None]
 BRANDS = ["ALFA", "alfa", " Beta", "BANDEIRA BRANCA", "Bandeira Branca", "Não Informada", "", " ", None]
 PRICES = ["5,49", "5,499", "5,50", "4,10", "6,005", "5.49", " 5,0005 "] * 4 + ["5.499", "54,90", "0", "-1,0", "n/d", "", None]
@@ -62,7 +62,7 @@ def write_awkward_market(folder: Path, seed: int = 1) -> str:
         return {
             "estado_sigla": pick(STATES),
             "municipio": pick(PLACES),
-            "revenda": pick(["Posto 1", " posto 1", "\U0001f697", "￮", None]),
+            "revenda": pick(["Posto 1", " posto 1", "\U0001f697", "\uffee", None]),
             "cnpj_da_revenda": pick(TAX_IDS),
             "nome_da_rua": pick(["Rua A ", "", None]),
             "numero_rua": pick(["1", None]),

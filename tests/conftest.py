@@ -4,8 +4,8 @@ import os
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
 
+from forecourt.session import session_builder
 from tests.awkward_market import write_awkward_market
 
 
@@ -13,14 +13,14 @@ from tests.awkward_market import write_awkward_market
 def spark(tmp_path_factory):
     """A local session in a time zone far from UTC, so that any dependence on it shows."""
     session = (
-        SparkSession.builder.master("local[*]")
+        session_builder()
+        .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "Pacific/Honolulu")
-        .config("spark.sql.codegen.cache.maxEntries", "2000")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .getOrCreate()

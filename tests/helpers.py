@@ -4,6 +4,7 @@ import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import datetime
+from functools import cache
 from pathlib import Path
 
 import duckdb
@@ -11,6 +12,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from forecourt.queries import sql
 from forecourt.sources.feeds import COLUMN_DICTIONARY, FEEDS, OUTLET_REGISTRY
 
 LOADED = datetime(2025, 1, 2, 3, 4, 5)
@@ -45,6 +47,17 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return database
 
 
+_shared_connection = cache(connect)
+
+
+def stated_result(data_dir: str, name: str) -> duckdb.DuckDBPyRelation:
+    """The result of a SQL statement of the library. It and its inputs are kept as tables for later tests."""
+    database = _shared_connection(data_dir)
+    for step in (*sql.inputs(name), name):
+        database.execute(f"CREATE TABLE IF NOT EXISTS {step} AS\n{sql.body(step)}")
+    return database.table(name)
+
+
 def _sort_key(row: Sequence) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [value for value in row if isinstance(value, float)]

@@ -1,11 +1,9 @@
 """Every query that has a SQL statement returns the same columns and rows as DuckDB does."""
 
-from functools import cache
-
 import pytest
 
 from forecourt.queries import incremental, landing, model, publishing, quality, reports, sql, studies
-from tests.helpers import assert_same_rows, connect
+from tests.helpers import assert_same_rows, connect, stated_result
 
 QUERIES = {
     name: query
@@ -14,16 +12,6 @@ QUERIES = {
     if name in sql.names() and query.__module__ == module.__name__
 }
 
-database_of = cache(connect)
-
-
-def stated_result(data_dir: str, name: str):
-    """The statement's result. Its inputs are kept as tables for the next test."""
-    database = database_of(data_dir)
-    for step in (*sql.inputs(name), name):
-        database.execute(f"CREATE TABLE IF NOT EXISTS {step} AS\n{sql.body(step)}")
-    return database.table(name)
-
 
 def check(spark, data_dir: str, name: str) -> None:
     actual, expected = QUERIES[name](spark, data_dir), stated_result(data_dir, name)
