@@ -14,6 +14,7 @@ from forecourt.functions.text import fold
 from forecourt.model import labels, mappings
 from forecourt.model.settings import ModelSettings
 from forecourt.operators.joins import lookup
+from forecourt.operators.parsing import parsed_once
 from forecourt.operators.ranking import first_per_key
 from forecourt.operators.repeats import flag_survivors
 
@@ -48,7 +49,7 @@ def typed(price_survey: DataFrame, *keep: str) -> DataFrame:
 
 def in_period(observations: DataFrame, settings: ModelSettings) -> DataFrame:
     """The observations dated within the analysis years."""
-    return observations.where(settings.covers(F.year("obs_date")))
+    return parsed_once(observations, "obs_date").where(settings.covers(F.year("obs_date")))
 
 
 def locate(observations: DataFrame, municipalities: DataFrame) -> DataFrame:

@@ -20,8 +20,7 @@ class ModelSettings:
 
     def covers(self, year: Column) -> Column:
         """Whether the year is analysed; null for a null year."""
-        # Unlike ``between``, a list evaluates the year (usually a parsed date) only once.
-        return year.isin(*range(self.first_year, self.last_year + 1))
+        return year.between(self.first_year, self.last_year)
 
 
 DEFAULT_SETTINGS = ModelSettings()

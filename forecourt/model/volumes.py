@@ -9,6 +9,7 @@ from forecourt.functions.numbers import parse_amount, parse_integer
 from forecourt.functions.text import fold, name_key
 from forecourt.model import labels, mappings
 from forecourt.model.settings import ModelSettings
+from forecourt.operators.parsing import parsed_once
 from forecourt.operators.repeats import flag_repeats
 
 # The product that a row of each municipal feed means when it names none.
@@ -21,7 +22,7 @@ def typed_sales(gasoline: DataFrame, ethanol: DataFrame, settings: ModelSettings
     united = gasoline.fillna({"produto": GASOLINE_FEED_PRODUCT}).unionByName(
         ethanol.fillna({"produto": ETHANOL_FEED_PRODUCT}), allowMissingColumns=True
     )
-    return united.select(
+    sales = united.select(
         F.col("arquivo_origem").alias("source_file"),
         parse_integer("ano").alias("year"),
         fold("grande_regiao").alias("region"),
@@ -30,7 +31,8 @@ def typed_sales(gasoline: DataFrame, ethanol: DataFrame, settings: ModelSettings
         F.trim("municipio").alias("municipality"),
         fold("produto").alias("source_product"),
         parse_amount("vendas").alias("volume_litres"),
-    ).where(settings.covers(F.col("year")))
+    )
+    return parsed_once(sales, "year").where(settings.covers(F.col("year")))
 
 
 def mapped_sales(sales: DataFrame, product_rules: DataFrame) -> DataFrame:
@@ -62,7 +64,8 @@ def typed_declarations(seller_volumes: DataFrame) -> DataFrame:
 
 def in_period_or_undated(declarations: DataFrame, settings: ModelSettings) -> DataFrame:
     """Drop declarations of other years. Undated ones stay, so that the quality audit can count them."""
-    return declarations.where(F.coalesce(settings.covers(F.year("month_start")), F.lit(True)))
+    wanted = F.isnull("month_start") | settings.covers(F.year("month_start"))
+    return parsed_once(declarations, "month_start").where(wanted)
 
 
 def mapped_declarations(declarations: DataFrame, product_rules: DataFrame) -> DataFrame:

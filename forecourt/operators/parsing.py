@@ -1,4 +1,4 @@
-"""Parallelism for inputs that are small on disk but costly to process."""
+"""Keeping the parsing of raw text, the costliest step of most plans, parallel and single."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,3 +15,12 @@ def spread(scan: DataFrame) -> DataFrame:
         return scan
     # A row's position in its split is the same on a retry, and no value in the data can skew it.
     return scan.repartition(cores, F.monotonically_increasing_id())
+
+
+def parsed_once(rows: DataFrame, column: str) -> DataFrame:
+    """The same rows, but later filters on ``column`` use its value instead of deriving it again.
+
+    Spark pushes a filter below a projection by copying the expression, which for parsed text doubles the
+    work and prunes nothing. It does not push one below a generator.
+    """
+    return rows.withColumn(column, F.explode(F.array(column)))

@@ -9,6 +9,7 @@ from forecourt.model.settings import DEFAULT_SETTINGS
 from forecourt.model.tables import CONFORMED_TABLES
 from forecourt.operators import profiling
 from forecourt.operators.checks import AnyRule
+from forecourt.operators.parsing import spread
 from forecourt.quality import accounting, crosswalks, rules
 from forecourt.queries.model import open_model
 from forecourt.sources.feeds import (
@@ -73,7 +74,7 @@ def frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_raw_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """A cheap profile of the published feeds' text columns, over all batches."""
-    tables = {feed.table: read_table(spark, data_dir, feed.table) for feed in FEEDS if not feed.hand_kept}
+    tables = {feed.table: spread(read_table(spark, data_dir, feed.table)) for feed in FEEDS if not feed.hand_kept}
     return profiling.profile_text_approximately(tables)
 
 

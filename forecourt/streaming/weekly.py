@@ -35,6 +35,10 @@ class WeeklyPrices(StreamingJob):
         self.weeks = KeyedTable(self.spark, self.path("weeks"), MUNICIPAL_WEEK)
         self._journal = AppendLog(self.spark, self.path("journal"))
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        resolved = observations.resolve(stream, self.municipalities, self.product_rules, self.settings)
+        return resolved.select(*CONTEST_KEY, *SURVIVOR_ORDER)
+
     def apply(self, rows: DataFrame, step: int) -> None:
         if step not in self._journal.steps():
             self._journal.append(step, self._changes_of_survivor(rows).sortWithinPartitions("week_start"))
@@ -49,8 +53,7 @@ class WeeklyPrices(StreamingJob):
     def result(self) -> DataFrame:
         return self.weeks.read()
 
-    def _changes_of_survivor(self, raw_rows: DataFrame) -> DataFrame:
-        resolved = observations.resolve(raw_rows, self.municipalities, self.product_rules, self.settings)
+    def _changes_of_survivor(self, resolved: DataFrame) -> DataFrame:
         challengers = prices.with_calendar(observations.survivors(resolved)).select(*_OBSERVATION, F.lit(1).alias("change"))
         if not self._journal.steps():
             return challengers

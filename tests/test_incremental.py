@@ -91,7 +91,7 @@ def test_a_late_row_displaces_a_survivor_and_can_empty_its_week(spark, lookups,
         [observation("not a day", "1")],
     ]
     for step, rows in enumerate(arrivals):
-        job.apply(spark.createDataFrame(raw_table("price_survey", rows)), step)
+        job.apply(job.prepare(spark.createDataFrame(raw_table("price_survey", rows))), step)
     assert values(job.result(), "week_start", "median_price") == [(date(2023, 1, 9), 9), (date(2023, 1, 16), Decimal("4.3"))]
     assert values(job.weeks.changed_keys(1), "week_start") == [date(2023, 1, 2), date(2023, 1, 9)]
 
