@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from forecourt.functions.delimited import split_fields, split_records
 from forecourt.functions.numbers import parse_integer
 from forecourt.sources.documents import describe_documents
-from forecourt.sources.files import has_ending, is_readable
+from forecourt.sources.files import BYTES, has_ending, is_readable
 from forecourt.sources.members import read_all_members
 
 # The published headers, in lower case, under which files state the period that they cover.
@@ -31,7 +31,9 @@ def header_names(files: DataFrame) -> DataFrame:
     return (
         _blocks(files, headers_only=True)
         .select("relative_path", "member", fields)
-        .selectExpr("relative_path", "member", "pos + 1 AS ordinal", "col.header AS raw_name", "col.column_names AS column_name")
+        .selectExpr(
+            "relative_path", "member", "pos + 1 AS ordinal", "col.header AS raw_name", "col.column_names AS column_name"
+        )
     )
 
 
@@ -83,7 +85,7 @@ def technical_manifest(files: DataFrame, fast: bool = False) -> DataFrame:
 
 def _blocks(files: DataFrame, headers_only: bool) -> DataFrame:
     delimited = files.where(is_readable() & (has_ending(".csv") | has_ending(".zip")))
-    sources = delimited.select("relative_path", "content", "uri", has_ending(".zip").alias("is_archive"))
+    sources = delimited.select("relative_path", *BYTES, has_ending(".zip").alias("is_archive"))
     return read_all_members(sources, ["relative_path"], headers_only)
 
 
@@ -108,7 +110,9 @@ def _audit_members(files: DataFrame, fast: bool) -> DataFrame:
                 "year_at": F.array_position(titles, YEAR_HEADER).cast("int"),
             }
         )
-        .withColumns({"periods": _values_under("period_at"), "years": F.transform(_values_under("year_at"), parse_integer)})
+        .withColumns(
+            {"periods": _values_under("period_at"), "years": F.transform(_values_under("year_at"), parse_integer)}
+        )
     )
     return blocks.groupBy(*_LAYOUT).agg(
         (F.lit(None).cast("bigint") if fast else F.sum(F.array_size("records"))).alias("row_count"),

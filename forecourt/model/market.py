@@ -58,7 +58,8 @@ def positive(balances: DataFrame) -> DataFrame:
 
 def seller_share_rank(balances: DataFrame, seller_dim: DataFrame) -> DataFrame:
     """Each seller's share of, and place in, the positive volume of its market."""
-    ranked = rank_by_size(positive(balances).select(*MARKET, "seller_key", "net_litres"), MARKET, "net_litres", "seller_key")
+    sold = positive(balances).select(*MARKET, "seller_key", "net_litres")
+    ranked = rank_by_size(sold, MARKET, "net_litres", "seller_key")
     return with_companies(ranked, seller_dim).select(
         *(*MARKET, "seller_key", "company", "net_litres"),
         F.col("total").cast(LITRES_TYPE).alias("positive_litres"),

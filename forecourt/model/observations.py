@@ -14,9 +14,9 @@ from forecourt.functions.text import fold
 from forecourt.model import labels, mappings
 from forecourt.model.settings import ModelSettings
 from forecourt.operators.joins import lookup
-from forecourt.operators.parsing import parsed_once
 from forecourt.operators.ranking import first_per_key
 from forecourt.operators.repeats import flag_survivors
+from forecourt.operators.workload import parsed_once
 
 NATURAL_KEY = ("tax_id", "source_product", "obs_date")
 

@@ -9,8 +9,8 @@ from forecourt.functions.numbers import parse_amount, parse_integer
 from forecourt.functions.text import fold, name_key
 from forecourt.model import labels, mappings
 from forecourt.model.settings import ModelSettings
-from forecourt.operators.parsing import parsed_once
 from forecourt.operators.repeats import flag_repeats
+from forecourt.operators.workload import parsed_once
 
 # The product that a row of each municipal feed means when it names none.
 GASOLINE_FEED_PRODUCT = "GASOLINA C"

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.operators.components import link_by_shared_key
+from forecourt.operators.workload import across_cores
 
 # Deletion variants grow with a power of the length, so longer texts are matched by segments instead.
 LONGEST_FOR_DELETIONS = 40
@@ -18,42 +19,37 @@ def one_edit_links(texts: DataFrame, node: str, text: str) -> DataFrame:
     then some tail. Each text emits all its (head, tail) splits, so any two texts that share a split are
     linked and nothing needs verifying. Splits are hashed, which keeps the shuffle linear in the length.
     """
-    splits = texts.selectExpr(
-        node, f"`{text}` AS _text", f"explode(sequence(0, 2 * length(`{text}`))) AS _split"
-    ).selectExpr(
-        node,
-        "left(_text, _split div 2) AS _head",
-        "substring(_text, (_split + 1) div 2 + 1) AS _tail",
+    splits = (
+        across_cores(texts, node)
+        .selectExpr(node, f"`{text}` AS _text", f"explode(sequence(0, 2 * length(`{text}`))) AS _split")
+        .selectExpr(node, "left(_text, _split div 2) AS _head", "substring(_text, (_split + 1) div 2 + 1) AS _tail")
     )
     signature = F.expr("unhex(md5(concat(length(_head), ':', _head, _tail))) AS _signature")
     return link_by_shared_key(splits.select(node, signature), node, "_signature")
 
 
-def similar_texts(probes: DataFrame, targets: DataFrame, keys: Sequence[str], text: str, max_distance: int) -> DataFrame:
+def similar_texts(
+    probes: DataFrame, targets: DataFrame, keys: Sequence[str], text: str, max_distance: int
+) -> DataFrame:
     """All pairs with equal ``keys`` within a Levenshtein distance: the keys, ``text``, ``match`` and ``distance``.
 
     Short texts that are close have a common subsequence reachable by ``max_distance`` deletions from each.
     A long text cut into ``max_distance + 1`` segments keeps one of them intact, nearly in place (Li et al.,
     "Pass-Join", 2011). Both filters are lossless; their few candidates are verified on the whole texts.
     """
-    tasks = probes.sparkSession.sparkContext.defaultParallelism
 
-    def distinct_texts(rows: DataFrame) -> DataFrame:
-        # Each row grows into hundreds of signatures, so the few bytes are spread before that happens.
-        return rows.select(*keys, F.col(text).alias("_text")).distinct().repartition(tasks, "_text")
+    def signatures(rows: DataFrame, slack: int) -> DataFrame:
+        """A target's length decides the method, so a probe near the limit uses both."""
+        texts = across_cores(rows.select(*keys, F.col(text).alias("_text")).distinct(), "_text")
+        short = texts.where(F.length("_text") <= LONGEST_FOR_DELETIONS + slack)
+        long = texts.where(F.length("_text") > LONGEST_FOR_DELETIONS - slack)
+        return _deletions(short, max_distance).unionByName(_segments(long, max_distance, slack))
 
-    probe_texts, target_texts = distinct_texts(probes), distinct_texts(targets)
-    length = F.length("_text")
-    probe_signatures = _deletions(probe_texts.where(length <= LONGEST_FOR_DELETIONS + max_distance), max_distance).union(
-        _segments(probe_texts.where(length > LONGEST_FOR_DELETIONS - max_distance), max_distance, max_distance)
-    )
-    target_signatures = _deletions(target_texts.where(length <= LONGEST_FOR_DELETIONS), max_distance).union(
-        _segments(target_texts.where(length > LONGEST_FOR_DELETIONS), max_distance, 0)
-    )
     # Spark's size estimate does not see the growth into signatures, so a broadcast is ruled out.
-    matches = target_signatures.withColumnRenamed("_text", "match").hint("merge")
+    matches = signatures(targets, 0).withColumnRenamed("_text", "match").hint("merge")
     return (
-        probe_signatures.join(matches, [*keys, "_signature"])
+        signatures(probes, max_distance)
+        .join(matches, [*keys, "_signature"])
         .select(*keys, F.col("_text").alias(text), "match")
         .distinct()
         .withColumn("distance", F.levenshtein(text, "match", max_distance))

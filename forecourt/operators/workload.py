@@ -1,4 +1,4 @@
-"""Keeping the parsing of raw text, the costliest step of most plans, parallel and single."""
+"""Help for steps whose cost Spark cannot see, since it sizes tasks and moves filters by bytes alone."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +17,11 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores, F.monotonically_increasing_id())
 
 
+def across_cores(rows: DataFrame, unique_key: str) -> DataFrame:
+    """Give every core a share of rows that are tiny but each stand for much work, such as a file to read."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, unique_key)
+
+
 def parsed_once(rows: DataFrame, column: str) -> DataFrame:
     """The same rows, but later filters on ``column`` use its value instead of deriving it again.
 

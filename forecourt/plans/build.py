@@ -31,7 +31,9 @@ FACT_VIEWS = {
 }
 
 
-def build_model(namespace: Namespace, settings: ModelSettings = DEFAULT_SETTINGS, batch_id: str | None = None) -> DataFrame:
+def build_model(
+    namespace: Namespace, settings: ModelSettings = DEFAULT_SETTINGS, batch_id: str | None = None
+) -> DataFrame:
     """Publish the model of a batch stored in the namespace, by default the current one. Returns the stage counts."""
     return publish_model(open_batch(namespace, batch_id), namespace, settings)
 
@@ -71,7 +73,9 @@ def published_model(namespace: Namespace) -> MarketModel:
         raise BatchError(f"{namespace.name} holds no complete model; run the build")
     settings = ModelSettings(**{field.name: run[field.name] for field in fields(ModelSettings)})
     model = MarketModel(open_batch(namespace, run["batch_id"]), settings)
-    in_parallel(namespace.spark, lambda table: model.use_stored(table, namespace.read(table).drop(BATCH_ID)), MODEL_TABLES)
+    in_parallel(
+        namespace.spark, lambda table: model.use_stored(table, namespace.read(table).drop(BATCH_ID)), MODEL_TABLES
+    )
     return model
 
 
@@ -106,7 +110,9 @@ def model_row_counts(namespace: Namespace) -> DataFrame:
         rows.agg(
             F.lit(table).alias("table_name"),
             F.count("*").alias("row_count"),
-            F.expr("count_if(enough_coverage)" if "enough_coverage" in rows.columns else "bigint(NULL)").alias("covered_rows"),
+            F.expr(
+                "count_if(enough_coverage)" if "enough_coverage" in rows.columns else "bigint(NULL)"
+            ).alias("covered_rows"),
             F.lit(model.raw.batch_id).alias("batch_id"),
         )
         for table, rows in model.tables().items()

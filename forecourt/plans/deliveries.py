@@ -5,13 +5,19 @@ a plain column, and one append carries any number of them. Loading again skips t
 already has. Nothing is loaded from a delivery with an invalid file or a rejected archive.
 """
 
-from collections.abc import Iterable
-from datetime import datetime
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.landing.expected import SOURCE_FEEDS, examine_inputs, of_successful_deliveries, with_bytes
+from forecourt.landing.expected import (
+    ALL_KINDS,
+    ARCHIVES,
+    SOURCE_FEEDS,
+    examine_inputs,
+    of_successful_deliveries,
+    with_bytes,
+)
 from forecourt.operators.profiling import profile_columns
 from forecourt.plans.parallel import in_parallel
 from forecourt.sources import headers, scratch
@@ -31,11 +37,12 @@ def load_archives(namespace: Namespace, feed: Feed, expected: DataFrame, files:
     Every member is read by its own header, and columns that the feed does not know are kept.
     """
     pattern = next(pattern for pattern, candidate in SOURCE_FEEDS.items() if candidate is feed)
-    archives = _sound_inputs(expected, files, feed.encoding).where(F.col("is_archive") & F.col("source").rlike(pattern))
+    inputs = _sound_inputs(expected, files, ARCHIVES, feed.encoding)
+    archives = inputs.where(F.col("is_archive") & F.col("source").rlike(pattern))
     delivered = archives.select(F.explode(_column_names())).distinct()
     columns = dict.fromkeys([*feed.columns, *sorted(name for (name,) in delivered.collect())])
     table = f"delivered_{feed.table}"
-    _append(namespace, table, _blocks(_not_loaded(archives, namespace, table), files), columns, utc_now())
+    _append(namespace, table, _blocks(_not_loaded(archives, namespace, table), files), columns)
     return namespace.read(table)
 
 
@@ -45,19 +52,13 @@ def load_plain_files(namespace: Namespace, expected: DataFrame, files: DataFrame
     The backlog is worked off in ``loads`` ranges of delivery ids, so that a failure loses only one of them.
     A load brings just the columns of its own files; the table's schema grows to hold them all.
     """
-    spark = namespace.spark
-    plain = _sound_inputs(expected, files, "UTF-8").where("kind = 'csv'")
-    first, last = plain.agg(F.min("delivery_id"), F.max("delivery_id")).first()
-    plain = plain.withColumn("load", F.width_bucket("delivery_id", F.lit(first), F.lit(last) + 1.0, loads))
+    plain = _in_loads(_sound_inputs(expected, files, ALL_KINDS, "UTF-8").where("kind = 'csv'"), loads)
     header_fields = plain.select("source", "load", F.explode_outer(_column_names()).alias("column_name"))
-
+    columns_per_load = header_fields.groupBy("source", "load").agg(F.sort_array(F.collect_set("column_name")))
     schemas: dict[str, dict[int, list[str]]] = {}
-    for source, load, names in sorted(header_fields.groupBy("source", "load").agg(F.collect_set("column_name")).collect()):
-        schemas.setdefault(source, {})[load] = sorted(names)
+    for source, load, names in sorted(columns_per_load.collect()):
+        schemas.setdefault(source, {})[load] = names
     tables = dict(zip(schemas, headers.column_names(f"delivered {source}" for source in schemas), strict=True))
-    presence = header_fields.groupBy("source", "column_name").agg(F.count("*").alias("files_with_column"))
-    if not tables:
-        return presence.selectExpr("*", "0L AS row_count", "0L AS filled_count", "0L AS distinct_count")
 
     # The zone is scanned once; each append then reads only its own part.
     blocks = scratch.materialize(_blocks(plain, files, "load"), partition_by=["source", "load"])
@@ -65,23 +66,37 @@ def load_plain_files(namespace: Namespace, expected: DataFrame, files: DataFrame
     def load_source(source: str) -> None:
         for load, columns in schemas[source].items():
             part = blocks.where((F.coalesce("source", F.lit("")) == source) & (F.col("load") == load))
-            _append(namespace, tables[source], _not_loaded(part, namespace, tables[source]), columns, utc_now())
+            _append(namespace, tables[source], _not_loaded(part, namespace, tables[source]), columns)
+
+    in_parallel(namespace.spark, load_source, tables)
+    return _describe_columns({source: namespace.read(table) for source, table in tables.items()}, header_fields)
+
+
+def _sound_inputs(expected: DataFrame, files: DataFrame, kinds: Sequence[str], encoding: str) -> DataFrame:
+    inputs = examine_inputs(expected, files, kinds=kinds, encoding=encoding, delimiter=DELIMITER)
+    return of_successful_deliveries(scratch.materialize(inputs))
+
 
-    in_parallel(spark, load_source, tables)
-    stored = {source: namespace.read(table) for source, table in tables.items()}
-    data_columns = {source: rows.drop(*_RESERVED) for source, rows in stored.items()}
-    profiles = profile_columns(data_columns, blank_is_missing=False).selectExpr(
+def _in_loads(inputs: DataFrame, loads: int) -> DataFrame:
+    first, last = inputs.agg(F.zeroifnull(F.min("delivery_id")), F.zeroifnull(F.max("delivery_id"))).first()
+    return inputs.withColumn("load", F.expr(f"(delivery_id - {first}) div {(last - first) // loads + 1}"))
+
+
+def _describe_columns(stored: Mapping[str, DataFrame], header_fields: DataFrame) -> DataFrame:
+    presence = header_fields.groupBy("source", "column_name").agg(F.count("*").alias("files_with_column"))
+    if not stored:
+        return presence.selectExpr("*", "0L AS row_count", "0L AS filled_count", "0L AS distinct_count")
+    delivered = {source: rows.drop(*_RESERVED) for source, rows in stored.items()}
+    profiles = profile_columns(delivered, blank_is_missing=False).selectExpr(
         "table_name AS source",
         "trim(TRAILING '_' FROM column_name) AS column_name",
-        *("row_count", "row_count - missing_count AS filled_count", "distinct_count"),
+        "row_count",
+        "row_count - missing_count AS filled_count",
+        "distinct_count",
     )
     return presence.join(profiles, ["source", "column_name"])
 
 
-def _sound_inputs(expected: DataFrame, files: DataFrame, encoding: str) -> DataFrame:
-    return of_successful_deliveries(scratch.materialize(examine_inputs(expected, files, encoding, DELIMITER)))
-
-
 def _column_names() -> Column:
     return F.flatten("members.column_names")
 
@@ -101,7 +116,7 @@ def _blocks(inputs: DataFrame, files: DataFrame, *extra: str) -> DataFrame:
     return read_members(with_bytes(inputs.select(*keep, "is_archive", "members"), files), keep, DELIMITER)
 
 
-def _append(namespace: Namespace, table: str, blocks: DataFrame, columns: Iterable[str], loaded_at: datetime) -> None:
+def _append(namespace: Namespace, table: str, blocks: DataFrame, columns: Iterable[str]) -> None:
     rows = records(blocks, {name: stored_name(name, _RESERVED) for name in columns}, [*ORIGIN, "source"], DELIMITER)
     located = rows.withColumn(SOURCE_FILE, F.concat_ws("!/", "relative_path", "member"))
-    namespace.append(table, stamp_lineage(located, F.col("source"), _batch_id(), loaded_at).drop("source"))
+    namespace.append(table, stamp_lineage(located, F.col("source"), _batch_id(), utc_now()).drop("source"))

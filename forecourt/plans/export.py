@@ -10,7 +10,9 @@ from forecourt.reports.suite import DEFAULT_FOCUS, ReportFocus, standard_reports
 from forecourt.sources.namespace import Namespace
 
 
-def export_reports(namespace: Namespace, target: Namespace | None = None, focus: ReportFocus = DEFAULT_FOCUS) -> DataFrame:
+def export_reports(
+    namespace: Namespace, target: Namespace | None = None, focus: ReportFocus = DEFAULT_FOCUS
+) -> DataFrame:
     """Replace the tables ``report_<name>`` in ``target``, by default beside the model, and describe each export."""
     model = published_model(namespace)
     reports = standard_reports(model, focus)
@@ -19,6 +21,8 @@ def export_reports(namespace: Namespace, target: Namespace | None = None, focus:
     def export(name: str) -> DataFrame:
         stored = (target or namespace).publish(f"report_{name}", reports[name]().select("*", batch_id))
         states = F.count_distinct("state") if "state" in stored.columns else F.lit(None).cast("bigint")
-        return stored.agg(F.lit(name).alias("report"), F.count("*").alias("row_count"), states.alias("states"), batch_id)
+        return stored.agg(
+            F.lit(name).alias("report"), F.count("*").alias("row_count"), states.alias("states"), batch_id
+        )
 
     return union_all(in_parallel(namespace.spark, export, reports))

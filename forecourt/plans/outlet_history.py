@@ -30,7 +30,9 @@ def batch_changes(entries: DataFrame, batch_ids: Sequence[str]) -> DataFrame:
     differing = ", ".join(f"if(old.{name} <=> new.{name}, NULL, '{name}')" for name in sorted(OUTLET_ATTRIBUTES))
     later = F.col("later")
     return (
-        versions.selectExpr("tax_id", "stack(2, position, version, NULL, position + 1, NULL, version) AS (later, new, old)")
+        versions.selectExpr(
+            "tax_id", "stack(2, position, version, NULL, position + 1, NULL, version) AS (later, new, old)"
+        )
         .where(later.between(2, len(batch_ids)))
         .groupBy("tax_id", "later")
         .agg(F.max("old").alias("old"), F.max("new").alias("new"))
@@ -39,7 +41,9 @@ def batch_changes(entries: DataFrame, batch_ids: Sequence[str]) -> DataFrame:
             F.element_at(order, later).alias("batch_id"),
             "tax_id",
             F.element_at(order, later - 1).alias("previous_batch_id"),
-            F.expr("CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed' ELSE 'changed' END AS change_kind"),
+            F.expr(
+                "CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed' ELSE 'changed' END AS change_kind"
+            ),
             F.expr(f"if(old IS NULL OR new IS NULL, array(), array_compact(array({differing}))) AS changed_columns"),
             F.col("old.brand").alias("old_brand"),
             F.col("new.brand").alias("new_brand"),
@@ -68,7 +72,9 @@ class OutletTable:
 
     def merge(self, batch_id: str, outlets: DataFrame) -> None:
         """Merge one batch, given as one row per tax id. A batch that was merged before changes nothing."""
-        arriving = outlets.select("tax_id", F.struct(*OUTLET_ATTRIBUTES, F.lit(batch_id).alias("batch_id")).alias("new"))
+        arriving = outlets.select(
+            "tax_id", F.struct(*OUTLET_ATTRIBUTES, F.lit(batch_id).alias("batch_id")).alias("new")
+        )
         merged = (
             self.read()
             .join(arriving, "tax_id", "full")

@@ -26,7 +26,11 @@ class MonthlyPriceFact:
     """
 
     def __init__(
-        self, folder: str, municipalities: DataFrame, product_rules: DataFrame, settings: ModelSettings = DEFAULT_SETTINGS
+        self,
+        folder: str,
+        municipalities: DataFrame,
+        product_rules: DataFrame,
+        settings: ModelSettings = DEFAULT_SETTINGS,
     ):
         self.spark = municipalities.sparkSession
         self.municipalities = municipalities

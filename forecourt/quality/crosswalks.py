@@ -38,7 +38,9 @@ def names(columns: RawColumns) -> DataFrame:
 
 def amounts(columns: RawColumns) -> DataFrame:
     """Each price or volume with the number that it is read as."""
-    return _spellings(columns).select("source_column", "raw_value", parse_amount("raw_value").alias("amount"), "row_count")
+    return _spellings(columns).select(
+        "source_column", "raw_value", parse_amount("raw_value").alias("amount"), "row_count"
+    )
 
 
 def dates(days: RawColumns, months: RawColumns) -> DataFrame:
@@ -59,12 +61,16 @@ def identifiers(tax_ids: RawColumns, codes: RawColumns, years: RawColumns, setti
         "code": (codes, code, is_code(code)),
         "year": (years, year.cast("string"), settings.covers(year)),
     }
-    values = union_all(_values(rows, column, kind) for kind, (columns, _, _) in kinds.items() for rows, column in columns)
+    values = union_all(
+        _values(rows, column, kind) for kind, (columns, _, _) in kinds.items() for rows, column in columns
+    )
     label = F.col("source_column")
     return _count(values).select(
         label.alias("kind"),
         "raw_value",
         F.coalesce(*(F.when(label == kind, cleaned) for kind, (_, cleaned, _) in kinds.items())).alias("cleaned"),
-        F.coalesce(*(F.when(label == kind, valid) for kind, (_, _, valid) in kinds.items()), F.lit(False)).alias("is_valid"),
+        F.coalesce(
+            *(F.when(label == kind, valid) for kind, (_, _, valid) in kinds.items()), F.lit(False)
+        ).alias("is_valid"),
         "row_count",
     )

@@ -88,7 +88,8 @@ def _tally(table: str, rows: DataFrame, phrases: Mapping[str, str], domains: Map
 
     def counts(name: str) -> Column:
         value = f"CAST(`{name}` AS string)"
-        violates = f"`{name}` IS NOT NULL AND ({domains.get(phrases[name], 'TRUE').replace('$value', value)}) IS NOT TRUE"
+        test = domains.get(phrases[name], "TRUE").replace("$value", value)
+        violates = f"`{name}` IS NOT NULL AND ({test}) IS NOT TRUE"
         return F.struct(
             F.lit(name).alias("column_name"),
             F.expr(value if name in product_columns else "string(NULL)").alias("product"),

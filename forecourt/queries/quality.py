@@ -9,7 +9,7 @@ from forecourt.model.settings import DEFAULT_SETTINGS
 from forecourt.model.tables import CONFORMED_TABLES
 from forecourt.operators import profiling
 from forecourt.operators.checks import AnyRule
-from forecourt.operators.parsing import spread
+from forecourt.operators.workload import spread
 from forecourt.quality import accounting, crosswalks, rules
 from forecourt.queries.model import open_model
 from forecourt.sources.feeds import (
@@ -38,7 +38,9 @@ def clean_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_decimals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every published price and volume with the number it is read as."""
-    prices, sellers, *sales = _read(spark, data_dir, PRICE_SURVEY, SELLER_VOLUMES, MUNICIPAL_GASOLINE, MUNICIPAL_ETHANOL)
+    prices, sellers, *sales = _read(
+        spark, data_dir, PRICE_SURVEY, SELLER_VOLUMES, MUNICIPAL_GASOLINE, MUNICIPAL_ETHANOL
+    )
     return crosswalks.amounts(
         [(prices, "valor_de_venda"), (sellers, "qtd_produto_liquido"), *((rows, "vendas") for rows in sales)]
     )
@@ -53,7 +55,9 @@ def clean_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_identifiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every published tax id, municipality code and year, cleaned and judged."""
-    prices, outlets, *sales = _read(spark, data_dir, PRICE_SURVEY, OUTLET_REGISTRY, MUNICIPAL_GASOLINE, MUNICIPAL_ETHANOL)
+    prices, outlets, *sales = _read(
+        spark, data_dir, PRICE_SURVEY, OUTLET_REGISTRY, MUNICIPAL_GASOLINE, MUNICIPAL_ETHANOL
+    )
     return crosswalks.identifiers(
         tax_ids=[(prices, "cnpj_da_revenda"), (outlets, "cnpj")],
         codes=[(rows, "codigo_ibge") for rows in sales],

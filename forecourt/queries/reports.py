@@ -56,7 +56,9 @@ def evidence_extracts(
     states: Sequence[str] | None = None,
 ) -> DataFrame:
     """The figures behind written findings: leaders of a year and of a month, and the followed groups."""
-    return competition.evidence_extracts(open_model(spark, data_dir).company_balances, year, month, product, groups, states)
+    return competition.evidence_extracts(
+        open_model(spark, data_dir).company_balances, year, month, product, groups, states
+    )
 
 
 def top_brands(spark: SparkSession, data_dir: str) -> DataFrame:

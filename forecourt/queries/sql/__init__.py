@@ -10,7 +10,8 @@ from importlib import resources
 
 from forecourt.functions.text import ACCENTED_LETTERS, PLAIN_LETTERS
 
-_FOLD = f"upper(trim(translate(coalesce($, ''), '{ACCENTED_LETTERS}{ACCENTED_LETTERS.lower()}', '{PLAIN_LETTERS * 2}'), ' '))"
+_LETTERS = f"'{ACCENTED_LETTERS}{ACCENTED_LETTERS.lower()}', '{PLAIN_LETTERS * 2}'"
+_FOLD = f"upper(trim(translate(coalesce($, ''), {_LETTERS}), ' '))"
 _TRIM = "trim($, ' ')"
 
 CLEANING_RULES = {

@@ -12,7 +12,7 @@ from typing import Any, NoReturn
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
-from forecourt.sources.files import Record, map_files, open_bytes
+from forecourt.sources.files import BYTES, Record, map_files, open_bytes
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -22,7 +22,7 @@ _SHAPE = "top_level_type string, top_level_keys array<string>, data_records bigi
 
 def describe_documents(files: DataFrame) -> DataFrame:
     """Per file: the document's type (or ``invalid``) and, for an object, its keys and those of its ``data`` list."""
-    return map_files(files.select("relative_path", "content", "uri"), _shape, ["relative_path"], _SHAPE)
+    return map_files(files.select("relative_path", *BYTES), _shape, ["relative_path"], _SHAPE)
 
 
 def _shape(file: Record) -> Iterator[Record]:
@@ -33,15 +33,12 @@ def _shape(file: Record) -> Iterator[Record]:
         yield {"top_level_type": "invalid"}
         return
     shape = {"top_level_type": _TYPE_NAMES[type(document)]}
-    match document:
-        case {"data": [dict(first), *_] as data}:
-            yield shape | {"top_level_keys": _keys(document), "data_records": len(data), "data_sample_keys": _keys(first)}
-        case {"data": list(data)}:
-            yield shape | {"top_level_keys": _keys(document), "data_records": len(data), "data_sample_keys": []}
-        case dict():
-            yield shape | {"top_level_keys": _keys(document), "data_sample_keys": []}
-        case _:
-            yield shape
+    if isinstance(document, dict):
+        data = document["data"] if isinstance(document.get("data"), list) else None
+        shape["top_level_keys"] = _keys(document)
+        shape["data_records"] = None if data is None else len(data)
+        shape["data_sample_keys"] = _keys(data[0]) if data and isinstance(data[0], dict) else []
+    yield shape
 
 
 def _keys(mapping: dict[str, Any]) -> list[str]:

@@ -9,6 +9,7 @@ import hashlib
 import io
 import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import suppress
 from typing import Any, BinaryIO
 
 import pyarrow as pa
@@ -19,6 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from forecourt.functions import ColumnOrName
+from forecourt.operators.workload import across_cores
 from forecourt.sources import scratch, storage
 from forecourt.sources.literals import literal_table
 
@@ -26,6 +28,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 Record = dict[str, Any]
 
+# The columns of which one leads to a file's bytes.
+BYTES = ("content", "uri")
+
 BLOCK_BYTES = 1 << 20
 _BATCH_BYTES = 16 * BLOCK_BYTES
 _ROW_BYTES = 2048
@@ -44,7 +49,7 @@ def from_table(landing_files: DataFrame) -> DataFrame:
 
 
 def from_folder(spark: SparkSession, root: str) -> DataFrame:
-    """Everything below ``root``. Executors walk the top-level folders and hash the files, once."""
+    """Everything below ``root``. The top-level folders are walked in parallel by executors."""
     root = scratch.qualify(spark, root)
 
     def walk(entry: Record) -> Iterator[Record]:
@@ -53,21 +58,29 @@ def from_folder(spark: SparkSession, root: str) -> DataFrame:
         for name, is_dir in storage.list_folder(storage.join(root, path)) if entry["is_dir"] else ():
             yield from walk({"relative_path": f"{path}/{name}", "is_dir": is_dir})
 
+    top_level = literal_table(spark, storage.list_folder(root), "relative_path string, is_dir boolean")
+    return at_paths(map_files(top_level, walk, [], "relative_path string"), root)
+
+
+def at_paths(paths: DataFrame, root: str) -> DataFrame:
+    """What lies at each ``relative_path`` below ``root``, if anything. Files are hashed now, and only once."""
+    spark = paths.sparkSession
+    root = scratch.qualify(spark, root)
+
     def fingerprint(entry: Record) -> Iterator[Record]:
         uri = storage.join(root, entry["relative_path"])
-        try:
-            with open_bytes({"uri": uri}) as stream:
+        found = {"uri": uri, "is_dir": False}
+        with suppress(OSError):
+            found["is_dir"] = storage.is_folder(uri)
+            with open_bytes(found) as stream:
                 digest = hashlib.file_digest(stream, "sha256")
-                yield {"uri": uri, "size_bytes": stream.seek(0, io.SEEK_END), "sha256": digest.hexdigest()}
-        except OSError:
-            yield {"uri": uri}
-
-    entry_columns = "relative_path string, is_dir boolean"
-    tasks = spark.sparkContext.defaultParallelism
-    top_level = literal_table(spark, storage.list_folder(root), entry_columns)
-    entries = map_files(top_level, walk, [], entry_columns).repartition(tasks, "relative_path")
-    measured = "size_bytes bigint, sha256 string, content binary, uri string"
-    return scratch.checkpoint(map_files(entries, fingerprint, entries.columns, measured))
+                found |= {"size_bytes": stream.seek(0, io.SEEK_END), "sha256": digest.hexdigest()}
+        if found["is_dir"] is not None:
+            yield found
+
+    wanted = across_cores(paths.select("relative_path"), "relative_path")
+    measured = "is_dir boolean, size_bytes bigint, sha256 string, content binary, uri string"
+    return scratch.checkpoint(map_files(wanted, fingerprint, ["relative_path"], measured))
 
 
 def is_readable() -> Column:

@@ -36,12 +36,17 @@ def _resolve(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, safe='/:@')}")
 
 
+def is_folder(uri: str) -> bool | None:
+    """Whether the path is a folder; None if nothing is there."""
+    store, path = _resolve(uri)
+    kind = store.get_file_info(path).type
+    return None if kind == fs.FileType.NotFound else kind == fs.FileType.Directory
+
+
 def list_folder(uri: str) -> list[tuple[str, bool]]:
     """The name of each entry of a folder, and whether it is a folder itself. An absent folder has none."""
     store, path = _resolve(uri)
-    if store.get_file_info(path).type != fs.FileType.Directory:
-        return []
-    entries = store.get_file_info(fs.FileSelector(path))
+    entries = store.get_file_info(fs.FileSelector(path)) if is_folder(uri) else []
     return sorted((entry.base_name, entry.type == fs.FileType.Directory) for entry in entries)
 
 

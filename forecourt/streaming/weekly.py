@@ -26,7 +26,11 @@ class WeeklyPrices(StreamingJob):
     """
 
     def __init__(
-        self, folder: str, municipalities: DataFrame, product_rules: DataFrame, settings: ModelSettings = DEFAULT_SETTINGS
+        self,
+        folder: str,
+        municipalities: DataFrame,
+        product_rules: DataFrame,
+        settings: ModelSettings = DEFAULT_SETTINGS,
     ):
         super().__init__(municipalities.sparkSession, folder)
         self.municipalities = municipalities
@@ -54,7 +58,9 @@ class WeeklyPrices(StreamingJob):
         return self.weeks.read()
 
     def _changes_of_survivor(self, resolved: DataFrame) -> DataFrame:
-        challengers = prices.with_calendar(observations.survivors(resolved)).select(*_OBSERVATION, F.lit(1).alias("change"))
+        challengers = prices.with_calendar(observations.survivors(resolved)).select(
+            *_OBSERVATION, F.lit(1).alias("change")
+        )
         if not self._journal.steps():
             return challengers
         challengers = scratch.materialize(challengers)
@@ -67,5 +73,7 @@ class WeeklyPrices(StreamingJob):
     def _survivors(self, wanted: DataFrame, keys: tuple[str, ...]) -> DataFrame:
         """The current survivors that share ``keys`` with a row of ``wanted``, reading only the weeks concerned."""
         (weeks,) = wanted.agg(F.collect_set("week_start")).first()
-        entries = lookup(self._journal.read().where(F.col("week_start").isin(weeks)), wanted.select(*keys), keys, "left_semi")
+        entries = lookup(
+            self._journal.read().where(F.col("week_start").isin(weeks)), wanted.select(*keys), keys, "left_semi"
+        )
         return entries.groupBy(*_OBSERVATION).agg(F.sum("change").alias("change")).where("change > 0")

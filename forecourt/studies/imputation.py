@@ -6,14 +6,17 @@ from pyspark.sql import functions as F
 from forecourt.functions.identifiers import is_code
 from forecourt.functions.ratios import ratio
 from forecourt.model.prices import MUNICIPAL_YEAR
+from forecourt.operators.distribution import describe
 from forecourt.operators.joins import lookup
 from forecourt.sources import scratch
 
-# From the most general level to the most specific.
-LEVELS = (("product",), ("product", "year"), ("product", "year", "state"))
+# Peer groups, from the closest to the most distant.
+PEER_GROUPS = (("product", "year", "state"), ("product", "year"), ("product",))
 
-# How many municipalities' worth of weight the level above has in a group's estimate.
-PRIOR_WEIGHT = 0.05
+# The number of train rows at which a size class gets half of its observed premium.
+HALF_TRUST_ROWS = 200
+
+_IS_TRAIN = "role = 'train'"
 
 
 def impute_prices(municipal_mart: DataFrame, held_out_every: int = 5) -> DataFrame:
@@ -22,26 +25,38 @@ def impute_prices(municipal_mart: DataFrame, held_out_every: int = 5) -> DataFra
     Well-covered municipalities are ``train`` rows, except that those whose code is a multiple of
     ``held_out_every`` are kept out as ``test`` rows to measure the error on; the rest are ``unpriced``.
 
-    The model is a hierarchy of means with partial pooling: each group's mean is pulled slightly towards
-    the estimate one level up, which takes over where a group has no train rows, as in an unsurveyed
-    state. Sums are exact decimals, so reruns give identical estimates.
+    The estimate is the mean price of the closest peers that have train rows, times the typical premium
+    of markets of the same size. Only exact sums and medians go into it, so reruns agree to the last bit.
     """
-    role = f"CASE WHEN observed_price IS NULL THEN 'unpriced' WHEN int(code) % {held_out_every} = 0 THEN 'test' ELSE 'train' END"
+    role = (
+        F.when(F.isnull("observed_price"), "unpriced")
+        .when(F.col("code").cast("int") % held_out_every == 0, "test")
+        .otherwise("train")
+    )
     markets = scratch.materialize(
         municipal_mart.where(F.col("has_sales") & is_code("code"))
-        .groupBy(*MUNICIPAL_YEAR, "state")
+        .groupBy(*MUNICIPAL_YEAR, "state", F.expr("floor(log10(1 + volume_litres)) AS size_class"))
         .agg(F.expr("min(median_price) FILTER (WHERE publishable) AS observed_price"))
-        .withColumn("role", F.expr(role))
+        .withColumn("role", role)
+    )
+    with_peers = _with_peer_price(markets)
+    return lookup(with_peers, _size_premiums(with_peers.where(_IS_TRAIN)), ["size_class"]).selectExpr(
+        *MUNICIPAL_YEAR, "role", "observed_price", "peer_price * coalesce(premium, 1) AS estimated_price"
+    )
+
+
+def _with_peer_price(markets: DataFrame) -> DataFrame:
+    train, mean_price = markets.where(_IS_TRAIN), ratio(F.sum("observed_price"), F.count("*"))
+    (overall,) = train.agg(mean_price).first()
+    means = {f"mean_by_{'_'.join(peers)}": peers for peers in PEER_GROUPS}
+    for name, peers in means.items():
+        markets = lookup(markets, train.groupBy(*peers).agg(mean_price.alias(name)), peers)
+    return markets.withColumn("peer_price", F.coalesce(*means, F.lit(overall))).drop(*means)
+
+
+def _size_premiums(train: DataFrame) -> DataFrame:
+    """The median price of each size class relative to its peers, pulled towards 1 where rows are few."""
+    relative = train.withColumn("relative", F.expr("round(observed_price / peer_price, 4)"))
+    return describe(relative, ["size_class"], "relative", {"typical": 0.5}).selectExpr(
+        "size_class", f"1 + (typical - 1) * observations / (observations + {HALF_TRUST_ROWS}) AS premium"
     )
-    train = markets.where("role = 'train'")
-    (overall,) = train.agg(ratio(F.sum("observed_price"), F.count("*"))).first()
-    estimates = markets.withColumn("estimated_price", F.lit(overall).cast("double"))
-    for level in LEVELS:
-        evidence = train.groupBy(*level).agg(F.sum("observed_price").cast("double").alias("sum"), F.count("*").alias("n"))
-        pooled = (F.col("sum") + F.col("estimated_price") * PRIOR_WEIGHT) / (F.col("n") + PRIOR_WEIGHT)
-        estimates = (
-            lookup(estimates, evidence, level)
-            .withColumn("estimated_price", F.coalesce(pooled, "estimated_price"))
-            .drop("sum", "n")
-        )
-    return estimates.select(*MUNICIPAL_YEAR, "role", "observed_price", "estimated_price")

@@ -47,7 +47,9 @@ def outlet_site_clusters(registry_entries: DataFrame) -> DataFrame:
     """Tax ids grouped by chains of shared addresses, such as an outlet and its successors."""
     parts = [F.nullif(name_key(name), F.lit("")) for name in ("state", "municipality", "address")]
     site = F.concat(parts[0], F.lit("|"), parts[1], F.lit("|"), parts[2])
-    occupancies = scratch.materialize(registry_entries.where("tax_id_valid").select("tax_id", site.alias("site")).distinct())
+    occupancies = scratch.materialize(
+        registry_entries.where("tax_id_valid").select("tax_id", site.alias("site")).distinct()
+    )
     outlets = occupancies.groupBy("tax_id").agg(F.count("site").alias("sites"))
     links = link_by_shared_key(occupancies.where("site IS NOT NULL"), "tax_id", "site")
     clusters = label_clusters(outlets, links, "tax_id", "tax_id")

@@ -47,7 +47,9 @@ def panel_price_index(eligible: DataFrame, settings: ModelSettings, iterations:
         array_repeat(0, {iterations - 1}),
         rows.mean,
         (effects, step) -> transform(rows, own -> aggregate(
-            zip_with(rows.slot, effects, (other, effect) -> own.overlap[other] * effect), own.offset, (a, b) -> a + b)))"""
+            zip_with(rows.slot, effects, (other, effect) -> own.overlap[other] * effect),
+            own.offset,
+            (total, term) -> total + term)))"""
     return (
         systems.withColumn("effects", F.expr(effects))
         .selectExpr(*SERIES, "effects", "posexplode(rows) AS (position, own)")

@@ -24,7 +24,9 @@ def market_segments(municipal_mart: DataFrame, segments: int = 5, seed: int = 7)
             "least(mean_spread / median_price, 1D) AS relative_spread",
         )
     )
-    count, *moments = markets.agg(F.count("*"), *(F.struct(F.avg(name), F.stddev_pop(name)) for name in FEATURES)).first()
+    count, *moments = markets.agg(
+        F.count("*"), *(F.struct(F.avg(name), F.stddev_pop(name)) for name in FEATURES)
+    ).first()
     if not count:
         return markets.withColumn("segment", F.lit(0))
 

@@ -10,14 +10,62 @@ from pathlib import Path
 from tests.helpers import write_raw_tables
 
 STATES = ["AA"] * 6 + ["BB"] * 4 + [" aa", "cc", "NA", "N/A", "", None, "AA\n"]
-PLACES = ["São João"] * 4 + ["SAO JOAO ", "Pôrto D'Água", "PORTO D AGUA", "Ñandu", "SAO JOA", "Sa\u0303o Joa\u0303o", "", None]
+PLACES = ["São João"] * 4 + [
+    "SAO JOAO ",
+    "Pôrto D'Água",
+    "PORTO D AGUA",
+    "Ñandu",
+    "SAO JOA",
+    "Sa\u0303o Joa\u0303o",
+    "",
+    None,
+]
 TAX_IDS = [f"00.000.00{n}/0001-0{n}" for n in range(8)] + ["00000001000101", "123", "ISENTO", "", None]
 BRANDS = ["ALFA", "alfa", " Beta", "BANDEIRA BRANCA", "Bandeira Branca", "Não Informada", "", " ", None]
-PRICES = ["5,49", "5,499", "5,50", "4,10", "6,005", "5.49", " 5,0005 "] * 4 + ["5.499", "54,90", "0", "-1,0", "n/d", "", None]
-VOLUMES = ["100", "100", "1.250,5", "1250.5", "12E2", "0,0005", "300", "50"] * 3 + ["-100", "-1.250,5", "0", "1,2.3", "", None]
-SELLERS = ["Alfa S.A.", "ALFA S/A", "Alfa SA", "Béta", "beta ", "Gama", "Delta", "Épsilon", "Zeta", "Eta", "--", "", None]
+PRICES = ["5,49", "5,499", "5,50", "4,10", "6,005", "5.49", " 5,0005 "] * 4 + [
+    "5.499",
+    "54,90",
+    "0",
+    "-1,0",
+    "n/d",
+    "",
+    None,
+]
+VOLUMES = ["100", "100", "1.250,5", "1250.5", "12E2", "0,0005", "300", "50"] * 3 + [
+    "-100",
+    "-1.250,5",
+    "0",
+    "1,2.3",
+    "",
+    None,
+]
+SELLERS = [
+    "Alfa S.A.",
+    "ALFA S/A",
+    "Alfa SA",
+    "Béta",
+    "beta ",
+    "Gama",
+    "Delta",
+    "Épsilon",
+    "Zeta",
+    "Eta",
+    "--",
+    "",
+    None,
+]
 CODES = ["1000001"] * 3 + ["1000001.0", "1000002", "1000005", "0000007", "100001", " 1000001", None]
-BAD_DAYS = ["31/04/2023", "3/1/2022", "2023-02-29", "01/01/0000", "02/01/2023 10:00", "31/12/2021", "2025-01-01", "", None]
+BAD_DAYS = [
+    "31/04/2023",
+    "3/1/2022",
+    "2023-02-29",
+    "01/01/0000",
+    "02/01/2023 10:00",
+    "31/12/2021",
+    "2025-01-01",
+    "",
+    None,
+]
 
 PRODUCT_RULES = [
     ("PRECOS", "gasolina", "GASOLINA_C", "Leves", "GASOLINAS", " Bomba ", "Sim"),
@@ -80,7 +128,9 @@ def write_awkward_market(folder: Path, seed: int = 1) -> str:
         return {
             "periodo": pick([period] * 20 + ["2023/13", "2023-01", "0000/01", None]),
             "uf_destino": pick(STATES),
-            "produto": pick(["Gasolina C Comum", "alcool", "ÁLCOOL", "Premium", "Etanol Hidratado Comum", "Outro", None]),
+            "produto": pick(
+                ["Gasolina C Comum", "alcool", "ÁLCOOL", "Premium", "Etanol Hidratado Comum", "Outro", None]
+            ),
             "vendedor": pick(SELLERS),
             "qtd_produto_liquido": pick(VOLUMES),
             "arquivo_origem": pick(["a.csv", "b.csv"]),

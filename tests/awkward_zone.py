@@ -21,7 +21,9 @@ EXPECTED_SCHEMA = pa.schema(
     }
 )
 
-PRICES = '\ufeffEstado - Sigla;Municipio;Revenda;Lote Id\r\nAA; São João ;"A;""B"""\r\n\r\nBB\r\n;;;x;beyond\r\n'.encode()
+PRICES = (
+    '\ufeffEstado - Sigla;Municipio;Revenda;Lote Id\r\nAA; São João ;"A;""B"""\r\n\r\nBB\r\n;;;x;beyond\r\n'.encode()
+)
 DECLARATIONS = "Período;Vendedor;UF Destino\n 2023/02 ;Açúcar;AA\n2022/11;;\n \n".encode("latin-1")
 SALES = b"ANO;UF;VENDAS;Member\n2023;AA; ;m\n+2021;AA;1\n20x2;BB;1"
 
@@ -38,18 +40,38 @@ def expect(path: str, source: str = "precos_2023_1", **options) -> dict:
     """An expected file of the delivery that the path's folder (``d1``, ``d2``, ...) names."""
     kind = "zip" if path.lower().endswith(".zip") else "csv"
     defaults = {"member_tokens": [], "prepared_relative_path": None, "output_filename": None}
-    return {"relative_path": path, "delivery_id": int(path.split("/")[0][1:]), "source": source, "kind": kind} | defaults | options
+    return {
+        "relative_path": path,
+        "delivery_id": int(path.split("/")[0][1:]),
+        "source": source,
+        "kind": kind,
+    } | defaults | options
 
 
 def write_awkward_zone(folder: Path) -> str:
     """Write ``expected_files`` and ``landing_files`` into ``folder`` and return it."""
-    bad_checksum = zipped([("good.csv", DECLARATIONS), ("bad.csv", b"a;b\nMARK")], zipfile.ZIP_STORED).replace(b"MARK", b"mark")
+    bad_checksum = zipped(
+        [("good.csv", DECLARATIONS), ("bad.csv", b"a;b\nMARK")], zipfile.ZIP_STORED
+    ).replace(b"MARK", b"mark")
     several_blocks = "Municipio;ANO\n" + "".join(f"{'çã' * 400};{1900 + n % 300}\n" for n in range(2000))
-    one_member = {"member_tokens": ["GOOD", None], "output_filename": "declarado.csv", "prepared_relative_path": "logistica/x"}
+    one_member = {
+        "member_tokens": ["GOOD", None],
+        "output_filename": "declarado.csv",
+        "prepared_relative_path": "logistica/x",
+    }
     files = [
-        (expect("d1/p.zip"), zipped([("x\\A.CSV", PRICES), ("b.csv", b"Bandeira"), ("old.csv/", b""), ("c.txt", b"?")])),
-        (expect("d1/big.ZIP", "precos_2023_2", output_filename=""), zipped([("big.csv", several_blocks.encode()), ("empty.csv", b"")])),
-        (expect("d1/mixed.zip", "precos_2024_1"), zipped([("m.csv", "Período;Municipio\n".encode() + b"2023/01;\xe3o\n")])),
+        (
+            expect("d1/p.zip"),
+            zipped([("x\\A.CSV", PRICES), ("b.csv", b"Bandeira"), ("old.csv/", b""), ("c.txt", b"?")]),
+        ),
+        (
+            expect("d1/big.ZIP", "precos_2023_2", output_filename=""),
+            zipped([("big.csv", several_blocks.encode()), ("empty.csv", b"")]),
+        ),
+        (
+            expect("d1/mixed.zip", "precos_2024_1"),
+            zipped([("m.csv", "Período;Municipio\n".encode() + b"2023/01;\xe3o\n")]),
+        ),
         (expect("d1/l.zip", "logistica", **one_member), bad_checksum),
         (expect("d1/v.csv", "vendas_etanol"), SALES),
         (expect("d2/v.csv", "vendas_etanol"), b"UF;uf;Novo"),
@@ -64,14 +86,21 @@ def write_awkward_zone(folder: Path) -> str:
         (expect("d8/empty.csv", "vendas_etanol"), b""),
         (expect("d9/unreadable.zip"), None),
     ]
-    documents = [b'{"data": [{"b": 1, "\\u00e9": 2, "B": {"x": 1}}], "a": 1, "a": 2}', b'\xef\xbb\xbf{"data": {}}', b'{"data": [1]}']
+    documents = [
+        b'{"data": [{"b": 1, "\\u00e9": 2, "B": {"x": 1}}], "a": 1, "a": 2}',
+        b'\xef\xbb\xbf{"data": {}}',
+        b'{"data": [1]}',
+    ]
     documents += [b"[]", b" 1e3 ", b"null", b"true", b'"x"', b"", b"{'a': 1}", b"{} {}", b"NaN", b'"\xff"']
     contents = {wanted["relative_path"]: content for wanted, content in files}
     contents |= {f"d1/{number}.Json": document for number, document in enumerate(documents)}
     contents |= {"d1/.gitkeep": b"", "d1/_loose.csv": b"a\tb,c\t\n\n", "d10/V.CSV": SALES}
     landed = [{"relative_path": path, "is_dir": False, "content": content} for path, content in contents.items()]
     landed.append({"relative_path": "d11/v.csv", "is_dir": True, "content": None})
-    expected = [wanted for wanted, _ in files] + [expect("d10/v.csv", "vendas_etanol"), expect("d11/v.csv", "vendas_etanol")]
+    expected = [wanted for wanted, _ in files] + [
+        expect("d10/v.csv", "vendas_etanol"),
+        expect("d11/v.csv", "vendas_etanol"),
+    ]
     pq.write_table(pa.Table.from_pylist(expected, EXPECTED_SCHEMA), folder / "expected_files.parquet")
     pq.write_table(pa.Table.from_pylist(landed), folder / "landing_files.parquet")
     return str(folder)

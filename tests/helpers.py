@@ -27,7 +27,9 @@ RAW_COLUMNS = {
 
 def raw_table(table: str, rows: Iterable[Mapping]) -> pa.Table:
     """A raw table from partial rows. Lineage has defaults, and other absent columns are null."""
-    schema = pa.schema((name, pa.timestamp("us") if name == "data_ingestao" else pa.string()) for name in RAW_COLUMNS[table])
+    schema = pa.schema(
+        (name, pa.timestamp("us") if name == "data_ingestao" else pa.string()) for name in RAW_COLUMNS[table]
+    )
     defaults = {"arquivo_origem": "a.csv", "lote_id": "b1", "data_ingestao": LOADED}
     return pa.Table.from_pylist([defaults | dict(row) for row in rows], schema)
 

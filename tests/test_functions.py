@@ -39,14 +39,26 @@ CASES = {
         **dict.fromkeys(["99999999999999999,9995", "1E17", "1E999999999999", "1,234.56", "+5,49", "5,", "NaN"]),
         **dict.fromkeys(["", "-", "5\n", "\t5", "5d", "\u0665", "R$ 5,49", None]),
     },
-    numbers.parse_integer: {" 2023": 2023, "+02023": 2023, "-1": -1, "2023.0": None, "2147483648": None, "2023\n": None},
+    numbers.parse_integer: {
+        " 2023": 2023,
+        "+02023": 2023,
+        "-1": -1,
+        "2023.0": None,
+        "2147483648": None,
+        "2023\n": None,
+    },
     dates.parse_day: {
         "03/01/2022": date(2022, 1, 3),
         " 2024-02-29 ": date(2024, 2, 29),
         "10/10/1582": date(1582, 10, 10),
-        **dict.fromkeys(["3/1/2022", "31/04/2023", "2023-02-29", "01/01/0000", "2022-01-03 10:00", "2022-01-03\n", None]),
+        **dict.fromkeys(
+            ["3/1/2022", "31/04/2023", "2023-02-29", "01/01/0000", "2022-01-03 10:00", "2022-01-03\n", None]
+        ),
+    },
+    dates.parse_month: {
+        "2023/07": date(2023, 7, 1),
+        **dict.fromkeys(["2023/13", "2023/7", "2023-07", "0000/01", None]),
     },
-    dates.parse_month: {"2023/07": date(2023, 7, 1), **dict.fromkeys(["2023/13", "2023/7", "2023-07", "0000/01", None])},
     identifiers.clean_tax_id: {"00.000.001/0001-00": "00000001000100", "ISENTO": "", "\u06651": "1", None: ""},
     identifiers.clean_code: {"3500001.0": "3500001", "1.0.0": "1.0", " 1.0 ": " 1.0 ", "1.0\n": "1.0\n", None: None},
     identifiers.is_state: {"NA": True, "N/A": False, "AA\n": False, "": False},
@@ -69,7 +81,9 @@ def test_rounded_percent_equals_exact_arithmetic(spark):
     generator = random.Random(3)
     near_ties = [(5 * 10**21 + offset, 10**27) for offset in (-1, 0, 1)] + [(-1, 200_000), (1, -8), (10**29, 1)]
     pairs = near_ties + [(generator.randint(-(10**9), 10**9), generator.randint(1, 10**6)) for _ in range(300)]
-    rows = literal_table(spark, [(Decimal(f"{a}E-3"), Decimal(f"{b}E-3")) for a, b in pairs], "a decimal(30,3), b decimal(30,3)")
+    rows = literal_table(
+        spark, [(Decimal(f"{a}E-3"), Decimal(f"{b}E-3")) for a, b in pairs], "a decimal(30,3), b decimal(30,3)"
+    )
     for a, b, result in rows.select("a", "b", ratios.rounded_percent("a", "b", 38, 3)).collect():
         exact = Fraction(a) / Fraction(b) * 100_000
         assert Fraction(result) * 1000 == math.floor(abs(exact) + Fraction(1, 2)) * (1 if exact > 0 else -1)
@@ -82,7 +96,13 @@ def test_ratios_of_zero_are_null(spark):
 
 @pytest.mark.parametrize(
     ("amounts", "deviation"),
-    [(["5.001", "5.002"], "0.001"), (["4.1", "4.103"], "0.002"), (["1", "2", "3", "4"], "1.118"), (["7"], "0"), (["0", "4E15"], "2E15")],
+    [
+        (["5.001", "5.002"], "0.001"),
+        (["4.1", "4.103"], "0.002"),
+        (["1", "2", "3", "4"], "1.118"),
+        (["7"], "0"),
+        (["0", "4E15"], "2E15"),
+    ],
 )
 def test_rounded_stddev(spark, amounts, deviation):
     rows = literal_table(spark, [(Decimal(amount),) for amount in amounts], "x decimal(20,3)")
@@ -114,7 +134,10 @@ def test_fields_split_alike_in_spark_and_in_tasks(spark, delimiter):
         '_"open_end': ["", "open_end"],
         '"' + 'x""' * 20_000 + '"_\\': ['x"' * 20_000, "\\"],
     }
-    expected = {line.replace("_", delimiter): [field.replace("_", delimiter) for field in fields] for line, fields in cases.items()}
+    expected = {
+        line.replace("_", delimiter): [field.replace("_", delimiter) for field in fields]
+        for line, fields in cases.items()
+    }
     lines = literal_table(spark, [(line,) for line in expected], "line string")
     assert dict(lines.select("line", delimited.split_fields(F.col("line"), F.lit(delimiter))).collect()) == expected
     assert {line: headers.split_header(line, delimiter) for line in expected} == expected

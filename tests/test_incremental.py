@@ -36,7 +36,13 @@ def observation(day: str, price: str, source_file: str = "b.csv") -> dict:
 
 
 def declaration(period: str, seller: str, litres: str) -> dict:
-    return {"periodo": period, "uf_destino": "AA", "produto": "Álcool", "vendedor": seller, "qtd_produto_liquido": litres}
+    return {
+        "periodo": period,
+        "uf_destino": "AA",
+        "produto": "Álcool",
+        "vendedor": seller,
+        "qtd_produto_liquido": litres,
+    }
 
 
 def test_a_keyed_table_updates_removes_and_compacts(spark, tmp_path):
@@ -57,10 +63,17 @@ def test_a_keyed_table_updates_removes_and_compacts(spark, tmp_path):
     [
         ("stream_price_intake", feeds.PRICE_SURVEY, lambda folder, _, rules: PriceIntake(folder, rules), "tallies"),
         ("stream_weekly_prices", feeds.PRICE_SURVEY, WeeklyPrices, "weeks"),
-        ("stream_market_concentration", feeds.SELLER_VOLUMES, lambda folder, _, rules: MarketConcentration(folder, rules), "markets"),
+        (
+            "stream_market_concentration",
+            feeds.SELLER_VOLUMES,
+            lambda folder, _, rules: MarketConcentration(folder, rules),
+            "markets",
+        ),
     ],
 )
-def test_a_stream_survives_shuffled_arrivals_and_a_crash(spark, awkward_data, lookups, tmp_path, monkeypatch, name, feed, make_job, last_table):
+def test_a_stream_survives_shuffled_arrivals_and_a_crash(
+    spark, awkward_data, lookups, tmp_path, monkeypatch, name, feed, make_job, last_table
+):
     rows = pq.read_table(f"{awkward_data}/{feed.table}.parquet")
     order = random.Random(3).sample(range(len(rows)), len(rows))
     (arrivals := tmp_path / "arrivals").mkdir()
@@ -87,12 +100,19 @@ def test_a_late_row_displaces_a_survivor_and_can_empty_its_week(spark, lookups,
     job = WeeklyPrices(str(tmp_path), *lookups)
     arrivals = [
         [observation("02/01/2023", "4,10"), observation("09/01/2023", "4,20"), observation("16/01/2023", "4,30")],
-        [observation("02/01/2023", "0", "a.csv"), observation("09/01/2023", "9,00", "a.csv"), observation("16/01/2023", "4,30")],
+        [
+            observation("02/01/2023", "0", "a.csv"),
+            observation("09/01/2023", "9,00", "a.csv"),
+            observation("16/01/2023", "4,30"),
+        ],
         [observation("not a day", "1")],
     ]
     for step, rows in enumerate(arrivals):
         job.apply(job.prepare(spark.createDataFrame(raw_table("price_survey", rows))), step)
-    assert values(job.result(), "week_start", "median_price") == [(date(2023, 1, 9), 9), (date(2023, 1, 16), Decimal("4.3"))]
+    assert values(job.result(), "week_start", "median_price") == [
+        (date(2023, 1, 9), 9),
+        (date(2023, 1, 16), Decimal("4.3")),
+    ]
     assert values(job.weeks.changed_keys(1), "week_start") == [date(2023, 1, 2), date(2023, 1, 9)]
 
 
@@ -102,11 +122,17 @@ def test_an_adjustment_removes_a_seller_or_a_whole_market(spark, lookups, tmp_pa
 
     def arrive(name: str, *rows: dict) -> list:
         pq.write_table(raw_table("seller_volumes", rows), arrivals / f"{name}.parquet")
-        return values(job.catch_up(stream_feed(spark, feeds.SELLER_VOLUMES, arrivals)), "month_start", "sellers", "leader_key")
+        return values(
+            job.catch_up(stream_feed(spark, feeds.SELLER_VOLUMES, arrivals)), "month_start", "sellers", "leader_key"
+        )
 
-    first = arrive("a", declaration("2023/01", "A", "70"), declaration("2023/01", "B", "30"), declaration("2023/02", "A", "5"))
+    first = arrive(
+        "a", declaration("2023/01", "A", "70"), declaration("2023/01", "B", "30"), declaration("2023/02", "A", "5")
+    )
     assert first == [(date(2023, 1, 1), 2, "A"), (date(2023, 2, 1), 1, "A")]
-    assert arrive("b", declaration("2023/01", "A", "-70"), declaration("2023/02", "A", "-6")) == [(date(2023, 1, 1), 1, "B")]
+    assert arrive("b", declaration("2023/01", "A", "-70"), declaration("2023/02", "A", "-6")) == [
+        (date(2023, 1, 1), 1, "B")
+    ]
 
 
 def test_a_load_rewrites_only_the_months_that_it_touches(spark, lookups, tmp_path):

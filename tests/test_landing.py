@@ -33,7 +33,9 @@ def data_dir(request):
 
 @pytest.fixture(scope="module")
 def zone(data_dir):
-    return LandingZone(*(pq.read_table(f"{data_dir}/{name}_files.parquet").to_pylist() for name in ("expected", "landing")))
+    return LandingZone(
+        *(pq.read_table(f"{data_dir}/{name}_files.parquet").to_pylist() for name in ("expected", "landing"))
+    )
 
 
 def tables_of(spark, data_dir):
@@ -88,7 +90,9 @@ def test_normalize_headers(spark, data_dir, zone):
 
 
 def test_json_file_audit(spark, data_dir, zone):
-    expected = [(path, *json_shape(content)) for path, content in zone.readable.items() if path.lower().endswith(".json")]
+    expected = [
+        (path, *json_shape(content)) for path, content in zone.readable.items() if path.lower().endswith(".json")
+    ]
     assert_same_rows(landing.json_file_audit(spark, data_dir), expected)
 
 
@@ -112,7 +116,9 @@ def test_inspect_landing_zone(spark, data_dir, zone):
         content, ending = file["content"], path.lower().rpartition(".")[2]
         if file["is_dir"] or ending == "gitkeep":
             continue
-        if content is None or zone.csv_contents(path) is None or (ending == "json" and json_shape(content)[0] == "invalid"):
+        if content is None or zone.csv_contents(path) is None or (
+            ending == "json" and json_shape(content)[0] == "invalid"
+        ):
             expected.append((path, "error", None, None, None, None, True))
         elif ending in ("csv", "zip"):
             counts = [len(parse_csv(data)[3]) for data in zone.csv_contents(path).values()]
@@ -151,7 +157,9 @@ def test_prepare_judges_and_unpacks_every_delivery(spark, data_dir, zone, tmp_pa
         assert prepare.is_prepared(spark, tmp_path / "meta", delivery) == (delivery not in failed)
     assert_same_rows(verdicts.withColumn("error", verdicts.error.isNotNull()), expected)
 
-    lines = [json.loads(line) for part in tmp_path.glob("meta/manifests/*/part-*") for line in part.read_text().splitlines()]
+    lines = [
+        json.loads(line) for part in tmp_path.glob("meta/manifests/*/part-*") for line in part.read_text().splitlines()
+    ]
     assert len(lines) == len(zone.expected)
     hashes = [member["sha256"] for line in lines for member in line.get("prepared", {}).get("members", ())]
     assert sorted(hashes) == sorted(map(sha256, unpacked.values()))
@@ -186,7 +194,9 @@ def test_loading_archives_again_adds_nothing_and_keeps_unknown_columns(spark, aw
 def test_append_evolving_schema(spark, data_dir, zone):
     by_source = {}
     for wanted in zone.sound("csv"):
-        by_source.setdefault(wanted["source"], []).append(named_records(zone.readable[wanted["relative_path"]], "utf-8-sig"))
+        by_source.setdefault(wanted["source"], []).append(
+            named_records(zone.readable[wanted["relative_path"]], "utf-8-sig")
+        )
     expected = []
     for source, contents in by_source.items():
         records = [record for _, own in contents for record in own]
@@ -226,6 +236,9 @@ def test_preparing_again_replaces_output_only_on_success(spark, tmp_path):
 
     assert deliver(zipped([("a.csv", b"x\nold a"), ("b.csv", b"x\nold b")])) == (True, ["old a", "old b"])
     assert deliver(b"not an archive") == (False, ["old a", "old b"])
-    assert deliver(zipped([("a.csv", b"x\nescaped")]), prepared_relative_path="../../outside") == (False, ["old a", "old b"])
+    assert deliver(zipped([("a.csv", b"x\nescaped")]), prepared_relative_path="../../outside") == (
+        False,
+        ["old a", "old b"],
+    )
     assert deliver(zipped([("a.csv", b"x\nnew a")])) == (True, ["new a"])
     assert not (tmp_path / "outside").exists()

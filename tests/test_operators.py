@@ -56,20 +56,27 @@ def test_top_and_bottom_lists_a_row_once(spark):
 
 def test_describe_equals_sorting_each_group(spark):
     generator = random.Random(8)
-    groups = {size: [(generator.randint(1, 30), generator.choice(["", "a", "b", None])) for _ in range(size)] for size in range(1, 42)}
+    groups = {
+        size: [(generator.randint(1, 30), generator.choice(["", "a", "b", None])) for _ in range(size)]
+        for size in range(1, 42)
+    }
     expected = []
     for size, members in groups.items():
         numbers = sorted(number for number, _ in members)
         moments = float(statistics.mean(numbers)), statistics.pstdev(numbers), numbers[0], numbers[-1]
         quantiles = (numbers[math.ceil(Fraction(tenths, 10) * size) - 1] for tenths in (1, 5, 7))
         expected.append((size, size, *moments, *quantiles, len({tag for _, tag in members} - {None})))
-    rows = literal_table(spark, [(size, *member) for size, members in groups.items() for member in members], "g int, x int, tag string")
+    rows = literal_table(
+        spark, [(size, *member) for size, members in groups.items() for member in members], "g int, x int, tag string"
+    )
     assert_same_rows(distribution.describe(rows, ["g"], "x", {"a": 0.1, "b": 0.5, "c": 0.7}, {"tags": "tag"}), expected)
 
 
 def test_sketches_stay_within_their_error_bounds(spark):
     count = 300_000
-    rows = spark.range(count).selectExpr("0 AS g", f"id * 7919 % {count} + 1 AS x", "if(id % 50000 = 0, '', string(id % 50000)) AS tag")
+    rows = spark.range(count).selectExpr(
+        "0 AS g", f"id * 7919 % {count} + 1 AS x", "if(id % 50000 = 0, '', string(id % 50000)) AS tag"
+    )
     result = distribution.describe_approximately(rows, ["g"], "x", {"low": 0.1, "high": 0.9}, {"tags": "tag"}).first()
     assert result.observations == count
     assert (result.low, result.high) == pytest.approx((0.1 * count, 0.9 * count), abs=count / 10_000)
@@ -80,7 +87,9 @@ def test_sketches_stay_within_their_error_bounds(spark):
 @pytest.mark.parametrize(("last", "outliers"), [(16, []), (17, [17])])
 def test_a_value_on_a_fence_is_no_outlier(spark, last, outliers):
     rows = literal_table(spark, [(0, x) for x in (10, 11, 12, 13, last)], "g int, x int")
-    flagged = distribution.flag_outliers(rows, distribution.describe(rows, ["g"], "x", {"p25": 0.25, "p75": 0.75}), ["g"], "x")
+    flagged = distribution.flag_outliers(
+        rows, distribution.describe(rows, ["g"], "x", {"p25": 0.25, "p75": 0.75}), ["g"], "x"
+    )
     assert set(values(flagged, "lower_fence", "upper_fence")) == {(8, 16)}
     assert values(flagged.where("is_outlier"), "x") == outliers
 
@@ -106,7 +115,11 @@ def test_concentration_is_exact_on_the_band_thresholds(spark):
 
 def test_rules_count_without_failing(spark):
     facts = literal_table(spark, [(1, 60.0), (2, 40.0), (None, 99.0)], "key int, share double")
-    tables = {"facts": facts.withColumn("g", F.isnull("key")), "parents": facts.where("key = 1"), "empty": facts.limit(0)}
+    tables = {
+        "facts": facts.withColumn("g", F.isnull("key")),
+        "parents": facts.where("key = 1"),
+        "empty": facts.limit(0),
+    }
     rules = [
         checks.Rule("row", "facts", "", "key > 1"),
         checks.Rule("info", "facts", "", "share > 50", checks.INFORMATIVE),
@@ -125,7 +138,13 @@ def test_rules_count_without_failing(spark):
 
 def test_profile_orders_by_type_and_lists_empty_tables(spark):
     wide = Decimal("99999999999999999.998")
-    rows = [("b", 10, True, wide), ("a", 9, False, wide + Decimal("0.001")), ("b", -2, None, None), (" ", None, True, None), (None,) * 4]
+    rows = [
+        ("b", 10, True, wide),
+        ("a", 9, False, wide + Decimal("0.001")),
+        ("b", -2, None, None),
+        (" ", None, True, None),
+        (None,) * 4,
+    ]
     table = literal_table(spark, rows, "`a.b` string, n int, flag boolean, wide decimal(20,3)")
     assert_same_rows(
         profiling.profile_columns({"full": table, "empty": table.select("n").limit(0)}, frequent=5),
@@ -149,10 +168,17 @@ def test_components_follow_chains_hubs_and_cycles(spark, edges_in_memory):
     generator = random.Random(4)
     ids = generator.sample(range(1000), 500)
     edges = [*zip(ids[:199], ids[1:200], strict=True), *((ids[200], leaf) for leaf in ids[201:300])]
-    edges += [tuple(generator.choices(ids[300:], k=2)) for _ in range(130)] + edges[:5] + [(ids[0], ids[0]), (ids[1], None)]
+    edges += [tuple(generator.choices(ids[300:], k=2)) for _ in range(130)] + edges[:5] + [
+        (ids[0], ids[0]),
+        (ids[1], None),
+    ]
     generator.shuffle(edges)
     pairs = set(map(frozenset, edges))
-    expected = {node: min(own) for node, own in clusters(ids, lambda a, b: frozenset((a, b)) in pairs).items() if node != min(own)}
+    expected = {
+        node: min(own)
+        for node, own in clusters(ids, lambda a, b: frozenset((a, b)) in pairs).items()
+        if node != min(own)
+    }
     found = components.connected_components(literal_table(spark, edges, "a bigint, b bigint"), edges_in_memory)
     assert_same_rows(found, expected.items())
 

@@ -19,7 +19,9 @@ from forecourt.sources.namespace import Namespace
 from tests.awkward_zone import expect, zipped
 from tests.helpers import values
 
-PRICE_HEADER = "Estado - Sigla;Municipio;Revenda;CNPJ da Revenda;Produto;Data da Coleta;Valor de Venda;Unidade de Medida"
+PRICE_HEADER = (
+    "Estado - Sigla;Municipio;Revenda;CNPJ da Revenda;Produto;Data da Coleta;Valor de Venda;Unidade de Medida"
+)
 FIRST_PRICES = "raw/d1/precos/extraidos/2023/[a] 100%.csv"
 SECOND_PRICES = "raw/d1/precos/extraidos/b.CSV"
 DECLARATIONS = "raw/d1/logistica/extraidos/declarado.csv"
@@ -31,7 +33,9 @@ FILES = {
     "raw/d1/vendas/gasolina.csv": "ANO;UF;CÓDIGO IBGE;MUNICÍPIO;VENDAS\n2023;AA;1000001.0;São João;10\n",
     "raw/d1/vendas/etanol.csv": "ANO;UF;CÓDIGO IBGE;MUNICÍPIO;VENDAS\n2024;AA;1000001;São João;20\n",
     "raw/d1/cadastro/revendas.csv": "CNPJ;UF\n00000000000007;AA\n",
-    "config/product_map.csv": ";".join(feeds.PRODUCT_MAP.required) + "\nPRECOS;ETANOL;E;F;G;;s\nLOGISTICA_MERCADO;ALCOOL;E;F;G;;s\n",
+    "config/product_map.csv": ";".join(
+        feeds.PRODUCT_MAP.required
+    ) + "\nPRECOS;ETANOL;E;F;G;;s\nLOGISTICA_MERCADO;ALCOOL;E;F;G;;s\n",
     "config/seller_map.csv": ";".join(feeds.SELLER_MAP.required) + "\nACUCAR S A;Açúcar;Doce;Ata 1\n",
     "config/column_dictionary.csv": "tabela;coluna;descricao\ndim_state;state;Sigla\n",
 }
@@ -73,14 +77,20 @@ def test_a_load_keeps_text_exactly_and_records_its_lineage(namespace, tmp_path):
     ]
     assert values(prices, "arquivo_origem")[-1].endswith(SECOND_PRICES)
     assert values(batch.rows(feeds.SELLER_VOLUMES), "vendedor") == ["Açúcar S/A"]
-    assert dict(values(batch.ledger, "tabela", "row_count")) == dict(values(ingest.control_totals(batch), "table_name", "row_count"))
+    assert dict(values(batch.ledger, "tabela", "row_count")) == dict(
+        values(ingest.control_totals(batch), "table_name", "row_count")
+    )
 
 
 @pytest.mark.parametrize(
     ("changes", "error", "named"),
     [
         ({"raw/d1/vendas/etanol.csv": None}, FileNotFoundError, "municipal_ethanol"),
-        ({SECOND_PRICES: "Municipio;Produto\nA;B\n"}, feeds.MissingColumnError, "b.CSV lacks required columns: estado_sigla"),
+        (
+            {SECOND_PRICES: "Municipio;Produto\nA;B\n"},
+            feeds.MissingColumnError,
+            "b.CSV lacks required columns: estado_sigla",
+        ),
         ({"raw/d1/cadastro/_extra.csv": "CNPJ\n1\n"}, ValueError, "_extra.csv"),
     ],
 )
@@ -104,7 +114,9 @@ def test_a_stopped_load_is_invisible_and_later_batches_may_add_columns(namespace
     third = ingest.load_batch(namespace, *folders, datetime(2025, 1, 3))
     columns = ("lote_id", "cnpj", "uf", "telefone")
     assert values(ingest.open_batch(namespace).rows(feeds.OUTLET_REGISTRY), *columns) == [(third, "8", None, "555")]
-    assert values(ingest.open_batch(namespace, first).rows(feeds.OUTLET_REGISTRY), *columns) == [(first, "00000000000007", "AA", None)]
+    assert values(ingest.open_batch(namespace, first).rows(feeds.OUTLET_REGISTRY), *columns) == [
+        (first, "00000000000007", "AA", None)
+    ]
     assert first_files.items() <= stored_files(namespace).items()
 
     reopened = Namespace(namespace.spark, f"{namespace.name}_again", namespace.location).attach()
@@ -180,7 +192,11 @@ def test_the_command_line_takes_a_delivery_through_every_stage(namespace, tmp_pa
     tables = namespace.tables()
     assert len(tables) == 42 and set(MODEL_TABLES) < set(tables) and tables["fact_prices"] == "VIEW"
     assert values(namespace.read("market_concentration"), "leader", "hhi") == [("Açúcar", 10_000.0)]
-    assert values(audit.run_summary(namespace).groupBy("section").count(), "section", "count") == [("load", 7), ("rule", 26), ("stage", 7)]
+    assert values(audit.run_summary(namespace).groupBy("section").count(), "section", "count") == [
+        ("load", 7),
+        ("rule", 26),
+        ("stage", 7),
+    ]
 
     model_files = stored_files(namespace, "conform_*")
     assert cli.main(["catalog", *store, f"--config={tmp_path}/config", "--sample=100"]) == 0

@@ -6,12 +6,13 @@ from forecourt.model.tables import MODEL_TABLES
 from forecourt.plans import audit, build, export, refresh
 from forecourt.quality import domains
 from forecourt.queries import publishing, sql
+from forecourt.sources.feeds import COLUMN_DICTIONARY
 from forecourt.sources.literals import literal_table
 from forecourt.sources.namespace import Namespace
 from forecourt.sources.parquet import open_batch
 from tests.helpers import assert_same_rows, connect, stated_result, values
 
-DICTIONARY_COLUMNS = "tabela string, coluna string, descricao string, dominio_esperado string, unidade string, origem_linhagem string"
+DICTIONARY_COLUMNS = ", ".join(f"{name} string" for name in COLUMN_DICTIONARY.columns)
 
 
 @pytest.fixture(scope="module", params=["small_data", "awkward_data"])
@@ -63,18 +64,32 @@ def test_the_catalog_profiles_every_column_and_fills_gaps(spark, namespace, data
     ]
     catalog = audit.publish_catalog(namespace, literal_table(spark, entries, DICTIONARY_COLUMNS))
     expected = [
-        (table, column, *rows.aggregate(f"count(*), count(*) - count(nullif(trim({column}::VARCHAR, ' '), ''))").fetchall()[0])
+        (
+            table,
+            column,
+            *rows.aggregate(f"count(*), count(*) - count(nullif(trim({column}::VARCHAR, ' '), ''))").fetchall()[0],
+        )
         for table in MODEL_TABLES
         for rows in [stated_result(data_dir, table)]
         for column in rows.columns
     ]
     assert_same_rows(catalog.select("table_name", "column_name", "row_count", "missing_count"), expected)
-    texts = {row[:2]: row[2:] for row in values(catalog, "table_name", "column_name", "description", "expected_domain", "unit", "lineage")}
+    texts = {
+        row[:2]: row[2:]
+        for row in values(catalog, "table_name", "column_name", "description", "expected_domain", "unit", "lineage")
+    }
     assert texts["dim_state", "state"] == ("a", "categoria observada na fonte ou no processo", "sigla", "ficha")
     assert texts["dim_state", "region"][::3] == ("Campo produzido na tabela dim_state", "gerado por dim_state")
-    assert texts["conform_prices", "price_valid"][:3] == ("Indicador lógico produzido pelo processo.", "true ou false", "não aplicável")
+    assert texts["conform_prices", "price_valid"][:3] == (
+        "Indicador lógico produzido pelo processo.",
+        "true ou false",
+        "não aplicável",
+    )
     assert texts["conform_prices", "tax_id"][0] == "Identificador técnico do processo."
-    assert texts["seller_share_rank", "share_pct"][:2] == ("Medida percentual produzida pelo processo.", "valor numérico")
+    assert texts["seller_share_rank", "share_pct"][:2] == (
+        "Medida percentual produzida pelo processo.",
+        "valor numérico",
+    )
     assert texts["dim_calendar", "calendar_date"][1] == "data válida"
 
 
@@ -99,9 +114,14 @@ def test_expected_domains_report_drift(spark, namespace, data_dir):
     entries = [(table, column, None, phrase, None, None) for table, column, phrase in (*violations, *unjudged)]
     model = build.published_model(namespace)
     report = domains.check_domains(
-        model.tables(), literal_table(spark, entries, DICTIONARY_COLUMNS), model.dim_product, domains.known_domains(model.settings)
+        model.tables(),
+        literal_table(spark, entries, DICTIONARY_COLUMNS),
+        model.dim_product,
+        domains.known_domains(model.settings),
     )
-    found = {(row.table_name, row.column_name, row.expected_domain): (row.status, row.violations) for row in report.collect()}
+    found = {
+        (row.table_name, row.column_name, row.expected_domain): (row.status, row.violations) for row in report.collect()
+    }
     for key, condition in violations.items():
         count = len(stated_result(data_dir, key[0]).filter(condition))
         assert found.pop(key) == ("drift" if count else "ok", count)
@@ -119,7 +139,12 @@ def test_rebuilding_an_earlier_batch(spark, small_data):
     (earliest,) = stated_result(small_data, "registry_batches").order("number").select("batch_id").fetchall()[0]
     database = connect(small_data)
     database.execute(f"CREATE TABLE current_batch AS SELECT '{earliest}' AS lote_id")
-    narrowed = {"2022 AND 2024": "2023 AND 2023", "2022-01-01": "2023-01-01", "2024-12-31": "2023-12-31", "3 AND weeks >= 4": "5 AND weeks >= 8"}
+    narrowed = {
+        "2022 AND 2024": "2023 AND 2023",
+        "2022-01-01": "2023-01-01",
+        "2024-12-31": "2023-12-31",
+        "3 AND weeks >= 4": "5 AND weeks >= 8",
+    }
     expected = []
     for table in MODEL_TABLES:
         for step in (*sql.inputs(table), table):

@@ -31,7 +31,9 @@ def name_key(column: str) -> str:
 
 
 def test_seller_alias_clusters(spark, data_dir):
-    keys = connect(data_dir).sql(f"SELECT {name_key('vendedor')} AS k, count(*) FROM seller_volumes WHERE k <> '' GROUP BY k")
+    keys = connect(data_dir).sql(
+        f"SELECT {name_key('vendedor')} AS k, count(*) FROM seller_volumes WHERE k <> '' GROUP BY k"
+    )
     row_counts = dict(keys.fetchall())
 
     def linked(left: str, right: str) -> bool:
@@ -76,8 +78,10 @@ def test_sketches_are_exact_for_small_groups(spark, data_dir):
     for estimate, truth in zip(sorted(monthly.collect()), sorted(exact), strict=True):
         assert tuple(estimate) == (*truth[:4], pytest.approx(truth[4], rel=0.05, abs=2), *truth[5:])
 
-    fences = "code, product, year(obs_date), count(*), p25_price, p75_price, lower_fence, upper_fence, count_if(is_outlier)"
-    expected = database.sql(f"SELECT {fences} FROM ({sql.statement('price_outliers')}) GROUP BY ALL")
+    fences = "code, product, year(obs_date), count(*), p25_price, p75_price, lower_fence, upper_fence"
+    expected = database.sql(
+        f"SELECT {fences}, count_if(is_outlier) FROM ({sql.statement('price_outliers')}) GROUP BY ALL"
+    )
     assert_same_rows(model.approx_outlier_fences(spark, data_dir), expected.fetchall())
 
 
@@ -102,13 +106,17 @@ def mart(spark):
         for product, year in [("E", 2022), ("E", 2023), ("G", 2023)]:
             price = 3 + 2 * (product == "G") + 0.4 * (year - 2022) + 0.5 * (state == "AA") + generator.gauss(0, 0.1)
             figures = Decimal(int(generator.lognormvariate(12, 2))), round(Decimal(price), 3), generator.gauss(1, 0.03)
-            rows.append((str(1000000 + number), product, year, state, *figures, generator.random(), True, state != "ZZ"))
+            rows.append(
+                (str(1000000 + number), product, year, state, *figures, generator.random(), True, state != "ZZ")
+            )
     odd = [(code, "E", 2024, "AA", Decimal(0), None, None, None, True, False) for code in (None, "12", "1000000")]
     return literal_table(spark, [*rows, *rows[:20], *odd], MART_COLUMNS)
 
 
 def test_imputation_is_as_accurate_as_state_means_on_held_out_municipalities(mart):
-    rows = impute_prices(mart).join(mart.select("code", "product", "year", "state").distinct(), ["code", "product", "year"]).collect()
+    rows = impute_prices(mart).join(
+        mart.select("code", "product", "year", "state").distinct(), ["code", "product", "year"]
+    ).collect()
     assert len(rows) == 1201 and all(0 < row.estimated_price < 7 for row in rows)
     training = defaultdict(list)
     for row in rows:
@@ -124,7 +132,10 @@ def test_imputation_is_as_accurate_as_state_means_on_held_out_municipalities(mar
 
 def test_imputation_never_sees_held_out_prices(mart):
     altered = mart.withColumn("median_price", F.expr("if(int(code) % 5 = 0, median_price * 3, median_price)"))
-    estimates = [values(impute_prices(rows), "code", "product", "year", "estimated_price") for rows in (mart, altered.repartition(5))]
+    estimates = [
+        values(impute_prices(rows), "code", "product", "year", "estimated_price")
+        for rows in (mart, altered.repartition(5))
+    ]
     assert estimates[0] == estimates[1]
     assert set(values(impute_prices(mart.where("int(code) % 5 = 0")), "estimated_price")) == {None}
 
