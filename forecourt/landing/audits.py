@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.delimited import split_fields, split_records
 from forecourt.functions.numbers import parse_integer
+from forecourt.operators.joins import attach_group_stats
+from forecourt.sources import scratch
 from forecourt.sources.documents import describe_documents
 from forecourt.sources.files import BYTES, has_ending, is_readable
 from forecourt.sources.members import read_all_members
@@ -42,6 +44,14 @@ def json_file_audit(files: DataFrame) -> DataFrame:
     return describe_documents(files.where(is_readable() & has_ending(".json")))
 
 
+def repeated_files(files: DataFrame) -> DataFrame:
+    """The non-empty files whose bytes occur under several paths, which a load would count several times."""
+    fingerprints = files.where("NOT is_dir").select("relative_path", "size_bytes", "sha256")
+    filled = scratch.materialize(fingerprints).where("size_bytes > 0")
+    counted = attach_group_stats(filled, ["sha256"], copies=F.count("*"), first_path=F.min("relative_path"))
+    return counted.where("copies > 1")
+
+
 def technical_manifest(files: DataFrame, fast: bool = False) -> DataFrame:
     """One row per file with its format, size, hash and record count, and the audits above nested in it.
 

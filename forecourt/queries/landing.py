@@ -49,6 +49,11 @@ def normalize_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.header_names(_zone(spark, data_dir))
 
 
+def repeated_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files that were delivered more than once, byte for byte."""
+    return audits.repeated_files(_zone(spark, data_dir))
+
+
 def inspect_landing_zone(spark: SparkSession, data_dir: str, fast: bool = False) -> DataFrame:
     """Write the technical manifest of the zone, and return each file's format, size, hash and record count."""
     manifest = prepare.inspect_landing_zone(_zone(spark, data_dir), scratch.new_folder(spark, "manifest"), fast)

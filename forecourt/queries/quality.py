@@ -10,9 +10,10 @@ from forecourt.model.tables import CONFORMED_TABLES
 from forecourt.operators import profiling
 from forecourt.operators.checks import AnyRule
 from forecourt.operators.workload import spread
-from forecourt.quality import accounting, crosswalks, rules
+from forecourt.quality import accounting, catalog, crosswalks, rules
 from forecourt.queries.model import open_model
 from forecourt.sources.feeds import (
+    COLUMN_DICTIONARY,
     FEEDS,
     MUNICIPAL_ETHANOL,
     MUNICIPAL_GASOLINE,
@@ -76,6 +77,18 @@ def frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.frequent_values(open_model(spark, data_dir).tables(CONFORMED_TABLES))
 
 
+def catalog_report(
+    spark: SparkSession,
+    data_dir: str,
+    table: str = "conform_seller_volumes",
+    columns: Sequence[str] = ("month_start", "state", "product", "volume_litres", "is_negative"),
+) -> DataFrame:
+    """The catalog entries of chosen columns of one model table, profiled on demand."""
+    model = open_model(spark, data_dir)
+    profile = profiling.profile_columns({table: getattr(model, table).select(*columns)})
+    return catalog.list_catalog(catalog.document_columns(profile, model.raw.rows(COLUMN_DICTIONARY)))
+
+
 def approx_raw_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """A cheap profile of the published feeds' text columns, over all batches."""
     tables = {feed.table: spread(read_table(spark, data_dir, feed.table)) for feed in FEEDS if not feed.hand_kept}

@@ -101,6 +101,11 @@ def brand_price_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     return pricing.brand_price_gap(open_model(spark, data_dir).eligible_prices)
 
 
+def ethanol_parity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """In which states and months ethanol is cheaper per kilometre than gasoline."""
+    return pricing.fuel_parity(open_model(spark, data_dir).state_month_prices, "ETANOL_HIDRATADO", "GASOLINA_C")
+
+
 def reconciliation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The volume reconciliation, largest disagreement first."""
     return coverage.reconciliation_report(open_model(spark, data_dir).reconcile_volumes)

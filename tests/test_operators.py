@@ -84,6 +84,14 @@ def test_sketches_stay_within_their_error_bounds(spark):
     assert rows.where("tag = ''").agg(distribution.estimate_distinct(F.col("tag"))).first() == (1,)
 
 
+def test_sketched_quantiles_are_exact_below_five_thousand_rows(spark):
+    sizes = spark.range(4980, 5000).toDF("g")
+    rows = sizes.selectExpr("g", "explode(sequence(1, g)) AS x").repartition(16)
+    quantiles = {"a": 0.1, "b": 0.25, "c": 0.5, "d": 0.75, "e": 0.9}
+    sketched = distribution.describe_approximately(rows, ["g"], "x", quantiles)
+    assert_same_rows(sketched, distribution.describe(rows, ["g"], "x", quantiles).select(*sketched.columns))
+
+
 @pytest.mark.parametrize(("last", "outliers"), [(16, []), (17, [17])])
 def test_a_value_on_a_fence_is_no_outlier(spark, last, outliers):
     rows = literal_table(spark, [(0, x) for x in (10, 11, 12, 13, last)], "g int, x int")

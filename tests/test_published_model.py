@@ -5,7 +5,7 @@ import pytest
 from forecourt.model.tables import MODEL_TABLES
 from forecourt.plans import audit, build, export, refresh
 from forecourt.quality import domains
-from forecourt.queries import publishing, sql
+from forecourt.queries import publishing, quality, sql
 from forecourt.sources.feeds import COLUMN_DICTIONARY
 from forecourt.sources.literals import literal_table
 from forecourt.sources.namespace import Namespace
@@ -135,6 +135,14 @@ def test_every_phrase_of_the_sample_dictionary_can_be_tested(spark, small_data):
     assert statuses == {"ok", "drift", "undocumented", "stale_entry"}
 
 
+def test_the_catalog_report_lists_the_chosen_columns_of_the_profile(spark, small_data):
+    report = quality.catalog_report(spark, small_data, "conform_prices", ["price", "code"])
+    profile = stated_result(small_data, "profile_columns")
+    expected = profile.filter("table_name = 'conform_prices' AND column_name IN ('price', 'code')")
+    assert_same_rows(report.select(*profile.columns), expected.fetchall())
+    assert [row.expected_domain for row in report.collect()] == ["7 algarismos", "acima de zero"]
+
+
 def test_rebuilding_an_earlier_batch(spark, small_data):
     (earliest,) = stated_result(small_data, "registry_batches").order("number").select("batch_id").fetchall()[0]
     database = connect(small_data)

@@ -32,5 +32,5 @@ def test_on_awkward_data(spark, awkward_data, name):
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_statements_are_self_contained(small_data, name):
-    assert connect(small_data).sql(sql.statement(name)).fetchall()
+def test_statements_are_self_contained(medium_data, name):
+    assert len(connect(medium_data).sql(sql.statement(name))) == len(stated_result(medium_data, name))
