@@ -8,6 +8,7 @@ from forecourt.model import labels
 from forecourt.model.prices import MARKET
 from forecourt.operators import shares
 from forecourt.operators.ranking import rank_by_size
+from forecourt.operators.workload import aggregated_once
 
 LITRES_TYPE = "decimal(30,3)"
 
@@ -24,15 +25,15 @@ def seller_balances(declarations: DataFrame, **counted_flags: str) -> DataFrame:
     """
     # As a filter, eligibility would be pushed below the typing and parse every column a second time.
     flags = {"negative_rows": "is_negative", **counted_flags}
-    return (
-        declarations.where("is_main")
+    balances = (
+        declarations.where("is_main AND month_start IS NOT NULL")
         .groupBy(*MARKET, "seller_key")
         .agg(
             F.expr("sum(volume_litres) FILTER (WHERE eligible) AS net_litres"),
             *(F.expr(f"count_if(eligible AND {flag}) AS {name}") for name, flag in flags.items()),
         )
-        .where("net_litres IS NOT NULL")
     )
+    return aggregated_once(balances).where("net_litres IS NOT NULL")
 
 
 def with_companies(rows: DataFrame, seller_dim: DataFrame) -> DataFrame:

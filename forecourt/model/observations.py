@@ -16,7 +16,7 @@ from forecourt.model.settings import ModelSettings
 from forecourt.operators.joins import lookup
 from forecourt.operators.ranking import first_per_key
 from forecourt.operators.repeats import flag_survivors
-from forecourt.operators.workload import parsed_once
+from forecourt.operators.workload import has_hot_key, parsed_once
 
 NATURAL_KEY = ("tax_id", "source_product", "obs_date")
 
@@ -28,6 +28,8 @@ CONTEST_KEY = (*NATURAL_KEY, "product", "is_main")
 SURVIVOR_ORDER = ("source_file", "price", "code", "state", "brand")
 _DESCRIPTIVE = ("municipality", "outlet", "address", "unit")
 
+SKEW_PROBE_FRACTION = 0.001
+
 
 def typed(price_survey: DataFrame, *keep: str) -> DataFrame:
     """Type every raw row, whatever its date. ``keep`` names raw columns to carry along."""
@@ -81,9 +83,14 @@ def is_usable() -> Column:
     return has_valid_price() & F.isnotnull("code") & (F.col("product") != labels.UNMAPPED_PRODUCT)
 
 
-def conform(resolved: DataFrame) -> DataFrame:
+def is_skewed(price_survey: DataFrame) -> bool:
+    """Whether one outlet, product and day could overload a task. It chooses a plan and never changes a result."""
+    return has_hot_key(typed(price_survey.sample(SKEW_PROBE_FRACTION, seed=0)), NATURAL_KEY)
+
+
+def conform(resolved: DataFrame, hot_keys: bool = True) -> DataFrame:
     """Flag every located and mapped observation, choosing one survivor per outlet, product and day."""
-    return flag_survivors(resolved, CONTEST_KEY, (*SURVIVOR_ORDER, *_DESCRIPTIVE)).select(
+    return flag_survivors(resolved, CONTEST_KEY, (*SURVIVOR_ORDER, *_DESCRIPTIVE), hot_keys).select(
         *("source_file", "state", "municipality", "code", "tax_id", "outlet", "address", "brand"),
         *("source_product", "product", "is_main", "obs_date", "price", "unit"),
         row_key(*NATURAL_KEY).alias("row_key"),

@@ -12,6 +12,7 @@ from forecourt.model.observations import NATURAL_KEY
 from forecourt.model.settings import ModelSettings
 from forecourt.operators.distribution import describe, describe_approximately, flag_outliers
 from forecourt.operators.joins import lookup
+from forecourt.operators.workload import aggregated_once
 
 MARKET = ("month_start", "state", "product")
 MUNICIPAL_YEAR = ("code", "product", "year")
@@ -68,6 +69,7 @@ def annual(weekly_prices: DataFrame, eligible: DataFrame, settings: ModelSetting
         F.count("*").alias("weeks"),
         F.sum("observations").alias("observations"),
     )
+    years = aggregated_once(years)
     outlets = with_calendar(eligible).groupBy(*MUNICIPAL_YEAR).agg(F.count_distinct("tax_id").alias("outlets"))
     state_year = ["state", "product", "year"]
     state_level = describe(years, state_year, "median_price", {"state_median": 0.5}).select(*state_year, "state_median")

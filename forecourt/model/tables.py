@@ -131,7 +131,7 @@ class MarketModel:
 
     @cached_property
     def conform_prices(self) -> DataFrame:
-        return observations.conform(self.resolved_prices)
+        return observations.conform(self.resolved_prices, observations.is_skewed(self.raw.rows(feeds.PRICE_SURVEY)))
 
     @cached_property
     def surviving_prices(self) -> DataFrame:

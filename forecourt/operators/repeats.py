@@ -18,24 +18,27 @@ def flag_repeats(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return lookup(rows, repeated, keys).fillna({"repeated": False})
 
 
-def flag_survivors(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def flag_survivors(rows: DataFrame, keys: Sequence[str], order: Sequence[str], hot_keys: bool = True) -> DataFrame:
     """Add ``repeated`` and ``survivor``, which is true on exactly one row per key: the first by ``order``.
 
-    The contest has two levels. In the heats, rows compete with those of the same key from the same input
-    partition. In the final, only heat winners meet; the others stay spread by heat. So even a key
-    with billions of identical copies never lands in one task. The order is completed with the remaining
-    columns, which makes a recomputed heat produce the same rows after an executor is lost.
+    With ``hot_keys`` the contest has two levels. In the heats, rows compete with those of the same key from
+    the same input partition. In the final only heat winners meet, and the others stay spread by heat, so
+    even billions of identical copies never land in one task. Without, one shuffle gives the same result.
+
+    The order is completed with the remaining columns, which makes a heat that is recomputed after the loss
+    of an executor send the same rows to the final.
     """
-    ordering = total_order(rows, keys, order)
-    heat = Window.partitionBy(*keys, "_heat").orderBy(*ordering)
-    everyone = heat.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    after_heats = (
-        rows.withColumn("_heat", F.spark_partition_id())
-        .withColumns({"_place": F.row_number().over(heat), "_entrants": F.count("*").over(everyone)})
-        .withColumn("_heat", F.when(F.col("_place") > 1, F.col("_heat")))
-    )
-    return after_heats.select(
+    contest = Window.partitionBy(*keys, "_heat").orderBy(*total_order(rows, keys, order))
+    everyone = contest.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    wins = F.row_number().over(contest) == 1
+    if hot_keys:
+        finalists = rows.withColumn("_heat", F.spark_partition_id()).withColumns(
+            {"_heat": F.when(~wins, F.col("_heat")), "_entrants": F.count("*").over(everyone)}
+        )
+    else:
+        finalists = rows.withColumns({"_heat": F.lit(None).cast("int"), "_entrants": F.lit(1)})
+    return finalists.select(
         *rows.columns,
         (F.sum("_entrants").over(everyone) > 1).alias("repeated"),
-        (F.isnull("_heat") & (F.row_number().over(heat) == 1)).alias("survivor"),
+        (F.isnull("_heat") & wins).alias("survivor"),
     )

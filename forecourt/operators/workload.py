@@ -1,8 +1,13 @@
 """Help for steps whose cost Spark cannot see, since it sizes tasks and moves filters by bytes alone."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Fewer sightings of a key in a sample can be chance.
+_MIN_SIGHTINGS = 5
+
 
 def spread(scan: DataFrame) -> DataFrame:
     """Deal the rows of a file scan out to all cores, but only if its splits would leave most of them idle.
@@ -29,3 +34,19 @@ def parsed_once(rows: DataFrame, column: str) -> DataFrame:
     work and prunes nothing. It does not push one below a generator.
     """
     return rows.withColumn(column, F.explode(F.array(column)))
+
+
+def aggregated_once(aggregate: DataFrame) -> DataFrame:
+    """The same rows, for an aggregate that several branches of one plan read.
+
+    Spark reuses a shuffle only between identical plans, and pruning each branch to its own columns makes them
+    differ, so the whole input would be read again. A filter that is always true keeps every column in use.
+    """
+    return aggregate.where(F.expr("hash(*) <= 2147483647"))
+
+
+def has_hot_key(probe: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether one key holds more of a table than an average shuffle partition does, judged by a random ``probe``."""
+    partitions = int(probe.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    largest, total = probe.groupBy(*keys).count().agg(F.max("count"), F.sum("count")).first()
+    return total is not None and largest >= max(_MIN_SIGHTINGS, total / partitions)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from forecourt.operators.joins import union_all
 from forecourt.plans.build import published_model
 from forecourt.plans.parallel import in_parallel
-from forecourt.reports.suite import DEFAULT_FOCUS, ReportFocus, standard_reports
+from forecourt.reports.suite import DEFAULT_FOCUS, STANDARD_REPORTS, Report, ReportFocus
 from forecourt.sources.namespace import Namespace
 
 
@@ -15,14 +15,14 @@ def export_reports(
 ) -> DataFrame:
     """Replace the tables ``report_<name>`` in ``target``, by default beside the model, and describe each export."""
     model = published_model(namespace)
-    reports = standard_reports(model, focus)
     batch_id = F.lit(model.raw.batch_id).alias("batch_id")
 
-    def export(name: str) -> DataFrame:
-        stored = (target or namespace).publish(f"report_{name}", reports[name]().select("*", batch_id))
+    def export(report: Report) -> DataFrame:
+        rows = report.derive(model, focus).select("*", batch_id).orderBy(*report.order)
+        stored = (target or namespace).publish(f"report_{report.name}", rows)
         states = F.count_distinct("state") if "state" in stored.columns else F.lit(None).cast("bigint")
         return stored.agg(
-            F.lit(name).alias("report"), F.count("*").alias("row_count"), states.alias("states"), batch_id
+            F.lit(report.name).alias("report"), F.count("*").alias("row_count"), states.alias("states"), batch_id
         )
 
-    return union_all(in_parallel(namespace.spark, export, reports))
+    return union_all(in_parallel(namespace.spark, export, STANDARD_REPORTS))

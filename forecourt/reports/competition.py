@@ -15,7 +15,7 @@ from forecourt.model import labels
 from forecourt.model.market import LITRES_TYPE, concentration_band, positive
 from forecourt.model.prices import MARKET
 from forecourt.operators import shares
-from forecourt.operators.ranking import first_per_key, top_n
+from forecourt.operators.ranking import top_n
 
 ANNUAL_MARKET = ("year", "state", "product")
 COMPANY = ("company", "seller_group")
@@ -110,21 +110,19 @@ def concentration_trend(concentration: DataFrame) -> DataFrame:
 def group_share_as_of(balances: DataFrame, rule_history: DataFrame) -> DataFrame:
     """Monthly group shares under the seller rule valid in that month, so acquisitions do not rewrite history.
 
-    Of overlapping rules the latest start wins. Rules are resolved once per seller and month, which keeps
-    the join to the balances one-to-one.
+    Of overlapping rules the latest start wins. A seller's few hand-kept rules are joined as one list, which
+    keeps the join to the balances one-to-one.
     """
-    sold = positive(balances).select(*MARKET, "seller_key", "net_litres")
-    seller_month = ["seller_key", "month_start"]
-    candidates = (
-        sold.select(*seller_month)
-        .join(rule_history, "seller_key")
-        .where("month_start BETWEEN coalesce(valid_from, month_start) AND coalesce(valid_to, month_start)")
-        .selectExpr(*seller_month, "datediff(month_start, valid_from) AS rule_age", "seller_group")
+    precedence = "valid_from IS NULL, -unix_date(valid_from), seller_group IS NULL, seller_group"
+    rules = rule_history.groupBy("seller_key").agg(
+        F.expr(f"sort_array(collect_set(struct({precedence}, valid_from, valid_to))) AS rules")
     )
+    applies = "month_start BETWEEN coalesce(rule.valid_from, month_start) AND coalesce(rule.valid_to, month_start)"
+    group = F.expr(f"get(filter(rules, rule -> {applies}), 0).seller_group")
     groups = (
-        sold.join(first_per_key(candidates, seller_month), seller_month, "left")
-        .fillna({"seller_group": labels.UNCLASSIFIED_GROUP})
-        .groupBy(*MARKET, "seller_group")
+        positive(balances)
+        .join(rules, "seller_key", "left")
+        .groupBy(*MARKET, F.coalesce(group, F.lit(labels.UNCLASSIFIED_GROUP)).alias("seller_group"))
         .agg(F.count("*").alias("sellers"), F.sum("net_litres").cast(LITRES_TYPE).alias("volume_litres"))
     )
     with_total = groups.withColumn("total", F.sum("volume_litres").over(Window.partitionBy(*MARKET)))

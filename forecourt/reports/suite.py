@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from forecourt.model.prices import MARKET
 from forecourt.model.tables import MarketModel
 from forecourt.reports import competition, coverage, pricing
+from forecourt.reports.competition import ANNUAL_MARKET
 
 
 @dataclass(frozen=True)
@@ -19,25 +20,81 @@ class ReportFocus:
     product: str = "ETANOL_HIDRATADO"
 
 
-DEFAULT_FOCUS = ReportFocus()
+@dataclass(frozen=True)
+class Report:
+    """A report's name, the order in which its rows are read, and how it is derived."""
+
+    name: str
+    order: tuple[str, ...]
+    derive: Callable[[MarketModel, ReportFocus], DataFrame]
 
 
-def standard_reports(model: MarketModel, focus: ReportFocus = DEFAULT_FOCUS) -> dict[str, Callable[[], DataFrame]]:
-    """Each report's name and a function that plans it."""
-    return {
-        "monthly_ranking": lambda: competition.company_ranking(model.company_balances, MARKET),
-        "annual_ranking": lambda: competition.company_ranking(model.company_balances, competition.ANNUAL_MARKET),
-        "selected_company_share": lambda: competition.selected_company_share(model.company_balances, focus.groups),
-        "annual_concentration": lambda: competition.annual_concentration(model.company_balances),
-        "annual_price_summary": lambda: pricing.annual_price_summary(model.state_month_prices),
-        "indicator_extremes": lambda: pricing.indicator_extremes(model.state_month_prices, focus.year, focus.product),
-        "monthly_series": lambda: pricing.monthly_series(model.state_month_mart),
-        "price_correlations": lambda: pricing.price_correlations(model.state_month_mart),
-        "reconciliation_report": lambda: coverage.reconciliation_report(model.reconcile_volumes),
-        "national_coverage": lambda: coverage.national_coverage(model.survey_coverage),
-        "comparable_municipalities": lambda: coverage.comparable_municipalities(
-            model.municipal_year_mart, model.dim_municipality
-        ),
-        "top_brands": lambda: competition.top_brands(model.brand_network_share),
-        "mart_completeness": lambda: coverage.mart_completeness(model.state_month_mart),
-    }
+DEFAULT_FOCUS = ReportFocus()
+
+STANDARD_REPORTS = (
+    Report(
+        "monthly_ranking",
+        (*MARKET, "place"),
+        lambda model, _: competition.company_ranking(model.company_balances, MARKET),
+    ),
+    Report(
+        "annual_ranking",
+        (*ANNUAL_MARKET, "place"),
+        lambda model, _: competition.company_ranking(model.company_balances, ANNUAL_MARKET),
+    ),
+    Report(
+        "selected_company_share",
+        (*ANNUAL_MARKET, "seller_group", "company"),
+        lambda model, focus: competition.selected_company_share(model.company_balances, focus.groups),
+    ),
+    Report(
+        "annual_concentration",
+        ANNUAL_MARKET,
+        lambda model, _: competition.annual_concentration(model.company_balances),
+    ),
+    Report(
+        "annual_price_summary",
+        ANNUAL_MARKET,
+        lambda model, _: pricing.annual_price_summary(model.state_month_prices),
+    ),
+    Report(
+        "indicator_extremes",
+        ("indicator", "direction"),
+        lambda model, focus: pricing.indicator_extremes(model.state_month_prices, focus.year, focus.product),
+    ),
+    Report(
+        "monthly_series",
+        ("product", "state", "month_start"),
+        lambda model, _: pricing.monthly_series(model.state_month_mart),
+    ),
+    Report(
+        "price_correlations",
+        ("year", "product"),
+        lambda model, _: pricing.price_correlations(model.state_month_mart),
+    ),
+    Report(
+        "reconciliation_report",
+        ("year", "recon_group", "place"),
+        lambda model, _: coverage.reconciliation_report(model.reconcile_volumes),
+    ),
+    Report(
+        "national_coverage",
+        ("year", "product"),
+        lambda model, _: coverage.national_coverage(model.survey_coverage),
+    ),
+    Report(
+        "comparable_municipalities",
+        (*ANNUAL_MARKET, "municipality", "code"),
+        lambda model, _: coverage.comparable_municipalities(model.municipal_year_mart, model.dim_municipality),
+    ),
+    Report(
+        "top_brands",
+        ("snapshot_date", "state", "place"),
+        lambda model, _: competition.top_brands(model.brand_network_share),
+    ),
+    Report(
+        "mart_completeness",
+        ("year", "product"),
+        lambda model, _: coverage.mart_completeness(model.state_month_mart),
+    ),
+)

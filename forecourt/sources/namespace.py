@@ -2,6 +2,7 @@
 
 import posixpath
 import re
+import threading
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from forecourt.sources import scratch, storage
 from forecourt.sources.literals import literal_table
 
+_WORD = re.compile(r"\w+", re.ASCII)
 _NAME = re.compile(r"\w+(\.\w+)?", re.ASCII)
 
 
@@ -27,7 +29,7 @@ class Namespace:
         self.name = name.strip()
         self.location = scratch.qualify(spark, location) if location else None
         self.file_format = file_format
-        self._created = False
+        self._creating = threading.Lock()
 
     @classmethod
     def in_scratch(cls, spark: SparkSession, purpose: str) -> "Namespace":
@@ -37,7 +39,7 @@ class Namespace:
 
     def identifier(self, table: str) -> str:
         """The table's name in SQL."""
-        if not re.fullmatch(r"\w+", table, re.ASCII):
+        if not _WORD.fullmatch(table):
             raise ValueError(f"Not a table name: {table!r}")
         return f"{self.name}.{table}"
 
@@ -88,27 +90,33 @@ class Namespace:
 
     def attach(self) -> "Namespace":
         """Register the table folders that an earlier session left in the location."""
-        for table, is_folder in storage.list_folder(self.location) if self.location else ():
-            if is_folder and table[0].isalpha() and not self.has(table):
-                self._attach(table)
+        for table, is_folder in self._visible_entries():
+            if is_folder and _WORD.fullmatch(table) and self._is_detached(table):
+                self._create()
+                folder = storage.join(self.location, table)
+                self.spark.catalog.createTable(self.identifier(table), folder, self.file_format, mergeSchema="true")
+                if any(is_partition for _, is_partition in self._visible_entries(table)):
+                    self.spark.catalog.recoverPartitions(self.identifier(table))
         return self
 
-    def _attach(self, table: str) -> None:
-        folder = storage.join(self.location, table)
-        entries = [(name, is_folder) for name, is_folder in storage.list_folder(folder) if name[0] not in "._"]
-        if entries:
-            self._create()
-            self.spark.catalog.createTable(self.identifier(table), folder, self.file_format, mergeSchema="true")
-        if any(is_partition for _, is_partition in entries):
-            self.spark.catalog.recoverPartitions(self.identifier(table))
+    def _visible_entries(self, *names: str) -> list[tuple[str, bool]]:
+        entries = storage.list_folder(storage.join(self.location, *names)) if self.location else []
+        return [(name, is_folder) for name, is_folder in entries if name[0] not in "._"]
+
+    def _is_detached(self, table: str) -> bool:
+        return bool(self._visible_entries(table)) and not self.has(table)
 
     def _create(self) -> None:
-        if not self._created:
-            escaped = (self.location or "").replace("\\", "\\\\").replace("'", "\\'")
-            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.name}" + (f" LOCATION '{escaped}'" if escaped else ""))
-            self._created = True
+        escaped = (self.location or "").replace("\\", "\\\\").replace("'", "\\'")
+        with self._creating:
+            if not self.spark.catalog.databaseExists(self.name):
+                place = f"LOCATION '{escaped}'" if escaped else ""
+                self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.name} {place}")
 
     def _writer(self, table: str, rows: DataFrame) -> DataFrameWriter:
+        # Spark empties the folder of a table that it creates, even in append mode.
+        if self._is_detached(table):
+            raise FileExistsError(f"{self.location}/{table} holds files but is not a table of {self.name}; attach it")
         self._create()
         writer = rows.write.format(self.file_format)
         return writer.option("path", storage.join(self.location, table)) if self.location else writer

@@ -32,7 +32,8 @@ def test_exactly_one_survivor_per_key_however_the_rows_are_split(spark, partitio
     for row in sorted(rows, key=lambda row: (row[1] or math.inf, row[2])):
         expected.append((*row, sizes[row[0]] > 1, row[0] not in seen))
         seen.add(row[0])
-    assert_same_rows(repeats.flag_survivors(table, ["key"], ["rank"]), expected)
+    for hot_keys in (True, False):
+        assert_same_rows(repeats.flag_survivors(table, ["key"], ["rank"], hot_keys), expected)
     assert_same_rows(repeats.flag_repeats(table, ["key"]), (row[:4] for row in expected))
     assert_same_rows(ranking.first_per_key(table, ["key"], ["rank"]), (row[:3] for row in expected if row[4]))
 

@@ -31,8 +31,8 @@ FILES = {
     SECOND_PRICES: f"Bandeira;{PRICE_HEADER}\nAlfa;AA;São João;Dois;008;ETANOL;2024-01-02;4,30;L\n",
     DECLARATIONS: "Período;UF Destino;Produto;Vendedor;Qtd Produto Líquido\n2023/01;AA;Álcool;Açúcar S/A;1.000,5\n",
     "raw/d1/vendas/gasolina.csv": "ANO;UF;CÓDIGO IBGE;MUNICÍPIO;VENDAS\n2023;AA;1000001.0;São João;10\n",
-    "raw/d1/vendas/etanol.csv": "ANO;UF;CÓDIGO IBGE;MUNICÍPIO;VENDAS\n2024;AA;1000001;São João;20\n",
-    "raw/d1/cadastro/revendas.csv": "CNPJ;UF\n00000000000007;AA\n",
+    "raw/d1/vendas/etanol.csv": "ANO;UF;CÓDIGO IBGE;MUNICÍPIO;VENDAS;;a.`b\n2024;AA;1000001;São João;20;x;y\n",
+    "raw/d1/cadastro/revendas.csv": "CNPJ;UF;uf;;a.b\n00000000000007;AA;second;nameless\n",
     "config/product_map.csv": ";".join(
         feeds.PRODUCT_MAP.required
     ) + "\nPRECOS;ETANOL;E;F;G;;s\nLOGISTICA_MERCADO;ALCOOL;E;F;G;;s\n",
@@ -76,6 +76,8 @@ def test_a_load_keeps_text_exactly_and_records_its_lineage(namespace, tmp_path):
         ("pesquisa_precos", batch_id, loaded_at)
     ]
     assert values(prices, "arquivo_origem")[-1].endswith(SECOND_PRICES)
+    assert values(batch.rows(feeds.OUTLET_REGISTRY), "uf_2", "coluna", "a_b") == [("second", "nameless", None)]
+    assert values(batch.rows(feeds.MUNICIPAL_ETHANOL), "coluna", "a_b") == [("x", "y")]
     assert values(batch.rows(feeds.SELLER_VOLUMES), "vendedor") == ["Açúcar S/A"]
     assert dict(values(batch.ledger, "tabela", "row_count")) == dict(
         values(ingest.control_totals(batch), "table_name", "row_count")
@@ -119,7 +121,10 @@ def test_a_stopped_load_is_invisible_and_later_batches_may_add_columns(namespace
     ]
     assert first_files.items() <= stored_files(namespace).items()
 
-    reopened = Namespace(namespace.spark, f"{namespace.name}_again", namespace.location).attach()
+    reopened = Namespace(namespace.spark, f"{namespace.name}_again", namespace.location)
+    with pytest.raises(FileExistsError, match="attach"):
+        ingest.load_batch(reopened, *folders)
+    reopened.attach()
     assert values(ingest.open_batch(reopened).rows(feeds.OUTLET_REGISTRY), *columns) == [(third, "8", None, "555")]
 
 

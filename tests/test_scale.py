@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from forecourt.model.tables import MODEL_TABLES
 from forecourt.operators import joins, ranking, repeats, workload
 from forecourt.queries import model
-from forecourt.reports.suite import standard_reports
+from forecourt.reports.suite import DEFAULT_FOCUS, STANDARD_REPORTS
 from forecourt.sources import scratch
 from tests.helpers import executed_plan, settings_changed
 
@@ -43,6 +43,13 @@ def test_copies_of_one_row_do_not_meet_in_one_task(skewed):
     assert largest_task_share(repeats.flag_survivors(copies, ["key"], ["size"])) < 0.1
 
 
+def test_a_probe_tells_skewed_keys_from_even_ones(skewed):
+    probe = skewed.sample(0.001, seed=0)
+    assert workload.has_hot_key(probe, ["key"])
+    assert not workload.has_hot_key(probe, ["size"])
+    assert not workload.has_hot_key(probe.limit(0), ["key"])
+
+
 def test_a_hot_key_is_split_when_group_statistics_are_joined_back(skewed):
     assert largest_task_share(joins.attach_group_stats(skewed, ["key"], total=F.sum("size"))) < 0.1
     assert largest_task_share(repeats.flag_repeats(skewed, ["key"])) < 0.1
@@ -67,8 +74,8 @@ def test_only_a_scan_with_few_splits_is_spread(spark):
 def test_model_and_reports_need_no_python_broadcast_or_single_partition(spark, small_data):
     with settings_changed(spark, AS_IF_LARGE):
         lazy = model.open_model(spark, small_data)
-        plans = lazy.tables(MODEL_TABLES) | {name: plan() for name, plan in standard_reports(lazy).items()}
-        for name, rows in plans.items():
+        reports = {report.name: report.derive(lazy, DEFAULT_FOCUS) for report in STANDARD_REPORTS}
+        for name, rows in (lazy.tables(MODEL_TABLES) | reports).items():
             found = re.findall("Python|InArrow|InPandas|Cartesian|Broadcast|SinglePartition", executed_plan(rows))
             assert not found, name
 
@@ -81,6 +88,12 @@ def test_prices_are_scanned_once_however_many_branches_use_them(spark, small_dat
     assert len(scans) == 1 and "nome_da_rua" not in scans[0]
 
 
+def test_declared_volumes_are_parsed_once_for_totals_and_concentration(spark, small_data):
+    rows = model.state_month_mart(spark, small_data)
+    rows.collect()
+    assert executed_plan(rows).count("partial_sum(volume_litres") == 1
+
+
 def test_the_batch_filter_reaches_the_scan(spark, small_data):
     assert "EqualTo(lote_id," in executed_plan(model.dim_outlet(spark, small_data))
 
