@@ -1,5 +1,7 @@
 """Every query that has a SQL statement returns the same columns and rows as DuckDB does."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from forecourt.queries import incremental, landing, model, publishing, quality, reports, sql, studies
@@ -12,25 +14,37 @@ QUERIES = {
     if name in sql.names() and query.__module__ == module.__name__
 }
 
+# The awkward market has no landing zone; test_landing.py has an awkward one of its own.
+CASES = [("medium_data", name) for name in QUERIES]
+CASES += [("awkward_data", name) for name in QUERIES if not hasattr(landing, name)]
 
-def check(spark, data_dir: str, name: str) -> None:
-    actual, expected = QUERIES[name](spark, data_dir), stated_result(data_dir, name)
-    assert actual.columns == expected.columns
-    expected_rows = expected.fetchall()
-    assert expected_rows
-    assert_same_rows(actual, expected_rows)
 
+@pytest.fixture(scope="module")
+def running(request, spark):
+    """The selected cases, started together: on small data a query mostly waits for its planning."""
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_sample_data(spark, medium_data, name):
-    check(spark, medium_data, name)
+    def run(name: str, data_dir: str) -> tuple[list, list]:
+        rows = QUERIES[name](spark, data_dir)
+        return rows.columns, rows.collect()
+
+    selected = [item.callspec.params for item in request.session.items if "running" in item.fixturenames]
+    pool = ThreadPoolExecutor(6)
+    yield {
+        (case["data"], case["name"]): pool.submit(run, case["name"], request.getfixturevalue(case["data"]))
+        for case in selected
+    }
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if not hasattr(landing, name)])
-def test_on_awkward_data(spark, awkward_data, name):
-    check(spark, awkward_data, name)
+@pytest.mark.parametrize(("data", "name"), CASES)
+def test_query_equals_its_statement(request, running, data, name):
+    columns, rows = running[data, name].result()
+    expected = stated_result(request.getfixturevalue(data), name)
+    assert columns == expected.columns
+    assert rows
+    assert_same_rows(rows, expected.fetchall())
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_statements_are_self_contained(medium_data, name):
+def test_statement_is_self_contained(medium_data, name):
     assert len(connect(medium_data).sql(sql.statement(name))) == len(stated_result(medium_data, name))
