@@ -12,7 +12,7 @@ from forecourt.model.settings import ModelSettings
 from forecourt.plans import audit, build, export, ingest, prepare, refresh
 from forecourt.quality.catalog import list_catalog
 from forecourt.reports.suite import DEFAULT_FOCUS, ReportFocus
-from forecourt.session import session_builder
+from forecourt.runtime.session import session_builder
 from forecourt.sources import files
 from forecourt.sources.batches import BatchError
 from forecourt.sources.namespace import Namespace

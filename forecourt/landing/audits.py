@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from forecourt.functions.delimited import split_fields, split_records
 from forecourt.functions.numbers import parse_integer
 from forecourt.operators.joins import attach_group_stats
-from forecourt.sources import scratch
+from forecourt.runtime import scratch
 from forecourt.sources.documents import describe_documents
 from forecourt.sources.files import BYTES, has_ending, is_readable
 from forecourt.sources.members import read_all_members
@@ -88,7 +88,7 @@ def technical_manifest(files: DataFrame, fast: bool = False) -> DataFrame:
             "if(format IN ('zip', 'csv'), csv_records, data_records) AS record_count",
             "error",
             "if(error IS NULL, csv_files, NULL) AS csv_files",
-            *("top_level_type", "top_level_keys", "data_sample_keys"),
+            "top_level_type", "top_level_keys", "data_sample_keys",
         )
     )
 

@@ -8,7 +8,7 @@ from forecourt.model import labels
 from forecourt.model.prices import MARKET
 from forecourt.operators import shares
 from forecourt.operators.ranking import rank_by_size
-from forecourt.operators.workload import aggregated_once
+from forecourt.runtime.workload import aggregated_once
 
 LITRES_TYPE = "decimal(30,3)"
 
@@ -45,7 +45,7 @@ def seller_net_volume(conformed: DataFrame, seller_dim: DataFrame) -> DataFrame:
     """The seller fact: balances with their company, and how many adjustments and repeats went into them."""
     balances = seller_balances(conformed, repeated_rows="repeated")
     return with_companies(balances, seller_dim).select(
-        *(*MARKET, "seller_key", "company", "seller_group", "is_mapped", "net_litres"),
+        *MARKET, "seller_key", "company", "seller_group", "is_mapped", "net_litres",
         cubic_metres("net_litres").alias("net_m3"),
         "negative_rows",
         "repeated_rows",
@@ -62,7 +62,7 @@ def seller_share_rank(balances: DataFrame, seller_dim: DataFrame) -> DataFrame:
     sold = positive(balances).select(*MARKET, "seller_key", "net_litres")
     ranked = rank_by_size(sold, MARKET, "net_litres", "seller_key")
     return with_companies(ranked, seller_dim).select(
-        *(*MARKET, "seller_key", "company", "net_litres"),
+        *MARKET, "seller_key", "company", "net_litres",
         F.col("total").cast(LITRES_TYPE).alias("positive_litres"),
         share_pct("net_litres", "total").alias("share_pct"),
         "place",

@@ -21,10 +21,10 @@ def state_month(totals: DataFrame, monthly_prices: DataFrame, concentration: Dat
         totals.join(monthly_prices, list(MARKET), "full")
         .join(concentration, list(MARKET), "left")
         .selectExpr(
-            *(*MARKET, "net_litres", "positive_litres", "positive_sellers", "negative_rows"),
-            *("median_price", "mean_price", "p10_price", "p90_price", "spread"),
-            *("observations", "outlets", "municipalities"),
-            *("hhi", "top3_share_pct", "leader", "leader_share_pct", "band"),
+            *MARKET, "net_litres", "positive_litres", "positive_sellers", "negative_rows",
+            "median_price", "mean_price", "p10_price", "p90_price", "spread",
+            "observations", "outlets", "municipalities",
+            "hhi", "top3_share_pct", "leader", "leader_share_pct", "band",
             "observations IS NOT NULL AS has_price",
             "positive_sellers IS NOT NULL AS has_volume",
         )
@@ -43,8 +43,8 @@ def municipal_year(sales: DataFrame, annual_prices: DataFrame, product_dim: Data
         .selectExpr(
             *MUNICIPAL_YEAR,
             "coalesce(sales_state, state) AS state",
-            *("volume_litres", "median_price", "relative_price", "price_stddev", "mean_spread"),
-            *("weeks", "outlets", "observations"),
+            "volume_litres", "median_price", "relative_price", "price_stddev", "mean_spread",
+            "weeks", "outlets", "observations",
             "enough_coverage IS TRUE AS enough_coverage",
             "weeks IS NOT NULL AS has_price",
             "volume_litres IS NOT NULL AS has_sales",
@@ -99,7 +99,7 @@ def reconcile_volumes(declarations: DataFrame, sales: DataFrame, tolerance_pct:
         .otherwise(labels.DIVERGENT)
     )
     return declared.join(sold, grain, "full").select(
-        *(*grain, "seller_litres", "municipal_litres", "months"),
+        *grain, "seller_litres", "municipal_litres", "months",
         difference.alias("difference_litres"),
         percent(difference, municipal).alias("difference_pct"),
         status.alias("status"),

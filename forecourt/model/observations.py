@@ -16,7 +16,7 @@ from forecourt.model.settings import ModelSettings
 from forecourt.operators.joins import lookup
 from forecourt.operators.ranking import first_per_key
 from forecourt.operators.repeats import flag_survivors
-from forecourt.operators.workload import has_hot_key, parsed_once
+from forecourt.runtime.workload import has_hot_key, parsed_once
 
 NATURAL_KEY = ("tax_id", "source_product", "obs_date")
 
@@ -91,8 +91,8 @@ def is_skewed(price_survey: DataFrame) -> bool:
 def conform(resolved: DataFrame, hot_keys: bool = True) -> DataFrame:
     """Flag every located and mapped observation, choosing one survivor per outlet, product and day."""
     return flag_survivors(resolved, CONTEST_KEY, (*SURVIVOR_ORDER, *_DESCRIPTIVE), hot_keys).select(
-        *("source_file", "state", "municipality", "code", "tax_id", "outlet", "address", "brand"),
-        *("source_product", "product", "is_main", "obs_date", "price", "unit"),
+        "source_file", "state", "municipality", "code", "tax_id", "outlet", "address", "brand",
+        "source_product", "product", "is_main", "obs_date", "price", "unit",
         row_key(*NATURAL_KEY).alias("row_key"),
         has_valid_price().alias("price_valid"),
         "repeated",

@@ -12,7 +12,7 @@ from forecourt.model.observations import NATURAL_KEY
 from forecourt.model.settings import ModelSettings
 from forecourt.operators.distribution import describe, describe_approximately, flag_outliers
 from forecourt.operators.joins import lookup
-from forecourt.operators.workload import aggregated_once
+from forecourt.runtime.workload import aggregated_once
 
 MARKET = ("month_start", "state", "product")
 MUNICIPAL_YEAR = ("code", "product", "year")

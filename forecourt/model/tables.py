@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from forecourt.model import dimensions, mappings, market, marts, observations, prices, registry, volumes
 from forecourt.model.settings import DEFAULT_SETTINGS, ModelSettings
-from forecourt.operators.workload import spread
+from forecourt.runtime.workload import spread
 from forecourt.sources import feeds
 from forecourt.sources.batches import RawBatch
 

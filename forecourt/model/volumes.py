@@ -10,7 +10,7 @@ from forecourt.functions.text import fold, name_key
 from forecourt.model import labels, mappings
 from forecourt.model.settings import ModelSettings
 from forecourt.operators.repeats import flag_repeats
-from forecourt.operators.workload import parsed_once
+from forecourt.runtime.workload import parsed_once
 
 # The product that a row of each municipal feed means when it names none.
 GASOLINE_FEED_PRODUCT = "GASOLINA C"
@@ -38,8 +38,8 @@ def typed_sales(gasoline: DataFrame, ethanol: DataFrame, settings: ModelSettings
 def mapped_sales(sales: DataFrame, product_rules: DataFrame) -> DataFrame:
     """Typed sales with their conformed product and ``volume_valid``: present and not negative."""
     return mappings.map_products(sales, product_rules, mappings.MUNICIPAL_FEED).select(
-        *("source_file", "year", "region", "state", "code", "municipality"),
-        *("source_product", "product", "family", "recon_group", "volume_litres"),
+        "source_file", "year", "region", "state", "code", "municipality",
+        "source_product", "product", "family", "recon_group", "volume_litres",
         F.expr("(volume_litres >= 0) IS TRUE").alias("volume_valid"),
     )
 
@@ -77,8 +77,8 @@ def mapped_declarations(declarations: DataFrame, product_rules: DataFrame) -> Da
         & (F.col("product") != labels.UNMAPPED_PRODUCT)
     )
     return mappings.map_products(declarations, product_rules, mappings.SELLER_FEED).select(
-        *("source_file", "month_start", "state", "seller", "seller_key"),
-        *("source_product", "product", "recon_group", "is_main", "volume_litres"),
+        "source_file", "month_start", "state", "seller", "seller_key",
+        "source_product", "product", "recon_group", "is_main", "volume_litres",
         state_valid.alias("state_valid"),
         F.expr("volume_litres < 0").alias("is_negative"),
         eligible.alias("eligible"),

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.operators.joins import attach_group_stats, lookup
-from forecourt.sources import scratch
+from forecourt.runtime import scratch
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 

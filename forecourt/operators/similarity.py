@@ -2,11 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from forecourt.operators.components import link_by_shared_key
-from forecourt.operators.workload import across_cores
+from forecourt.runtime.workload import across_cores
 
 # Deletion variants grow with a power of the length, so longer texts are matched by segments instead.
 LONGEST_FOR_DELETIONS = 40
@@ -17,7 +16,8 @@ def one_edit_links(texts: DataFrame, node: str, text: str) -> DataFrame:
 
     Two texts are at most one edit apart exactly when both are some head, then zero or one characters,
     then some tail. Each text emits all its (head, tail) splits, so any two texts that share a split are
-    linked and nothing needs verifying. Splits are hashed, which keeps the shuffle linear in the length.
+    linked and nothing needs verifying. ``texts`` must be distinct; a split is then shared by at most one
+    text per character of the alphabet. Splits are hashed, which keeps the shuffle linear in the length.
     """
     splits = (
         across_cores(texts, node)
@@ -25,7 +25,8 @@ def one_edit_links(texts: DataFrame, node: str, text: str) -> DataFrame:
         .selectExpr(node, "left(_text, _split div 2) AS _head", "substring(_text, (_split + 1) div 2 + 1) AS _tail")
     )
     signature = F.expr("unhex(md5(concat(length(_head), ':', _head, _tail))) AS _signature")
-    return link_by_shared_key(splits.select(node, signature), node, "_signature")
+    smallest = F.min(node).over(Window.partitionBy("_signature")).alias("_smallest")
+    return splits.select(node, signature).select(node, smallest).where(f"`{node}` != _smallest")
 
 
 def similar_texts(

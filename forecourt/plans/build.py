@@ -16,7 +16,7 @@ from forecourt.model.settings import DEFAULT_SETTINGS, ModelSettings
 from forecourt.model.tables import MODEL_TABLES, TABLE_INPUTS, MarketModel
 from forecourt.operators.joins import union_all
 from forecourt.plans.ingest import open_batch
-from forecourt.plans.parallel import in_parallel
+from forecourt.runtime.parallel import in_parallel
 from forecourt.sources import feeds
 from forecourt.sources.batches import BatchError, RawBatch, utc_now, wall_time
 from forecourt.sources.feeds import BATCH_ID
@@ -73,9 +73,8 @@ def published_model(namespace: Namespace) -> MarketModel:
         raise BatchError(f"{namespace.name} holds no complete model; run the build")
     settings = ModelSettings(**{field.name: run[field.name] for field in fields(ModelSettings)})
     model = MarketModel(open_batch(namespace, run["batch_id"]), settings)
-    in_parallel(
-        namespace.spark, lambda table: model.use_stored(table, namespace.read(table).drop(BATCH_ID)), MODEL_TABLES
-    )
+    for table, stored in zip(MODEL_TABLES, in_parallel(namespace.spark, namespace.read, MODEL_TABLES), strict=True):
+        model.use_stored(table, stored.drop(BATCH_ID))
     return model
 
 
@@ -106,17 +105,17 @@ def stage_counts(model: MarketModel) -> DataFrame:
 def model_row_counts(namespace: Namespace) -> DataFrame:
     """Each stored model table's rows, how many of them have enough coverage (where that applies), and its batch."""
     model = published_model(namespace)
-    return union_all(
-        rows.agg(
+
+    def counts(table: str, rows: DataFrame) -> DataFrame:
+        covered = F.count_if("enough_coverage") if "enough_coverage" in rows.columns else F.lit(None).cast("bigint")
+        return rows.agg(
             F.lit(table).alias("table_name"),
             F.count("*").alias("row_count"),
-            F.expr(
-                "count_if(enough_coverage)" if "enough_coverage" in rows.columns else "bigint(NULL)"
-            ).alias("covered_rows"),
+            covered.alias("covered_rows"),
             F.lit(model.raw.batch_id).alias("batch_id"),
         )
-        for table, rows in model.tables().items()
-    )
+
+    return union_all(counts(table, rows) for table, rows in model.tables().items())
 
 
 def _check_batch(raw: RawBatch) -> DataFrame:

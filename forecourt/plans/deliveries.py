@@ -19,8 +19,9 @@ from forecourt.landing.expected import (
     with_bytes,
 )
 from forecourt.operators.profiling import profile_columns
-from forecourt.plans.parallel import in_parallel
-from forecourt.sources import headers, scratch
+from forecourt.runtime import scratch
+from forecourt.runtime.parallel import in_parallel
+from forecourt.sources import headers
 from forecourt.sources.batches import stamp_lineage, utc_now
 from forecourt.sources.csv import DELIMITER, stored_name
 from forecourt.sources.feeds import BATCH_ID, LINEAGE, SOURCE_FILE, Feed

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from forecourt.operators.joins import union_all
 from forecourt.plans.build import published_model
-from forecourt.plans.parallel import in_parallel
 from forecourt.reports.suite import DEFAULT_FOCUS, STANDARD_REPORTS, Report, ReportFocus
+from forecourt.runtime.parallel import in_parallel
 from forecourt.sources.namespace import Namespace
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from forecourt.functions.dates import half_year, month_start
 from forecourt.model import observations, prices
 from forecourt.model.settings import DEFAULT_SETTINGS, ModelSettings
-from forecourt.sources import scratch, storage
+from forecourt.runtime import scratch, storage
 from forecourt.sources.batches import wall_time
 from forecourt.sources.feeds import LOADED_AT
 from forecourt.sources.versions import AppendLog

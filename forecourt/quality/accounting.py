@@ -34,11 +34,8 @@ def price_funnel(typed: DataFrame, survivors: DataFrame, settings: ModelSettings
         },
         "eligible",
     )
-    by_period = typed.groupBy("source_file", "obs_date").count().select(
-        "source_file",
-        _first_that_applies(_period_outcomes("obs_date", settings), "superseded").alias("outcome"),
-        "count",
-    )
+    period = _first_that_applies(_period_outcomes("obs_date", settings), "superseded").alias("outcome")
+    by_period = typed.groupBy("source_file", "obs_date").count().select("source_file", period, "count")
     by_verdict = survivors.groupBy("source_file", verdict.alias("verdict")).agg(F.count("*").alias("kept"))
     moved = by_verdict.selectExpr("source_file", "stack(2, verdict, kept, 'superseded', -kept) AS (outcome, count)")
     return (
@@ -95,14 +92,10 @@ def registry_crosscheck(prices: DataFrame, outlet_dim: DataFrame) -> DataFrame:
         .join(registered, "tax_id", "left")
         .withColumn("status", status)
         .selectExpr(
-            *(
-                "tax_id",
-                "observations",
-                "last_date",
-                "last_seen.state AS survey_state",
-                "last_seen.brand AS survey_brand",
-            ),
-            *("registry_state", "registry_brand", "status"),
+            "tax_id", "observations", "last_date",
+            "last_seen.state AS survey_state",
+            "last_seen.brand AS survey_brand",
+            "registry_state", "registry_brand", "status",
         )
     )
 

@@ -11,7 +11,7 @@ from forecourt.model import labels
 from forecourt.model.settings import ModelSettings
 from forecourt.operators.joins import union_all
 from forecourt.quality.catalog import COLUMN_KEY, dictionary_entries
-from forecourt.sources.literals import literal_table
+from forecourt.runtime.literals import literal_table
 
 # The dictionary's phrase (folded) for "one of the products that the mapping defines".
 MAPPED_PRODUCT = "LISTA DE REGRAS"
@@ -74,7 +74,7 @@ def check_domains(
         columns.join(entries, COLUMN_KEY, "full")
         .join(results, COLUMN_KEY, "left")
         .select(
-            *(*COLUMN_KEY, "data_type", "expected_domain", "checked", "violations"),
+            *COLUMN_KEY, "data_type", "expected_domain", "checked", "violations",
             rounded_percent("violations", "checked", 7, 4).alias("violation_pct"),
             "example",
             status.alias("status"),

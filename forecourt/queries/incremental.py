@@ -7,7 +7,7 @@ from forecourt.model.prices import MARKET, MUNICIPAL_WEEK
 from forecourt.plans import outlet_history
 from forecourt.plans.price_refresh import MonthlyPriceFact
 from forecourt.queries.model import open_model
-from forecourt.sources import scratch
+from forecourt.runtime import scratch
 from forecourt.sources.batches import committed_batches
 from forecourt.sources.feeds import OUTLET_REGISTRY, PRICE_SURVEY, SELLER_VOLUMES, Feed
 from forecourt.sources.parquet import open_batch, table_path

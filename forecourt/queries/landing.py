@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.landing import audits, expected
 from forecourt.plans import deliveries, prepare
-from forecourt.sources import files, scratch, storage
+from forecourt.runtime import scratch, storage
+from forecourt.sources import files
 from forecourt.sources.feeds import PRICE_SURVEY, SELLER_VOLUMES
 from forecourt.sources.namespace import Namespace
 from forecourt.sources.parquet import read_table
@@ -72,9 +73,9 @@ def ingest_price_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     namespace = Namespace.in_scratch(spark, "deliveries")
     return deliveries.load_archives(namespace, PRICE_SURVEY, _expected(spark, data_dir), _zone(spark, data_dir)).select(
         *deliveries.ORIGIN,
-        *("estado_sigla", "municipio", "revenda", "cnpj_da_revenda"),
-        *("nome_da_rua", "numero_rua", "complemento", "bairro", "cep"),
-        *("produto", "data_da_coleta", "valor_de_venda", "unidade_de_medida", "bandeira"),
+        "estado_sigla", "municipio", "revenda", "cnpj_da_revenda",
+        "nome_da_rua", "numero_rua", "complemento", "bairro", "cep",
+        "produto", "data_da_coleta", "valor_de_venda", "unidade_de_medida", "bandeira",
     )
 
 

@@ -9,9 +9,9 @@ from forecourt.model.settings import DEFAULT_SETTINGS
 from forecourt.model.tables import CONFORMED_TABLES
 from forecourt.operators import profiling
 from forecourt.operators.checks import AnyRule
-from forecourt.operators.workload import spread
 from forecourt.quality import accounting, catalog, crosswalks, rules
 from forecourt.queries.model import open_model
+from forecourt.runtime.workload import spread
 from forecourt.sources.feeds import (
     COLUMN_DICTIONARY,
     FEEDS,

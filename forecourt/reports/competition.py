@@ -21,8 +21,8 @@ ANNUAL_MARKET = ("year", "state", "product")
 COMPANY = ("company", "seller_group")
 
 MONTH_NAMES = (
-    *("january", "february", "march", "april", "may", "june"),
-    *("july", "august", "september", "october", "november", "december"),
+    "january", "february", "march", "april", "may", "june",
+    "july", "august", "september", "october", "november", "december",
 )
 
 
@@ -101,7 +101,7 @@ def concentration_trend(concentration: DataFrame) -> DataFrame:
     changed = F.expr("leader != previous_leader")
     took_the_lead = F.max(F.when(F.coalesce(changed, F.lit(True)), month)).over(series)
     return compared.select(
-        *(*MARKET, "hhi", "leader", "previous_hhi", "previous_leader", "year_ago_hhi"),
+        *MARKET, "hhi", "leader", "previous_hhi", "previous_leader", "year_ago_hhi",
         changed.alias("leader_changed"),
         (month - took_the_lead + 1).alias("leader_months"),
     )

@@ -10,7 +10,7 @@ def reconciliation_report(reconciliation: DataFrame) -> DataFrame:
     """The volume reconciliation, with the states that disagree most placed first."""
     worst_first = Window.partitionBy("year", "recon_group").orderBy(F.abs("difference_pct").desc_nulls_last(), "state")
     return reconciliation.select(
-        *("year", "recon_group", "state"),
+        "year", "recon_group", "state",
         F.row_number().over(worst_first).alias("place"),
         "months",
         *(rounded(name, 30).alias(name) for name in ("seller_litres", "municipal_litres", "difference_litres")),
@@ -32,11 +32,11 @@ def comparable_municipalities(municipal_mart: DataFrame, municipality_dim: DataF
         municipal_mart.where("publishable")
         .join(municipality_dim, ["code", "state"])
         .select(
-            *("year", "state", "code", "municipality", "product"),
+            "year", "state", "code", "municipality", "product",
             rounded("volume_litres", 20).alias("volume_litres"),
             "median_price",
             rounded("relative_price", 24, 3).alias("relative_price"),
-            *("weeks", "outlets"),
+            "weeks", "outlets",
         )
     )
 

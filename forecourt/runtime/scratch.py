@@ -8,13 +8,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forecourt.sources import storage
+from forecourt.runtime import storage
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
 def qualify(spark: SparkSession, path: str) -> str:
-    """``path`` with an explicit file system, so that Spark and ``sources.storage`` mean the same place."""
+    """``path`` with an explicit file system, so that Spark and ``runtime.storage`` mean the same place."""
     path = os.fspath(path)
     if re.match(r"[A-Za-z][A-Za-z0-9+.-]*:/", path):
         return path

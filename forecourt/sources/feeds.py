@@ -72,8 +72,8 @@ PRICE_SURVEY = Feed(
     name="pesquisa_precos",
     prefix="precos/extraidos/",
     required=(
-        *("estado_sigla", "municipio", "revenda", "cnpj_da_revenda"),
-        *("produto", "data_da_coleta", "valor_de_venda", "unidade_de_medida"),
+        "estado_sigla", "municipio", "revenda", "cnpj_da_revenda",
+        "produto", "data_da_coleta", "valor_de_venda", "unidade_de_medida",
     ),
     optional=("nome_da_rua", "numero_rua", "complemento", "bairro", "cep", "bandeira"),
 )
@@ -91,8 +91,8 @@ OUTLET_REGISTRY = Feed(
     name="cadastro_revendas",
     prefix="cadastro/",
     optional=(
-        *("codigoisimp", "autorizacao", "datapublicacao", "razaosocial", "cnpj", "endereco"),
-        *("bairro", "cep", "uf", "municipio", "bandeira", "datavinculacao"),
+        "codigoisimp", "autorizacao", "datapublicacao", "razaosocial", "cnpj", "endereco",
+        "bairro", "cep", "uf", "municipio", "bandeira", "datavinculacao",
     ),
 )
 PRODUCT_MAP = Feed(
@@ -100,8 +100,8 @@ PRODUCT_MAP = Feed(
     name="regras_produto",
     prefix="product_map",
     required=(
-        *("fonte", "produto_origem_normalizado", "produto_analitico", "familia"),
-        *("grupo_reconciliacao_municipal", "compatibilidade_analitica", "usar_analise_principal"),
+        "fonte", "produto_origem_normalizado", "produto_analitico", "familia",
+        "grupo_reconciliacao_municipal", "compatibilidade_analitica", "usar_analise_principal",
     ),
     optional=("observacao",),
     hand_kept=True,

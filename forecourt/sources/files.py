@@ -20,9 +20,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from forecourt.functions import ColumnOrName
-from forecourt.operators.workload import across_cores
-from forecourt.sources import scratch, storage
-from forecourt.sources.literals import literal_table
+from forecourt.runtime import scratch, storage
+from forecourt.runtime.literals import literal_table
+from forecourt.runtime.workload import across_cores
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 

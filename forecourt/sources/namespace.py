@@ -8,8 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.sources import scratch, storage
-from forecourt.sources.literals import literal_table
+from forecourt.runtime import scratch, storage
+from forecourt.runtime.literals import literal_table
 
 _WORD = re.compile(r"\w+", re.ASCII)
 _NAME = re.compile(r"\w+(\.\w+)?", re.ASCII)

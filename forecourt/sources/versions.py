@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.operators.ranking import top_n
-from forecourt.sources import scratch, storage
+from forecourt.runtime import scratch, storage
 
 StepId = int | str
 

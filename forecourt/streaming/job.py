@@ -5,7 +5,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from forecourt.sources import scratch, storage
+from forecourt.runtime import scratch, storage
 from forecourt.sources.feeds import LOADED_AT, SOURCE_FILE, Feed
 
 

@@ -9,7 +9,7 @@ from forecourt.model.prices import MUNICIPAL_WEEK
 from forecourt.model.settings import DEFAULT_SETTINGS, ModelSettings
 from forecourt.operators.joins import lookup
 from forecourt.operators.ranking import top_n
-from forecourt.sources import scratch
+from forecourt.runtime import scratch
 from forecourt.sources.versions import AppendLog, KeyedTable
 from forecourt.streaming.job import StreamingJob
 
@@ -58,9 +58,8 @@ class WeeklyPrices(StreamingJob):
         return self.weeks.read()
 
     def _changes_of_survivor(self, resolved: DataFrame) -> DataFrame:
-        challengers = prices.with_calendar(observations.survivors(resolved)).select(
-            *_OBSERVATION, F.lit(1).alias("change")
-        )
+        best_arrivals = prices.with_calendar(observations.survivors(resolved))
+        challengers = best_arrivals.select(*_OBSERVATION, F.lit(1).alias("change"))
         if not self._journal.steps():
             return challengers
         challengers = scratch.materialize(challengers)
@@ -73,7 +72,6 @@ class WeeklyPrices(StreamingJob):
     def _survivors(self, wanted: DataFrame, keys: tuple[str, ...]) -> DataFrame:
         """The current survivors that share ``keys`` with a row of ``wanted``, reading only the weeks concerned."""
         (weeks,) = wanted.agg(F.collect_set("week_start")).first()
-        entries = lookup(
-            self._journal.read().where(F.col("week_start").isin(weeks)), wanted.select(*keys), keys, "left_semi"
-        )
+        of_weeks = self._journal.read().where(F.col("week_start").isin(weeks))
+        entries = lookup(of_weeks, wanted.select(*keys), keys, "left_semi")
         return entries.groupBy(*_OBSERVATION).agg(F.sum("change").alias("change")).where("change > 0")

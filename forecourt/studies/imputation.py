@@ -8,7 +8,7 @@ from forecourt.functions.ratios import ratio
 from forecourt.model.prices import MUNICIPAL_YEAR
 from forecourt.operators.distribution import describe
 from forecourt.operators.joins import lookup
-from forecourt.sources import scratch
+from forecourt.runtime import scratch
 
 # Peer groups, from the closest to the most distant.
 PEER_GROUPS = (("product", "year", "state"), ("product", "year"), ("product",))

@@ -7,7 +7,7 @@ from forecourt.functions.text import name_key
 from forecourt.operators.components import label_clusters, link_by_shared_key
 from forecourt.operators.ranking import first_per_key
 from forecourt.operators.similarity import one_edit_links, similar_texts
-from forecourt.sources import scratch
+from forecourt.runtime import scratch
 
 
 def suggest_municipalities(match_audit: DataFrame, municipality_dim: DataFrame, max_distance: int = 2) -> DataFrame:

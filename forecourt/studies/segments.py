@@ -5,7 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.sources import scratch
+from forecourt.runtime import scratch
 
 FEATURES = ("log_volume", "relative_price", "relative_spread")
 POINTS_PER_TASK = 250_000
@@ -18,7 +18,7 @@ def market_segments(municipal_mart: DataFrame, segments: int = 5, seed: int = 7)
     """
     markets = scratch.materialize(
         municipal_mart.where("publishable").selectExpr(
-            *("code", "state", "product", "year"),
+            "code", "state", "product", "year",
             "log1p(volume_litres) AS log_volume",
             "relative_price",
             "least(mean_spread / median_price, 1D) AS relative_spread",

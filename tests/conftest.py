@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from forecourt.session import session_builder
+from forecourt.runtime.session import session_builder
 from tests.awkward_market import write_awkward_market
 
 

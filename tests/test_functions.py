@@ -13,8 +13,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from forecourt.functions import dates, delimited, identifiers, numbers, ratios, statistics, text
+from forecourt.runtime.literals import literal_table
 from forecourt.sources import headers
-from forecourt.sources.literals import literal_table
 
 CASES = {
     text.fold: {" São João ": "SAO JOAO", None: "", "a\u00a0 b\t": "A\u00a0 B\t", "ßý": "SSÝ", "a\u0303": "A\u0303"},

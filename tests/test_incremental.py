@@ -13,8 +13,9 @@ from forecourt.model import registry
 from forecourt.plans.outlet_history import OutletTable
 from forecourt.plans.price_refresh import MonthlyPriceFact
 from forecourt.queries.model import open_model
-from forecourt.sources import feeds, scratch, storage
-from forecourt.sources.literals import literal_table
+from forecourt.runtime import scratch, storage
+from forecourt.runtime.literals import literal_table
+from forecourt.sources import feeds
 from forecourt.sources.parquet import open_batch
 from forecourt.sources.versions import KeyedTable
 from forecourt.streaming.concentration import MarketConcentration

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from forecourt.model.market import concentration_band
 from forecourt.operators import checks, components, distribution, joins, profiling, ranking, repeats, shares, similarity
-from forecourt.sources.literals import literal_table
+from forecourt.runtime.literals import literal_table
 from tests.brute_force import clusters, edit_distance
 from tests.helpers import assert_same_rows, values
 

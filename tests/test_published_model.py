@@ -6,8 +6,8 @@ from forecourt.model.tables import MODEL_TABLES
 from forecourt.plans import audit, build, export, refresh
 from forecourt.quality import domains
 from forecourt.queries import publishing, quality, sql
+from forecourt.runtime.literals import literal_table
 from forecourt.sources.feeds import COLUMN_DICTIONARY
-from forecourt.sources.literals import literal_table
 from forecourt.sources.namespace import Namespace
 from forecourt.sources.parquet import open_batch
 from tests.helpers import assert_same_rows, connect, stated_result, values

@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.model.tables import MODEL_TABLES
-from forecourt.operators import joins, ranking, repeats, workload
+from forecourt.operators import joins, ranking, repeats
 from forecourt.queries import model
 from forecourt.reports.suite import DEFAULT_FOCUS, STANDARD_REPORTS
-from forecourt.sources import scratch
+from forecourt.runtime import scratch, workload
 from tests.helpers import executed_plan, settings_changed
 
 ROWS = 120_000

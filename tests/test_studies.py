@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from forecourt.queries import model, quality, sql, studies
-from forecourt.sources.literals import literal_table
+from forecourt.runtime.literals import literal_table
 from forecourt.studies.imputation import impute_prices
 from forecourt.studies.segments import FEATURES, market_segments
 from tests.brute_force import clusters, edit_distance
