@@ -9,6 +9,7 @@ from forecourt.functions.dates import half_year
 from forecourt.functions.identifiers import is_code, is_state
 from forecourt.functions.text import fold, name_key, smallest_filled
 from forecourt.model import labels
+from forecourt.model.observations import locate
 from forecourt.model.settings import ModelSettings
 from forecourt.operators.joins import union_all
 
@@ -100,12 +101,12 @@ def brands(snapshot: DataFrame, observations: DataFrame) -> DataFrame:
     )
 
 
-def municipality_match_audit(located: DataFrame) -> DataFrame:
+def municipality_match_audit(observations: DataFrame, municipality_dim: DataFrame) -> DataFrame:
     """How each municipality spelling of the price survey was matched, and how many observations it carries."""
-    spellings = located.groupBy("state", "municipality", "code").agg(
+    spellings = observations.groupBy("state", "municipality").agg(
         F.count("*").alias("observations"), F.min("obs_date").alias("first_date"), F.max("obs_date").alias("last_date")
     )
-    return spellings.select(
+    return locate(spellings, municipality_dim).select(
         "state",
         "municipality",
         fold("municipality").alias("folded_name"),

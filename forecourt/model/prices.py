@@ -113,7 +113,7 @@ def approximate_fences(eligible: DataFrame) -> DataFrame:
     histogram = dated.groupBy(*MUNICIPAL_YEAR, "price").count()
     return (
         flag_outliers(histogram, quartiles, MUNICIPAL_YEAR, "price")
-        .groupBy(*MUNICIPAL_YEAR, *QUARTILES, "lower_fence", "upper_fence")
-        .agg(F.sum("count").alias("observations"), F.expr("sum(if(is_outlier, count, 0)) AS outliers"))
+        .groupBy(*MUNICIPAL_YEAR, "observations", *QUARTILES, "lower_fence", "upper_fence")
+        .agg(F.expr("sum(if(is_outlier, count, 0)) AS outliers"))
         .selectExpr(*MUNICIPAL_YEAR, "observations", *_FENCES, "outliers")
     )

@@ -27,7 +27,7 @@ TABLE_INPUTS = {
     "dim_calendar": ("conform_prices",),
     "dim_brand": ("conform_prices", "conform_registry"),
     "dim_state": ("conform_prices", "conform_seller_volumes", "dim_municipality"),
-    "municipality_match_audit": ("conform_prices",),
+    "municipality_match_audit": ("conform_prices", "dim_municipality"),
     "weekly_prices": ("conform_prices",),
     "annual_prices": ("conform_prices", "weekly_prices"),
     "state_month_prices": ("conform_prices",),
@@ -45,7 +45,7 @@ MODEL_TABLES = tuple(TABLE_INPUTS)
 
 # The intermediate steps whose rows and columns a table contains.
 _CONTAINED_STEPS = {
-    "conform_prices": ("typed_prices", "located_prices", "resolved_prices"),
+    "conform_prices": ("typed_prices", "resolved_prices"),
     "conform_municipal_sales": ("typed_sales", "mapped_sales"),
     "conform_seller_volumes": ("typed_declarations", "mapped_declarations"),
     "conform_registry": ("typed_registry",),
@@ -120,10 +120,6 @@ class MarketModel:
     def typed_prices(self) -> DataFrame:
         return observations.in_period(observations.typed(self.raw.rows(feeds.PRICE_SURVEY)), self.settings)
 
-    @cached_property
-    def located_prices(self) -> DataFrame:
-        return observations.locate(self.typed_prices, self.dim_municipality)
-
     @cached_property
     def resolved_prices(self) -> DataFrame:
         raw_rows = spread(self.raw.rows(feeds.PRICE_SURVEY))
@@ -143,7 +139,7 @@ class MarketModel:
 
     @cached_property
     def municipality_match_audit(self) -> DataFrame:
-        return dimensions.municipality_match_audit(self.located_prices)
+        return dimensions.municipality_match_audit(self.typed_prices, self.dim_municipality)
 
     @cached_property
     def weekly_prices(self) -> DataFrame:

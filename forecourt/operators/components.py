@@ -2,8 +2,8 @@
 
 The method is the alternating large-star and small-star contraction of Kiveris et al., "Connected
 Components in MapReduce and Beyond" (2014). Its number of iterations grows with the logarithm of the graph,
-so long chains are cheap, and it never adds edges. Neighbourhoods are reduced by aggregation, so a hub
-is never gathered in one task.
+so long chains are cheap, and it never adds edges. Neighbourhoods are reduced by aggregation and joined
+back with salting, so a hub is never gathered in one task.
 """
 
 import sys
@@ -15,7 +15,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.operators.joins import attach_group_stats, lookup
+from forecourt.operators.joins import attach_group_stats, lookup, salted_lookup
 from forecourt.runtime import scratch
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -32,7 +32,8 @@ def connected_components(edges: DataFrame, edges_in_memory: int = EDGES_IN_MEMOR
     pairs = edges.toDF("node", "root").where("node != root")
     links = scratch.checkpoint(pairs.mapInPandas(lambda batches: _contract(batches, edges_in_memory), pairs.schema))
     while not _is_star_forest(links):
-        links = scratch.checkpoint(_small_star(_large_star(links)))
+        links = scratch.checkpoint(_large_star(links))
+        links = scratch.checkpoint(_small_star(links))
     return links
 
 
@@ -45,8 +46,8 @@ def label_clusters(members: DataFrame, edges: DataFrame, node: str, label: str)
 
 def link_by_shared_key(memberships: DataFrame, node: str, key: str) -> DataFrame:
     """Edges that connect all nodes with a common ``key``: each to the smallest, not each to each."""
-    hubs = memberships.groupBy(key).agg(F.min(node).alias("_hub"), F.count("*").alias("_members")).where("_members > 1")
-    return lookup(memberships, hubs, [key], "inner").select(node, "_hub").distinct()
+    with_hubs = attach_group_stats(memberships, [key], _hub=F.min(node))
+    return with_hubs.select(node, "_hub").where(f"`{node}` IS DISTINCT FROM _hub").distinct()
 
 
 def _is_star_forest(links: DataFrame) -> bool:
@@ -57,8 +58,13 @@ def _is_star_forest(links: DataFrame) -> bool:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Point the larger neighbours of each node at its smallest neighbour. Links always point downwards."""
-    smallest = links.groupBy("node").agg(F.min("root")).toDF("root", "smallest")
-    return lookup(links, smallest, ["root"]).select("node", F.coalesce("smallest", "root").alias("root"))
+    neighbourhoods = (
+        links.selectExpr("stack(2, node, root, 0, root, root, 1) AS (root, candidate, larger)")
+        .groupBy("root")
+        .agg(F.min("candidate").alias("smallest"), F.sum("larger").alias("larger"))
+    )
+    found = salted_lookup(links, neighbourhoods.where("larger > 0"), ["root"], "larger")
+    return found.selectExpr("node", "smallest AS root")
 
 
 def _small_star(links: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from forecourt.operators.joins import lookup
+from forecourt.operators.joins import salted_lookup
 
 SKETCH_ACCURACY = 20_000
 HLL_PRECISION_BITS = 14
@@ -103,12 +103,14 @@ def estimate_distinct(value: Column) -> Column:
 def flag_outliers(
     rows: DataFrame, quartiles: DataFrame, keys: Sequence[str], value: str, reach: Decimal = Decimal("1.5")
 ) -> DataFrame:
-    """Add each group's ``p25`` and ``p75`` from ``quartiles``, its fences and ``is_outlier``.
+    """Add each group's ``observations``, ``p25`` and ``p75`` from ``quartiles``, its fences and ``is_outlier``.
 
     The fences lie ``reach`` interquartile ranges beyond the quartiles; a value on a fence is inside.
     """
     p25, p75 = F.col("p25"), F.col("p75")
     margin = (p75 - p25) * F.lit(reach)
-    fences = quartiles.select(*keys, p25, p75, (p25 - margin).alias("lower_fence"), (p75 + margin).alias("upper_fence"))
+    fences = quartiles.select(*keys, "observations", p25, p75).withColumns(
+        {"lower_fence": p25 - margin, "upper_fence": p75 + margin}
+    )
     outside = ~F.col(value).between(F.col("lower_fence"), F.col("upper_fence"))
-    return lookup(rows, fences, keys).withColumn("is_outlier", outside)
+    return salted_lookup(rows, fences, keys, "observations").withColumn("is_outlier", outside)

@@ -6,6 +6,11 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.runtime.workload import aggregated_once
+
+ROWS_PER_SALT = 10_000
+SALTED_KEYS = 1000
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Attach ``table``, which has one row per key, to ``rows``. A null key matches a null key.
@@ -20,9 +25,25 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(table.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def salted_lookup(rows: DataFrame, groups: DataFrame, keys: Sequence[str], size: str) -> DataFrame:
+    """``lookup`` in an aggregate of ``rows`` whose column ``size`` counts each group, splitting the large groups.
+
+    A large group's entry is repeated once per ``ROWS_PER_SALT`` rows, and each of its rows picks a copy by its
+    values and input partition, which a retry reproduces. For that, the keys of the ``SALTED_KEYS`` largest groups
+    are broadcast. Any other group holds under a thousandth of the rows and uses the first copy.
+    """
+    groups = aggregated_once(groups).withColumn("_salts", F.ceil(F.col(size) / ROWS_PER_SALT))
+    largest = groups.where("_salts > 1").select(*keys, "_salts").orderBy(F.desc("_salts"), *keys).limit(SALTED_KEYS)
+    salt = F.expr("if(_salts IS NULL, 0, pmod(hash(*, spark_partition_id()), _salts))")
+    salted = lookup(rows, F.broadcast(largest), keys).withColumn("_salt", salt).drop("_salts")
+    copies = groups.withColumn("_salt", F.expr("explode(sequence(0, _salts - 1))")).drop("_salts")
+    return lookup(salted, copies, [*keys, "_salt"]).drop("_salt")
+
+
 def attach_group_stats(rows: DataFrame, keys: Sequence[str], **stats: Column) -> DataFrame:
     """Add aggregates of each row's group, without the single task per group that a window would need."""
-    return lookup(rows, rows.groupBy(*keys).agg(*(stat.alias(name) for name, stat in stats.items())), keys)
+    groups = rows.groupBy(*keys).agg(F.count("*").alias("_size"), *(stat.alias(name) for name, stat in stats.items()))
+    return salted_lookup(rows, groups, keys, "_size").drop("_size")
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

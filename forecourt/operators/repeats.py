@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from forecourt.operators.joins import lookup
+from forecourt.operators.joins import salted_lookup
 from forecourt.operators.ranking import total_order
 
 
@@ -14,8 +14,9 @@ def flag_repeats(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     Only the keys are shuffled to count them, and only the repeated ones are joined back.
     """
-    repeated = rows.groupBy(*keys).agg((F.count("*") > 1).alias("repeated")).where("repeated")
-    return lookup(rows, repeated, keys).fillna({"repeated": False})
+    repeated = rows.groupBy(*keys).agg(F.count("*").alias("_copies")).where("_copies > 1")
+    counted = salted_lookup(rows, repeated, keys, "_copies")
+    return counted.withColumn("repeated", F.isnotnull("_copies")).drop("_copies")
 
 
 def flag_survivors(rows: DataFrame, keys: Sequence[str], order: Sequence[str], hot_keys: bool = True) -> DataFrame:

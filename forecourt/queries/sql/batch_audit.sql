@@ -2,7 +2,8 @@
 WITH ledger AS (
     SELECT lote_id, count(DISTINCT tabela) AS ledger_tables, max(data_ingestao) AS loaded FROM load_log GROUP BY ALL
 ), kept AS (
-    SELECT lote_id, count(*) AS stored_rows, count(DISTINCT arquivo_origem) AS source_files, max(data_ingestao) AS loaded
+    SELECT lote_id, count(*) AS stored_rows, count(DISTINCT arquivo_origem) AS source_files,
+           max(data_ingestao) AS loaded
     FROM outlet_registry GROUP BY ALL
 )
 SELECT lote_id AS batch_id,

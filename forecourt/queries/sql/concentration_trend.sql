@@ -8,7 +8,8 @@ WITH compared AS (
     LEFT JOIN market_concentration AS y
         ON y.state = m.state AND y.product = m.product AND y.month_start = m.month_start - INTERVAL 12 MONTH
 ), reigns AS (
-    SELECT *, count(*) FILTER (leader_changed IS NOT FALSE) OVER (PARTITION BY state, product ORDER BY month_start) AS reign
+    SELECT *, count(*) FILTER (leader_changed IS NOT FALSE) OVER (PARTITION BY state, product ORDER BY month_start)
+        AS reign
     FROM compared
 )
 SELECT * EXCLUDE (reign),

@@ -12,7 +12,8 @@ WITH typed AS (
            sha256(tax_id || '||' || source_product || '||' || obs_date) AS row_key,
            coalesce(price > 0, false) AS price_valid
     FROM typed
-    LEFT JOIN (SELECT state, folded_name, min(code) AS code FROM dim_municipality GROUP BY ALL) USING (state, folded_name)
+    LEFT JOIN (SELECT state, folded_name, min(code) AS code FROM dim_municipality GROUP BY ALL)
+        USING (state, folded_name)
     LEFT JOIN (FROM product_rules WHERE feed = 'PRECOS') USING (source_product)
     WHERE year(obs_date) BETWEEN 2022 AND 2024
 )

@@ -5,7 +5,8 @@ WITH outcomes(feed, source_file, outcome) AS (
     WHERE obs_date IS NULL OR year(obs_date) NOT BETWEEN 2022 AND 2024
     UNION ALL
     SELECT 'price_survey', source_file,
-           CASE WHEN eligible THEN 'eligible' WHEN NOT survivor THEN 'superseded' WHEN NOT price_valid THEN 'invalid_price'
+           CASE WHEN eligible THEN 'eligible' WHEN NOT survivor THEN 'superseded'
+                WHEN NOT price_valid THEN 'invalid_price'
                 WHEN code IS NULL THEN 'unresolved_municipality' ELSE 'unmapped_product' END
     FROM conform_prices
     UNION ALL

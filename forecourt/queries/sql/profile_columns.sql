@@ -6,6 +6,7 @@ WITH written AS (
 )
 SELECT table_name, column_name, data_type, count(*) AS row_count, count(*) - count(cell) AS missing_count,
        ((2000000 * missing_count // row_count + 1) // 2 * 0.0001)::DECIMAL(7, 4) AS missing_pct,
-       count(DISTINCT cell) AS distinct_count, arg_min(text, position) AS min_value, arg_max(text, position) AS max_value
+       count(DISTINCT cell) AS distinct_count, arg_min(text, position) AS min_value,
+       arg_max(text, position) AS max_value
 FROM written
 GROUP BY table_name, column_name, data_type

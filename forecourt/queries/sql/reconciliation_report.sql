@@ -1,6 +1,7 @@
 -- uses: reconcile_volumes
 SELECT year, recon_group, state,
-       (row_number() OVER (PARTITION BY year, recon_group ORDER BY abs(r.difference_pct) DESC, state))::INTEGER AS place,
+       (row_number() OVER (PARTITION BY year, recon_group ORDER BY abs(r.difference_pct) DESC, state))::INTEGER
+           AS place,
        months,
        round(r.seller_litres)::DECIMAL(30, 0) AS seller_litres,
        round(r.municipal_litres)::DECIMAL(30, 0) AS municipal_litres,

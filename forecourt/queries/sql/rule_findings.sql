@@ -7,9 +7,11 @@ WITH counts(rule_id, informative, checked, affected) AS (
     UNION ALL SELECT 'PRECO_004', false, count(*), count(*) FILTER (product = 'NAO_MAPEADO') FROM conform_prices
     UNION ALL SELECT 'PRECO_005', true, count(*), count(*) FILTER (repeated) FROM conform_prices
     UNION ALL SELECT 'PRECO_006', true, count(*), count(*) FILTER (is_outlier) FROM price_outliers
-    UNION ALL SELECT 'INTEGRIDADE_001', false, count(*), count(code) FILTER (code NOT IN (SELECT code FROM dim_municipality))
+    UNION ALL SELECT 'INTEGRIDADE_001', false, count(*),
+    count(code) FILTER (code NOT IN (SELECT code FROM dim_municipality))
         FROM conform_prices
-    UNION ALL SELECT 'VENDA_MUNICIPIO_001', false, count(*), count(*) FILTER (NOT volume_valid) FROM conform_municipal_sales
+    UNION ALL SELECT 'VENDA_MUNICIPIO_001', false, count(*), count(*) FILTER (NOT volume_valid)
+        FROM conform_municipal_sales
     UNION ALL SELECT 'VENDA_MUNICIPIO_002', false, count(*), count(*) FILTER (NOT regexp_full_match(code, '[0-9]{7}'))
         FROM conform_municipal_sales
     UNION ALL SELECT 'VENDA_MUNICIPIO_003', false, count(*), count(*) FILTER (product = 'NAO_MAPEADO')

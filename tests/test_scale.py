@@ -11,9 +11,9 @@ from forecourt.operators import joins, ranking, repeats
 from forecourt.queries import model
 from forecourt.reports.suite import DEFAULT_FOCUS, STANDARD_REPORTS
 from forecourt.runtime import scratch, workload
-from tests.helpers import executed_plan, settings_changed
+from tests.helpers import executed_plan, settings_changed, values
 
-ROWS = 120_000
+ROWS = 600_000
 
 # A cluster in miniature: nothing is small enough to broadcast, and partitions are tiny.
 AS_IF_LARGE = {
@@ -50,9 +50,23 @@ def test_a_probe_tells_skewed_keys_from_even_ones(skewed):
     assert not workload.has_hot_key(probe.limit(0), ["key"])
 
 
-def test_a_hot_key_is_split_when_group_statistics_are_joined_back(skewed):
-    assert largest_task_share(joins.attach_group_stats(skewed, ["key"], total=F.sum("size"))) < 0.1
-    assert largest_task_share(repeats.flag_repeats(skewed, ["key"])) < 0.1
+def test_a_hot_key_is_salted_when_group_statistics_are_joined_back(spark, skewed):
+    with settings_changed(spark, {"spark.sql.adaptive.skewJoin.enabled": "false"}):
+        attached = joins.attach_group_stats(skewed, ["key"], members=F.count("size"))
+        assert largest_task_share(attached) < 0.1
+        assert dict(attached.groupBy("members").count().collect()) == {1: ROWS * 2 // 3, ROWS // 3: ROWS // 3}
+        assert largest_task_share(repeats.flag_repeats(skewed, ["key"])) < 0.1
+
+
+def test_large_groups_beyond_the_salted_ones_still_find_their_entry(spark, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 2)
+    monkeypatch.setattr(joins, "SALTED_KEYS", 3)
+    rows = spark.range(100, numPartitions=7).selectExpr("nullif(id % 10, 0) AS key")
+    assert values(joins.attach_group_stats(rows, ["key"], members=F.count("*")), "members") == [10] * 100
+
+
+def test_spark_can_split_the_hot_key_of_a_plain_lookup(skewed):
+    assert largest_task_share(joins.lookup(skewed, skewed.groupBy("key").count(), ["key"])) < 0.1
 
 
 def test_a_hot_group_is_ranked_by_many_tasks(skewed):
@@ -71,13 +85,15 @@ def test_only_a_scan_with_few_splits_is_spread(spark):
     assert 2 * workload.spread(many.coalesce(1)).rdd.getNumPartitions() >= cores
 
 
-def test_model_and_reports_need_no_python_broadcast_or_single_partition(spark, small_data):
+def test_model_and_reports_need_no_python_single_partition_or_unbounded_broadcast(spark, small_data):
     with settings_changed(spark, AS_IF_LARGE):
         lazy = model.open_model(spark, small_data)
         reports = {report.name: report.derive(lazy, DEFAULT_FOCUS) for report in STANDARD_REPORTS}
         for name, rows in (lazy.tables(MODEL_TABLES) | reports).items():
-            found = re.findall("Python|InArrow|InPandas|Cartesian|Broadcast|SinglePartition", executed_plan(rows))
-            assert not found, name
+            plan = executed_plan(rows)
+            assert not re.findall("Python|InArrow|InPandas|Cartesian|NestedLoop|SinglePartition", plan), name
+            for broadcast in re.findall(r"BroadcastExchange.*\n(.*)", plan):
+                assert f"TakeOrderedAndProject(limit={joins.SALTED_KEYS}," in broadcast, name
 
 
 @pytest.mark.parametrize("query", [model.municipal_year_mart, model.price_outliers, model.state_month_mart])
