@@ -1,4 +1,4 @@
-"""Ratios and rounding for published figures.
+"""Ratios and rounding for published figures. Operands are counts or amounts of up to three places.
 
 Spark rounds a quotient of wide decimals to six places, so rounding it again can be off by one in the
 last digit, and so can rounding a quotient of doubles. The functions here round only once.

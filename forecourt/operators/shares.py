@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType, IntegralType
 
 from forecourt.functions.ratios import share_pct, whole_quotient
 from forecourt.operators.ranking import top_n
@@ -31,10 +32,16 @@ def concentration(volumes: DataFrame, market: Sequence[str], entity: str, measur
     Returns the market keys with ``participants``, ``total``, ``hhi`` (the Herfindahl-Hirschman index: the
     sum of squared percentage shares), ``top3_share_pct``, ``leader`` and ``leader_share_pct``. Only sums
     and each task's three largest rows are shuffled, so the size of a market does not matter.
+
+    Integers and decimals of up to three places give exact results; any other measure is taken as a double.
     """
-    size = F.col(measure)
+    size, kind = F.col(measure), volumes.schema[measure].dataType
+    if isinstance(kind, IntegralType) or (isinstance(kind, DecimalType) and kind.scale <= 3):
+        hhi, share = F.coalesce(_exact_hhi(size), _floating_hhi(size)), share_pct
+    else:
+        hhi, share = _floating_hhi(size), _floating_share
     sums = volumes.groupBy(*market).agg(
-        F.count("*").alias("participants"), F.sum(size).alias("total"), _hhi(size).alias("hhi")
+        F.count("*").alias("participants"), F.sum(size).alias("total"), hhi.alias("hhi")
     )
     podium = (
         top_n(volumes, market, [size.desc(), entity], 3)
@@ -43,18 +50,27 @@ def concentration(volumes: DataFrame, market: Sequence[str], entity: str, measur
     )
     return sums.join(podium, list(market)).select(
         *sums.columns,
-        share_pct("_top3", "total").alias("top3_share_pct"),
+        share("_top3", "total").alias("top3_share_pct"),
         "leader",
-        share_pct("_largest", "total").alias("leader_share_pct"),
+        share("_largest", "total").alias("leader_share_pct"),
     )
 
 
-def _hhi(size: Column) -> Column:
+def _floating_share(part: str, total: str) -> Column:
+    return F.col(part).cast("double") / F.col(total) * 100
+
+
+def _floating_hhi(size: Column) -> Column:
+    """Aggregate: the HHI in doubles, with the noise of their last digits rounded away."""
+    return F.round(F.sum(F.pow(size, 2)) / F.pow(F.sum(size), 2) * 10_000, 8)
+
+
+def _exact_hhi(size: Column) -> Column:
     """Aggregate: ``10000 * sum(size ** 2) / sum(size) ** 2``, cut off after ``HHI_PLACES`` places.
 
     The long division is done in whole thousandths and never rounds up, so comparing the result with a
     threshold, or rounding it, gives the same answer as the exact fraction. Totals from 10^15 on do
-    not fit that arithmetic and use doubles.
+    not fit that arithmetic and give null.
     """
 
     def thousandths(amount: Column) -> Column:
@@ -64,6 +80,4 @@ def _hhi(size: Column) -> Column:
     squares = F.try_sum(units * units)
     shift = F.lit(10_000 * 10**HHI_PLACES).cast("decimal(16,0)")
     divided_once = whole_quotient(squares, total) * shift + whole_quotient(squares % total * shift, total)
-    exact = whole_quotient(divided_once, total) / float(10**HHI_PLACES)
-    floating = F.round(F.sum(F.pow(size, 2)) / F.pow(F.sum(size), 2) * 10_000, 8)
-    return F.coalesce(exact, floating)
+    return whole_quotient(divided_once, total) / float(10**HHI_PLACES)

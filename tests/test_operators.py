@@ -122,6 +122,13 @@ def test_concentration_is_exact_on_the_band_thresholds(spark):
     )
 
 
+@pytest.mark.parametrize("size", ["int(n)", "n / 100000D", "CAST(n / 100000 AS decimal(12,8))"])
+def test_concentration_does_not_depend_on_the_unit_of_the_measure(spark, size):
+    volumes = spark.sql(f"SELECT 0 AS market, n AS seller, {size} AS size FROM VALUES (4), (3), (2), (1) AS t(n)")
+    result = shares.concentration(volumes, ["market"], "seller", "size")
+    assert_same_rows(result.select("hhi", "top3_share_pct", "leader", "leader_share_pct"), [(3000.0, 90.0, 4, 40.0)])
+
+
 def test_rules_count_without_failing(spark):
     facts = literal_table(spark, [(1, 60.0), (2, 40.0), (None, 99.0)], "key int, share double")
     tables = {
