@@ -31,6 +31,9 @@ from forecourt.sources.namespace import Namespace
 ORIGIN = ("delivery_id", "relative_path", "member")
 _RESERVED = (*ORIGIN, "source", *LINEAGE)
 
+# One task has to inflate an archive. Beyond this size its blocks are shuffled, so that many parse and write them.
+LARGE_ARCHIVE_BYTES = 128 << 20
+
 
 def load_archives(namespace: Namespace, feed: Feed, expected: DataFrame, files: DataFrame) -> DataFrame:
     """Append the wanted members of the feed's archives to ``delivered_<feed>``, and return that table.
@@ -40,10 +43,14 @@ def load_archives(namespace: Namespace, feed: Feed, expected: DataFrame, files:
     pattern = next(pattern for pattern, candidate in SOURCE_FEEDS.items() if candidate is feed)
     inputs = _sound_inputs(expected, files, ARCHIVES, feed.encoding)
     archives = inputs.where(F.col("is_archive") & F.col("source").rlike(pattern))
-    delivered = archives.select(F.explode(_column_names())).distinct()
-    columns = dict.fromkeys([*feed.columns, *sorted(name for (name,) in delivered.collect())])
+    header_fields = archives.select("size_bytes", F.explode(_column_names()).alias("column_name"))
+    delivered, largest = header_fields.agg(F.collect_set("column_name"), F.zeroifnull(F.max("size_bytes"))).first()
+
     table = f"delivered_{feed.table}"
-    _append(namespace, table, _blocks(_not_loaded(archives, namespace, table), files), columns)
+    blocks = _blocks(_not_loaded(archives, namespace, table), files)
+    if largest > LARGE_ARCHIVE_BYTES:
+        blocks = blocks.repartition("relative_path", "member", "block")
+    _append(namespace, table, blocks, dict.fromkeys([*feed.columns, *sorted(delivered)]))
     return namespace.read(table)
 
 

@@ -182,6 +182,12 @@ def test_archives_are_loaded(spark, data_dir, zone, query, source, encoding):
     assert_same_rows(loaded, ([record.get(name) for name in loaded.columns] for record in records))
 
 
+def test_shuffling_the_blocks_of_large_archives_changes_no_record(spark, awkward_zone, monkeypatch):
+    in_place = landing.ingest_price_archives(spark, awkward_zone)
+    monkeypatch.setattr(deliveries, "LARGE_ARCHIVE_BYTES", 0)
+    assert_same_rows(landing.ingest_price_archives(spark, awkward_zone), in_place)
+
+
 def test_loading_archives_again_adds_nothing_and_keeps_unknown_columns(spark, awkward_zone):
     namespace = Namespace.in_scratch(spark, "test")
     first = deliveries.load_archives(namespace, feeds.PRICE_SURVEY, *tables_of(spark, awkward_zone)).count()
