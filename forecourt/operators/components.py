@@ -86,14 +86,19 @@ def _contract(batches: Iterable[pd.DataFrame], limit: int) -> Iterator[pd.DataFr
         yield _stars(pd.concat(held))
 
 
-def _stars(edges: pd.DataFrame) -> pd.DataFrame:
-    """The same connectivity as one star per component, by hooking trees together and flattening them."""
-    codes, ids = pd.factorize(pd.concat([edges["node"], edges["root"]]), sort=True)
-    ends = codes.reshape(2, -1)
-    parent = np.arange(len(ids))
+def smallest_connected(count: int, ends: np.ndarray) -> np.ndarray:
+    """Within a task: for nodes 0 to ``count`` - 1 and edges as two rows, the smallest node that each can reach."""
+    parent = np.arange(count)
     while (np.ptp(roots := parent[ends], axis=0) > 0).any():
         np.minimum.at(parent, roots.max(axis=0), roots.min(axis=0))
         while ((grandparent := parent[parent]) != parent).any():
             parent = grandparent
+    return parent
+
+
+def _stars(edges: pd.DataFrame) -> pd.DataFrame:
+    """The same connectivity as one star per component."""
+    codes, ids = pd.factorize(pd.concat([edges["node"], edges["root"]]), sort=True)
+    parent = smallest_connected(len(ids), codes.reshape(2, -1))
     leaves = np.flatnonzero(parent != np.arange(len(ids)))
     return pd.DataFrame({"node": ids[leaves], "root": ids[parent[leaves]]})
