@@ -1,11 +1,14 @@
 """DataFrame steps that several operators share."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from forecourt.operators.components import EDGES_IN_MEMORY, connected_components
 from forecourt.operators.joins import lookup
+from forecourt.runtime import scratch
 
 _HASH_BIN_BITS = 12
 
@@ -21,6 +24,17 @@ def unwrap(rows: DataFrame, **findings: Column) -> DataFrame:
     return rows.select(*(columns | {name: column.alias(name) for name, column in findings.items()}).values())
 
 
+def digest(*columns: str | Column) -> Column:
+    """A 128-bit hash as a struct. With 64 bits, some of ten billion different values would be taken for equal."""
+    return F.struct(F.xxhash64(*columns).alias("high"), F.xxhash64(F.lit(1), *columns).alias("low"))
+
+
+def components(edges: DataFrame) -> DataFrame:
+    """``connected_components``, starting from tasks as full as memory allows, which saves most iterations."""
+    stored = scratch.materialize(edges)
+    return connected_components(stored.coalesce(max(1, math.ceil(stored.count() / EDGES_IN_MEMORY))))
+
+
 def hash_bin(hashed: str) -> Column:
     """Bins for ``total_before`` where the order is that of a 64-bit hash."""
     return F.shiftright(hashed, 64 - _HASH_BIN_BITS)

@@ -6,6 +6,7 @@ each whole epoch, and a seeded choice of them for the fraction that is left.
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +22,20 @@ Weighting = Callable[[DataFrame], DataFrame]
 BROADCAST_BYTES = 8 << 20
 
 
+@dataclass(frozen=True)
+class Mix:
+    """Sources share ``budget`` times the corpus's words by ``weighting``, each at most ``max_epochs`` times its own."""
+
+    weighting: Weighting
+    budget: float = 1.0
+    max_epochs: float = 2.0
+    seed: int = 0
+
+    def __post_init__(self) -> None:
+        if self.budget < 0 or self.max_epochs < 0:
+            raise ValueError("budget and max_epochs cannot be negative")
+
+
 def named_weights(weights: Mapping[str | None, float], default: float = 0.0) -> Weighting:
     """Weights by the sources' names."""
 
@@ -49,42 +64,25 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(r"\S+")), F.lit(0)).cast("long")
 
 
-def mix_sources(
-    docs: DataFrame, weighting: Weighting, budget: float = 1.0, max_epochs: float = 2.0, seed: int = 0
-) -> DataFrame:
-    """Decide how often a mix of ``budget`` times the corpus takes each document.
+def mix_sources(docs: DataFrame, mix: Mix) -> DataFrame:
+    """Decide how often the ``mix`` takes each document.
 
     Adds ``size`` (its words), ``source_size`` and ``target`` (its source's words, as they are and as wanted),
-    ``repeats``, and ``taken`` (size times repeats). A source's taken words miss its target by at most half a
-    document, and no document is repeated more than ``max_epochs`` rounded up. The choice depends on ``seed``,
-    ``doc_id`` and ``text`` alone, so reruns agree, and repeated rows are chosen together as one document.
+    ``taken`` (size times repeats) and ``repeats``. A source's taken words miss its target by at most half a
+    document, and no document is repeated more than the cap rounded up. The choice depends on the seed, ``doc_id``
+    and ``text`` alone, so reruns agree, and repeated rows are chosen together as one document.
 
     Null is a source like any other, and a null text has size 0. A source without words or a positive weight has
     target 0 and is left out. If the caps cannot hold the budget, every weighted source is at its cap.
     """
-    if budget < 0 or max_epochs < 0:
-        raise ValueError("budget and max_epochs cannot be negative")
-    draw = F.xxhash64(F.lit(seed), "doc_id", "text")
-    rows = wrap(docs, source=F.col("source"), size=word_count(F.col("text")), draw=draw)
-    draws = scratch.materialize(rows.groupBy("source", "draw").agg(F.sum("size").alias("size"), F.count("*").alias("n")))
-    sizes = draws.groupBy("source").agg(F.sum("size").alias("source_size"), F.sum("n").alias("n"))
-    targets = fill_to_caps(scratch.materialize(weighting(sizes)), budget, max_epochs)
-    plan = scratch.materialize(_with_last_draw(targets, draws))
-
-    # Texts stay where they are unless the sources are too many to broadcast; then a hot source is salted.
-    plan_bytes = plan.agg(F.sum(F.coalesce(F.octet_length("source"), F.lit(0)) + 64)).first()[0] or 0
-    if plan_bytes <= BROADCAST_BYTES:
-        planned = lookup(rows, F.broadcast(plan), ["source"])
-    else:
-        planned = salted_lookup(rows, plan, ["source"], "n")
-    repeats = F.col("epochs") + F.when(F.col("draw") <= F.col("last_draw"), 1).otherwise(0)
     figures = {name: F.col(name) for name in ("size", "source_size", "target")}
-    return unwrap(planned, **figures, taken=repeats * F.col("size"), repeats=repeats)
+    return unwrap(_planned(docs, mix), **figures, taken=F.col("repeats") * F.col("size"), repeats=F.col("repeats"))
 
 
-def repeat_documents(mixed: DataFrame) -> DataFrame:
-    """Each row of ``mix_sources`` as often as the mix takes it, numbered by ``epoch`` from 1."""
-    return mixed.where("repeats > 0").withColumn("epoch", F.explode(F.sequence(F.lit(1), "repeats")))
+def sample_mix(docs: DataFrame, mix: Mix) -> DataFrame:
+    """Each row, unchanged, as often as ``mix_sources`` takes it."""
+    taken = _planned(docs, mix).where("repeats > 0")
+    return unwrap(taken.withColumn("epoch", F.explode(F.sequence(F.lit(1), "repeats"))))
 
 
 def fill_to_caps(sources: DataFrame, budget: float, max_epochs: float) -> DataFrame:
@@ -108,6 +106,24 @@ def fill_to_caps(sources: DataFrame, budget: float, max_epochs: float) -> DataFr
         level, clamped_before = max(level, (budget * total_size - max_epochs * clamped_size) / free_weight), clamped
 
 
+def _planned(docs: DataFrame, mix: Mix) -> DataFrame:
+    draw = F.xxhash64(F.lit(mix.seed), "doc_id", "text")
+    rows = wrap(docs, source=F.col("source"), size=word_count(F.col("text")), draw=draw)
+    draws = rows.groupBy("source", "draw").agg(F.sum("size").alias("size"), F.count("*").alias("n"))
+    draws = scratch.materialize(draws)
+    sizes = draws.groupBy("source").agg(F.sum("size").alias("source_size"), F.sum("n").alias("n"))
+    targets = fill_to_caps(scratch.materialize(mix.weighting(sizes)), mix.budget, mix.max_epochs)
+    plan = scratch.materialize(_with_last_draw(targets, draws))
+
+    # Texts stay where they are unless the sources are too many to broadcast; then a hot source is salted.
+    plan_bytes = plan.agg(F.sum(F.coalesce(F.octet_length("source"), F.lit(0)) + 64)).first()[0] or 0
+    if plan_bytes <= BROADCAST_BYTES:
+        planned = lookup(rows, F.broadcast(plan), ["source"])
+    else:
+        planned = salted_lookup(rows, plan, ["source"], "n")
+    return planned.withColumn("repeats", F.expr("epochs + if(draw <= last_draw, 1, 0)"))
+
+
 def _with_last_draw(targets: DataFrame, draws: DataFrame) -> DataFrame:
     """Add the whole ``epochs``, and the ``last_draw`` at which documents, in order of draw, fill the fraction."""
     epochs = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))

@@ -5,15 +5,25 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.llm import decontamination, language, mixing, search, token_counts, token_files, toxicity
+from forecourt.llm import (
+    decontamination,
+    language,
+    line_dedup,
+    mixing,
+    near_duplicates,
+    search,
+    sharding,
+    token_counts,
+    token_files,
+    toxicity,
+)
 from forecourt.runtime import scratch
 from forecourt.runtime.workload import spread
 from forecourt.sources.parquet import read_table
 
-MIX_WEIGHTS = (5, 2, 1)
-MIX_BUDGET = 1.5
-MIX_MAX_EPOCHS = 2
+TRAINING_MIX = mixing.Mix(mixing.repeating_weights([5, 2, 1]), budget=1.5, max_epochs=2)
 CONTEXT_TOKENS = 512
+SHARDS = 40
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,7 +35,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document the training mix takes."""
-    mixed = training_mix(_documents(spark, data_dir))
+    mixed = mixing.mix_sources(_documents(spark, data_dir), TRAINING_MIX)
     return mixed.select("doc_id", "size", "source_size", "target", "taken", "repeats", "source")
 
 
@@ -43,6 +53,19 @@ def token_stream(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
     return stream.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's place in shards of equal row counts that keep equal texts together."""
+    entries = _documents(spark, data_dir).select(
+        "doc_id",
+        (_text_bytes() + 16).alias("size"),
+        F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
+        F.lit("rows").alias("law"),
+        sharding.text_group().alias("group"),
+    )
+    sharded = sharding.shard_documents(entries, SHARDS, F.col("group"))
+    return sharded.drop("group").withColumn("grown_shard", F.lit(None).cast("int"))
+
+
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's language, by prototypes that have seen nothing of the held-out fifth."""
     docs, held_out = _documents(spark, data_dir), _fold(5, 0)
@@ -57,6 +80,19 @@ def document_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | Non
     return counted.select("doc_id", _text_bytes().alias("n_bytes"), "n_tokens", over_limit.alias("over_limit"))
 
 
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that repeat an earlier one, and which those were."""
+    cleaned = line_dedup.remove_repeated_lines(_documents(spark, data_dir))
+    return cleaned.select("doc_id", "text", "n_lines", F.size("removed_lines").alias("n_removed"), "removed_lines")
+
+
+def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group, where 4-word shingles with a Jaccard similarity of 0.85 link two documents."""
+    similarity = near_duplicates.Similarity(width=4, threshold=0.85)
+    grouped = near_duplicates.group_near_duplicates(read_table(spark, data_dir, "documents"), similarity)
+    return grouped.select("doc_id", "n_shingles", "component_id")
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds benchmark items, how many, and which is closest and where."""
     found = decontamination.find_leaks(_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
@@ -65,11 +101,6 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", "contaminated", F.size("leaks").alias("n_items"), similarity, *closest)
 
 
-def training_mix(docs: DataFrame) -> DataFrame:
-    """``mix_sources`` with the production weights, budget and cap."""
-    return mixing.mix_sources(docs, mixing.repeating_weights(MIX_WEIGHTS), MIX_BUDGET, MIX_MAX_EPOCHS)
-
-
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "documents"))
 
