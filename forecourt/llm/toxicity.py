@@ -34,7 +34,7 @@ class ToxicitySettings:
     features: int = 2048
     max_labels: int = 50_000
     rows_per_fit: int = 10_000
-    penalty: float = 0.05
+    penalty: float = 0.001
 
 
 @dataclass(frozen=True)
