@@ -132,8 +132,10 @@ def _pre_token_offsets(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     # The last white space before a word stands apart from the rest, and joins the word if it is a plain space.
     white = kinds == _WHITE_SPACE
     leading = np.flatnonzero(white[:-1] & ~white[1:] & ~edges[1:-1])
-    cuts[leading] = True
     cuts[leading + 1] = data[leading] != SPACE
+    while (inside_character := data[leading] >> 6 == 0b10).any():
+        leading -= inside_character
+    cuts[leading] = True
     apostrophes = np.flatnonzero((data == ord("'")) & cuts[:-1])
     for suffix in _CONTRACTIONS:
         found = apostrophes
