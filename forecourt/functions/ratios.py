@@ -10,6 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from forecourt.functions import ColumnOrName
+from forecourt.functions.squares import just_below
 
 
 def _exact(value: ColumnOrName) -> Column:
@@ -34,12 +35,25 @@ def share_pct(part: str, total: str) -> Column:
     return F.when(F.col(part) == F.col(total), 100.0).otherwise(F.least(percent(part, total), F.lit(100.0)))
 
 
+def roundable_share_pct(part: str, total: str) -> Column:
+    """``share_pct``, kept on the exact share's side of every rounding boundary of up to four places.
+
+    So a report may round the published double and gets what rounding the exact fraction would give.
+    """
+    floor = _truncated_ratio(part, total, 5, 100)
+    ceiling = just_below((floor + F.lit(Decimal("0.00001"))).cast("double"))
+    return F.least(F.greatest(share_pct(part, total), floor.cast("double")), ceiling)
+
+
+def _truncated_ratio(part: ColumnOrName, whole: ColumnOrName, places: int, times: int) -> Column:
+    """Without its remainder, the quotient ends after ``places``, which must be within Spark's six."""
+    scaled, divisor = _exact(part) * (times * 10**places), _exact(whole)
+    return F.try_divide(scaled - F.try_mod(scaled, divisor), divisor * 10**places)
+
+
 def rounded_ratio(part: ColumnOrName, whole: ColumnOrName, digits: int, places: int, times: int = 1) -> Column:
     """The exact ``times * part / whole``, rounded half away from zero to ``decimal(digits, places)``."""
-    shift = 10 ** (places + 1)
-    scaled, divisor = _exact(part) * (times * shift), _exact(whole)
-    # Without the remainder, the quotient ends one digit after the last one kept, within Spark's six places.
-    return rounded(F.try_divide(scaled - F.try_mod(scaled, divisor), divisor * shift), digits, places)
+    return rounded(_truncated_ratio(part, whole, places + 1, times), digits, places)
 
 
 def rounded_percent(part: ColumnOrName, whole: ColumnOrName, digits: int, places: int) -> Column:
@@ -60,8 +74,3 @@ def cubic_metres(litres: ColumnOrName) -> Column:
 def million_litres(litres: ColumnOrName) -> Column:
     """Litres in millions, to three places."""
     return rounded(_exact(litres) * F.lit(Decimal("0.000001")), 30, 3)
-
-
-def whole_quotient(dividend: Column, divisor: Column) -> Column:
-    """Integer division, exact for decimals of any width as long as the quotient fits a bigint."""
-    return F.call_function("div", dividend, divisor)

@@ -3,7 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from forecourt.functions.ratios import rounded, rounded_ratio
+from forecourt.functions.ratios import rounded_ratio
+from forecourt.functions.squares import at_least, square_terms, thousandths
 
 
 def short_series_median(value: str) -> Column:
@@ -17,15 +18,23 @@ def short_series_median(value: str) -> Column:
 def rounded_stddev(amount: str) -> Column:
     """The population standard deviation of three-place amounts, correctly rounded to three places.
 
-    It is ``sqrt(n * sum(x * x) - sum(x) ** 2) / n``. In thousandths the radicand is a whole number, so a
-    deviation that lies exactly between two thousandths (common for two values) is seen as such.
+    It is ``sqrt(n * sum(x * x) - sum(x) ** 2) / n``. The number of half thousandths in it is found bit by bit, by
+    comparing whole squares, so it is exact for amounts of any size, also where it lies between two thousandths.
     """
     n = F.count(amount)
-    thousandths = (F.col(amount) * 1000).try_cast("decimal(13,0)")
-    total = F.sum(thousandths)
-    radicand = n * F.sum(thousandths * thousandths) - total * total
-    exact = rounded_ratio(F.floor(F.sqrt(radicand * 4)), n * 2000, 20, 3)
-    return F.when(F.count(thousandths) == n, exact).otherwise(rounded(F.stddev_pop(amount), 20, 3))
+    squares = [F.sum(term) for term in square_terms(thousandths(F.col(amount)))]
+    squared_total = square_terms(thousandths(F.sum(amount)))
+    radicand = [(own * n - common) * 4 for own, common in zip(squares, squared_total, strict=True)]
+
+    def with_bit(root: Column, bit: Column) -> Column:
+        more = (root["halves"] + bit).cast("decimal(21,0)")
+        fits = at_least([root["radicand"][term] for term in range(len(radicand))], square_terms(more * root["n"]))
+        return F.when(fits, root.withField("halves", more)).otherwise(root)
+
+    bits = F.from_json(F.lit(str([2**bit for bit in reversed(range(68))])), "array<decimal(21,0)>")
+    zero = F.when(n > 0, 0).cast("decimal(21,0)")
+    start = F.struct(zero.alias("halves"), n.alias("n"), F.array(radicand).alias("radicand"))
+    return F.aggregate(bits, start, with_bit, lambda root: rounded_ratio(root["halves"], F.lit(2000), 20, 3))
 
 
 def varies(value: Column) -> Column:

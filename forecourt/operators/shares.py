@@ -6,11 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, IntegralType
 
-from forecourt.functions.ratios import share_pct, whole_quotient
+from forecourt.functions.ratios import roundable_share_pct
+from forecourt.functions.squares import approximate, at_least, just_below, square_terms, thousandths
 from forecourt.operators.ranking import top_n
 
-HHI_PLACES = 11
-
 
 def market_totals(volumes: DataFrame, market: Sequence[str], measure: str) -> DataFrame:
     """One row per market with the ``total`` of ``measure``."""
@@ -33,16 +32,17 @@ def concentration(volumes: DataFrame, market: Sequence[str], entity: str, measur
     sum of squared percentage shares), ``top3_share_pct``, ``leader`` and ``leader_share_pct``. Only sums
     and each task's three largest rows are shuffled, so the size of a market does not matter.
 
-    Integers and decimals of up to three places give exact results; any other measure is taken as a double.
+    For integers and decimals of up to three places, the doubles are unrounded, and comparing or rounding them gives
+    the same answer as the exact fractions would, at any size. Any other measure is taken as a double.
     """
     size, kind = F.col(measure), volumes.schema[measure].dataType
     if isinstance(kind, IntegralType) or (isinstance(kind, DecimalType) and kind.scale <= 3):
-        hhi, share = F.coalesce(_exact_hhi(size), _floating_hhi(size)), share_pct
+        squares = F.array([F.sum(term) for term in square_terms(thousandths(size))])
+        with_hhi, share = _with_exact_hhi, roundable_share_pct
     else:
-        hhi, share = _floating_hhi(size), _floating_share
-    sums = volumes.groupBy(*market).agg(
-        F.count("*").alias("participants"), F.sum(size).alias("total"), hhi.alias("hhi")
-    )
+        squares, with_hhi, share = F.sum(F.pow(size, 2)), _with_floating_hhi, _floating_share
+    totals = F.count("*").alias("participants"), F.sum(size).alias("total"), squares.alias("_squares")
+    sums = with_hhi(volumes.groupBy(*market).agg(*totals)).select(*market, "participants", "total", "hhi")
     podium = (
         top_n(volumes, market, [size.desc(), entity], 3)
         .groupBy(*market)
@@ -60,24 +60,23 @@ def _floating_share(part: str, total: str) -> Column:
     return F.col(part).cast("double") / F.col(total) * 100
 
 
-def _floating_hhi(size: Column) -> Column:
-    """Aggregate: the HHI in doubles, with the noise of their last digits rounded away."""
-    return F.round(F.sum(F.pow(size, 2)) / F.pow(F.sum(size), 2) * 10_000, 8)
+def _with_floating_hhi(sums: DataFrame) -> DataFrame:
+    """The HHI in doubles, with the noise of their last digits rounded away."""
+    return sums.withColumn("hhi", F.round(F.col("_squares") / F.pow("total", 2) * 10_000, 8))
 
 
-def _exact_hhi(size: Column) -> Column:
-    """Aggregate: ``10000 * sum(size ** 2) / sum(size) ** 2``, cut off after ``HHI_PLACES`` places.
+def _with_exact_hhi(sums: DataFrame) -> DataFrame:
+    """The HHI as a double that lies on the exact value's side of the nearest multiple of one half.
 
-    The long division is done in whole thousandths and never rounds up, so comparing the result with a
-    threshold, or rounding it, gives the same answer as the exact fraction. Totals from 10^15 on do
-    not fit that arithmetic and give null.
+    Those multiples are all whole-number thresholds and all boundaries of rounding to a whole number.
     """
-
-    def thousandths(amount: Column) -> Column:
-        return (amount * 1000).try_cast("decimal(18,0)")
-
-    units, total = thousandths(size), thousandths(F.sum(size))
-    squares = F.try_sum(units * units)
-    shift = F.lit(10_000 * 10**HHI_PLACES).cast("decimal(16,0)")
-    divided_once = whole_quotient(squares, total) * shift + whole_quotient(squares % total * shift, total)
-    return whole_quotient(divided_once, total) / float(10**HHI_PLACES)
+    total_terms = square_terms(thousandths(F.col("total")))
+    squares, total = ([F.col(name)[term] for term in range(len(total_terms))] for name in ("_squares", "_total"))
+    estimate = F.greatest(approximate(squares) * 10_000 / approximate(total), 10_000 / F.col("participants"))
+    hhi, halves = F.col("hhi"), F.round(F.col("hhi") * 2).cast("smallint")
+    reached = at_least([term * 20_000 for term in squares], [term * halves for term in total])
+    return (
+        sums.withColumn("_total", F.array(total_terms))
+        .withColumn("hhi", F.least(estimate, F.lit(10_000.0)))
+        .withColumn("hhi", F.when(reached, F.greatest(hhi, halves / 2)).otherwise(F.least(hhi, just_below(halves / 2))))
+    )
