@@ -1,50 +1,84 @@
-"""The shape of whole JSON documents.
+"""The shape of whole JSON documents, computed by Spark.
 
-Spark's JSON functions accept single quotes and text after the document, so they cannot tell whether a
-file is well-formed. A strict parser runs once per document instead.
+Spark's JSON functions accept single quotes and text after the document, and give up on deep nesting, so they cannot
+tell whether a file is well-formed. Instead, a document becomes one row per token. Windows find each token's depth and
+enclosing bracket, which decide what may follow it, and the same rows give the keys and counts at any depth.
 """
 
-import json
-import sys
-from collections.abc import Iterator
-from typing import Any, NoReturn
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from forecourt.sources.files import with_content
 
-from forecourt.sources.files import BYTES, Record, map_files, open_bytes
+# The tokens of RFC 8259. A key includes its colon. Anything else ends the document with an empty token.
+_STRING = r'"(?:[^"\\\x00-\x1F]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
+_TOKEN = rf"({_STRING}(?:[ \t\r\n]*+:)?|{_NUMBER}|true|false|null|[{{}}\[\],])|[^ \t\r\n](?s:.*+)"
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+_KIND = """CASE WHEN token IN ('{', '}', '[', ']', ',') THEN token
+    WHEN endswith(token, ':') THEN 'k' WHEN token != '' THEN 'v' ELSE '?' END"""
+_TYPE = """CASE left(token, 1) WHEN '{' THEN 'object' WHEN '[' THEN 'array' WHEN '"' THEN 'string'
+    WHEN 't' THEN 'boolean' WHEN 'f' THEN 'boolean' WHEN 'n' THEN 'null' ELSE 'number' END"""
 
-_TYPE_NAMES = {dict: "object", list: "array", str: "string", float: "number", bool: "boolean", type(None): "null"}
-_SHAPE = "top_level_type string, top_level_keys array<string>, data_records bigint, data_sample_keys array<string>"
+# The kinds of token that may come next: "k" is a key, "v" a plain value, and "$" the end of the document.
+_MAY_FOLLOW = """CASE
+    WHEN kind = '{' THEN 'k}'
+    WHEN kind = '[' THEN 'v{[]'
+    WHEN kind = ',' AND bracket.kind = '{' THEN 'k'
+    WHEN kind IN (',', 'k') THEN 'v{['
+    WHEN bracket.kind = '{' THEN ',}'
+    WHEN bracket.kind = '[' THEN ',]'
+    ELSE '$' END"""
 
 
 def describe_documents(files: DataFrame) -> DataFrame:
-    """Per file: the document's type (or ``invalid``) and, for an object, its keys and those of its ``data`` list."""
-    return map_files(files.select("relative_path", *BYTES), _shape, ["relative_path"], _SHAPE)
+    """Per file: the document's type (or ``invalid``) and, for an object, its keys and those of its ``data`` list.
 
+    Of repeated ``data`` keys, the last counts.
+    """
+    members = _placed(_tokens(files)).groupBy("relative_path", "member").agg(
+        F.expr(f"bool_and(contains({_MAY_FOLLOW}, next_kind) AND (pos > 0 OR starts_value)) AS well_formed"),
+        F.max("type").alias("type"),
+        F.expr("bool_or(pos = member.pos + 1 AND kind = '[') AS is_list"),
+        F.expr("count_if(starts_value AND depth - int(opens) = 2) AS elements"),
+        F.expr("sort_array(collect_set(key) FILTER (WHERE bracket.pos = member.pos + 2)) AS first_keys"),
+    )
+    documents = members.groupBy("relative_path").agg(
+        F.expr("if(bool_and(well_formed), max(type), 'invalid') AS top_level_type"),
+        F.expr("sort_array(collect_set(member.key)) AS keys"),
+        F.expr("max(struct(member.pos, is_list, elements, first_keys)) FILTER (WHERE member.key = 'data') AS data"),
+    )
+    return documents.selectExpr(
+        "relative_path",
+        "top_level_type",
+        "if(top_level_type = 'object', keys, NULL) AS top_level_keys",
+        "if(top_level_type = 'object' AND data.is_list, data.elements, NULL) AS data_records",
+        "if(top_level_type = 'object', coalesce(data.first_keys, array()), NULL) AS data_sample_keys",
+    )
 
-def _shape(file: Record) -> Iterator[Record]:
-    try:
-        with open_bytes(file) as stream:
-            document = json.loads(stream.read().decode("utf-8-sig"), parse_int=float, parse_constant=_reject)
-    except (ValueError, RecursionError):
-        yield {"top_level_type": "invalid"}
-        return
-    shape = {"top_level_type": _TYPE_NAMES[type(document)]}
-    if isinstance(document, dict):
-        data = document["data"] if isinstance(document.get("data"), list) else None
-        shape["top_level_keys"] = _keys(document)
-        shape["data_records"] = None if data is None else len(data)
-        shape["data_sample_keys"] = _keys(data[0]) if data and isinstance(data[0], dict) else []
-    yield shape
 
+def _tokens(files: DataFrame) -> DataFrame:
+    """One row per token, and one for a document without any. Only the text of keys is kept."""
+    text = F.regexp_replace(F.try_validate_utf8(F.col("content").cast("string")), r"\A﻿", "")
+    tokens = F.posexplode_outer(F.regexp_extract_all(text, F.lit(_TOKEN), 1)).alias("pos", "token")
+    return with_content(files).select("relative_path", tokens).selectExpr(
+        "relative_path",
+        "pos",
+        f"{_KIND} AS kind",
+        f"if(pos = 0, {_TYPE}, NULL) AS type",
+        "if(endswith(token, ':'), get(from_json('[' || btrim(token, ':') || ']', 'array<string>'), 0), NULL) AS key",
+    )
 
-def _keys(mapping: dict[str, Any]) -> list[str]:
-    """Sorted keys. An escape can name half a surrogate pair, which UTF-8 cannot carry."""
-    return sorted({key.encode(errors="replace").decode() for key in mapping})
 
-
-def _reject(constant: str) -> NoReturn:
-    raise ValueError(f"{constant} is not JSON")
+def _placed(tokens: DataFrame) -> DataFrame:
+    """Add the ``depth`` and the open ``bracket`` after each token, and the top-level ``member`` it belongs to."""
+    in_document = Window.partitionBy("relative_path").orderBy("pos")
+    at_depth = Window.partitionBy("relative_path", "depth").orderBy("pos")
+    latest_key = F.expr("last(if(kind = 'k' AND depth = 1, struct(pos, key), NULL), true)")
+    return (
+        tokens.withColumns({"opens": F.col("kind").isin("{", "["), "starts_value": F.col("kind").isin("{", "[", "v")})
+        .withColumn("depth", F.expr("sum(int(opens) - int(kind IN ('}', ']')))").over(in_document))
+        .withColumn("next_kind", F.lead("kind", 1, "$").over(in_document))
+        .withColumn("member", latest_key.over(in_document))
+        .withColumn("bracket", F.expr("last(if(opens, struct(pos, kind), NULL), true)").over(at_depth))
+    )

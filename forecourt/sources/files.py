@@ -83,6 +83,17 @@ def at_paths(paths: DataFrame, root: str) -> DataFrame:
     return scratch.checkpoint(map_files(wanted, fingerprint, ["relative_path"], measured))
 
 
+def with_content(files: DataFrame) -> DataFrame:
+    """``relative_path`` and ``content`` of readable files that each fit in a row, fetching those behind a ``uri``."""
+
+    def fetch(file: Record) -> Iterator[Record]:
+        with open_bytes(file) as stream:
+            yield {"content": stream.read()}
+
+    fetched = map_files(files.where("uri IS NOT NULL"), fetch, ["relative_path"], "content binary")
+    return files.where("uri IS NULL").select(*fetched.columns).union(fetched)
+
+
 def is_readable() -> Column:
     """The row is a file whose bytes can be read."""
     return F.expr("NOT is_dir AND size_bytes IS NOT NULL")
@@ -109,12 +120,18 @@ def open_bytes(file: Record) -> BinaryIO:
         return io.BytesIO(source.read())
 
 
+def sha256_of(file: Record) -> str:
+    """In a task: the hash of one row's bytes as they are now."""
+    with open_bytes(file) as stream:
+        return hashlib.file_digest(stream, "sha256").hexdigest()
+
+
 def map_files(
     files: DataFrame, function: Callable[[Record], Iterable[Record]], keep: Sequence[str], added: str
 ) -> DataFrame:
     """Run ``function`` on executors once per file. Each record it yields holds the ``added`` columns (DDL).
 
-    Output is flushed by the size of its ``text`` column, so a task holds only a few blocks at a time.
+    Output is flushed by the size of its ``text`` or ``content``, so a task holds only a few blocks at a time.
     """
     schema = StructType([*(files.schema[name] for name in keep), *StructType.fromDDL(added)]).toNullable()
     arrow_schema = to_arrow_schema(schema)
@@ -124,7 +141,7 @@ def map_files(
         for file in (row for batch in batches for row in batch.to_pylist()):
             for record in function(file):
                 pending.append({name: file[name] for name in keep} | record)
-                pending_bytes += _ROW_BYTES + len(record.get("text", ""))
+                pending_bytes += _ROW_BYTES + len(record.get("text") or record.get("content") or "")
                 if pending_bytes >= _BATCH_BYTES:
                     yield pa.RecordBatch.from_pylist(pending, arrow_schema)
                     pending, pending_bytes = [], 0
