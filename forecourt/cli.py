@@ -35,7 +35,14 @@ def _prepare(spark: SparkSession, options: Options) -> DataFrame:
 
 
 def _load(spark: SparkSession, options: Options) -> DataFrame:
-    """Load one prepared delivery folder, given as --raw, as a new batch."""
+    """Load the files in a prepared delivery's manifest as a new batch."""
+    namespace, folders = _namespace(spark, options), refresh.Folders(options.raw, options.config, options.metadata)
+    batch_id = refresh.load_delivery(namespace, options.delivery, folders)
+    return ingest.control_totals(ingest.open_batch(namespace, batch_id))
+
+
+def _load_folder(spark: SparkSession, options: Options) -> DataFrame:
+    """Load a folder of feed files that has no manifest, given as --raw, as a new batch."""
     namespace = _namespace(spark, options)
     batch_id = ingest.load_batch(namespace, options.raw, options.config)
     return ingest.control_totals(ingest.open_batch(namespace, batch_id))
@@ -92,7 +99,10 @@ def _settings(options: Options) -> ModelSettings:
     return ModelSettings(**{field.name: getattr(options, field.name) for field in fields(ModelSettings)})
 
 
-_SETTINGS = {field.name: {"type": int, "default": field.default} for field in fields(ModelSettings)}
+_SETTINGS = {
+    field.name: {"action": "store_true"} if field.type is bool else {"type": int, "default": field.default}
+    for field in fields(ModelSettings)
+}
 _OPTIONS = {
     "namespace": {"required": True, "help": "the schema that holds the tables"},
     "location": {"help": "the folder of the tables; needed without a persistent metastore"},
@@ -102,6 +112,7 @@ _OPTIONS = {
     "expected": {"required": True, "help": "the expected files, as JSON lines or Parquet"},
     "output": {"required": True, "help": "a new folder for the manifest"},
     "fast": {"action": "store_true", "help": "do not count records"},
+    "delivery": {"required": True, "type": int, "help": "the id of a prepared delivery"},
     "batch": {"help": "a committed batch id"},
     "sample": {"type": int, "help": "profile at most this many rows per table"},
     "table": {},
@@ -117,7 +128,8 @@ _STORE = ("namespace", "location")
 _COMMANDS = {
     "inspect": (_inspect, ("raw", "output", "fast")),
     "prepare": (_prepare, ("expected", "raw", "metadata")),
-    "load": (_load, (*_STORE, "raw", "config")),
+    "load": (_load, (*_STORE, "raw", "config", "metadata", "delivery")),
+    "load-folder": (_load_folder, (*_STORE, "raw", "config")),
     "build": (_build, (*_STORE, *_SETTINGS, "batch")),
     "quality": (_quality, _STORE),
     "catalog": (_catalog, (*_STORE, "config", "sample")),

@@ -9,7 +9,7 @@ from forecourt.operators.joins import attach_group_stats
 from forecourt.runtime import scratch
 from forecourt.sources.documents import describe_documents
 from forecourt.sources.files import BYTES, has_ending, is_readable
-from forecourt.sources.members import read_all_members
+from forecourt.sources.members import LARGE_FILE_BYTES, final_readings, read_all_members
 
 # The published headers, in lower case, under which files state the period that they cover.
 PERIOD_HEADER = "período"
@@ -31,7 +31,7 @@ def header_names(files: DataFrame) -> DataFrame:
     """Every header field of every CSV file and archive member, with the column name that it becomes."""
     fields = F.posexplode(F.arrays_zip("header", "column_names"))
     return (
-        _blocks(files, headers_only=True)
+        final_readings(_blocks(files, headers_only=True))
         .select("relative_path", "member", fields)
         .selectExpr(
             "relative_path", "member", "pos + 1 AS ordinal", "col.header AS raw_name", "col.column_names AS column_name"
@@ -109,10 +109,13 @@ def _values_under(position: str) -> Column:
 
 
 def _audit_members(files: DataFrame, fast: bool) -> DataFrame:
-    """Each block is summarized where it is unpacked, so one row per megabyte is shuffled."""
+    """Each block is summarized where it is unpacked, except that those of a large file in storage are dealt out."""
+    large = F.isnotnull("uri") & (F.col("size_bytes") > LARGE_FILE_BYTES)
+    dealt = _blocks(files.where(large), fast).repartition("relative_path", "reading", "block")
     titles = F.transform("header", lambda field: F.lower(F.trim(field)))
     blocks = (
-        _blocks(files, headers_only=fast)
+        _blocks(files.where(~large), fast)
+        .union(dealt)
         .withColumns(
             {
                 "records": split_records("text"),
@@ -124,10 +127,11 @@ def _audit_members(files: DataFrame, fast: bool) -> DataFrame:
             {"periods": _values_under("period_at"), "years": F.transform(_values_under("year_at"), parse_integer)}
         )
     )
-    return blocks.groupBy(*_LAYOUT).agg(
+    readings = blocks.groupBy(*_LAYOUT, "reading").agg(
         (F.lit(None).cast("bigint") if fast else F.sum(F.array_size("records"))).alias("row_count"),
         F.min(F.array_min("periods")).alias("period_min"),
         F.max(F.array_max("periods")).alias("period_max"),
         F.min(F.array_min("years")).alias("year_min"),
         F.max(F.array_max("years")).alias("year_max"),
     )
+    return final_readings(readings)

@@ -1,8 +1,9 @@
-"""Loading many deliveries straight from a landing zone, without unpacking them to storage first.
+"""Loading many deliveries at once, each as one batch: from their manifests, or straight from the landing zone.
 
-Each delivery is one batch. Deliveries are too many and too small for a partition each, so the batch id is
-a plain column, and one append carries any number of them. Loading again skips the batches that a table
-already has. Nothing is loaded from a delivery with an invalid file or a rejected archive.
+Deliveries are too many and too small for a partition each, so the batch id is a plain column, and one append carries
+any number of them. Every attempt has its own batch ids and writes the ledger last. Readers get only the batches in
+the ledger, so an attempt that stopped needs no clean-up: the next one loads whatever the ledger lacks. Nothing is
+loaded from a delivery with an invalid file or a rejected archive.
 """
 
 from collections.abc import Iterable, Mapping, Sequence
@@ -16,42 +17,154 @@ from forecourt.landing.expected import (
     SOURCE_FEEDS,
     examine_inputs,
     of_successful_deliveries,
+    source_encoding,
     with_bytes,
 )
+from forecourt.operators.joins import union_all
 from forecourt.operators.profiling import profile_columns
 from forecourt.runtime import scratch
+from forecourt.runtime.literals import literal_table
 from forecourt.runtime.parallel import in_parallel
+from forecourt.runtime.workload import across_cores
 from forecourt.sources import headers
-from forecourt.sources.batches import stamp_lineage, utc_now
+from forecourt.sources.batches import BatchError, new_batch_id, stamp_lineage, utc_now, wall_time
 from forecourt.sources.csv import DELIMITER, stored_name
-from forecourt.sources.feeds import BATCH_ID, LINEAGE, SOURCE_FILE, Feed
-from forecourt.sources.members import read_members, records
+from forecourt.sources.feeds import BATCH_ID, LINEAGE, LOADED_AT, SOURCE_FILE, Feed
+from forecourt.sources.files import base_name
+from forecourt.sources.members import LARGE_FILE_BYTES, read_members, records
 from forecourt.sources.namespace import Namespace
 
+LEDGER = "delivery_ledger"
 ORIGIN = ("delivery_id", "relative_path", "member")
-_RESERVED = (*ORIGIN, "source", *LINEAGE)
+# The half-yearly price sources are one feed. Every other source is a feed of its own.
+PRICE_FEED = "precos"
 
-# One task has to inflate an archive. Beyond this size its blocks are shuffled, so that many parse and write them.
-LARGE_ARCHIVE_BYTES = 128 << 20
+_RESERVED = (*ORIGIN, "source", "feed", *LINEAGE)
+_LEDGER_SCHEMA = f"delivery_id bigint, feed string, files bigint, {BATCH_ID} string, {LOADED_AT} timestamp_ntz"
+
+
+def delivered_table(feed: str) -> str:
+    """The name under which a feed is stored."""
+    return headers.column_names([f"delivered {feed}"])[0]
+
+
+def read_ledger(namespace: Namespace) -> DataFrame:
+    """One row per committed delivery and feed, with its batch id and number of files."""
+    return namespace.read(LEDGER) if namespace.has(LEDGER) else literal_table(namespace.spark, [], _LEDGER_SCHEMA)
+
+
+def read_committed(namespace: Namespace, feed: str) -> DataFrame:
+    """The feed's stored records of committed batches."""
+    stored, batches = namespace.read(delivered_table(feed)), read_ledger(namespace).where(F.col("feed") == feed)
+    return stored.join(batches, [BATCH_ID, "feed"], "left_semi").select(*stored.drop("feed").columns)
+
+
+class LoadAttempt:
+    """Any number of ``append`` calls, then one ``commit``. Their rows name a ``delivery_id`` and a ``feed``."""
+
+    def __init__(self, namespace: Namespace):
+        self.namespace = namespace
+        self.loaded_at = utc_now()
+        self._batch_id = F.concat_ws("_", F.lit(new_batch_id(self.loaded_at)), "delivery_id")
+
+    def uncommitted(self, files: DataFrame) -> DataFrame:
+        """The ``files`` whose delivery and feed the ledger lacks now."""
+        if not self.namespace.has(LEDGER):
+            return files
+        return scratch.materialize(files.join(read_ledger(self.namespace), ["delivery_id", "feed"], "left_anti"))
+
+    def append(self, feed: str, blocks: DataFrame, columns: Iterable[str]) -> None:
+        """Store the records of ``blocks`` (see ``sources.members``) as text, with their lineage."""
+        names = {name: stored_name(name, _RESERVED) for name in columns}
+        rows = records(blocks, names, [*ORIGIN, "source", "feed"], DELIMITER)
+        located = rows.withColumn(SOURCE_FILE, F.concat_ws("!/", "relative_path", "member"))
+        stamped = stamp_lineage(located, F.col("source"), self._batch_id, self.loaded_at)
+        self.namespace.append(delivered_table(feed), stamped.drop("source"))
+
+    def commit(self, files: DataFrame) -> None:
+        """Enter the loaded ``files`` in the ledger. A delivery's rows share one file, so they appear together."""
+        entries = files.groupBy("delivery_id", "feed").agg(F.sum(F.size("members")).alias("files"))
+        stamps = {BATCH_ID: self._batch_id, LOADED_AT: wall_time(self.loaded_at)}
+        self.namespace.append(LEDGER, entries.withColumns(stamps).repartition("delivery_id"))
+
+
+class PreparedLoad:
+    """One load of ``prepare.prepared_files``: an ``append`` for each of its ``feeds``, then ``commit``.
+
+    ``files`` holds the plain files' bytes if the zone is a table rather than a folder.
+    """
+
+    def __init__(self, namespace: Namespace, prepared: DataFrame, files: DataFrame | None = None):
+        self._attempt = LoadAttempt(namespace)
+        feed = F.when(F.col("source").startswith(PRICE_FEED), PRICE_FEED).otherwise(F.col("source"))
+        itself = F.array(F.struct(base_name("relative_path").alias("member"), source_encoding().alias("encoding")))
+        listed = prepared.withColumnRenamed("member", "unpacked").withColumns({"feed": feed, "members": itself})
+        self._files = self._attempt.uncommitted(listed.withColumn("is_archive", F.lit(False)))
+        readable = across_cores(self._files, "uri")
+        if files is not None:
+            plain = with_bytes(self._files.where("unpacked IS NULL").drop("uri"), files)
+            readable = union_all([readable.where("unpacked IS NOT NULL"), plain])
+        blocks = read_members(readable, ["delivery_id", "relative_path", "source", "feed", "unpacked"], DELIMITER)
+        self._blocks = scratch.materialize(blocks.withColumn("member", F.col("unpacked")), partition_by=["feed"])
+        names = self._blocks.select(_feed(), F.explode_outer("column_names").alias("name"))
+        self.feeds = dict(names.groupBy("feed").agg(F.sort_array(F.collect_set("name"))).collect())
+        self._appended: set[str] = set()
+
+    def append(self, feed: str) -> None:
+        """Store the feed's records of all deliveries that are not yet committed, with every column they have."""
+        blocks = self._blocks.withColumn("feed", _feed()).where(F.col("feed") == feed)
+        self._attempt.append(feed, blocks, self.feeds[feed])
+        self._appended.add(feed)
+
+    def commit(self) -> None:
+        """Make each delivery visible, with all its feeds at once."""
+        if pending := sorted(self.feeds.keys() - self._appended):
+            raise BatchError(f"The load still lacks {', '.join(pending)}")
+        self._attempt.commit(self._files)
+
+
+def load_prepared(namespace: Namespace, prepared: DataFrame, files: DataFrame | None = None) -> None:
+    """Load and commit the deliveries of ``prepare.prepared_files`` that the ledger lacks."""
+    load = PreparedLoad(namespace, prepared, files)
+    in_parallel(namespace.spark, load.append, load.feeds)
+    load.commit()
+
+
+def delivery_totals(namespace: Namespace) -> DataFrame:
+    """Per committed delivery and feed: its batch and files, and the rows and filled cells that readers get."""
+    ledger = read_ledger(namespace)
+
+    def totals(feed: str) -> DataFrame:
+        rows = read_committed(namespace, feed)
+        filled = sum((F.count(name) for name in rows.drop(*_RESERVED).columns), F.lit(0))
+        counts = F.count("*").alias("row_count"), filled.alias("filled_cells")
+        return rows.groupBy(BATCH_ID, F.lit(feed).alias("feed")).agg(*counts)
+
+    none = literal_table(namespace.spark, [], f"{BATCH_ID} string, feed string, row_count bigint, filled_cells bigint")
+    counted = union_all([none, *map(totals, ledger.agg(F.collect_set("feed")).first()[0])])
+    return ledger.join(counted, [BATCH_ID, "feed"], "left").fillna(0).selectExpr(
+        "delivery_id", "feed", f"{BATCH_ID} AS batch_id", "files", "row_count", "filled_cells"
+    )
 
 
 def load_archives(namespace: Namespace, feed: Feed, expected: DataFrame, files: DataFrame) -> DataFrame:
-    """Append the wanted members of the feed's archives to ``delivered_<feed>``, and return that table.
+    """Load the wanted members of the feed's archives without unpacking them to storage; return all committed rows.
 
     Every member is read by its own header, and columns that the feed does not know are kept.
     """
+    attempt = LoadAttempt(namespace)
     pattern = next(pattern for pattern, candidate in SOURCE_FEEDS.items() if candidate is feed)
-    inputs = _sound_inputs(expected, files, ARCHIVES, feed.encoding)
-    archives = inputs.where(F.col("is_archive") & F.col("source").rlike(pattern))
+    inputs = _sound_inputs(expected, files, ARCHIVES, feed.encoding).withColumn("feed", F.lit(feed.table))
+    archives = attempt.uncommitted(inputs.where(F.col("is_archive") & F.col("source").rlike(pattern)))
     header_fields = archives.select("size_bytes", F.explode(_column_names()).alias("column_name"))
     delivered, largest = header_fields.agg(F.collect_set("column_name"), F.zeroifnull(F.max("size_bytes"))).first()
 
-    table = f"delivered_{feed.table}"
-    blocks = _blocks(_not_loaded(archives, namespace, table), files)
-    if largest > LARGE_ARCHIVE_BYTES:
+    blocks = _blocks(archives, files)
+    if largest > LARGE_FILE_BYTES:
         blocks = blocks.repartition("relative_path", "member", "block")
-    _append(namespace, table, blocks, dict.fromkeys([*feed.columns, *sorted(delivered)]))
-    return namespace.read(table)
+    attempt.append(feed.table, blocks, dict.fromkeys([*feed.columns, *sorted(delivered)]))
+    attempt.commit(archives)
+    return read_committed(namespace, feed.table)
 
 
 def load_plain_files(namespace: Namespace, expected: DataFrame, files: DataFrame, loads: int = 2) -> DataFrame:
@@ -60,24 +173,29 @@ def load_plain_files(namespace: Namespace, expected: DataFrame, files: DataFrame
     The backlog is worked off in ``loads`` ranges of delivery ids, so that a failure loses only one of them.
     A load brings just the columns of its own files; the table's schema grows to hold them all.
     """
-    plain = _in_loads(_sound_inputs(expected, files, ALL_KINDS, "UTF-8").where("kind = 'csv'"), loads)
+    inputs = _sound_inputs(expected, files, ALL_KINDS, "UTF-8").withColumn("feed", F.col("source"))
+    plain = _in_loads(inputs.where("kind = 'csv'"), loads)
     header_fields = plain.select("source", "load", F.explode_outer(_column_names()).alias("column_name"))
-    columns_per_load = header_fields.groupBy("source", "load").agg(F.sort_array(F.collect_set("column_name")))
-    schemas: dict[str, dict[int, list[str]]] = {}
-    for source, load, names in sorted(columns_per_load.collect()):
-        schemas.setdefault(source, {})[load] = names
-    tables = dict(zip(schemas, headers.column_names(f"delivered {source}" for source in schemas), strict=True))
+    columns_per_load = header_fields.groupBy("load", "source").agg(F.sort_array(F.collect_set("column_name")))
+    schemas: dict[int, dict[str, list[str]]] = {}
+    for load, source, names in sorted(columns_per_load.collect()):
+        schemas.setdefault(load, {})[source] = names
 
     # The zone is scanned once; each append then reads only its own part.
-    blocks = scratch.materialize(_blocks(plain, files, "load"), partition_by=["source", "load"])
+    attempt = LoadAttempt(namespace)
+    pending = attempt.uncommitted(plain)
+    blocks = scratch.materialize(_blocks(pending, files, "load"), partition_by=["feed", "load"])
 
-    def load_source(source: str) -> None:
-        for load, columns in schemas[source].items():
-            part = blocks.where((F.coalesce("source", F.lit("")) == source) & (F.col("load") == load))
-            _append(namespace, tables[source], _not_loaded(part, namespace, tables[source]), columns)
+    def append(part: tuple[int, str]) -> None:
+        load, source = part
+        own = blocks.withColumn("feed", _feed()).where((F.col("feed") == source) & (F.col("load") == load))
+        attempt.append(source, own, schemas[load][source])
 
-    in_parallel(namespace.spark, load_source, tables)
-    return _describe_columns({source: namespace.read(table) for source, table in tables.items()}, header_fields)
+    for load, sources in schemas.items():
+        in_parallel(namespace.spark, append, [(load, source) for source in sources])
+        attempt.commit(pending.where(F.col("load") == load))
+    stored = {source: read_committed(namespace, source) for sources in schemas.values() for source in sources}
+    return _describe_columns(stored, header_fields)
 
 
 def _sound_inputs(expected: DataFrame, files: DataFrame, kinds: Sequence[str], encoding: str) -> DataFrame:
@@ -109,22 +227,11 @@ def _column_names() -> Column:
     return F.flatten("members.column_names")
 
 
-def _batch_id() -> Column:
-    return F.concat(F.lit("entrega_"), "delivery_id")
-
-
-def _not_loaded(rows: DataFrame, namespace: Namespace, table: str) -> DataFrame:
-    if not namespace.has(table):
-        return rows
-    return rows.join(namespace.read(table).select(BATCH_ID).distinct(), _batch_id() == F.col(BATCH_ID), "left_anti")
+def _feed() -> Column:
+    """The feed of rows that were stored partitioned by it, where an empty name comes back as null."""
+    return F.coalesce("feed", F.lit("")).alias("feed")
 
 
 def _blocks(inputs: DataFrame, files: DataFrame, *extra: str) -> DataFrame:
-    keep = ["delivery_id", "relative_path", "source", *extra]
+    keep = ["delivery_id", "relative_path", "source", "feed", *extra]
     return read_members(with_bytes(inputs.select(*keep, "is_archive", "members"), files), keep, DELIMITER)
-
-
-def _append(namespace: Namespace, table: str, blocks: DataFrame, columns: Iterable[str]) -> None:
-    rows = records(blocks, {name: stored_name(name, _RESERVED) for name in columns}, [*ORIGIN, "source"], DELIMITER)
-    located = rows.withColumn(SOURCE_FILE, F.concat_ws("!/", "relative_path", "member"))
-    namespace.append(table, stamp_lineage(located, F.col("source"), _batch_id(), utc_now()).drop("source"))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forecourt.landing import audits, expected
+from forecourt.landing import audits, expected, screening
 from forecourt.plans import deliveries, prepare
 from forecourt.runtime import scratch, storage
 from forecourt.sources import files
@@ -35,6 +35,11 @@ def check_required_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return expected.check_required_columns(_expected(spark, data_dir), _zone(spark, data_dir))
 
 
+def screen_delivery_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The missing and invalid values of every typed column of every delivered feed file."""
+    return screening.screen_values(_expected(spark, data_dir), _zone(spark, data_dir))
+
+
 def csv_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encoding, delimiter, header, record count and periods of every CSV file and archive member."""
     return audits.csv_file_audit(_zone(spark, data_dir))
@@ -68,6 +73,22 @@ def prepare_landing_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     return prepare.prepare_landing_zone(_expected(spark, data_dir), raw_root, metadata_root, _zone(spark, data_dir))
 
 
+def ingest_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prepare all deliveries and load them from their manifests; return the stored totals per delivery and feed.
+
+    As a drill of recovery, a first attempt is abandoned once it has stored the prices.
+    """
+    namespace, folder = Namespace.in_scratch(spark, "deliveries"), scratch.new_folder(spark, "landing")
+    roots = storage.join(folder, "raw"), storage.join(folder, "metadata")
+    zone = _zone(spark, data_dir)
+    prepared = prepare.prepared_files(prepare.prepare_landing_zone(_expected(spark, data_dir), *roots, zone), *roots)
+    abandoned = deliveries.PreparedLoad(namespace, prepared, zone)
+    if deliveries.PRICE_FEED in abandoned.feeds:
+        abandoned.append(deliveries.PRICE_FEED)
+    deliveries.load_prepared(namespace, prepared, zone)
+    return deliveries.delivery_totals(namespace)
+
+
 def ingest_price_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the price archives of all sound deliveries, and return the stored records' known columns."""
     namespace = Namespace.in_scratch(spark, "deliveries")

@@ -22,8 +22,10 @@ class MissingColumnError(ValueError):
 class Feed:
     """The contract of one feed.
 
-    Its files are the CSV files whose path starts with ``prefix``, below the raw folder or, for hand-kept
-    feeds, the config folder. ``aliases`` gives other accepted names of a column, in order of preference.
+    Unless a load is given their paths, its files are the CSV files whose path starts with ``prefix``, below the raw
+    folder or, for hand-kept feeds, the config folder. ``source`` starts the source names under which its files are
+    expected, ``lineage`` lists the columns that its raw table has at least besides the feed's own, and ``aliases``
+    gives other accepted names of a column, in order of preference.
     """
 
     table: str
@@ -34,6 +36,8 @@ class Feed:
     aliases: Mapping[str, Sequence[str]] = field(default_factory=dict)
     encoding: str = "UTF-8"
     hand_kept: bool = False
+    source: str | None = None
+    lineage: tuple[str, ...] = (SOURCE_FILE,)
 
     @property
     def columns(self) -> tuple[str, ...]:
@@ -76,6 +80,8 @@ PRICE_SURVEY = Feed(
         "produto", "data_da_coleta", "valor_de_venda", "unidade_de_medida",
     ),
     optional=("nome_da_rua", "numero_rua", "complemento", "bairro", "cep", "bandeira"),
+    source="precos",
+    lineage=(SOURCE_FILE, LOADED_AT),
 )
 SELLER_VOLUMES = Feed(
     table="seller_volumes",
@@ -83,9 +89,15 @@ SELLER_VOLUMES = Feed(
     prefix="logistica/extraidos/",
     required=("periodo", "uf_destino", "produto", "vendedor", "qtd_produto_liquido"),
     encoding="ISO-8859-1",
+    source="logistica",
+    lineage=(SOURCE_FILE, LOADED_AT),
+)
+MUNICIPAL_GASOLINE = Feed(
+    "municipal_gasoline", "vendas_gasolina", "vendas/gasolina", source="vendas_gasolina", **_SALES_COLUMNS
+)
+MUNICIPAL_ETHANOL = Feed(
+    "municipal_ethanol", "vendas_etanol", "vendas/etanol", source="vendas_etanol", **_SALES_COLUMNS
 )
-MUNICIPAL_GASOLINE = Feed("municipal_gasoline", "vendas_gasolina", "vendas/gasolina", **_SALES_COLUMNS)
-MUNICIPAL_ETHANOL = Feed("municipal_ethanol", "vendas_etanol", "vendas/etanol", **_SALES_COLUMNS)
 OUTLET_REGISTRY = Feed(
     table="outlet_registry",
     name="cadastro_revendas",
@@ -94,6 +106,8 @@ OUTLET_REGISTRY = Feed(
         "codigoisimp", "autorizacao", "datapublicacao", "razaosocial", "cnpj", "endereco",
         "bairro", "cep", "uf", "municipio", "bandeira", "datavinculacao",
     ),
+    source="cadastro",
+    lineage=(SOURCE_FILE, BATCH_ID, LOADED_AT),
 )
 PRODUCT_MAP = Feed(
     table="product_map",

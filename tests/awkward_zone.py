@@ -76,7 +76,7 @@ def write_awkward_zone(folder: Path) -> str:
         (expect("d1/v.csv", "vendas_etanol"), SALES),
         (expect("d2/v.csv", "vendas_etanol"), b"UF;uf;Novo"),
         (expect("d20/v.csv", "vendas_etanol"), b"VENDAS;Outro\n1;2\n"),
-        (expect("d20/c.txt", "Cadastro / 1"), b"CNPJ,UF\n1,2\n"),
+        (expect("d20/c.txt", "Cadastro / 1"), b"CNPJ,UF,Lote Id,Arquivo Origem\n1,2\n"),
         (expect("d3/cut.zip"), zipped([("a.csv", PRICES)])[:60]),
         (expect("d3/fine.zip", "precos_2023_2"), zipped([("a.csv", PRICES)])),
         (expect("d4/crc.zip"), bad_checksum),

@@ -1,24 +1,27 @@
 """Landing-zone jobs against file-by-file versions, on the sample zone and on an awkward one."""
 
 import json
+import random
 import re
 from collections import Counter
 from pathlib import Path
 
+import duckdb
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from forecourt.landing.expected import EXPECTED_SCHEMA
+from forecourt.landing import audits
 from forecourt.plans import deliveries, prepare
-from forecourt.queries import landing
+from forecourt.queries import landing, sql
+from forecourt.runtime.literals import literal_table
 from forecourt.sources import feeds, files
-from forecourt.sources.csv import find_feed_files
 from forecourt.sources.headers import column_names
 from forecourt.sources.namespace import Namespace
 from forecourt.sources.parquet import read_table
-from tests.awkward_zone import expect, write_awkward_zone, zipped
+from tests.awkward_zone import write_awkward_zone
 from tests.brute_force import LandingZone, json_shape, named_records, parse_csv, sha256
-from tests.helpers import assert_same_rows, values
+from tests.helpers import assert_same_rows, executed_plan, settings_changed, values
 
 
 @pytest.fixture(scope="module")
@@ -96,16 +99,90 @@ def test_json_file_audit(spark, data_dir, zone):
     assert_same_rows(landing.json_file_audit(spark, data_dir), expected)
 
 
-def test_check_required_columns(spark, data_dir, zone):
-    feed_files = [(wanted, name, data) for wanted in zone.archives() for name, _, data in zone.unpack(wanted)[1]]
+def audit_documents(spark, documents):
+    rows = [(f"{number:05}.json", False, document.encode()) for number, document in enumerate(documents)]
+    zone = files.from_table(literal_table(spark, rows, "relative_path string, is_dir boolean, content binary"))
+    return [tuple(row)[1:] for row in sorted(audits.json_file_audit(zone).collect())]
+
+
+def test_json_audit_agrees_with_a_strict_parser_on_damaged_documents(spark):
+    # Made-up documents, most of them deliberately corrupted.
+    sound = r'{"a" : [1, -2.5e+3, {}], "data": [{"x\u0041:": [[]], "": null}, [true], "]\":"], "b": {"data": []}}'
+    rng, documents = random.Random(6), [sound, '{"data": [{"a": 1}], "data": [[{"b": 1}], {}]}', "1 2", "01", "[1,]"]
+    for _ in range(1500):
+        at = rng.randrange(len(sound))
+        documents.append(sound[:at] + rng.choice(["", *'{}[],:"\\ \t\x0c0e']) + sound[at + rng.randint(0, 3) :])
+    assert audit_documents(spark, documents) == [json_shape(document.encode()) for document in documents]
+
+
+def test_json_of_any_depth_is_described(spark):
+    deep = '{"data": [{"a": ' + "[" * 20_000 + "]" * 20_000 + '}, "' + r"long\n" * 50_000 + '"]}'
+    assert audit_documents(spark, [deep, deep[:-1]]) == [("object", ["data"], 2, ["a"]), ("invalid", None, None, None)]
+
+
+def test_file_bytes_stay_out_of_shuffles(spark, awkward_zone):
+    with settings_changed(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        above, _, below = executed_plan(landing.archive_members(spark, awkward_zone)).partition("MapInArrow")
+    assert "content" not in above and "content" in below and "Exchange" not in below
+
+
+def feed_files(zone):
+    members = [(wanted, name, data) for wanted in zone.archives() for name, _, data in zone.unpack(wanted)[1]]
     plain = (wanted for wanted in zone.expected if wanted["kind"] == "csv" and zone.is_verified(wanted))
-    feed_files += [(wanted, "", zone.readable[wanted["relative_path"]]) for wanted in plain]
+    return members + [(wanted, "", zone.readable[wanted["relative_path"]]) for wanted in plain]
+
+
+def test_screen_delivery_values(spark, data_dir, zone):
+    rule = {name: statement.replace("$", "value") for name, statement in sql.CLEANING_RULES.items()}
+    conditions = {
+        "data_da_coleta datapublicacao datavinculacao": f"{rule['day']} IS NOT NULL",
+        "periodo": f"{rule['month']} IS NOT NULL",
+        "ano": f"{rule['integer']} IS NOT NULL",
+        "cnpj cnpj_da_revenda": f"length({rule['tax_id']}) = 14",
+        "codigo_ibge": f"{rule['code']} ~ '[0-9]{{7}}'",
+        "estado_sigla uf uf_destino": f"{rule['fold']} ~ '[A-Z]{{2}}'",
+        "qtd_produto_liquido": f"{rule['amount']} IS NOT NULL",
+        "vendas": f"{rule['amount']} >= 0",
+        "valor_de_venda": f"{rule['amount']} > 0",
+    }
+    columns = {}
+    for wanted, member, content in feed_files(zone):
+        names, records = named_records(content, "latin-1" if wanted["source"] == "logistica" else "utf-8-sig")
+        columns |= {(wanted["relative_path"], member, name): [row.get(name, "") for row in records] for name in names}
+    expected = []
+    for names, condition in conditions.items():
+        tested = {key: cells for key, cells in columns.items() if key[2] in names.split()}
+        seen = pa.table({"value": pa.array(set().union(*tested.values()), pa.string())})
+        valid = {value for (value,) in duckdb.from_arrow(seen).filter(condition).fetchall()}
+        for key, cells in tested.items():
+            filled = [cell for cell in cells if cell.strip(" ")]
+            invalid = [cell for cell in filled if cell not in valid]
+            expected.append((*key, len(cells), len(cells) - len(filled), len(invalid), min(invalid, default=None)))
+    assert_same_rows(landing.screen_delivery_values(spark, data_dir), expected)
+
+
+def test_ingest_deliveries(spark, data_dir, zone):
+    failed, totals = zone.failed_deliveries(), {}
+    for wanted, _, content in feed_files(zone):
+        feed = "precos" if wanted["source"].startswith("precos") else wanted["source"]
+        _, records = named_records(content, "latin-1" if feed == "logistica" else "utf-8-sig")
+        own = totals.setdefault((wanted["delivery_id"], feed), Counter())
+        own.update(files=1, rows=len(records), cells=sum(map(len, records)))
+    loaded = landing.ingest_deliveries(spark, data_dir).collect()
+    expected = [(*key, *own.values()) for key, own in totals.items() if key[0] not in failed]
+    assert_same_rows([(*row[:2], *row[3:]) for row in loaded], expected)
+    batches = {(row.delivery_id, row.batch_id) for row in loaded}
+    assert len(batches) == len(dict(batches)) == len({row.batch_id for row in loaded})
+
+
+def test_check_required_columns(spark, medium_data, data_dir, zone):
     by_source = {"precos": feeds.PRICE_SURVEY, "logistica": feeds.SELLER_VOLUMES, "vendas": feeds.MUNICIPAL_GASOLINE}
     expected = []
-    for wanted, member, content in feed_files:
+    for wanted, member, content in feed_files(zone):
         feed = by_source.get(wanted["source"].split("_")[0], feeds.OUTLET_REGISTRY)
         names = set(column_names(parse_csv(content)[2]))
-        missing, unknown = sorted(set(feed.required) - names), sorted(names - set(feed.columns))
+        known = pq.read_schema(f"{medium_data}/{feed.table}.parquet").names
+        missing, unknown = sorted(set(feed.required) - names), sorted(names - set(known))
         expected.append((wanted["relative_path"], member, wanted["source"], missing, unknown, not missing))
     assert_same_rows(landing.check_required_columns(spark, data_dir), expected)
 
@@ -154,7 +231,8 @@ def test_prepare_judges_and_unpacks_every_delivery(spark, data_dir, zone, tmp_pa
         own = sizes.get(delivery, [])
         outcome = ("failed", None, None, True) if delivery in failed else ("success", len(own), sum(own), False)
         expected.append((delivery, outcome[0], count, invalid[delivery], *outcome[1:]))
-        assert prepare.is_prepared(spark, tmp_path / "meta", delivery) == (delivery not in failed)
+    markers = prepare.read_markers(wanted_files, tmp_path / "meta")
+    assert_same_rows(markers.select("delivery_id", "status"), (row[:2] for row in expected))
     assert_same_rows(verdicts.withColumn("error", verdicts.error.isNotNull()), expected)
 
     lines = [
@@ -184,17 +262,25 @@ def test_archives_are_loaded(spark, data_dir, zone, query, source, encoding):
 
 def test_shuffling_the_blocks_of_large_archives_changes_no_record(spark, awkward_zone, monkeypatch):
     in_place = landing.ingest_price_archives(spark, awkward_zone)
-    monkeypatch.setattr(deliveries, "LARGE_ARCHIVE_BYTES", 0)
+    monkeypatch.setattr(deliveries, "LARGE_FILE_BYTES", 0)
     assert_same_rows(landing.ingest_price_archives(spark, awkward_zone), in_place)
 
 
-def test_loading_archives_again_adds_nothing_and_keeps_unknown_columns(spark, awkward_zone):
+def test_loading_archives_again_completes_a_stopped_load_and_then_adds_nothing(spark, awkward_zone, monkeypatch):
     namespace = Namespace.in_scratch(spark, "test")
+
+    def store_one_row_and_stop(table, rows):
+        Namespace.append(namespace, table, rows.limit(1))
+        raise OSError("stopped")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(namespace, "append", store_one_row_and_stop)
+        deliveries.load_archives(namespace, feeds.PRICE_SURVEY, *tables_of(spark, awkward_zone))
     first = deliveries.load_archives(namespace, feeds.PRICE_SURVEY, *tables_of(spark, awkward_zone)).count()
     stored = deliveries.load_archives(namespace, feeds.PRICE_SURVEY, *tables_of(spark, awkward_zone))
-    assert stored.count() == first
-    lineage = values(stored.where("lote_id_ = 'x'"), "lote_id", "fonte_carga", "arquivo_origem")
-    assert lineage == [("entrega_1", "precos_2023_1", "d1/p.zip!/x\\A.CSV")]
+    assert stored.count() == first == landing.ingest_price_archives(spark, awkward_zone).count()
+    ((batch_id, *lineage),) = values(stored.where("lote_id_ = 'x'"), "lote_id", "fonte_carga", "arquivo_origem")
+    assert re.fullmatch(r"carga_\w+_1", batch_id) and lineage == ["precos_2023_1", "d1/p.zip!/x\\A.CSV"]
 
 
 def test_append_evolving_schema(spark, data_dir, zone):
@@ -212,7 +298,8 @@ def test_append_evolving_schema(spark, data_dir, zone):
     assert_same_rows(landing.append_evolving_schema(spark, data_dir), expected)
 
 
-def test_a_folder_is_inspected_like_the_table_of_its_files(spark, awkward_zone, tmp_path):
+def test_a_folder_is_inspected_like_the_table_of_its_files(spark, awkward_zone, tmp_path, monkeypatch):
+    monkeypatch.setattr(audits, "LARGE_FILE_BYTES", 200)
     for file in pq.read_table(f"{awkward_zone}/landing_files.parquet").to_pylist():
         if file["content"] is not None:
             path = tmp_path / "raw" / file["relative_path"]
@@ -226,25 +313,3 @@ def test_a_folder_is_inspected_like_the_table_of_its_files(spark, awkward_zone,
 def test_an_empty_zone_is_a_failure(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         prepare.inspect_landing_zone(files.from_folder(spark, tmp_path), str(tmp_path / "manifest"))
-
-
-def test_preparing_again_replaces_output_only_on_success(spark, tmp_path):
-    archive, metadata = tmp_path / "raw/d1/p.zip", tmp_path / "meta"
-    archive.parent.mkdir(parents=True)
-    feed = feeds.Feed("prices", "prices", "precos/extraidos/")
-
-    def deliver(content: bytes, **options) -> tuple[bool, list[str]]:
-        archive.write_bytes(content)
-        expected = spark.createDataFrame([expect("d1/p.zip", **options)], EXPECTED_SCHEMA)
-        prepare.prepare_landing_zone(expected, tmp_path / "raw", metadata)
-        (loadable,) = find_feed_files(spark, [(feed, archive.parent)])
-        return prepare.is_prepared(spark, metadata, 1), values(loadable.read(spark), "x")
-
-    assert deliver(zipped([("a.csv", b"x\nold a"), ("b.csv", b"x\nold b")])) == (True, ["old a", "old b"])
-    assert deliver(b"not an archive") == (False, ["old a", "old b"])
-    assert deliver(zipped([("a.csv", b"x\nescaped")]), prepared_relative_path="../../outside") == (
-        False,
-        ["old a", "old b"],
-    )
-    assert deliver(zipped([("a.csv", b"x\nnew a")])) == (True, ["new a"])
-    assert not (tmp_path / "outside").exists()
