@@ -21,9 +21,9 @@ _WITHOUT_RULE = {
 }
 
 
-def product_rules(product_map: DataFrame) -> DataFrame:
-    """One cleaned rule per feed and source product; of conflicting rules, the first in column order wins."""
-    cleaned = product_map.select(
+def product_rule_candidates(product_map: DataFrame) -> DataFrame:
+    """Every cleaned product rule, repeated and conflicting ones included."""
+    return product_map.select(
         fold("fonte").alias("feed"),
         fold("produto_origem_normalizado").alias("source_product"),
         fold("produto_analitico").alias("product"),
@@ -33,7 +33,11 @@ def product_rules(product_map: DataFrame) -> DataFrame:
         parse_flag("usar_analise_principal").alias("is_main"),
         F.col("observacao").alias("note"),
     )
-    return first_per_key(cleaned, ["feed", "source_product"])
+
+
+def product_rules(product_map: DataFrame) -> DataFrame:
+    """One cleaned rule per feed and source product; of conflicting rules, the first in column order wins."""
+    return first_per_key(product_rule_candidates(product_map), ["feed", "source_product"])
 
 
 def map_products(rows: DataFrame, rules: DataFrame, feed: str) -> DataFrame:

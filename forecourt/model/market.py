@@ -8,7 +8,6 @@ from forecourt.model import labels
 from forecourt.model.prices import MARKET
 from forecourt.operators import shares
 from forecourt.operators.ranking import rank_by_size
-from forecourt.runtime.workload import aggregated_once
 
 LITRES_TYPE = "decimal(30,3)"
 
@@ -17,23 +16,41 @@ MODERATE_HHI = 1500
 HIGH_HHI = 2500
 
 
-def seller_balances(declarations: DataFrame, **counted_flags: str) -> DataFrame:
-    """The signed sum of each seller's eligible declarations per market, and how many were adjustments.
+def declared_totals(declarations: DataFrame) -> DataFrame:
+    """The dated declarations summed per market, source product and spelling of the seller.
 
-    Repeated declarations are summed, not dropped, and balances of zero or less stay. ``counted_flags`` names
-    further flags to count.
+    Balances, repeat counts and the sellers' names all follow from it, so the feed is parsed once for them. Besides
+    ``rows``, the figures are those of the eligible declarations.
     """
-    # As a filter, eligibility would be pushed below the typing and parse every column a second time.
-    flags = {"negative_rows": "is_negative", **counted_flags}
-    balances = (
-        declarations.where("is_main AND month_start IS NOT NULL")
-        .groupBy(*MARKET, "seller_key")
-        .agg(
-            F.expr("sum(volume_litres) FILTER (WHERE eligible) AS net_litres"),
-            *(F.expr(f"count_if(eligible AND {flag}) AS {name}") for name, flag in flags.items()),
-        )
+    return declarations.where("month_start IS NOT NULL").groupBy(*MARKET, "source_product", "seller_key", "seller").agg(
+        F.count("*").alias("rows"), F.count_if("eligible").alias("eligible_rows"), *_eligible_sums()
     )
-    return aggregated_once(balances).where("net_litres IS NOT NULL")
+
+
+def seller_balances(totals: DataFrame) -> DataFrame:
+    """From ``declared_totals``: the signed sum of each seller's declarations per market, and how many were adjustments.
+
+    Repeated declarations are summed, not dropped, and balances of zero or less stay.
+    """
+    return _summed(totals, [*MARKET, "seller_key"], "net_litres", "negative_rows").where("net_litres IS NOT NULL")
+
+
+def running_balances(declarations: DataFrame) -> DataFrame:
+    """``seller_balances`` straight from declarations, in the single aggregation that a stream allows."""
+    main = declarations.where("is_main AND month_start IS NOT NULL")
+    return main.groupBy(*MARKET, "seller_key").agg(*_eligible_sums()).where("net_litres IS NOT NULL")
+
+
+def _eligible_sums() -> list[Column]:
+    # As a filter, eligibility would be pushed below the typing and parse every column a second time.
+    return [
+        F.expr("sum(volume_litres) FILTER (WHERE eligible) AS net_litres"),
+        F.expr("count_if(eligible AND is_negative) AS negative_rows"),
+    ]
+
+
+def _summed(rows: DataFrame, keys: list[str], *figures: str) -> DataFrame:
+    return rows.groupBy(*keys).agg(*(F.sum(name).cast(rows.schema[name].dataType).alias(name) for name in figures))
 
 
 def with_companies(rows: DataFrame, seller_dim: DataFrame) -> DataFrame:
@@ -41,9 +58,12 @@ def with_companies(rows: DataFrame, seller_dim: DataFrame) -> DataFrame:
     return rows.join(seller_dim.select("seller_key", "company", "seller_group", "is_mapped"), "seller_key", "left")
 
 
-def seller_net_volume(conformed: DataFrame, seller_dim: DataFrame) -> DataFrame:
+def seller_net_volume(totals: DataFrame, seller_dim: DataFrame) -> DataFrame:
     """The seller fact: balances with their company, and how many adjustments and repeats went into them."""
-    balances = seller_balances(conformed, repeated_rows="repeated")
+    seller, figures = [*MARKET, "seller_key"], ["net_litres", "negative_rows"]
+    per_key = _summed(totals, [*seller, "source_product"], "rows", "eligible_rows", *figures)
+    counted = per_key.withColumn("repeated_rows", F.expr("if(rows > 1, eligible_rows, 0)"))
+    balances = _summed(counted, seller, *figures, "repeated_rows").where("net_litres IS NOT NULL")
     return with_companies(balances, seller_dim).select(
         *MARKET, "seller_key", "company", "seller_group", "is_mapped", "net_litres",
         cubic_metres("net_litres").alias("net_m3"),

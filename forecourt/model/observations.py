@@ -7,16 +7,17 @@ The steps are separate so that a job pays only for those it needs: ``typed`` is
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.functions import ColumnOrName
 from forecourt.functions.dates import parse_day
 from forecourt.functions.identifiers import clean_tax_id, row_key
 from forecourt.functions.numbers import parse_amount
 from forecourt.functions.text import fold
 from forecourt.model import labels, mappings
 from forecourt.model.settings import ModelSettings
-from forecourt.operators.joins import lookup
+from forecourt.operators.joins import dimension_lookup
 from forecourt.operators.ranking import first_per_key
 from forecourt.operators.repeats import flag_survivors
-from forecourt.runtime.workload import has_hot_key, parsed_once
+from forecourt.runtime.workload import parsed_once
 
 NATURAL_KEY = ("tax_id", "source_product", "obs_date")
 
@@ -26,9 +27,7 @@ CONTEST_KEY = (*NATURAL_KEY, "product", "is_main")
 
 # The earliest file wins, then the lowest price, even an invalid one. The rest only breaks ties.
 SURVIVOR_ORDER = ("source_file", "price", "code", "state", "brand")
-_DESCRIPTIVE = ("municipality", "outlet", "address", "unit")
-
-SKEW_PROBE_FRACTION = 0.001
+DESCRIPTIVE = ("municipality", "outlet", "address", "unit")
 
 
 def typed(price_survey: DataFrame, *keep: str) -> DataFrame:
@@ -58,7 +57,7 @@ def locate(observations: DataFrame, municipalities: DataFrame) -> DataFrame:
     """Add the municipality ``code`` by state and folded name. Of namesakes, the lowest code is taken."""
     codes = municipalities.groupBy("state", "folded_name").agg(F.min("code").alias("code"))
     named = observations.withColumn("folded_name", fold("municipality"))
-    return lookup(named, codes, ["state", "folded_name"]).drop("folded_name")
+    return dimension_lookup(named, codes, ["state", "folded_name"]).drop("folded_name")
 
 
 def with_products(observations: DataFrame, product_rules: DataFrame) -> DataFrame:
@@ -83,24 +82,28 @@ def is_usable() -> Column:
     return has_valid_price() & F.isnotnull("code") & (F.col("product") != labels.UNMAPPED_PRODUCT)
 
 
-def is_skewed(price_survey: DataFrame) -> bool:
-    """Whether one outlet, product and day could overload a task. It chooses a plan and never changes a result."""
-    return has_hot_key(typed(price_survey.sample(SKEW_PROBE_FRACTION, seed=0)), NATURAL_KEY)
+def survivor_order(settings: ModelSettings) -> tuple[ColumnOrName, ...]:
+    """What decides between the rows of one outlet, product and day; ascending, with nulls last."""
+    return (~has_valid_price(), *SURVIVOR_ORDER) if settings.prefer_valid_prices else SURVIVOR_ORDER
+
+
+def flag(resolved: DataFrame, settings: ModelSettings) -> DataFrame:
+    """Add the quality flags to located and mapped observations, with one survivor per outlet, product and day."""
+    order = (*survivor_order(settings), *(name for name in DESCRIPTIVE if name in resolved.columns))
+    flagged = flag_survivors(resolved, CONTEST_KEY, order)
+    return flagged.withColumns({"price_valid": has_valid_price(), "eligible": F.col("survivor") & is_usable()})
 
 
-def conform(resolved: DataFrame, hot_keys: bool = True) -> DataFrame:
-    """Flag every located and mapped observation, choosing one survivor per outlet, product and day."""
-    return flag_survivors(resolved, CONTEST_KEY, (*SURVIVOR_ORDER, *_DESCRIPTIVE), hot_keys).select(
+def conform(resolved: DataFrame, settings: ModelSettings) -> DataFrame:
+    """Every observation with its key and flags."""
+    return flag(resolved, settings).select(
         "source_file", "state", "municipality", "code", "tax_id", "outlet", "address", "brand",
         "source_product", "product", "is_main", "obs_date", "price", "unit",
         row_key(*NATURAL_KEY).alias("row_key"),
-        has_valid_price().alias("price_valid"),
-        "repeated",
-        "survivor",
-        (F.col("survivor") & is_usable()).alias("eligible"),
+        "price_valid", "repeated", "survivor", "eligible",
     )
 
 
-def survivors(resolved: DataFrame) -> DataFrame:
+def survivors(resolved: DataFrame, settings: ModelSettings) -> DataFrame:
     """The survivors of ``conform`` with just the columns that facts use, in one narrow shuffle."""
-    return first_per_key(resolved.select(*CONTEST_KEY, *SURVIVOR_ORDER), CONTEST_KEY, SURVIVOR_ORDER)
+    return first_per_key(resolved.select(*CONTEST_KEY, *SURVIVOR_ORDER), CONTEST_KEY, survivor_order(settings))

@@ -7,12 +7,17 @@ from pyspark.sql import Column
 
 @dataclass(frozen=True)
 class ModelSettings:
-    """The inclusive range of analysis years, and the coverage that makes a municipal price publishable."""
+    """The inclusive range of analysis years, and the coverage that makes a municipal price publishable.
+
+    By default an invalid price can beat a valid one for the same outlet, product and day, and both are lost.
+    ``prefer_valid_prices`` lets the valid ones compete first.
+    """
 
     first_year: int = 2022
     last_year: int = 2024
     min_outlets: int = 3
     min_weeks: int = 4
+    prefer_valid_prices: bool = False
 
     def __post_init__(self) -> None:
         if self.first_year > self.last_year:

@@ -3,9 +3,11 @@
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from forecourt.model import dimensions, mappings, market, marts, observations, prices, registry, volumes
 from forecourt.model.settings import DEFAULT_SETTINGS, ModelSettings
+from forecourt.runtime import scratch
 from forecourt.runtime.workload import spread
 from forecourt.sources import feeds
 from forecourt.sources.batches import RawBatch
@@ -58,7 +60,8 @@ class MarketModel:
 
     Each name in ``MODEL_TABLES`` is a property. The other properties are steps on the way to a conformed
     table; a table starts from the earliest step that has its columns, so asking for one table reads only
-    the feeds, and runs only the shuffles, that this table needs.
+    the feeds, and runs only the shuffles, that this table needs. Aggregates that several steps share, such as the
+    municipality codes and the declared totals, are stored in the shared folder when first asked for.
     """
 
     def __init__(self, raw: RawBatch, settings: ModelSettings = DEFAULT_SETTINGS):
@@ -127,11 +130,11 @@ class MarketModel:
 
     @cached_property
     def conform_prices(self) -> DataFrame:
-        return observations.conform(self.resolved_prices, observations.is_skewed(self.raw.rows(feeds.PRICE_SURVEY)))
+        return observations.conform(self.resolved_prices, self.settings)
 
     @cached_property
     def surviving_prices(self) -> DataFrame:
-        return observations.survivors(self.resolved_prices)
+        return observations.survivors(self.resolved_prices, self.settings)
 
     @cached_property
     def eligible_prices(self) -> DataFrame:
@@ -153,6 +156,11 @@ class MarketModel:
     def state_month_prices(self) -> DataFrame:
         return prices.state_month(self.eligible_prices)
 
+    def monthly_prices_of(self, year: int, product: str) -> DataFrame:
+        """That part of ``state_month_prices``, leaving out all other rows before repeats are resolved."""
+        wanted = self.resolved_prices.where((F.year("obs_date") == year) & (F.col("product") == product))
+        return prices.state_month(observations.survivors(wanted, self.settings).where(observations.is_usable()))
+
     @cached_property
     def price_outliers(self) -> DataFrame:
         return prices.outliers(self.eligible_prices)
@@ -173,13 +181,17 @@ class MarketModel:
     def conform_seller_volumes(self) -> DataFrame:
         return volumes.conform_declarations(self.mapped_declarations)
 
+    @cached_property
+    def declared_totals(self) -> DataFrame:
+        return scratch.materialize(market.declared_totals(self.mapped_declarations))
+
     @cached_property
     def dim_seller(self) -> DataFrame:
-        return dimensions.sellers(self.typed_declarations, self.seller_rules)
+        return dimensions.sellers(self.declared_totals, self.seller_rules)
 
     @cached_property
     def seller_balances(self) -> DataFrame:
-        return market.seller_balances(self.mapped_declarations)
+        return market.seller_balances(self.declared_totals)
 
     @cached_property
     def company_balances(self) -> DataFrame:
@@ -187,7 +199,7 @@ class MarketModel:
 
     @cached_property
     def seller_net_volume(self) -> DataFrame:
-        return market.seller_net_volume(self.conform_seller_volumes, self.dim_seller)
+        return market.seller_net_volume(self.declared_totals, self.dim_seller)
 
     @cached_property
     def seller_share_rank(self) -> DataFrame:

@@ -49,7 +49,7 @@ def conform_sales(mapped: DataFrame) -> DataFrame:
     return flag_repeats(mapped.withColumn("row_key", row_key("code", "product", "year")), ["row_key"])
 
 
-def typed_declarations(seller_volumes: DataFrame) -> DataFrame:
+def typed_declarations(seller_volumes: DataFrame, *keep: str) -> DataFrame:
     """Type every raw declaration, whatever its period. Volumes are signed: negatives are adjustments."""
     return seller_volumes.select(
         F.col("arquivo_origem").alias("source_file"),
@@ -59,6 +59,7 @@ def typed_declarations(seller_volumes: DataFrame) -> DataFrame:
         name_key("vendedor").alias("seller_key"),
         fold("produto").alias("source_product"),
         parse_amount("qtd_produto_liquido").alias("volume_litres"),
+        *keep,
     )
 
 
@@ -68,7 +69,7 @@ def in_period_or_undated(declarations: DataFrame, settings: ModelSettings) -> Da
     return parsed_once(declarations, "month_start").where(wanted)
 
 
-def mapped_declarations(declarations: DataFrame, product_rules: DataFrame) -> DataFrame:
+def mapped_declarations(declarations: DataFrame, product_rules: DataFrame, *keep: str) -> DataFrame:
     """Typed declarations with their conformed product and every flag that one row decides alone."""
     state_valid = is_state("state")
     eligible = (
@@ -82,12 +83,16 @@ def mapped_declarations(declarations: DataFrame, product_rules: DataFrame) -> Da
         state_valid.alias("state_valid"),
         F.expr("volume_litres < 0").alias("is_negative"),
         eligible.alias("eligible"),
+        *keep,
     )
 
 
-def resolve_declarations(seller_volumes: DataFrame, product_rules: DataFrame, settings: ModelSettings) -> DataFrame:
-    """The three steps above: what can be known of a raw row without looking at other declarations."""
-    return mapped_declarations(in_period_or_undated(typed_declarations(seller_volumes), settings), product_rules)
+def resolve_declarations(
+    seller_volumes: DataFrame, product_rules: DataFrame, settings: ModelSettings, *keep: str
+) -> DataFrame:
+    """The three steps above: what can be known of a raw row alone. ``keep`` names raw columns to carry along."""
+    declarations = in_period_or_undated(typed_declarations(seller_volumes, *keep), settings)
+    return mapped_declarations(declarations, product_rules, *keep)
 
 
 def conform_declarations(mapped: DataFrame) -> DataFrame:

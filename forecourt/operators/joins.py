@@ -6,10 +6,12 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.runtime.workload import aggregated_once
+from forecourt.runtime import scratch
+from forecourt.runtime.workload import aggregated_once, fits_broadcast
 
 ROWS_PER_SALT = 10_000
 SALTED_KEYS = 1000
+DIMENSION_COPIES = 64
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -25,6 +27,20 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(table.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def dimension_lookup(rows: DataFrame, dimension: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``lookup`` in a derived table that is far smaller than ``rows``, some of whose keys may be hot.
+
+    The table is stored first, so that Spark knows its true size and broadcasts it without shuffling ``rows``. If it
+    is too large for that, it is repeated ``DIMENSION_COPIES`` times, and each row picks a copy by its values.
+    """
+    stored = scratch.materialize(dimension)
+    if fits_broadcast(stored):
+        return lookup(rows, stored, keys)
+    copies = stored.withColumn("_salt", F.expr(f"explode(sequence(0, {DIMENSION_COPIES - 1}))"))
+    salted = rows.withColumn("_salt", F.expr(f"pmod(hash(*), {DIMENSION_COPIES})"))
+    return lookup(salted, copies, [*keys, "_salt"]).drop("_salt")
+
+
 def salted_lookup(rows: DataFrame, groups: DataFrame, keys: Sequence[str], size: str) -> DataFrame:
     """``lookup`` in an aggregate of ``rows`` whose column ``size`` counts each group, splitting the large groups.
 

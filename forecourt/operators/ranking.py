@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.functions import ColumnOrName
-
-SLICES_PER_DOUBLING = 32
+from forecourt.runtime import scratch
 
 
 def top_n(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], n: int) -> DataFrame:
@@ -19,26 +18,29 @@ def top_n(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], n
     return rows.withColumn("place", place).where(F.col("place") <= n)
 
 
-def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
+def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName] = ()) -> DataFrame:
     """One row per key: the first by ``order``, then by the remaining columns, ascending with nulls last."""
     return top_n(rows, keys, total_order(rows, keys, order), 1).drop("place")
 
 
-def total_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> list[ColumnOrName]:
+def total_order(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> list[ColumnOrName]:
     """``order`` followed by all other non-key columns, so that only identical rows tie."""
-    rest = [name for name in rows.columns if name not in (*keys, *order)]
+    named = {*keys, *(name for name in order if isinstance(name, str))}
+    rest = [name for name in rows.columns if name not in named]
     return [F.asc_nulls_last(name) for name in (*order, *rest)]
 
 
 def rank_by_size(rows: DataFrame, keys: Sequence[str], measure: str, tie_break: str) -> DataFrame:
-    """Add every row's ``place`` in its group, largest positive ``measure`` first, and the group's ``total``.
+    """Add every row's ``place`` in its group, largest ``measure`` first, and the group's ``total``.
 
-    A group is cut into slices of about 2% in ``measure``. Rows are numbered within their slice, and the
-    sizes of the larger slices give the offset, so no task sorts a whole group.
+    The rows are cut into ranges of about equal size in the order of the ranking, so even a group of equal measures is
+    split. Rows are numbered within their slice, and the sizes of the earlier slices give the offset. The slices are
+    stored, since their sampled bounds must be the same for both steps.
     """
-    sliced = rows.withColumn("_slice", F.floor(F.log2(measure) * SLICES_PER_DOUBLING))
+    ranged = rows.repartitionByRange(*keys, F.desc(measure), tie_break)
+    sliced = scratch.materialize(ranged.withColumn("_slice", F.spark_partition_id()))
     slice_keys = [*keys, "_slice"]
-    largest_first = Window.partitionBy(*keys).orderBy(F.desc("_slice"))
+    largest_first = Window.partitionBy(*keys).orderBy("_slice")
     whole_group = largest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     offsets = (
         sliced.groupBy(*slice_keys)

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from forecourt.functions import ColumnOrName
 from forecourt.operators.joins import salted_lookup
 from forecourt.operators.ranking import total_order
 
@@ -19,12 +20,12 @@ def flag_repeats(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return counted.withColumn("repeated", F.isnotnull("_copies")).drop("_copies")
 
 
-def flag_survivors(rows: DataFrame, keys: Sequence[str], order: Sequence[str], hot_keys: bool = True) -> DataFrame:
+def flag_survivors(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
     """Add ``repeated`` and ``survivor``, which is true on exactly one row per key: the first by ``order``.
 
-    With ``hot_keys`` the contest has two levels. In the heats, rows compete with those of the same key from
-    the same input partition. In the final only heat winners meet, and the others stay spread by heat, so
-    even billions of identical copies never land in one task. Without, one shuffle gives the same result.
+    The contest has two levels. In the heats, rows compete with those of the same key from the same input
+    partition. In the final only heat winners meet, and the others stay spread by heat, so even billions of
+    identical copies never land in one task.
 
     The order is completed with the remaining columns, which makes a heat that is recomputed after the loss
     of an executor send the same rows to the final.
@@ -32,12 +33,9 @@ def flag_survivors(rows: DataFrame, keys: Sequence[str], order: Sequence[str], h
     contest = Window.partitionBy(*keys, "_heat").orderBy(*total_order(rows, keys, order))
     everyone = contest.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     wins = F.row_number().over(contest) == 1
-    if hot_keys:
-        finalists = rows.withColumn("_heat", F.spark_partition_id()).withColumns(
-            {"_heat": F.when(~wins, F.col("_heat")), "_entrants": F.count("*").over(everyone)}
-        )
-    else:
-        finalists = rows.withColumns({"_heat": F.lit(None).cast("int"), "_entrants": F.lit(1)})
+    finalists = rows.withColumn("_heat", F.spark_partition_id()).withColumns(
+        {"_heat": F.when(~wins, F.col("_heat")), "_entrants": F.count("*").over(everyone)}
+    )
     return finalists.select(
         *rows.columns,
         (F.sum("_entrants").over(everyone) > 1).alias("repeated"),

@@ -30,6 +30,18 @@ FACT_VIEWS = {
     "fact_registry": "conform_registry",
 }
 
+# The large facts with their date. They are stored in one partition per year and sorted by it, so a filter on
+# ``PARTITION_YEAR`` prunes folders, and one on the date skips files and row groups by their statistics.
+PARTITION_YEAR = "partition_year"
+FACT_DATES = {
+    "conform_prices": "obs_date",
+    "price_outliers": "obs_date",
+    "weekly_prices": "week_start",
+    "conform_seller_volumes": "month_start",
+    "seller_net_volume": "month_start",
+    "seller_share_rank": "month_start",
+}
+
 
 def build_model(
     namespace: Namespace, settings: ModelSettings = DEFAULT_SETTINGS, batch_id: str | None = None
@@ -50,8 +62,8 @@ def publish_model(raw: RawBatch, namespace: Namespace, settings: ModelSettings =
     def publish(table: str) -> None:
         for source in TABLE_INPUTS[table]:
             written[source].result()
-        stored = namespace.publish(table, getattr(model, table).withColumn(BATCH_ID, F.lit(raw.batch_id)))
-        model.use_stored(table, stored.drop(BATCH_ID))
+        stored = _store(namespace, table, getattr(model, table).withColumn(BATCH_ID, F.lit(raw.batch_id)))
+        model.use_stored(table, stored.drop(BATCH_ID, PARTITION_YEAR))
 
     # Independent tables are written side by side; each waits only for its own inputs.
     with ThreadPoolExecutor(len(TABLE_INPUTS)) as pool:
@@ -71,10 +83,10 @@ def published_model(namespace: Namespace) -> MarketModel:
     run = namespace.read(STAGE_COUNTS).first() if namespace.has(STAGE_COUNTS) else None
     if run is None:
         raise BatchError(f"{namespace.name} holds no complete model; run the build")
-    settings = ModelSettings(**{field.name: run[field.name] for field in fields(ModelSettings)})
+    settings = ModelSettings(**{field.name: run[field.name] for field in fields(ModelSettings) if field.name in run})
     model = MarketModel(open_batch(namespace, run["batch_id"]), settings)
     for table, stored in zip(MODEL_TABLES, in_parallel(namespace.spark, namespace.read, MODEL_TABLES), strict=True):
-        model.use_stored(table, stored.drop(BATCH_ID))
+        model.use_stored(table, stored.drop(BATCH_ID, PARTITION_YEAR))
     return model
 
 
@@ -118,6 +130,13 @@ def model_row_counts(namespace: Namespace) -> DataFrame:
     return union_all(counts(table, rows) for table, rows in model.tables().items())
 
 
+def _store(namespace: Namespace, table: str, rows: DataFrame) -> DataFrame:
+    if table not in FACT_DATES:
+        return namespace.publish(table, rows)
+    dated = rows.withColumn(PARTITION_YEAR, F.col("year") if "year" in rows.columns else F.year(FACT_DATES[table]))
+    return namespace.publish(table, dated.sortWithinPartitions(PARTITION_YEAR, FACT_DATES[table]), [PARTITION_YEAR])
+
+
 def _check_batch(raw: RawBatch) -> DataFrame:
     """Fail before any write unless the batch is committed, has rows and has the required columns."""
     if raw.batch_id is None:

@@ -1,7 +1,5 @@
 """Keeping the monthly price fact current without rebuilding it."""
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +7,6 @@ from forecourt.functions.dates import half_year, month_start
 from forecourt.model import observations, prices
 from forecourt.model.settings import DEFAULT_SETTINGS, ModelSettings
 from forecourt.runtime import scratch, storage
-from forecourt.sources.batches import wall_time
 from forecourt.sources.feeds import LOADED_AT
 from forecourt.sources.versions import AppendLog
 
@@ -37,20 +34,19 @@ class MonthlyPriceFact:
         self.product_rules = product_rules
         self.settings = settings
         self.fact_folder = storage.join(scratch.qualify(self.spark, folder), "fact")
-        self._loads = AppendLog(self.spark, storage.join(str(folder), "loads"))
+        self._loads = AppendLog(self.spark, storage.join(str(folder), "loads"), period="month_start")
 
     def apply(self, load_id: str, raw_rows: DataFrame) -> None:
         """Store the load and replace the months it touches. Repeating a load, also after a stop, is safe."""
         resolved = observations.resolve(raw_rows, self.municipalities, self.product_rules, self.settings)
         stamped = resolved.withColumns({"month_start": month_start("obs_date"), "load_id": F.lit(load_id)})
-        # Sorted files let Parquet's statistics skip the untouched months.
-        self._loads.append(load_id, stamped.sortWithinPartitions("month_start"))
+        self._loads.append(load_id, stamped)
 
         (touched,) = self._loads.read([load_id]).agg(F.collect_set("month_start")).first()
         if not touched:
             return
         rows = self._loads.read().where(F.col("month_start").isin(touched))
-        figures = prices.state_month(observations.survivors(rows).where(observations.is_usable()))
+        figures = prices.state_month(observations.survivors(rows, self.settings).where(observations.is_usable()))
         # A month left without figures keeps one stateless row, because only written partitions are replaced.
         months = rows.select("month_start", "load_id").distinct().groupBy("month_start")
         replacement = months.agg(F.max("load_id").alias("refreshed_by")).join(figures, "month_start", "left")
@@ -59,11 +55,10 @@ class MonthlyPriceFact:
 
     def apply_by_half_year(self, price_survey: DataFrame) -> DataFrame:
         """Apply a raw table as one load per half-year of its load time, named like ``2023-1``; return the fact."""
-        for year, half in sorted(price_survey.select(F.year(LOADED_AT), half_year(LOADED_AT)).distinct().collect()):
-            start = datetime(year, 1 if half == 1 else 7, 1)
-            end = datetime(year, 7, 1) if half == 1 else datetime(year + 1, 1, 1)
-            within = (F.col(LOADED_AT) >= wall_time(start)) & (F.col(LOADED_AT) < wall_time(end))
-            self.apply(f"{year:04d}-{half}", price_survey.where(within))
+        named = price_survey.withColumn("load_id", F.format_string("%04d-%d", F.year(LOADED_AT), half_year(LOADED_AT)))
+        loads = scratch.materialize(named, partition_by=["load_id"])
+        for load_id in sorted(loads.agg(F.collect_set("load_id")).first()[0]):
+            self.apply(load_id, loads.where(F.col("load_id") == load_id))
         return self.read()
 
     def read(self) -> DataFrame:

@@ -21,6 +21,11 @@ def _stream(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     return stream_feed(spark, feed, table_path(data_dir, feed.table))
 
 
+def _stored(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame]:
+    """Model tables that every load or micro-batch looks up, computed once."""
+    return [scratch.materialize(rows) for rows in open_model(spark, data_dir).tables(tables).values()]
+
+
 def registry_batch_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outlets added, removed or changed between successive versions of the registry."""
     raw = open_batch(spark, data_dir)
@@ -36,24 +41,23 @@ def upsert_outlets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incremental_price_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the price survey in half-yearly loads to the stored monthly fact, and return it."""
-    model = open_model(spark, data_dir)
-    lookups = scratch.materialize(model.dim_municipality), scratch.materialize(model.product_rules)
+    lookups = _stored(spark, data_dir, "dim_municipality", "product_rules")
     fact = MonthlyPriceFact(scratch.new_folder(spark, "monthly_prices"), *lookups)
-    return fact.apply_by_half_year(model.raw.rows(PRICE_SURVEY)).select(
+    return fact.apply_by_half_year(open_batch(spark, data_dir).rows(PRICE_SURVEY)).select(
         *MARKET, "observations", "outlets", "municipalities", "median_price", "spread", "refreshed_by"
     )
 
 
 def stream_price_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the price survey into a typed and flagged table, and return the tally per source file."""
-    job = PriceIntake(scratch.new_folder(spark, "intake"), open_model(spark, data_dir).product_rules)
+    job = PriceIntake(scratch.new_folder(spark, "intake"), *_stored(spark, data_dir, "product_rules"))
     return job.catch_up(_stream(spark, data_dir, PRICE_SURVEY))
 
 
 def stream_weekly_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the price survey into weekly municipal figures, and return them."""
-    model = open_model(spark, data_dir)
-    job = WeeklyPrices(scratch.new_folder(spark, "weekly_prices"), model.dim_municipality, model.product_rules)
+    lookups = _stored(spark, data_dir, "dim_municipality", "product_rules")
+    job = WeeklyPrices(scratch.new_folder(spark, "weekly_prices"), *lookups)
     return job.catch_up(_stream(spark, data_dir, PRICE_SURVEY)).select(
         *MUNICIPAL_WEEK, "observations", "outlets", "median_price", "mean_price", "min_price", "max_price"
     )
@@ -61,5 +65,5 @@ def stream_weekly_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_market_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the declarations into sellers' balances and market concentration, and return the markets."""
-    job = MarketConcentration(scratch.new_folder(spark, "concentration"), open_model(spark, data_dir).product_rules)
+    job = MarketConcentration(scratch.new_folder(spark, "concentration"), *_stored(spark, data_dir, "product_rules"))
     return job.catch_up(_stream(spark, data_dir, SELLER_VOLUMES)).drop("leader_share_pct")

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.model import observations, volumes
 from forecourt.model.settings import DEFAULT_SETTINGS
-from forecourt.model.tables import CONFORMED_TABLES
+from forecourt.model.tables import CONFORMED_TABLES, MarketModel
 from forecourt.operators import profiling
 from forecourt.operators.checks import AnyRule
-from forecourt.quality import accounting, catalog, crosswalks, rules
+from forecourt.quality import accounting, catalog, crosswalks, mapping_audit, rules
 from forecourt.queries.model import open_model
+from forecourt.runtime import scratch
 from forecourt.runtime.workload import spread
 from forecourt.sources.feeds import (
     COLUMN_DICTIONARY,
@@ -95,23 +96,26 @@ def approx_raw_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.profile_text_approximately(tables)
 
 
-def _check(spark: SparkSession, data_dir: str, chosen: Sequence[AnyRule]) -> DataFrame:
-    return rules.check_model(open_model(spark, data_dir), chosen).drop("table_name", "description")
+def _check(model: MarketModel, chosen: Sequence[AnyRule]) -> DataFrame:
+    return rules.check_model(model, chosen).drop("table_name", "description")
 
 
 def check_price_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quality rules on price observations."""
-    return _check(spark, data_dir, rules.PRICE_RULES)
+    """The quality rules on price observations, all counted from one conforming of the raw prices."""
+    model = open_model(spark, data_dir)
+    flagged = observations.flag(model.resolved_prices.drop(*observations.DESCRIPTIVE), model.settings)
+    model.use_stored("conform_prices", scratch.materialize(flagged))
+    return _check(model, rules.PRICE_RULES)
 
 
 def check_volume_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality rules on municipal sales and sellers' declarations."""
-    return _check(spark, data_dir, rules.VOLUME_RULES)
+    return _check(open_model(spark, data_dir), rules.VOLUME_RULES)
 
 
 def check_mart_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality rules on shares, the municipal mart and the reconciliation."""
-    return _check(spark, data_dir, rules.MART_RULES)
+    return _check(open_model(spark, data_dir), rules.MART_RULES)
 
 
 def exclusion_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,6 +134,11 @@ def registry_price_crosscheck(spark: SparkSession, data_dir: str) -> DataFrame:
     return accounting.registry_crosscheck(model.typed_prices, model.dim_outlet)
 
 
+def mapping_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every product and seller key of the data or the mappings, as mapped, unmapped, unused or conflicting."""
+    return mapping_audit.mapping_coverage(open_model(spark, data_dir))
+
+
 def batch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """All batches with their ledger entries and stored registry rows, half-loaded ones included."""
     raw = open_batch(spark, data_dir)

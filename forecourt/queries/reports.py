@@ -4,10 +4,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from forecourt.model import volumes
 from forecourt.model.prices import MARKET
+from forecourt.model.settings import ModelSettings
+from forecourt.model.tables import MarketModel
 from forecourt.queries.model import open_model
-from forecourt.reports import competition, coverage, pricing
+from forecourt.reports import competition, coverage, pricing, revisions
 from forecourt.reports.suite import DEFAULT_FOCUS, ReportFocus
+from forecourt.sources.feeds import LOADED_AT, SELLER_VOLUMES
 
 
 def monthly_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,12 +77,14 @@ def annual_price_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def indicator_extremes(spark: SparkSession, data_dir: str, focus: ReportFocus = DEFAULT_FOCUS) -> DataFrame:
     """The states with the highest and lowest price, spread and number of observations."""
-    return pricing.indicator_extremes(open_model(spark, data_dir).state_month_prices, focus.year, focus.product)
+    months = open_model(spark, data_dir).monthly_prices_of(focus.year, focus.product)
+    return pricing.indicator_extremes(months, focus.year, focus.product)
 
 
 def price_ends(spark: SparkSession, data_dir: str, focus: ReportFocus = DEFAULT_FOCUS) -> DataFrame:
     """The three dearest and three cheapest states."""
-    return pricing.price_ends(open_model(spark, data_dir).state_month_prices, focus.year, focus.product)
+    months = open_model(spark, data_dir).monthly_prices_of(focus.year, focus.product)
+    return pricing.price_ends(months, focus.year, focus.product)
 
 
 def monthly_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,6 +112,21 @@ def ethanol_parity(spark: SparkSession, data_dir: str) -> DataFrame:
     return pricing.fuel_parity(open_model(spark, data_dir).state_month_prices, "ETANOL_HIDRATADO", "GASOLINA_C")
 
 
+def market_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each day's load revised a monthly market's litres, concentration and leader."""
+    model = open_model(spark, data_dir)
+    raw_rows = model.raw.rows(SELLER_VOLUMES)
+    declarations = volumes.resolve_declarations(raw_rows, model.product_rules, model.settings, LOADED_AT)
+    return revisions.market_restatements(declarations)
+
+
+def survivor_order_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What preferring valid prices among repeated rows would recover, and how it would move the monthly figures."""
+    model = open_model(spark, data_dir)
+    valid_first = MarketModel(model.raw, ModelSettings(prefer_valid_prices=True))
+    return revisions.survivor_order_impact(model.state_month_prices, valid_first.state_month_prices)
+
+
 def reconciliation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The volume reconciliation, largest disagreement first."""
     return coverage.reconciliation_report(open_model(spark, data_dir).reconcile_volumes)
@@ -118,8 +139,7 @@ def national_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def comparable_municipalities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The municipalities whose price and volume are covered well enough to compare."""
-    model = open_model(spark, data_dir)
-    return coverage.comparable_municipalities(model.municipal_year_mart, model.dim_municipality)
+    return coverage.comparable_municipalities(open_model(spark, data_dir))
 
 
 def mart_completeness(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from forecourt.functions.ratios import rounded, rounded_percent
+from forecourt.functions.ratios import rounded, rounded_percent, rounded_ratio
+from forecourt.model import marts
+from forecourt.model.tables import MarketModel
 
 
 def reconciliation_report(reconciliation: DataFrame) -> DataFrame:
@@ -26,17 +28,20 @@ def national_coverage(state_coverage: DataFrame) -> DataFrame:
     return totals.withColumn("coverage_pct", rounded_percent("with_price", "with_sales", 20, 2))
 
 
-def comparable_municipalities(municipal_mart: DataFrame, municipality_dim: DataFrame) -> DataFrame:
-    """The named municipalities whose price and volume are covered well enough to compare."""
+def comparable_municipalities(model: MarketModel) -> DataFrame:
+    """The named municipalities whose price and volume are covered well enough to compare.
+
+    These are the municipal mart's publishable rows, but the relative price is rounded from its two exact medians.
+    """
+    priced = model.annual_prices.withColumn("relative_price", rounded_ratio("median_price", "state_median", 24, 3))
     return (
-        municipal_mart.where("publishable")
-        .join(municipality_dim, ["code", "state"])
+        marts.municipal_year(model.mapped_sales, priced, model.dim_product)
+        .where("publishable")
+        .join(model.dim_municipality, ["code", "state"])
         .select(
             "year", "state", "code", "municipality", "product",
             rounded("volume_litres", 20).alias("volume_litres"),
-            "median_price",
-            rounded("relative_price", 24, 3).alias("relative_price"),
-            "weeks", "outlets",
+            "median_price", "relative_price", "weeks", "outlets",
         )
     )
 

@@ -85,7 +85,7 @@ STANDARD_REPORTS = (
     Report(
         "comparable_municipalities",
         (*ANNUAL_MARKET, "municipality", "code"),
-        lambda model, _: coverage.comparable_municipalities(model.municipal_year_mart, model.dim_municipality),
+        lambda model, _: coverage.comparable_municipalities(model),
     ),
     Report(
         "top_brands",

@@ -2,7 +2,6 @@
 
 import os
 import re
-import tempfile
 import uuid
 from collections.abc import Sequence
 
@@ -11,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from forecourt.runtime import storage
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+LOCAL_ROOT_VARIABLE = "FORECOURT_LOCAL_SCRATCH"
 
 
 def qualify(spark: SparkSession, path: str) -> str:
@@ -27,13 +27,17 @@ def qualify(spark: SparkSession, path: str) -> str:
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The folder that the session names for checkpoints. Only a local session may do without one."""
+    """The folder that the session names for checkpoints.
+
+    Only a local session may do without one. It gets the folder in ``LOCAL_ROOT_VARIABLE``, or else one in its
+    warehouse.
+    """
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not root:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-        root = tempfile.mkdtemp(prefix="forecourt-")
+        root = os.environ.get(LOCAL_ROOT_VARIABLE) or storage.join(spark.conf.get("spark.sql.warehouse.dir"), "scratch")
     if not context.getCheckpointDir():
         context.setCheckpointDir(root)
     return qualify(spark, root)

@@ -1,13 +1,8 @@
 """Help for steps whose cost Spark cannot see, since it sizes tasks and moves filters by bytes alone."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Fewer sightings of a key in a sample can be chance.
-_MIN_SIGHTINGS = 5
-
 
 def spread(scan: DataFrame) -> DataFrame:
     """Deal the rows of a file scan out to all cores, but only if its splits would leave most of them idle.
@@ -27,6 +22,12 @@ def across_cores(rows: DataFrame, unique_key: str) -> DataFrame:
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, unique_key)
 
 
+def fits_broadcast(stored: DataFrame) -> bool:
+    """Whether a stored table is within the session's size limit for broadcasts."""
+    limit = stored.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+
+
 def parsed_once(rows: DataFrame, column: str) -> DataFrame:
     """The same rows, but later filters on ``column`` use its value instead of deriving it again.
 
@@ -43,10 +44,3 @@ def aggregated_once(aggregate: DataFrame) -> DataFrame:
     differ, so the whole input would be read again. A filter that is always true keeps every column in use.
     """
     return aggregate.where(F.expr("hash(*) <= 2147483647"))
-
-
-def has_hot_key(probe: DataFrame, keys: Sequence[str]) -> bool:
-    """Whether one key holds more of a table than an average shuffle partition does, judged by a random ``probe``."""
-    partitions = int(probe.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    largest, total = probe.groupBy(*keys).count().agg(F.max("count"), F.sum("count")).first()
-    return total is not None and largest >= max(_MIN_SIGHTINGS, total / partitions)

@@ -51,9 +51,10 @@ class Namespace:
         """The stored table or view."""
         return self.spark.table(self.identifier(table))
 
-    def publish(self, table: str, rows: DataFrame) -> DataFrame:
-        """Replace the table's rows and schema, and return it as stored."""
-        self._writer(table, rows).mode("overwrite").saveAsTable(self.identifier(table))
+    def publish(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Replace the table's rows and schema, in all partitions, and return it as stored."""
+        writer = self._writer(table, rows).partitionBy(*partition_by).option("partitionOverwriteMode", "static")
+        writer.mode("overwrite").saveAsTable(self.identifier(table))
         return self.read(table)
 
     def append(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:

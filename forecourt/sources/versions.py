@@ -10,6 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from forecourt.operators.ranking import top_n
 from forecourt.runtime import scratch, storage
@@ -17,11 +18,19 @@ from forecourt.runtime import scratch, storage
 StepId = int | str
 
 
+class NothingStored(LookupError):
+    """No step has been committed, so not even the table's columns are known."""
+
+
 class AppendLog:
-    """The rows that successive steps added. It has one writer at a time."""
+    """The rows that successive steps added. It has one writer at a time.
+
+    With a ``period`` column, each step is stored in one folder per period, and a filter on it reads only those.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, period: str | None = None):
         self.spark = spark
+        self.period = period
         self.folder = scratch.qualify(spark, folder)
         self._head_uri = storage.join(self.folder, "_head.json")
 
@@ -33,18 +42,20 @@ class AppendLog:
         """Commit the step's rows, unless the step is committed already."""
         parts = self._head()["parts"]
         if step not in dict(parts):
-            part = f"{len(parts):08d}-{uuid.uuid4().hex[:8]}"
-            rows.write.parquet(storage.join(self.folder, part))
+            part = f"log_part={len(parts):08d}-{uuid.uuid4().hex[:8]}"
+            writer = rows.hint("rebalance", self.period).write.partitionBy(self.period) if self.period else rows.write
+            writer.parquet(storage.join(self.folder, part))
             storage.write_json(self._head_uri, {"schema": rows.schema.toDDL(), "parts": [*parts, [step, part]]})
 
     def read(self, steps: Sequence[StepId] | None = None) -> DataFrame:
         """The rows of the given steps, by default of all."""
         head = self._head()
         if not head["parts"]:
-            raise LookupError(f"Nothing is stored in {self.folder} yet")
+            raise NothingStored(f"Nothing is stored in {self.folder} yet")
         parts = dict(head["parts"])
         folders = [storage.join(self.folder, parts[step]) for step in (parts if steps is None else steps)]
-        return self.spark.read.schema(head["schema"]).parquet(*folders)
+        stored = self.spark.read.schema(head["schema"]).option("basePath", self.folder).parquet(*folders)
+        return stored.select(*StructType.fromDDL(head["schema"]).names)
 
     def _head(self) -> dict:
         return storage.read_json(self._head_uri) or {"parts": []}
@@ -54,14 +65,18 @@ class KeyedTable:
     """One row per key, updated by steps with rising numbers.
 
     A step stores only the keys that it changes, and reading takes each key's latest row. After
-    ``compact_after`` steps the result is stored as a snapshot, which bounds the cost of reading.
+    ``compact_after`` steps the result is stored as a snapshot, which bounds the cost of reading. ``period`` names a
+    key column with few values, such as the month, by which the stored rows are partitioned.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str], compact_after: int = 16):
+    def __init__(
+        self, spark: SparkSession, folder: str, keys: Sequence[str], compact_after: int = 16, period: str | None = None
+    ):
         self.keys = list(keys)
         self.compact_after = compact_after
-        self._changes = AppendLog(spark, storage.join(folder, "changes"))
-        self._snapshots = AppendLog(spark, storage.join(folder, "snapshots"))
+        self.period = period
+        self._changes = AppendLog(spark, storage.join(folder, "changes"), period)
+        self._snapshots = AppendLog(spark, storage.join(folder, "snapshots"), period)
 
     def steps(self) -> list[int]:
         """The committed steps, oldest first."""
@@ -94,6 +109,8 @@ class KeyedTable:
         if snapshot:
             versions = versions.unionByName(self._snapshots.read(snapshot))
         if within is not None:
+            if self.period in within.columns:
+                versions = versions.where(F.col(self.period).isin(within.agg(F.collect_set(self.period)).first()[0]))
             versions = versions.join(within, within.columns, "left_semi").select(*versions.columns)
         if len(pending) + len(snapshot) > 1:
             versions = top_n(versions, self.keys, [F.desc("_step")], 1).drop("place")

@@ -22,11 +22,14 @@ class MarketConcentration(StreamingJob):
         super().__init__(product_rules.sparkSession, folder)
         self.product_rules = product_rules
         self.settings = settings
-        self.balances = KeyedTable(self.spark, self.path("balances"), [*MARKET, "seller_key"])
+        self.balances = KeyedTable(self.spark, self.path("balances"), [*MARKET, "seller_key"], period="month_start")
         self.markets = KeyedTable(self.spark, self.path("markets"), MARKET)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return market.seller_balances(volumes.resolve_declarations(stream, self.product_rules, self.settings))
+        return market.running_balances(volumes.resolve_declarations(stream, self.product_rules, self.settings))
+
+    def figures(self, rows: DataFrame) -> DataFrame:
+        return market.seller_concentration(rows)
 
     def apply(self, rows: DataFrame, step: int) -> None:
         if step in self.balances.steps():
@@ -34,7 +37,7 @@ class MarketConcentration(StreamingJob):
             rows.write.format("noop").mode("append").save()
         self.balances.upsert(step, rows)
         touched = self.balances.changed_keys(step).select(*MARKET).distinct()
-        self.markets.upsert(step, market.seller_concentration(self.balances.read(touched)), touched)
+        self.markets.upsert(step, self.figures(self.balances.read(touched)), touched)
 
     def result(self) -> DataFrame:
         return self.markets.read()

@@ -38,11 +38,13 @@ class PriceIntake(StreamingJob):
         mapped = observations.with_products(observations.typed(stream, LOADED_AT), self.product_rules)
         return mapped.withColumns(flags).fillna(False, FLAGS)
 
+    def figures(self, rows: DataFrame) -> DataFrame:
+        counts = (F.count_if(flag).alias(flag) for flag in FLAGS)
+        return rows.groupBy("source_file").agg(F.count("*").alias("row_count"), *counts)
+
     def apply(self, rows: DataFrame, step: int) -> None:
         self.rows.append(step, rows)
-        counts = (F.count_if(flag).alias(flag) for flag in FLAGS)
-        tally = self.rows.read([step]).groupBy("source_file").agg(F.count("*").alias("row_count"), *counts)
-        self._tallies.append(step, tally)
+        self._tallies.append(step, self.figures(self.rows.read([step])))
 
     def result(self) -> DataFrame:
         """Per source file, its stored rows and how many carry each flag."""

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from forecourt.runtime import scratch, storage
 from forecourt.sources.feeds import LOADED_AT, SOURCE_FILE, Feed
+from forecourt.sources.versions import NothingStored
 
 
 def stream_feed(spark: SparkSession, feed: Feed, path: str, files_per_batch: int = 10_000) -> DataFrame:
@@ -35,6 +36,10 @@ class StreamingJob(ABC):
         """The part of the work that Spark runs as a streaming plan."""
         return stream
 
+    @abstractmethod
+    def figures(self, rows: DataFrame) -> DataFrame:
+        """The result that these rows of ``prepare`` give on their own."""
+
     @abstractmethod
     def apply(self, rows: DataFrame, step: int) -> None:
         """Fold one micro-batch of ``prepare``'s output into the tables."""
@@ -50,6 +55,9 @@ class StreamingJob(ABC):
         return writer.option("checkpointLocation", self.path("checkpoint")).foreachBatch(self.apply).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
-        """Process everything that has arrived, and return the result."""
+        """Process everything that has arrived, and return the result; it is empty until something has."""
         self.start(stream).awaitTermination()
-        return self.result()
+        try:
+            return self.result()
+        except NothingStored:
+            return self.figures(self.prepare(self.spark.createDataFrame([], stream.schema)))

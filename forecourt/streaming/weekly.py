@@ -37,15 +37,18 @@ class WeeklyPrices(StreamingJob):
         self.product_rules = product_rules
         self.settings = settings
         self.weeks = KeyedTable(self.spark, self.path("weeks"), MUNICIPAL_WEEK)
-        self._journal = AppendLog(self.spark, self.path("journal"))
+        self._journal = AppendLog(self.spark, self.path("journal"), period="week_start")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         resolved = observations.resolve(stream, self.municipalities, self.product_rules, self.settings)
         return resolved.select(*CONTEST_KEY, *SURVIVOR_ORDER)
 
+    def figures(self, rows: DataFrame) -> DataFrame:
+        return prices.weekly(observations.survivors(rows, self.settings).where(observations.is_usable()))
+
     def apply(self, rows: DataFrame, step: int) -> None:
         if step not in self._journal.steps():
-            self._journal.append(step, self._changes_of_survivor(rows).sortWithinPartitions("week_start"))
+            self._journal.append(step, self._changes_of_survivor(rows))
         entries = self._journal.read([step]).where(observations.is_usable())
         if len(self._journal.steps()) == 1:
             self.weeks.upsert(step, prices.weekly(entries))
@@ -58,14 +61,14 @@ class WeeklyPrices(StreamingJob):
         return self.weeks.read()
 
     def _changes_of_survivor(self, resolved: DataFrame) -> DataFrame:
-        best_arrivals = prices.with_calendar(observations.survivors(resolved))
+        best_arrivals = prices.with_calendar(observations.survivors(resolved, self.settings))
         challengers = best_arrivals.select(*_OBSERVATION, F.lit(1).alias("change"))
         if not self._journal.steps():
             return challengers
         challengers = scratch.materialize(challengers)
         holders = self._survivors(challengers, CONTEST_KEY).withColumn("change", F.lit(-1))
         # The holder wins a tie. A challenger that comes first enters; a holder that comes second leaves.
-        order = [*map(F.asc_nulls_last, SURVIVOR_ORDER), "change"]
+        order = [*map(F.asc_nulls_last, observations.survivor_order(self.settings)), "change"]
         duels = top_n(challengers.unionByName(holders), CONTEST_KEY, order, 2)
         return duels.where("(place = 1) = (change = 1)").drop("place")
 

@@ -10,6 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from forecourt.model import registry
+from forecourt.model.settings import ModelSettings
 from forecourt.plans.outlet_history import OutletTable
 from forecourt.plans.price_refresh import MonthlyPriceFact
 from forecourt.queries.model import open_model
@@ -89,7 +90,8 @@ def test_a_stream_survives_shuffled_arrivals_and_a_crash(
             raise OSError("stopped")
         write_json(uri, document)
 
-    arrive(0)
+    before_any_file = arrive()
+    assert before_any_file.collect() == [] and before_any_file.dtypes == arrive(0).dtypes
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
         patch.setattr(storage, "write_json", crash_before_the_last_commit)
         arrive(1, 2)
@@ -117,6 +119,42 @@ def test_a_late_row_displaces_a_survivor_and_can_empty_its_week(spark, lookups,
     assert values(job.weeks.changed_keys(1), "week_start") == [date(2023, 1, 2), date(2023, 1, 9)]
 
 
+def spoil(folder: Path, pattern: str) -> None:
+    """Deliberately corrupt stored files, so that any attempt to read them fails."""
+    assert [path.write_bytes(b"unreadable") for path in folder.glob(pattern)]
+
+
+def test_a_late_row_reads_only_its_own_month_or_week(spark, lookups, tmp_path):
+    first, late = (
+        spark.createDataFrame(raw_table("price_survey", rows))
+        for rows in ([observation("02/01/2023", "4"), observation("06/02/2023", "5")], [observation("03/01/2023", "3")])
+    )
+    fact, stream = MonthlyPriceFact(str(tmp_path), *lookups), WeeklyPrices(str(tmp_path), *lookups)
+    fact.apply("a", first)
+    stream.apply(stream.prepare(first), 0)
+    spoil(tmp_path, "loads/*/month_start=2023-02-01/*.parquet")
+    spoil(tmp_path, "journal/*/week_start=2023-02-06/*.parquet")
+    fact.apply("b", late)
+    stream.apply(stream.prepare(late), 1)
+    assert values(fact.read(), "median_price") == values(stream.result(), "median_price") == [3, 5]
+
+
+def test_a_late_declaration_reads_only_its_own_month(spark, lookups, tmp_path):
+    job = MarketConcentration(str(tmp_path), lookups[1])
+    arrivals = [[declaration("2023/01", "A", "1"), declaration("2023/02", "A", "1")], [declaration("2023/01", "B", "1")]]
+    for step, rows in enumerate(arrivals):
+        job.apply(job.prepare(spark.createDataFrame(raw_table("seller_volumes", rows))), step)
+        spoil(tmp_path, "balances/changes/*/month_start=2023-02-01/*.parquet")
+    assert values(job.result(), "month_start", "sellers") == [(date(2023, 1, 1), 2), (date(2023, 2, 1), 1)]
+
+
+def test_a_stream_can_prefer_valid_prices(spark, lookups, tmp_path):
+    job = WeeklyPrices(str(tmp_path), *lookups, ModelSettings(prefer_valid_prices=True))
+    for step, row in enumerate([observation("02/01/2023", "4"), observation("02/01/2023", "0", "a.csv")]):
+        job.apply(job.prepare(spark.createDataFrame(raw_table("price_survey", [row]))), step)
+    assert values(job.result(), "median_price") == [4]
+
+
 def test_an_adjustment_removes_a_seller_or_a_whole_market(spark, lookups, tmp_path):
     job = MarketConcentration(str(tmp_path / "job"), lookups[1])
     (arrivals := tmp_path / "arrivals").mkdir()

@@ -40,6 +40,13 @@ FILES = {
     "config/column_dictionary.csv": "tabela;coluna;descricao\ndim_state;state;Sigla\n",
 }
 
+EXPECTED_PLAIN_FILES = [
+    expect("d1/vendas/gasolina.csv", "vendas_gasolina"),
+    expect("d1/vendas/etanol.csv", "vendas_etanol"),
+    expect("d1/cadastro/revendas.csv", "cadastro"),
+    expect(DECLARATIONS.removeprefix("raw/"), "logistica"),
+]
+
 
 def lay_out(root: Path, changes: dict[str, str | None] | None = None) -> tuple[Path, Path]:
     """Write ``FILES`` with some replaced or, for None, left out. Returns the delivery and config folders."""
@@ -160,10 +167,15 @@ def test_a_stopped_build_is_refused_until_a_rerun_replaces_it(namespace, tmp_pat
     ]
     assert values(namespace.read("fact_registry"), "snapshot_date") == [date(2025, 3, 1)]
 
-    def stop_at_weekly_prices(table, rows):
+    assert [path.parent.name for path in sorted(stored_files(namespace, "conform_prices"))] == [
+        "partition_year=2023",
+        "partition_year=2024",
+    ]
+
+    def stop_at_weekly_prices(table, *details):
         if table == "weekly_prices":
             raise OSError("stopped")
-        return Namespace.publish(namespace, table, rows)
+        return Namespace.publish(namespace, table, *details)
 
     only_2023 = ModelSettings(2023, 2023, min_outlets=1, min_weeks=1)
     with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
@@ -177,12 +189,13 @@ def test_a_stopped_build_is_refused_until_a_rerun_replaces_it(namespace, tmp_pat
     assert model.settings == only_2023
     assert values(model.annual_prices, "year", "enough_coverage") == [(2023, True)]
     assert values(namespace.read("fact_prices"), "price") == [Decimal("4.1")]
+    assert [path.parent.name for path in stored_files(namespace, "conform_prices")] == ["partition_year=2023"]
     assert stored_files(namespace, "raw_*") == raw_files
 
 
 def test_the_command_line_takes_a_delivery_through_every_stage(namespace, tmp_path, capsys):
     lay_out(tmp_path, {FIRST_PRICES: None, SECOND_PRICES: None})
-    wanted = [expect("d1/prices.zip"), expect("d1/vendas/etanol.csv", "vendas_etanol")]
+    wanted = [expect("d1/prices.zip"), *EXPECTED_PLAIN_FILES]
     (tmp_path / "expected.json").write_text("\n".join(map(json.dumps, wanted)))
     store = ["--namespace", namespace.name, "--location", namespace.location]
     command = ["refresh", *store, f"--expected={tmp_path}/expected.json"]
@@ -202,6 +215,9 @@ def test_the_command_line_takes_a_delivery_through_every_stage(namespace, tmp_pa
         ("rule", 26),
         ("stage", 7),
     ]
+    summary = {row.item: (row.row_count, row.status) for row in audit.run_summary(namespace).collect()}
+    assert summary["price_survey"] == summary["bronze_preco"] == (2, None) and summary["silver_preco"] == (1, None)
+    assert summary["PRECO_001"] == (0, "APROVADA") and summary["PRECO_002"] == (1, "ATENCAO")
 
     model_files = stored_files(namespace, "conform_*")
     assert cli.main(["catalog", *store, f"--config={tmp_path}/config", "--sample=100"]) == 0

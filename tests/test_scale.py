@@ -6,11 +6,13 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.model import tables
 from forecourt.model.tables import MODEL_TABLES
 from forecourt.operators import joins, ranking, repeats
-from forecourt.queries import model
+from forecourt.queries import incremental, model, quality, reports
 from forecourt.reports.suite import DEFAULT_FOCUS, STANDARD_REPORTS
 from forecourt.runtime import scratch, workload
+from forecourt.sources import parquet
 from tests.helpers import executed_plan, settings_changed, values
 
 ROWS = 600_000
@@ -43,11 +45,11 @@ def test_copies_of_one_row_do_not_meet_in_one_task(skewed):
     assert largest_task_share(repeats.flag_survivors(copies, ["key"], ["size"])) < 0.1
 
 
-def test_a_probe_tells_skewed_keys_from_even_ones(skewed):
-    probe = skewed.sample(0.001, seed=0)
-    assert workload.has_hot_key(probe, ["key"])
-    assert not workload.has_hot_key(probe, ["size"])
-    assert not workload.has_hot_key(probe.limit(0), ["key"])
+def test_a_hot_key_is_salted_when_its_dimension_is_too_large_to_broadcast(spark, skewed):
+    with settings_changed(spark, {"spark.sql.adaptive.skewJoin.enabled": "false"}):
+        found = joins.dimension_lookup(skewed, spark.range(3).selectExpr("id AS key", "id + 10 AS code"), ["key"])
+        assert largest_task_share(found) < 0.1
+        assert dict(found.where("code > 0").groupBy("code").count().collect()) == {10: ROWS // 3, 11: 1, 12: 1}
 
 
 def test_a_hot_key_is_salted_when_group_statistics_are_joined_back(spark, skewed):
@@ -71,6 +73,7 @@ def test_spark_can_split_the_hot_key_of_a_plain_lookup(skewed):
 
 def test_a_hot_group_is_ranked_by_many_tasks(skewed):
     assert largest_task_share(ranking.rank_by_size(skewed, ["key"], "size", "size")) < 0.1
+    assert largest_task_share(ranking.rank_by_size(skewed.withColumn("tied", F.lit(1)), ["key"], "tied", "size")) < 0.1
 
 
 def test_top_rows_are_cut_before_the_shuffle(skewed):
@@ -104,10 +107,38 @@ def test_prices_are_scanned_once_however_many_branches_use_them(spark, small_dat
     assert len(scans) == 1 and "nome_da_rua" not in scans[0]
 
 
-def test_declared_volumes_are_parsed_once_for_totals_and_concentration(spark, small_data):
-    rows = model.state_month_mart(spark, small_data)
-    rows.collect()
-    assert executed_plan(rows).count("partial_sum(volume_litres") == 1
+@pytest.mark.parametrize(
+    ("query", "table"),
+    [
+        (model.conform_prices, "price_survey"),
+        (quality.check_price_rules, "price_survey"),
+        (incremental.incremental_price_refresh, "price_survey"),
+        (model.seller_net_volume, "seller_volumes"),
+        (model.state_month_mart, "seller_volumes"),
+    ],
+)
+def test_each_record_of_a_large_feed_is_read_once(spark, small_data, monkeypatch, query, table):
+    records_read, read_table = spark.sparkContext.accumulator(0), parquet.read_table
+
+    def counting(batches):
+        for batch in batches:
+            records_read.add(len(batch))
+            yield batch
+
+    def read_counted(session, folder, name):
+        rows = read_table(session, folder, name)
+        return rows.mapInArrow(counting, rows.schema) if name == table else rows
+
+    monkeypatch.setattr(parquet, "read_table", read_counted)
+    # A large table is not spread, and the shuffle that spreads a small one would hide repeated reads.
+    monkeypatch.setattr(tables, "spread", lambda rows: rows)
+    query(spark, small_data).collect()
+    assert records_read.value == read_table(spark, small_data, table).count()
+
+
+def test_a_report_on_one_year_filters_before_the_survivor_shuffle(spark, small_data):
+    plan = executed_plan(reports.indicator_extremes(spark, small_data))
+    assert re.search(r"(?s)Exchange hashpartitioning\(tax_id.*year\(obs_date#\d+\) = 2024", plan)
 
 
 def test_the_batch_filter_reaches_the_scan(spark, small_data):

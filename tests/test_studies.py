@@ -143,7 +143,11 @@ def test_imputation_never_sees_held_out_prices(mart):
 def test_segments_are_tight_and_repeatable(mart):
     first, second = (values(market_segments(rows), *FEATURES, "segment") for rows in (mart, mart.repartition(5)))
     assert first == second and len(first) == mart.where("publishable").count()
-    points, labels = np.array(first)[:, :3], np.array(first)[:, 3].astype(int)
+    assert_tight(first)
+
+
+def assert_tight(segmented):
+    points, labels = np.array(segmented)[:, :3], np.array(segmented)[:, 3].astype(int)
     points = (points - points.mean(axis=0)) / points.std(axis=0)
     assert set(labels) == set(range(5))
     distances = np.stack([((points - points[labels == label].mean(axis=0)) ** 2).sum(axis=1) for label in range(5)])
@@ -151,6 +155,17 @@ def test_segments_are_tight_and_repeatable(mart):
     assert distances[labels, np.arange(len(labels))].sum() <= 0.7 * (points**2).sum()
 
 
+def test_imputation_and_segments_of_the_sample_market(spark, large_data):
+    rows = studies.impute_municipal_prices(spark, large_data).toPandas().astype({"observed_price": float})
+    states = model.dim_municipality(spark, large_data).groupBy("code").agg(F.min("state").alias("state")).toPandas()
+    rows, market = rows.merge(states), ["state", "product", "year"]
+    means = rows[rows.role == "train"].groupby(market).observed_price.mean().rename("baseline")
+    held_out = rows[rows.role == "test"].join(means, market, "inner")
+    errors = held_out[["estimated_price", "baseline"]].sub(held_out.observed_price, axis=0).abs().median()
+    assert len(held_out) > 100 and (rows.estimated_price > 0).all() and errors.estimated_price <= 1.1 * errors.baseline
+    assert_tight(values(studies.municipal_market_segments(spark, large_data), *FEATURES, "segment"))
+
+
 @pytest.mark.parametrize("copies", [0, 1, 3])
 def test_segments_of_fewer_points_than_segments(spark, copies):
     market = ("1000001", "E", 2023, "AA", Decimal(10), Decimal(4), 1.0, 9.0, True, True)
