@@ -105,7 +105,7 @@ def _search_blocks(queries: dict, candidates: dict, k: int, step: int) -> Iterat
     largest = np.abs(asked, dtype=float).max(initial=0) * np.abs(offered, dtype=float).max(initial=0) * width
     exact = float if largest < 2**53 else object
     asked, offered = asked[order].astype(exact), offered[order].astype(exact)
-    offered_rest = _remaining_norms(offered, step)
+    offered_rest = remaining_norms(offered, step)
     for first in range(0, asked.shape[1], _QUERIES_AT_ONCE):
         group = slice(first, first + _QUERIES_AT_ONCE)
         allowed = queries["ids"][group, None] != candidates["ids"]
@@ -121,7 +121,7 @@ def branch_and_bound(
     asked: np.ndarray, offered: np.ndarray, offered_rest: np.ndarray, allowed: np.ndarray, k: int, step: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The query, candidate and full score of every ``allowed`` pair that the bounds could not rule out."""
-    asked_rest, steps = _remaining_norms(asked, step), math.ceil(len(asked) / step)
+    asked_rest, steps = remaining_norms(asked, step), math.ceil(len(asked) / step)
     partial, alive, done = np.zeros(allowed.shape, asked.dtype), allowed, 0
     floor = np.full(len(allowed), -np.inf)
     while done < steps and alive.mean() >= _COMPACT_BELOW:
@@ -153,7 +153,7 @@ def _score_to_beat(asked: np.ndarray, offered: np.ndarray, partial: np.ndarray,
     return np.sort(scores, axis=1)[:, -k]
 
 
-def _remaining_norms(columns: np.ndarray, step: int) -> np.ndarray:
+def remaining_norms(columns: np.ndarray, step: int) -> np.ndarray:
     """Row ``i`` has each vector's norm after its first ``i`` steps, a little enlarged to outweigh any rounding."""
     squares = np.square(columns.astype(float))
     rest = np.vstack([np.cumsum(squares[::-1], axis=0)[::-1][::step], np.zeros(columns.shape[1])])
