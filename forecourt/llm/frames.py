@@ -11,6 +11,7 @@ from forecourt.operators.joins import lookup
 from forecourt.runtime import scratch
 
 _HASH_BIN_BITS = 12
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def wrap(rows: DataFrame, **working: Column) -> DataFrame:
@@ -29,6 +30,21 @@ def digest(*columns: str | Column) -> Column:
     return F.struct(F.xxhash64(*columns).alias("high"), F.xxhash64(F.lit(1), *columns).alias("low"))
 
 
+def store(rows: DataFrame) -> DataFrame:
+    """``scratch.materialize``, and have Spark release this step's shuffle files at once.
+
+    They are of no use once the result is stored, but would otherwise stay until the next garbage collection, and
+    those of a long job's steps would add up on the executors' disks.
+    """
+    settings = rows.sparkSession.conf
+    before = settings.get(_RELEASE_SHUFFLES)
+    settings.set(_RELEASE_SHUFFLES, "true")
+    try:
+        return scratch.materialize(rows)
+    finally:
+        settings.set(_RELEASE_SHUFFLES, before)
+
+
 def components(edges: DataFrame) -> DataFrame:
     """``connected_components``, starting from tasks as full as memory allows, which saves most iterations."""
     stored = scratch.materialize(edges)

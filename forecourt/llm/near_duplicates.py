@@ -10,7 +10,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from forecourt.llm.frames import components, digest, unwrap, wrap
+from forecourt.llm.frames import components, digest, store, unwrap, wrap
 from forecourt.llm.metric_join import TASK_LOAD, join_regions
 from forecourt.llm.shingles import describe_sets, islands
 from forecourt.llm.voronoi import JaccardSpace
@@ -66,7 +66,7 @@ def _grouped(docs: DataFrame, similarity: Similarity, count_links: bool, task_lo
     rows = wrap(docs, key=digest("doc_id", "text"))
     texts = rows.select(F.col("row.doc_id").cast("long").alias("doc_id"), "key", "row.text")
     described = describe_sets(texts, similarity.width, similarity.fraction)
-    sets = scratch.materialize(described.withColumn("node", F.monotonically_increasing_id()))
+    sets = store(described.withColumn("node", F.monotonically_increasing_id()))
 
     own_place = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "key")
     points = scratch.materialize(
