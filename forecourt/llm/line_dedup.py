@@ -10,13 +10,15 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.llm.frames import digest, unwrap, wrap
+from forecourt.llm.frames import digest, store, unwrap, wrap
 from forecourt.llm.near_duplicates import Similarity
 from forecourt.operators.joins import ROWS_PER_SALT, attach_group_stats, salted_lookup
-from forecourt.runtime import scratch
 
 _DOC = ["doc_order", "doc_hash"]
 _PLACE = [*_DOC, "number"]
+# Screening extends each prefix by so many tokens, and then asks for as many more shared ones. A stock phrase or two
+# then no longer sends a line into the join.
+_EXTRA_TOKENS = 2
 
 
 def remove_repeated_lines(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -34,11 +36,10 @@ def remove_repeated_lines(docs: DataFrame, similarity: Similarity = Similarity()
     rows = wrap(docs, doc_order=doc_order, doc_hash=F.xxhash64("text"))
     lines = F.split("row.text", "\n")
 
-    all_lines = _with_tokens(rows.select(*_DOC, F.posexplode(lines).alias("number", "line")), similarity.width)
-    prefix_size = F.size("tokens") - _at_least(similarity.fraction, F.size("tokens")) + 1
-    prefix = F.slice(F.sort_array("tokens"), 1, prefix_size.cast("int"))
-    seen = scratch.materialize(all_lines.select(*_PLACE, digest("line").alias("id"), prefix.alias("prefix")))
-    firsts = scratch.materialize(_first_occurrences(seen))
+    numbered = rows.select(*_DOC, F.posexplode(lines).alias("number", "line"))
+    unmatched = store(_without_partner(numbered, similarity))
+    firsts = _first_occurrences(numbered).join(unmatched, "high", "left")
+    firsts = store(firsts.selectExpr("place.*", "worded AND unmatched IS NULL AS may_match"))
 
     wanted = firsts.where("may_match").groupBy(*_DOC).agg(F.collect_list("number").alias("numbers"))
     suspects = (
@@ -47,12 +48,13 @@ def remove_repeated_lines(docs: DataFrame, similarity: Similarity = Similarity()
         .select(*_DOC, "lines", F.explode("numbers").alias("number"))
         .select(*_PLACE, F.get("lines", "number").alias("line"))
     )
-    sets = _with_tokens(suspects, similarity.width).select(F.struct(*_PLACE).alias("place"), "tokens")
+    starts = F.sequence(F.lit(0), _shingle_count(similarity.width) - 1)
+    tokens = F.array_distinct(F.transform(starts, lambda start: _shingle(start, similarity.width)))
+    sets = _with_words(suspects).select(F.struct(*_PLACE).alias("place"), tokens.alias("tokens"))
     near_repeats = later_matches(sets, similarity.fraction).select("place.*")
 
-    blank = seen.where(F.size("prefix") == 0).select(*_PLACE)
-    staying = firsts.select(*_PLACE).join(near_repeats, _PLACE, "left_anti").union(blank)
-    kept = staying.groupBy(*_DOC).agg(F.sort_array(F.collect_set("number")).alias("kept"))
+    staying = firsts.join(near_repeats, _PLACE, "left_anti")
+    kept = staying.groupBy(*_DOC).agg(F.sort_array(F.collect_list("number")).alias("kept"))
     none = F.array().cast("array<int>")
     marked = rows.join(kept, _DOC, "left").withColumns({"lines": lines, "kept": F.coalesce("kept", none)})
     count, text = F.array_size("lines"), F.array_join(F.transform("kept", lambda number: F.get("lines", number)), "\n")
@@ -71,14 +73,14 @@ def later_matches(sets: DataFrame, threshold: Fraction) -> DataFrame:
     token, and that with the fewest rarer ones. That settles a group of near copies in linear time. Only the sets that
     are left then meet all earlier ones that pass the filters.
     """
-    sets = scratch.materialize(sets.withColumns({"line": F.monotonically_increasing_id(), "size": F.size("tokens")}))
+    sets = store(sets.withColumns({"line": F.monotonically_increasing_id(), "size": F.size("tokens")}))
     entry = F.struct("place", "line", "size", "rest")
-    prefixes = scratch.materialize(_rare_prefixes(sets, threshold).select("token", entry.alias("entry")))
+    prefixes = store(_rare_prefixes(sets, threshold).select("token", entry.alias("entry")))
     plainest = F.min(F.struct(F.expr("entry.size - entry.rest"), "entry"))["entry"]
     listed = attach_group_stats(prefixes, ["token"], leaders=F.array(F.min("entry"), plainest), length=F.count("*"))
 
     tried = listed.select(F.col("entry").alias("later"), F.explode("leaders").alias("earlier"))
-    matched = scratch.materialize(_verified(tried, sets, threshold))
+    matched = store(_verified(tried, sets, threshold))
 
     # The leaders of a list of two were all of it. Longer lists are salted, and a probe visits each part.
     listed = listed.where("length > 2").withColumn("salts", F.ceil(F.col("length") / ROWS_PER_SALT))
@@ -89,13 +91,21 @@ def later_matches(sets: DataFrame, threshold: Fraction) -> DataFrame:
     return sets.join(matched.union(others), "line", "left_semi").select("place")
 
 
-def _with_tokens(lines: DataFrame, width: int) -> DataFrame:
-    """Add the ``tokens`` of each ``line``, as 64-bit hashes."""
-    words = F.array_remove(F.split(F.lower("line"), r"\s"), "")
-    starts = F.sequence(F.lit(0), F.greatest(F.size("words") - width, F.lit(0)))
-    shingles = F.transform(starts, lambda start: F.xxhash64(*(F.get("words", start + word) for word in range(width))))
-    tokens = F.when(F.size("words") > 0, F.array_distinct(shingles)).otherwise(F.array().cast("array<long>"))
-    return lines.withColumn("words", words).withColumn("tokens", tokens)
+def _with_words(lines: DataFrame) -> DataFrame:
+    """Add the ``words`` of each ``line``, as 64-bit hashes. Splitting at a plain space needs no pattern matching."""
+    lowered = F.lower("line")
+    other_spaces = F.greatest(*(F.col("line").contains(space) for space in "\t\v\f\r"))
+    pieces = F.when(other_spaces, F.split(lowered, r"\s")).otherwise(F.split(lowered, " "))
+    hashes = F.transform(pieces, lambda piece: F.xxhash64(piece))
+    return lines.withColumn("words", F.array_remove(hashes, F.xxhash64(F.lit(""))))
+
+
+def _shingle_count(width: int) -> Column:
+    return F.greatest(F.size("words") - (width - 1), F.lit(1))
+
+
+def _shingle(start: Column, width: int) -> Column:
+    return F.xxhash64(*(F.get("words", start + word) for word in range(width)))
 
 
 def _at_least(share: Fraction, size: Column) -> Column:
@@ -103,27 +113,39 @@ def _at_least(share: Fraction, size: Column) -> Column:
     return F.ceil(size.cast("long") * share.numerator / share.denominator)
 
 
-def _first_occurrences(seen: DataFrame) -> DataFrame:
-    """Where each distinct line with words first occurs, and whether it ``may_match`` a different line.
+def _first_occurrences(lines: DataFrame) -> DataFrame:
+    """The ``place`` where each distinct ``worded`` line first occurs, and that of every other line."""
+    place, worded = F.struct(*_PLACE), F.col("line").rlike(r"\S")
+    identified = lines.select(digest("line").alias("id"), place.alias("place"), F.when(~worded, place).alias("blank"))
+    firsts = identified.groupBy("id.high", "id.low", "blank").agg(F.min("place").alias("place"))
+    return firsts.selectExpr("high", "place", "blank IS NULL AS worded")
 
-    The prefix filter holds for any order of the tokens, also that of their hashes, which needs no counting. A line
-    that shares nothing of that prefix has no match, so the join has to order and carry only the other lines' tokens.
+
+def _without_partner(lines: DataFrame, similarity: Similarity) -> DataFrame:
+    """The hash, ``high``, of lines that provably match no different line, so that the join need not order them.
+
+    The prefix filter holds for any order of the tokens. Ordering them by the hash of their first word needs no
+    counting, and only the prefix's tokens have to be formed: those that start with one of the line's lowest words.
     """
+    count, threshold = _shingle_count(similarity.width), similarity.fraction
+    prefix_words = (count - _at_least(threshold, count) + 1 + _EXTRA_TOKENS).cast("int")
+    prefix_size = F.coalesce(F.array_position("starts", F.col("beyond")) - 1, count)
+    must_share = F.least(_at_least(threshold, F.size("distinct")), F.lit(1 + _EXTRA_TOKENS))
+    prefixes = (
+        _with_words(lines)
+        .select(digest("line")["high"].alias("high"), "words", F.sort_array(F.slice("words", 1, count)).alias("starts"))
+        .withColumn("distinct", F.array_distinct("starts"))
+        .withColumn("beyond", F.get("distinct", prefix_words))
+        .select("high", "words", "beyond", (prefix_size - must_share).cast("int").alias("spare"))
+        .select("*", F.posexplode(F.slice("words", 1, count)).alias("start", "word"))
+        .where("(word >= beyond) IS NOT TRUE")
+    )
     unshared = (
-        seen.select("id.high", F.explode("prefix").alias("token"))
-        .groupBy("token")
-        .agg(F.min("high").alias("high"), F.max("high").alias("other"))
+        prefixes.groupBy(_shingle(F.col("start"), similarity.width))
+        .agg(F.min("high").alias("high"), F.max("high").alias("other"), F.max("spare").alias("spare"))
         .where("high = other")
-        .groupBy("high")
-        .agg(F.count("*").alias("unshared"))
-    )
-    firsts = (
-        seen.select("id.*", F.size("prefix").alias("size"), F.struct(*_PLACE).alias("place"))
-        .where("size > 0")
-        .groupBy("high", "low", "size")
-        .agg(F.min("place").alias("place"))
     )
-    return firsts.join(unshared, "high", "left").selectExpr("place.*", "size IS DISTINCT FROM unshared AS may_match")
+    return unshared.groupBy("high", "spare").count().where("count > spare").selectExpr("high", "true AS unmatched")
 
 
 def _rare_prefixes(sets: DataFrame, threshold: Fraction) -> DataFrame:
@@ -148,11 +170,12 @@ def _rare_prefixes(sets: DataFrame, threshold: Fraction) -> DataFrame:
 def _verified(meetings: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
     """The ``line`` of each ``later`` prefix entry that matches the ``earlier`` one it met under a token."""
     later, earlier = F.col("later"), F.col("earlier")
-    overlap = _at_least(threshold / (1 + threshold), later["size"] + earlier["size"])
+    sizes = later["size"], earlier["size"]
+    overlap = _at_least(threshold / (1 + threshold), sizes[0] + sizes[1])
     in_order = earlier["place"] < later["place"]
-    by_length = F.least(later["size"], earlier["size"]) >= _at_least(threshold, F.greatest(later["size"], earlier["size"]))
+    by_length = F.least(*sizes) >= _at_least(threshold, F.greatest(*sizes))
     by_position = F.least(later["rest"], earlier["rest"]) >= overlap
-    pairs = scratch.materialize(
+    pairs = store(
         meetings.where(by_length & by_position & in_order)
         .select(later["line"].alias("line"), earlier["line"].alias("other"), overlap.alias("needed"))
         .distinct()

@@ -82,7 +82,7 @@ def document_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | Non
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that repeat an earlier one, and which those were."""
-    cleaned = line_dedup.remove_repeated_lines(_documents(spark, data_dir))
+    cleaned = line_dedup.remove_repeated_lines(read_table(spark, data_dir, "documents"))
     return cleaned.select("doc_id", "text", "n_lines", F.size("removed_lines").alias("n_removed"), "removed_lines")
 
 
