@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from forecourt.runtime import scratch
 
 _LONG = np.iinfo(np.int64)
+_MOST_TASKS = 100_000
 _QUERIES_AT_ONCE = 64
 # Above this share of survivors, one matrix product over all candidates is cheaper than gathering the survivors.
 _COMPACT_BELOW = 0.1
@@ -26,9 +27,14 @@ _COMPACT_BELOW = 0.1
 
 @dataclass(frozen=True)
 class SearchLayout:
-    """About how many components a block holds, and how many dimensions are summed between two prunings."""
+    """How the work is cut up; the result is the same for any layout.
 
-    block_values: int = 1 << 20
+    A block holds about ``block_values`` components. Large blocks are repeated less often in the shuffle. A task works
+    through a block's candidates in stripes of ``stripe``, and prunes after every ``step`` dimensions.
+    """
+
+    block_values: int = 1 << 22
+    stripe: int = 8192
     step: int = 8
 
 
@@ -55,12 +61,13 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int, layout: SearchLayou
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for asked, offered in zip(batch["queries"], batch["candidates"], strict=True):
-                yield from _search_blocks(_unpack(asked), _unpack(offered), k, layout.step)
+                yield from _search_blocks(_unpack(asked), _unpack(offered), k, layout)
 
-    query_blocks, query_count = _blocks(queries, layout.block_values, "queries")
-    candidate_blocks, candidate_count = _blocks(candidates, layout.block_values, "candidates")
+    cores = candidates.sparkSession.sparkContext.defaultParallelism
+    query_blocks, query_count = _blocks(queries, "queries", layout.block_values, 1)
+    candidate_blocks, candidate_count = _blocks(candidates, "candidates", layout.block_values, cores)
     tiles = ["queries_block", "candidates_block"]
-    tasks = min(query_count * candidate_count, int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    tasks = min(query_count * candidate_count, _MOST_TASKS)
     asked = query_blocks.withColumn(tiles[1], F.explode(F.sequence(F.lit(0), F.lit(candidate_count - 1))))
     offered = candidate_blocks.withColumn(tiles[0], F.explode(F.sequence(F.lit(0), F.lit(query_count - 1))))
     paired = asked.repartition(tasks, *tiles).join(offered.repartition(tasks, *tiles).hint("merge"), tiles)
@@ -69,7 +76,7 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int, layout: SearchLayou
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
-def _blocks(vectors: DataFrame, block_values: int, name: str) -> tuple[DataFrame, int]:
+def _blocks(vectors: DataFrame, name: str, block_values: int, at_least: int) -> tuple[DataFrame, int]:
     """The vectors as stored blocks in vertical layout, and how many block numbers there are."""
 
     def pack(rows: pa.Table) -> pa.Table:
@@ -83,7 +90,7 @@ def _blocks(vectors: DataFrame, block_values: int, name: str) -> tuple[DataFrame
         return pa.table({f"{name}_block": rows["block"][:1], name: [sink.getvalue()]})
 
     count, width = vectors.agg(F.count("*"), F.max(F.size("vector"))).first()
-    blocks = max(1, math.ceil(count * max(width or 0, 32) / block_values))
+    blocks = max(at_least, math.ceil(count * max(width or 0, 32) / block_values))
     numbered = vectors.select(
         F.monotonically_increasing_id().alias("row"), F.col("vec_id").cast("long"), F.col("vector").cast("array<long>")
     )
@@ -95,7 +102,7 @@ def _unpack(block: pa.BinaryScalar) -> dict[str, np.ndarray]:
     return dict(np.load(io.BytesIO(block.as_py())))
 
 
-def _search_blocks(queries: dict, candidates: dict, k: int, step: int) -> Iterator[pa.RecordBatch]:
+def _search_blocks(queries: dict, candidates: dict, k: int, layout: SearchLayout) -> Iterator[pa.RecordBatch]:
     width = min(len(queries["columns"]), len(candidates["columns"]))
     asked, offered = queries["columns"][:width], candidates["columns"][:width]
     # Dimensions that carry the most mass go first, so that the bound on the rest shrinks fastest.
@@ -104,31 +111,45 @@ def _search_blocks(queries: dict, candidates: dict, k: int, step: int) -> Iterat
     # Doubles are exact for whole numbers below 2**53. Larger scores are summed as Python integers.
     largest = np.abs(asked, dtype=float).max(initial=0) * np.abs(offered, dtype=float).max(initial=0) * width
     exact = float if largest < 2**53 else object
-    asked, offered = asked[order].astype(exact), offered[order].astype(exact)
-    offered_rest = remaining_norms(offered, step)
-    for first in range(0, asked.shape[1], _QUERIES_AT_ONCE):
-        group = slice(first, first + _QUERIES_AT_ONCE)
-        allowed = queries["ids"][group, None] != candidates["ids"]
-        query, candidate, scores = branch_and_bound(asked[:, group], offered, offered_rest, allowed, k, step)
-        scores, ids = np.clip(scores, -_LONG.max, _LONG.max).astype(np.int64), candidates["ids"][candidate]
-        ranked = np.lexsort((ids, -scores, query))
-        best = ranked[np.arange(len(ranked)) - np.searchsorted(query, query[ranked]) < k]
-        columns = [queries["rows"][group][query[best]], queries["ids"][group][query[best]], ids[best], scores[best]]
-        yield pa.record_batch(columns, names=["query_row", "query_id", "vec_id", "score"])
+    asked, floors = asked[order].astype(exact), np.full(asked.shape[1], -np.inf)
+    for stripe in _slices(offered.shape[1], layout.stripe):
+        columns, ids = offered[order, stripe].astype(exact), candidates["ids"][stripe]
+        rest = remaining_norms(columns, layout.step)
+        for group in _slices(len(floors), _QUERIES_AT_ONCE):
+            allowed = queries["ids"][group, None] != ids
+            own, floor = asked[:, group], floors[group]
+            query, found, scores = branch_and_bound(own, columns, rest, allowed, floor, k, layout.step)
+            scores = np.clip(scores, -_LONG.max, _LONG.max).astype(np.int64)
+            ranked = np.lexsort((ids[found], -scores, query))
+            best = ranked[np.arange(len(ranked)) - np.searchsorted(query, query[ranked]) < k]
+            asking = {"query_row": queries["rows"][group][query[best]], "query_id": queries["ids"][group][query[best]]}
+            yield pa.record_batch(asking | {"vec_id": ids[found[best]], "score": scores[best]})
+
+
+def _slices(count: int, size: int) -> Iterator[slice]:
+    return (slice(first, first + size) for first in range(0, count, size))
 
 
 def branch_and_bound(
-    asked: np.ndarray, offered: np.ndarray, offered_rest: np.ndarray, allowed: np.ndarray, k: int, step: int
+    asked: np.ndarray,
+    offered: np.ndarray,
+    offered_rest: np.ndarray,
+    allowed: np.ndarray,
+    floor: np.ndarray,
+    k: int,
+    step: int,
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The query, candidate and full score of every ``allowed`` pair that the bounds could not rule out."""
+    """The query, candidate and full score of every ``allowed`` pair that the bounds could not rule out.
+
+    ``floor`` has a score that ``k`` candidates of each query are known to reach. It is raised in place.
+    """
     asked_rest, steps = remaining_norms(asked, step), math.ceil(len(asked) / step)
     partial, alive, done = np.zeros(allowed.shape, asked.dtype), allowed, 0
-    floor = np.full(len(allowed), -np.inf)
     while done < steps and alive.mean() >= _COMPACT_BELOW:
         dimensions = slice(done * step, (done + 1) * step)
         partial += asked[dimensions].T @ offered[dimensions]
         done += 1
-        floor = np.maximum(floor, _score_to_beat(asked, offered, np.where(alive, partial, -np.inf), k))
+        np.maximum(floor, _score_to_beat(asked, offered, np.where(alive, partial, -np.inf), k), out=floor)
         alive = alive & (partial + np.outer(asked_rest[done], offered_rest[done]) >= floor[:, None])
     query, candidate = np.nonzero(alive)
     scores = partial[query, candidate]

@@ -27,7 +27,7 @@ def searched(spark, rows, every, k, layout=search.SearchLayout()):
     return search.top_k(vectors.where(f"vec_id % {every} = 0"), vectors, k, layout)
 
 
-@pytest.mark.parametrize("layout", [search.SearchLayout(), search.SearchLayout(block_values=2000, step=3)])
+@pytest.mark.parametrize("layout", [search.SearchLayout(), search.SearchLayout(2000, stripe=25, step=3)])
 def test_the_best_are_found_among_ties_and_odd_vectors(spark, layout):
     vectors = np.random.default_rng(1).normal(scale=0.2, size=(700, 20)).tolist()
     vectors[::3] = [vectors[0]] * len(vectors[::3])
@@ -45,5 +45,6 @@ def test_fewer_candidates_than_k_and_scores_beyond_the_precision_of_doubles(spar
 def test_bounds_rule_out_nearly_all_candidates():
     offered = np.floor(np.random.default_rng(2).normal(scale=32, size=(64, 4000)))
     allowed = np.arange(10)[:, None] != np.arange(4000)
-    query, _, _ = search.branch_and_bound(offered[:, :10], offered, search.remaining_norms(offered, 8), allowed, 5, 8)
+    rest, floor = search.remaining_norms(offered, 8), np.full(10, -np.inf)
+    query, _, _ = search.branch_and_bound(offered[:, :10], offered, rest, allowed, floor, 5, 8)
     assert 50 <= len(query) < 0.01 * allowed.size
