@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.llm.frames import unwrap, wrap
+from forecourt.llm.frames import hash_bin, total_before, unwrap, wrap
 from forecourt.llm.texts import chunks, fold, hash_ngrams, hash_words, map_texts, owners_of, ranges, split_words
 from forecourt.runtime import scratch
 
@@ -32,18 +32,22 @@ _LEAKS_DDL = "array<struct<similarity: double, item_id: long, start: long, end:
 class LeakSettings:
     """What counts as a leak.
 
-    Seeds are the runs of ``seed_words`` whose chance per position is at most ``seed_chance``, and always the rarer
-    half of an item's runs. A passage must score as much as an exact copy of ``min_similarity`` of the item would,
-    but no less than one of ``min_words`` (or of all of a shorter item), and one of ``enough_words`` always suffices.
-    Items are sent to the tasks in blocks of about ``block_bytes``; each further block reads the corpus again.
+    Seeds are the runs of ``seed_words`` whose chance per position is at most ``seed_chance`` and which the items do
+    not repeat over ``template_uses`` times, and always the rarer half of an item's runs.
+
+    A passage must score as much as an exact copy of ``min_similarity`` of the item would, but no less than one of
+    ``min_words`` (or of all of a shorter item), and one of ``enough_words`` always suffices.
+
+    Tasks get the items in blocks of at most ``block_bytes`` and one item; each further block reads the corpus again.
     """
 
     seed_words: int = 3
     seed_chance: float = 1e-7
+    template_uses: int = 50
     min_similarity: float = 0.5
     min_words: int = 8
     enough_words: int = 20
-    block_bytes: int = 16 << 20
+    block_bytes: int = 8 << 20
 
 
 @dataclass(frozen=True)
@@ -150,13 +154,15 @@ def _with_leaks(docs: DataFrame, benchmark: DataFrame, settings: LeakSettings) -
         .groupBy(F.make_valid_utf8("text").alias("text"))
         .agg(F.min(F.col("item_id").cast("long")).alias("item_id"))
     )
-    blocks = math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / settings.block_bytes)
+    drawn = scratch.materialize(items.withColumn("draw", F.xxhash64("text")))
+    queued = total_before(drawn, "ahead", F.octet_length("text"), [], hash_bin("draw"), ["draw", "text"])
+    blocks = math.ceil((drawn.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / settings.block_bytes)
     rows = wrap(docs, leaks=F.array().cast(_LEAKS_DDL))
     for block in range(blocks):
         if block:
             # Finish the earlier block, so that no task has to hold two.
             rows = scratch.materialize(rows)
-        index = _index(docs, items.where(F.pmod(F.hash("text"), F.lit(blocks)) == block).toArrow(), settings)
+        index = _index(docs, queued.where(f"ahead DIV {settings.block_bytes} = {block}").toArrow(), settings)
         rows = rows.withColumn("leaks", F.concat("leaks", map_texts(F.col("row.text"), _LEAKS_DDL, index.leaks)))
     return rows
 
@@ -174,6 +180,8 @@ def _index(docs: DataFrame, items: pa.Table, settings: LeakSettings) -> SeedInde
     ngrams, owners = hash_ngrams(words, settings.seed_words), owners_of(offsets)
     starts = np.flatnonzero(owners[: len(ngrams)] == owners[settings.seed_words - 1 :])
     rarity = pd.Series(sum(log_chances[starts + word] for word in range(settings.seed_words)))
+    # The wording of a template tells no item from another, so it counts as certain to occur.
+    rarity[rarity.groupby(ngrams[starts]).transform("size") > settings.template_uses] = 0
     limit = np.maximum(rarity.groupby(owners[starts]).transform("median"), math.log(settings.seed_chance))
     starts = starts[rarity <= limit]
     starts = starts[np.argsort(ngrams[starts], kind="stable")]

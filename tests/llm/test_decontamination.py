@@ -7,7 +7,15 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from forecourt.llm.decontamination import GAP, MATCH, MISMATCH, LeakSettings, drop_contaminated, find_leaks, smith_waterman
+from forecourt.llm.decontamination import (
+    GAP,
+    MATCH,
+    MISMATCH,
+    LeakSettings,
+    drop_contaminated,
+    find_leaks,
+    smith_waterman,
+)
 from forecourt.runtime.literals import literal_table
 from tests.helpers import values
 from tests.llm.corpus import assert_bystanders_kept, documents, edited, prose
@@ -45,7 +53,8 @@ def test_whole_edited_and_common_copies_are_found(spark, block_bytes):
     clean += [" ".join(reversed(items[16].split()))]
     cases = [*leaking, *((text, []) for text in clean)]
     docs = documents(spark, [*enumerate(text for text, _ in cases), (0, cases[0][0])])
-    benchmark = literal_table(spark, [*enumerate(items), (99, items[0]), (98, None), (97, "ka lo")], "item_id int, text string")
+    listed = [*enumerate(items), (99, items[0]), (98, None), (97, "ka lo")]
+    benchmark = literal_table(spark, listed, "item_id int, text string")
 
     found = find_leaks(docs, benchmark, LeakSettings(block_bytes=block_bytes)).collect()
     assert len(found) == len(cases) + 1
@@ -56,6 +65,15 @@ def test_whole_edited_and_common_copies_are_found(spark, block_bytes):
     assert_bystanders_kept(found)
 
 
+def test_a_template_alone_is_no_leak_but_its_items_are(spark):
+    rng = random.Random(11)
+    template = prose(rng, 10, "cc")
+    items = [f"{template} {prose(rng, 20)}" for _ in range(200)]
+    docs = documents(spark, [(1, f"{template} {prose(rng, 20, 'bb')}"), (2, items[77])])
+    found = find_leaks(docs, literal_table(spark, enumerate(items), "item_id long, text string"))
+    assert sorted((row.doc_id, [leak.item_id for leak in row.leaks]) for row in found.collect()) == [(1, []), (2, [77])]
+
+
 @pytest.mark.parametrize(("items", "kept"), [([], [1, 2]), ([(1, "?")], [1, 2]), ([(None, "One, two, three.")], [2])])
 def test_dropping_with_few_or_unnamed_items(spark, items, kept):
     docs = documents(spark, [(1, "one two three"), (2, None)])
