@@ -59,7 +59,7 @@ def describe_documents(files: DataFrame) -> DataFrame:
 
 def _tokens(files: DataFrame) -> DataFrame:
     """One row per token, and one for a document without any. Only the text of keys is kept."""
-    text = F.regexp_replace(F.try_validate_utf8(F.col("content").cast("string")), r"\A﻿", "")
+    text = F.regexp_replace(F.try_validate_utf8(F.col("content").cast("string")), r"\A\ufeff", "")
     tokens = F.posexplode_outer(F.regexp_extract_all(text, F.lit(_TOKEN), 1)).alias("pos", "token")
     return with_content(files).select("relative_path", tokens).selectExpr(
         "relative_path",

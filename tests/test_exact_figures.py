@@ -74,7 +74,8 @@ def test_relative_price_is_rounded_from_the_two_medians(spark, tmp_path):
         for week in range(4)
     ]
     sales = [
-        {"ano": "2023", "uf": "AA", "codigo_ibge": f"10000{ord(town)}", "municipio": town, "produto": "E", "vendas": "1"}
+        {"ano": "2023", "uf": "AA", "codigo_ibge": f"10000{ord(town)}", "municipio": town}
+        | {"produto": "E", "vendas": "1"}
         for town in prices
     ]
     rules = [

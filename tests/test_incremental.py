@@ -141,8 +141,8 @@ def test_a_late_row_reads_only_its_own_month_or_week(spark, lookups, tmp_path):
 
 def test_a_late_declaration_reads_only_its_own_month(spark, lookups, tmp_path):
     job = MarketConcentration(str(tmp_path), lookups[1])
-    arrivals = [[declaration("2023/01", "A", "1"), declaration("2023/02", "A", "1")], [declaration("2023/01", "B", "1")]]
-    for step, rows in enumerate(arrivals):
+    on_time = [declaration("2023/01", "A", "1"), declaration("2023/02", "A", "1")]
+    for step, rows in enumerate([on_time, [declaration("2023/01", "B", "1")]]):
         job.apply(job.prepare(spark.createDataFrame(raw_table("seller_volumes", rows))), step)
         spoil(tmp_path, "balances/changes/*/month_start=2023-02-01/*.parquet")
     assert values(job.result(), "month_start", "sellers") == [(date(2023, 1, 1), 2), (date(2023, 2, 1), 1)]
