@@ -49,17 +49,30 @@ def from_table(landing_files: DataFrame) -> DataFrame:
 
 
 def from_folder(spark: SparkSession, root: str) -> DataFrame:
-    """Everything below ``root``. The top-level folders are walked in parallel by executors."""
-    root = scratch.qualify(spark, root)
+    """Everything below ``root``."""
+    root = scratch.qualify(spark, root).rstrip("/")
+    top_level = [(storage.join(root, name), is_dir) for name, is_dir in storage.list_folder(root)]
+    found = with_descendants(literal_table(spark, top_level, "uri string, is_dir boolean"))
+    return at_paths(found.select(F.substr("uri", F.lit(len(root) + 2)).alias("relative_path")), root)
+
 
-    def walk(entry: Record) -> Iterator[Record]:
-        yield entry
-        path = entry["relative_path"]
-        for name, is_dir in storage.list_folder(storage.join(root, path)) if entry["is_dir"] else ():
-            yield from walk({"relative_path": f"{path}/{name}", "is_dir": is_dir})
+def with_descendants(entries: DataFrame, skip_hidden: bool = False) -> DataFrame:
+    """The ``entries`` (``uri``, ``is_dir``) and all below them, which inherit their other columns.
+
+    Executors list one level at a time, so the folders below a single entry are shared out too.
+    """
 
-    top_level = literal_table(spark, storage.list_folder(root), "relative_path string, is_dir boolean")
-    return at_paths(map_files(top_level, walk, [], "relative_path string"), root)
+    def children(folder: Record) -> Iterator[Record]:
+        for name, is_dir in storage.list_folder(folder["uri"]):
+            if not (skip_hidden and name.startswith(".")):
+                yield {"uri": storage.join(folder["uri"], name), "is_dir": is_dir}
+
+    level, inherited = entries, entries.drop("uri", "is_dir").columns
+    while not (folders := level.where("is_dir")).isEmpty():
+        listed = map_files(across_cores(folders, "uri"), children, inherited, "uri string, is_dir boolean")
+        level = scratch.materialize(listed)
+        entries = entries.unionByName(level)
+    return entries
 
 
 def at_paths(paths: DataFrame, root: str) -> DataFrame:

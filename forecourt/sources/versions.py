@@ -1,12 +1,14 @@
 """Exactly-once tables for incremental jobs, on plain Parquet.
 
-Each step of a job (a micro-batch, a load) writes a new folder and then names it in a small head file.
+Each step of a job (a micro-batch, a load) writes a new folder and then a small file that names it.
 Readers see only named folders. A step that dies halfway is therefore invisible, a replayed step is
 recognized by its id, and no stored file is ever changed.
 """
 
+import json
 import uuid
 from collections.abc import Sequence
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,33 +34,39 @@ class AppendLog:
         self.spark = spark
         self.period = period
         self.folder = scratch.qualify(spark, folder)
-        self._head_uri = storage.join(self.folder, "_head.json")
+        self._commit_folder = storage.join(self.folder, "_commits")
 
     def steps(self) -> list[StepId]:
         """The committed steps, oldest first."""
-        return [step for step, _ in self._head()["parts"]]
+        return list(self._commits())
 
     def append(self, step: StepId, rows: DataFrame) -> None:
         """Commit the step's rows, unless the step is committed already."""
-        parts = self._head()["parts"]
-        if step not in dict(parts):
-            part = f"log_part={len(parts):08d}-{uuid.uuid4().hex[:8]}"
+        commits = self._commits()
+        if step not in commits:
+            part = f"{len(commits):08d}-{uuid.uuid4().hex[:8]}"
             writer = rows.hint("rebalance", self.period).write.partitionBy(self.period) if self.period else rows.write
-            writer.parquet(storage.join(self.folder, part))
-            storage.write_json(self._head_uri, {"schema": rows.schema.toDDL(), "parts": [*parts, [step, part]]})
+            writer.parquet(self._part_folder(part))
+            commit = f"{part}_{quote(json.dumps(step), safe='')}"
+            storage.write_json(storage.join(self._commit_folder, commit), rows.schema.toDDL())
 
     def read(self, steps: Sequence[StepId] | None = None) -> DataFrame:
         """The rows of the given steps, by default of all."""
-        head = self._head()
-        if not head["parts"]:
+        commits = self._commits()
+        if not commits:
             raise NothingStored(f"Nothing is stored in {self.folder} yet")
-        parts = dict(head["parts"])
-        folders = [storage.join(self.folder, parts[step]) for step in (parts if steps is None else steps)]
-        stored = self.spark.read.schema(head["schema"]).option("basePath", self.folder).parquet(*folders)
-        return stored.select(*StructType.fromDDL(head["schema"]).names)
-
-    def _head(self) -> dict:
-        return storage.read_json(self._head_uri) or {"parts": []}
+        schema = storage.read_json(storage.join(self._commit_folder, max(commits.values())))
+        folders = [self._part_folder(commits[step]) for step in (commits if steps is None else steps)]
+        stored = self.spark.read.schema(schema).option("basePath", self.folder).parquet(*folders)
+        return stored.select(*StructType.fromDDL(schema).names)
+
+    def _commits(self) -> dict[StepId, str]:
+        """Each step's commit file, oldest first. Its name holds the part and the step, and its content the schema."""
+        names = (name for name, _ in storage.list_folder(self._commit_folder) if not name.startswith("."))
+        return {json.loads(unquote(name.partition("_")[2])): name for name in names}
+
+    def _part_folder(self, commit: str) -> str:
+        return storage.join(self.folder, f"log_part={commit.partition('_')[0]}")
 
 
 class KeyedTable:
