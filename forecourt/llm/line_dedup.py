@@ -5,13 +5,15 @@ share one near the start (prefix filter), have enough tokens left from there on
 size (length filter). The pairs that pass are verified. Everything is done with DataFrame functions.
 """
 
+from collections.abc import Callable
 from fractions import Fraction
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.llm.frames import digest, store, unwrap, wrap
-from forecourt.llm.near_duplicates import Similarity
+from forecourt.llm.similarity import Similarity
 from forecourt.operators.joins import ROWS_PER_SALT, attach_group_stats, salted_lookup
 
 _DOC = ["doc_order", "doc_hash"]
@@ -19,6 +21,9 @@ _PLACE = [*_DOC, "number"]
 # Screening extends each prefix by so many tokens, and then asks for as many more shared ones. A stock phrase or two
 # then no longer sends a line into the join.
 _EXTRA_TOKENS = 2
+# The commonest tokens in this share of the rows are kept out of the shuffles by token. That changes no result.
+_HOT_TOKENS = 10_000
+_PROBED_SHARE = 0.01
 
 
 def remove_repeated_lines(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -34,29 +39,14 @@ def remove_repeated_lines(docs: DataFrame, similarity: Similarity = Similarity()
     """
     doc_order = F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1))
     rows = wrap(docs, doc_order=doc_order, doc_hash=F.xxhash64("text"))
-    lines = F.split("row.text", "\n")
+    firsts = _first_occurrences(rows).join(store(_suspects(rows, similarity)), "high", "left")
+    firsts = store(firsts.select("place.*", "suspect"))
+    sets = _token_sets(rows, firsts.where("suspect"), similarity.width)
+    staying = firsts.join(later_matches(sets, similarity.fraction).select("place.*"), _PLACE, "left_anti")
 
-    numbered = rows.select(*_DOC, F.posexplode(lines).alias("number", "line"))
-    unmatched = store(_without_partner(numbered, similarity))
-    firsts = _first_occurrences(numbered).join(unmatched, "high", "left")
-    firsts = store(firsts.selectExpr("place.*", "worded AND unmatched IS NULL AS may_match"))
-
-    wanted = firsts.where("may_match").groupBy(*_DOC).agg(F.collect_list("number").alias("numbers"))
-    suspects = (
-        rows.join(wanted, _DOC)
-        .select(*_DOC, lines.alias("lines"), "numbers")
-        .select(*_DOC, "lines", F.explode("numbers").alias("number"))
-        .select(*_PLACE, F.get("lines", "number").alias("line"))
-    )
-    starts = F.sequence(F.lit(0), _shingle_count(similarity.width) - 1)
-    tokens = F.array_distinct(F.transform(starts, lambda start: _shingle(start, similarity.width)))
-    sets = _with_words(suspects).select(F.struct(*_PLACE).alias("place"), tokens.alias("tokens"))
-    near_repeats = later_matches(sets, similarity.fraction).select("place.*")
-
-    staying = firsts.join(near_repeats, _PLACE, "left_anti")
     kept = staying.groupBy(*_DOC).agg(F.sort_array(F.collect_list("number")).alias("kept"))
     none = F.array().cast("array<int>")
-    marked = rows.join(kept, _DOC, "left").withColumns({"lines": lines, "kept": F.coalesce("kept", none)})
+    marked = rows.join(kept, _DOC, "left").withColumns({"lines": _lines(), "kept": F.coalesce("kept", none)})
     count, text = F.array_size("lines"), F.array_join(F.transform("kept", lambda number: F.get("lines", number)), "\n")
     return unwrap(
         marked,
@@ -74,10 +64,11 @@ def later_matches(sets: DataFrame, threshold: Fraction) -> DataFrame:
     are left then meet all earlier ones that pass the filters.
     """
     sets = store(sets.withColumns({"line": F.monotonically_increasing_id(), "size": F.size("tokens")}))
-    entry = F.struct("place", "line", "size", "rest")
-    prefixes = store(_rare_prefixes(sets, threshold).select("token", entry.alias("entry")))
+    entry = F.struct("place", "line", "size", "rest").alias("entry")
+    prefixes = store(_rare_prefixes(sets, threshold).join(sets.select("line", "place"), "line").select("token", entry))
     plainest = F.min(F.struct(F.expr("entry.size - entry.rest"), "entry"))["entry"]
     listed = attach_group_stats(prefixes, ["token"], leaders=F.array(F.min("entry"), plainest), length=F.count("*"))
+    listed = store(listed.where("length > 1"))
 
     tried = listed.select(F.col("entry").alias("later"), F.explode("leaders").alias("earlier"))
     matched = store(_verified(tried, sets, threshold))
@@ -91,95 +82,125 @@ def later_matches(sets: DataFrame, threshold: Fraction) -> DataFrame:
     return sets.join(matched.union(others), "line", "left_semi").select("place")
 
 
-def _with_words(lines: DataFrame) -> DataFrame:
-    """Add the ``words`` of each ``line``, as 64-bit hashes. Splitting at a plain space needs no pattern matching."""
-    lowered = F.lower("line")
-    other_spaces = F.greatest(*(F.col("line").contains(space) for space in "\t\v\f\r"))
-    pieces = F.when(other_spaces, F.split(lowered, r"\s")).otherwise(F.split(lowered, " "))
-    hashes = F.transform(pieces, lambda piece: F.xxhash64(piece))
-    return lines.withColumn("words", F.array_remove(hashes, F.xxhash64(F.lit(""))))
-
-
-def _shingle_count(width: int) -> Column:
-    return F.greatest(F.size("words") - (width - 1), F.lit(1))
-
+def _rare_prefixes(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """The tokens of each set's prefix in order of rarity, each with the ``rest``: the set's tokens from it on.
 
-def _shingle(start: Column, width: int) -> Column:
-    return F.xxhash64(*(F.get("words", start + word) for word in range(width)))
+    Tokens of a single set come first in that order, but can match nothing and are left out.
+    """
+    postings = _flag_hot(sets, lambda rows: rows.select("line", "size", F.explode("tokens").alias("token")))
+    hot_counts = postings.where("hot").groupBy("token").count()
+    frequency = F.coalesce("count", F.count("*").over(Window.partitionBy("meeting")))
+    counted = postings.join(F.broadcast(hot_counts), "token", "left").withColumn("frequency", frequency)
+    commonest_first = Window.partitionBy("line").orderBy(F.desc("frequency"), F.desc("token"))
+    ordered = counted.where("frequency > 1").withColumn("rest", F.row_number().over(commonest_first))
+    return ordered.where(F.col("rest") >= _at_least(threshold, F.col("size")))
 
 
-def _at_least(share: Fraction, size: Column) -> Column:
-    """The smallest whole number that is at least this share of ``size``."""
-    return F.ceil(size.cast("long") * share.numerator / share.denominator)
+def _verified(meetings: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """The ``line`` of each ``later`` prefix entry that matches the ``earlier`` one it met under a token."""
+    later, earlier = F.col("later"), F.col("earlier")
+    sizes = later["size"], earlier["size"]
+    overlap = _at_least(threshold / (1 + threshold), sizes[0] + sizes[1])
+    by_length = F.least(*sizes) >= _at_least(threshold, F.greatest(*sizes))
+    by_position = F.least(later["rest"], earlier["rest"]) >= overlap
+    pairs = store(
+        meetings.where(by_length & by_position & (earlier["place"] < later["place"]))
+        .select(later["line"].alias("line"), earlier["line"].alias("other"), overlap.alias("needed"))
+        .distinct()
+    )
+    others = pairs.groupBy("other").count().join(sets.selectExpr("line AS other", "tokens AS other_tokens"), "other")
+    compared = salted_lookup(pairs, others, ["other"], "count").join(sets, "line")
+    return compared.where(F.size(F.array_intersect("tokens", "other_tokens")) >= F.col("needed")).select("line")
 
 
-def _first_occurrences(lines: DataFrame) -> DataFrame:
-    """The ``place`` where each distinct ``worded`` line first occurs, and that of every other line."""
+def _first_occurrences(rows: DataFrame) -> DataFrame:
+    """The ``place`` where each distinct line with words first occurs, and that of every line without."""
     place, worded = F.struct(*_PLACE), F.col("line").rlike(r"\S")
+    lines = rows.select(*_DOC, F.posexplode(_lines()).alias("number", "line"))
     identified = lines.select(digest("line").alias("id"), place.alias("place"), F.when(~worded, place).alias("blank"))
-    firsts = identified.groupBy("id.high", "id.low", "blank").agg(F.min("place").alias("place"))
-    return firsts.selectExpr("high", "place", "blank IS NULL AS worded")
+    return identified.groupBy("id.high", "id.low", "blank").agg(F.min("place").alias("place")).select("high", "place")
 
 
-def _without_partner(lines: DataFrame, similarity: Similarity) -> DataFrame:
-    """The hash, ``high``, of lines that provably match no different line, so that the join need not order them.
+def _suspects(rows: DataFrame, similarity: Similarity) -> DataFrame:
+    """The hash, ``high``, of each line that may match a different one. The join need not order the others' tokens."""
+    postings = _flag_hot(rows, partial(_screening_prefixes, similarity=similarity))
+    meeting = Window.partitionBy("meeting")
+    shared = F.col("hot") | (F.min("high").over(meeting) != F.max("high").over(meeting))
+    counts = postings.withColumn("shared", shared).where("shared").groupBy("high", "must_share").count()
+    return counts.where("count >= must_share").selectExpr("high", "true AS suspect").distinct()
 
-    The prefix filter holds for any order of the tokens. Ordering them by the hash of their first word needs no
-    counting, and only the prefix's tokens have to be formed: those that start with one of the line's lowest words.
+
+def _screening_prefixes(rows: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each ``token`` of each line's prefix, and how many of them the line ``must_share`` with the prefix of a match.
+
+    The prefix filter holds for any order of the tokens. Ordering them by their first word needs no counting, and only
+    the prefix's tokens have to be formed: those that start with one of the line's longest words.
     """
     count, threshold = _shingle_count(similarity.width), similarity.fraction
     prefix_words = (count - _at_least(threshold, count) + 1 + _EXTRA_TOKENS).cast("int")
-    prefix_size = F.coalesce(F.array_position("starts", F.col("beyond")) - 1, count)
-    must_share = F.least(_at_least(threshold, F.size("distinct")), F.lit(1 + _EXTRA_TOKENS))
-    prefixes = (
-        _with_words(lines)
-        .select(digest("line")["high"].alias("high"), "words", F.sort_array(F.slice("words", 1, count)).alias("starts"))
-        .withColumn("distinct", F.array_distinct("starts"))
-        .withColumn("beyond", F.get("distinct", prefix_words))
-        .select("high", "words", "beyond", (prefix_size - must_share).cast("int").alias("spare"))
+    must_share = F.least(_at_least(threshold, F.size("starts")), F.lit(1 + _EXTRA_TOKENS)).alias("must_share")
+    return (
+        rows.select(F.explode(_lines()).alias("line"))
+        .select(digest("line")["high"].alias("high"), _words())
+        .withColumn("starts", F.array_distinct(F.sort_array(F.slice("words", 1, count))))
+        .select("high", "words", must_share, F.get("starts", prefix_words).alias("beyond"))
         .select("*", F.posexplode(F.slice("words", 1, count)).alias("start", "word"))
         .where("(word >= beyond) IS NOT TRUE")
+        .select("high", "must_share", _shingle(F.col("start"), similarity.width).alias("token"))
     )
-    unshared = (
-        prefixes.groupBy(_shingle(F.col("start"), similarity.width))
-        .agg(F.min("high").alias("high"), F.max("high").alias("other"), F.max("spare").alias("spare"))
-        .where("high = other")
-    )
-    return unshared.groupBy("high", "spare").count().where("count > spare").selectExpr("high", "true AS unmatched")
 
 
-def _rare_prefixes(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """The tokens of each set's prefix in order of rarity, each with the ``rest``: the set's tokens from it on.
+def _flag_hot(rows: DataFrame, postings_of: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The postings, with ``hot`` for a very common ``token`` and a ``meeting`` key that scatters only those.
 
-    Tokens of a single set come first in that order, but can match nothing and are left out.
+    Nearly all shingles occur once, so aggregating before the shuffle would cost much and shrink nothing.
     """
-    postings = sets.select("line", F.explode("tokens").alias("token"))
-    frequencies = postings.groupBy("token").agg(F.count("*").alias("frequency")).where("frequency > 1")
-    ordered = (
-        salted_lookup(postings, frequencies, ["token"], "frequency")
-        .where("frequency IS NOT NULL")
-        .groupBy("line")
-        .agg(F.sort_array(F.collect_list(F.struct("frequency", "token")))["token"].alias("shared"))
-        .join(sets.drop("tokens"), "line")
-    )
-    prefix_size = F.greatest(F.size("shared") - _at_least(threshold, F.col("size")) + 1, F.lit(0))
-    prefix = F.posexplode(F.slice("shared", 1, prefix_size.cast("int"))).alias("position", "token")
-    return ordered.select("*", prefix).withColumn("rest", F.size("shared") - F.col("position"))
+    seen = postings_of(rows.sample(_PROBED_SHARE, seed=0)).groupBy("token").count().where("count > 3")
+    hot = store(seen.orderBy(F.desc("count"), "token").limit(_HOT_TOKENS).selectExpr("token", "true AS hot"))
+    postings = postings_of(rows).join(F.broadcast(hot), "token", "left")
+    return postings.withColumn("meeting", F.expr("if(hot, xxhash64(*, spark_partition_id()), token)"))
 
 
-def _verified(meetings: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """The ``line`` of each ``later`` prefix entry that matches the ``earlier`` one it met under a token."""
-    later, earlier = F.col("later"), F.col("earlier")
-    sizes = later["size"], earlier["size"]
-    overlap = _at_least(threshold / (1 + threshold), sizes[0] + sizes[1])
-    in_order = earlier["place"] < later["place"]
-    by_length = F.least(*sizes) >= _at_least(threshold, F.greatest(*sizes))
-    by_position = F.least(later["rest"], earlier["rest"]) >= overlap
-    pairs = store(
-        meetings.where(by_length & by_position & in_order)
-        .select(later["line"].alias("line"), earlier["line"].alias("other"), overlap.alias("needed"))
-        .distinct()
+def _token_sets(rows: DataFrame, places: DataFrame, width: int) -> DataFrame:
+    """The ``place`` and ``tokens`` of the lines at these places."""
+    wanted = places.groupBy(*_DOC).agg(F.collect_list("number").alias("numbers"))
+    starts = F.sequence(F.lit(0), _shingle_count(width) - 1)
+    return (
+        rows.join(wanted, _DOC)
+        .select(*_DOC, _lines().alias("lines"), "numbers")
+        .select(*_DOC, "lines", F.explode("numbers").alias("number"))
+        .select(F.struct(*_PLACE).alias("place"), F.get("lines", "number").alias("line"))
+        .select("place", _words())
+        .select("place", F.array_distinct(F.transform(starts, lambda start: _shingle(start, width))).alias("tokens"))
     )
-    others = pairs.groupBy("other").count().join(sets.selectExpr("line AS other", "tokens AS other_tokens"), "other")
-    compared = salted_lookup(pairs, others, ["other"], "count").join(sets, "line")
-    return compared.where(F.size(F.array_intersect("tokens", "other_tokens")) >= F.col("needed")).select("line")
+
+
+def _lines() -> Column:
+    return F.split("row.text", "\n")
+
+
+def _words() -> Column:
+    """The words of ``line`` as hashes that sort long words, which tend to be rare, first."""
+
+    def hashed(word: Column) -> Column:
+        return F.shiftleft(F.bitwise_not(F.octet_length(word)).cast("long"), 58).bitwiseOR(
+            F.shiftrightunsigned(F.xxhash64(word), 6)
+        )
+
+    # Splitting at a plain space needs no pattern matching.
+    other_spaces = F.greatest(*(F.col("line").contains(space) for space in "\t\v\f\r"))
+    pieces = F.when(other_spaces, F.split(F.lower("line"), r"\s")).otherwise(F.split(F.lower("line"), " "))
+    return F.array_remove(F.transform(pieces, hashed), hashed(F.lit(""))).alias("words")
+
+
+def _shingle_count(width: int) -> Column:
+    return F.greatest(F.size("words") - (width - 1), F.lit(1))
+
+
+def _shingle(start: Column, width: int) -> Column:
+    return F.xxhash64(*(F.get("words", start + word) for word in range(width)))
+
+
+def _at_least(share: Fraction, size: Column) -> Column:
+    """The smallest whole number that is at least this share of ``size``."""
+    return F.ceil(size.cast("long") * share.numerator / share.denominator)

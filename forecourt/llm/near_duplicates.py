@@ -4,37 +4,18 @@ Equal sets count as one point. ``shingles`` parts the points into islands, ``met
 pivots, windows and recursion, and the links' connected components are the groups.
 """
 
-from dataclasses import dataclass
-from fractions import Fraction
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.llm.frames import components, digest, store, unwrap, wrap
 from forecourt.llm.metric_join import TASK_LOAD, join_regions
 from forecourt.llm.shingles import describe_sets, islands
+from forecourt.llm.similarity import Similarity
 from forecourt.llm.voronoi import JaccardSpace
 from forecourt.operators.joins import attach_group_stats, salted_lookup
 from forecourt.runtime import scratch
 
 
-@dataclass(frozen=True)
-class Similarity:
-    """Two texts are similar if the Jaccard similarity of their shingles of ``width`` words reaches ``threshold``."""
-
-    width: int = 5
-    threshold: float = 0.8
-
-    def __post_init__(self) -> None:
-        if self.width < 1 or not 0 < self.fraction <= 1:
-            raise ValueError("width must be positive, and threshold above 0 and at most 1")
-
-    @property
-    def fraction(self) -> Fraction:
-        """The threshold as a ratio of whole numbers, so that a pair exactly on it is not lost to rounding."""
-        return Fraction(self.threshold).limit_denominator(10_000)
-
-
 def group_near_duplicates(
     docs: DataFrame, similarity: Similarity = Similarity(), count_links: bool = False, task_load: int = TASK_LOAD
 ) -> DataFrame:

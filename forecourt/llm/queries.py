@@ -17,6 +17,7 @@ from forecourt.llm import (
     token_files,
     toxicity,
 )
+from forecourt.llm.similarity import Similarity
 from forecourt.runtime import scratch
 from forecourt.runtime.workload import spread
 from forecourt.sources.parquet import read_table
@@ -88,7 +89,7 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group, where 4-word shingles with a Jaccard similarity of 0.85 link two documents."""
-    similarity = near_duplicates.Similarity(width=4, threshold=0.85)
+    similarity = Similarity(width=4, threshold=0.85)
     grouped = near_duplicates.group_near_duplicates(read_table(spark, data_dir, "documents"), similarity)
     return grouped.select("doc_id", "n_shingles", "component_id")
 

@@ -4,8 +4,9 @@ import random
 
 import pytest
 
+from forecourt.llm import line_dedup
 from forecourt.llm.line_dedup import remove_repeated_lines
-from forecourt.llm.near_duplicates import Similarity
+from forecourt.llm.similarity import Similarity
 from forecourt.runtime import scratch
 from tests.helpers import assert_same_rows, executed_plan
 from tests.llm.corpus import assert_bystanders_kept, documents, edited, prose, shingles
@@ -25,8 +26,11 @@ def brute_force(rows, similarity):
     return results
 
 
-@pytest.mark.parametrize("similarity", [Similarity(), Similarity(width=1, threshold=0.6)])
-def test_later_matches_go(spark, similarity):
+@pytest.mark.parametrize(
+    ("similarity", "probed"), [(Similarity(), 0.0), (Similarity(), 0.3), (Similarity(width=1, threshold=0.6), 0.1)]
+)
+def test_later_matches_go_whichever_tokens_seem_hot(spark, monkeypatch, similarity, probed):
+    monkeypatch.setattr(line_dedup, "_PROBED_SHARE", probed)
     rng = random.Random(8)
     lines = [prose(rng, rng.randint(1, 70)) for _ in range(120)]
     for _ in range(250):
