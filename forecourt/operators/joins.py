@@ -30,9 +30,11 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
 def dimension_lookup(rows: DataFrame, dimension: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``lookup`` in a derived table that is far smaller than ``rows``, some of whose keys may be hot.
 
-    The table is stored first, so that Spark knows its true size and broadcasts it without shuffling ``rows``. If it
-    is too large for that, it is repeated ``DIMENSION_COPIES`` times, and each row picks a copy by its values.
+    Unless Spark's estimate already lets it broadcast the table, the table is stored, so that its true size is known.
+    If it is still too large, it is repeated ``DIMENSION_COPIES`` times, and each row picks a copy by its values.
     """
+    if fits_broadcast(dimension):
+        return lookup(rows, dimension, keys)
     stored = scratch.materialize(dimension)
     if fits_broadcast(stored):
         return lookup(rows, stored, keys)

@@ -22,10 +22,10 @@ def across_cores(rows: DataFrame, unique_key: str) -> DataFrame:
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, unique_key)
 
 
-def fits_broadcast(stored: DataFrame) -> bool:
-    """Whether a stored table is within the session's size limit for broadcasts."""
-    limit = stored.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether the size that Spark takes the table to have is within the session's limit for broadcasts."""
+    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 
 
 def parsed_once(rows: DataFrame, column: str) -> DataFrame:
