@@ -1,18 +1,18 @@
 """The Jaccard metric join across a cluster (after Silva and Reed, 2012). ``voronoi`` explains the geometry.
 
 A region that fits in a task is joined there, recursively. A larger one is cut into Voronoi cells and windows by many
-tasks, and the cells are the regions of the next level. If pivots no longer shrink a region, its sets are all close to
-each other; the pairs that are still open are then compared in tiles that each fit in a task.
+tasks, and the cells are the regions of the next level. If a cut did not pay, the sets are too close together for
+pivots; the pairs that are still open are then compared in tiles that each fit in a task.
 """
 
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from forecourt.llm.voronoi import STALLED_SHARE, Cell, JaccardSpace
+from forecourt.llm.voronoi import COPIES, PAIRS_LEFT, Cell, JaccardSpace
 from forecourt.operators.components import smallest_connected
 from forecourt.operators.joins import salted_lookup, union_all
 from forecourt.runtime import scratch
@@ -24,7 +24,8 @@ _SET_LOAD = 1500
 _SHUFFLED_LEVELS = 16
 _SHUFFLED_PIVOTS = 32
 _MEMBER = ("region", "node", "weight", "load", "mask", "shingles")
-_CELL_DDL = "region long, node long, weight long, load long, mask long, shingles binary, cell int, linked_to long"
+_CELL_DDL = """region long, node long, weight long, load long, mask long, shingles binary,
+    cell int, linked_to long, parent_load long, parent_copies double"""
 
 
 def join_regions(sets: DataFrame, space: JaccardSpace, task_load: int = TASK_LOAD) -> DataFrame:
@@ -33,8 +34,7 @@ def join_regions(sets: DataFrame, space: JaccardSpace, task_load: int = TASK_LOA
     Returns ``node``, a ``root`` that it is connected with, and ``links``. A node can have several rows. If the space
     wants every link, its ``links`` add up to the total weight of its partners. Pairs never leave a task.
     """
-    load = F.col("n_shingles") + _SET_LOAD
-    members = sets.withColumns({"load": load, "mask": F.lit(0).cast("long"), "parent_load": F.lit(float("inf"))})
+    members = sets.withColumns({"load": F.col("n_shingles") + _SET_LOAD, "mask": F.lit(0).cast("long")})
     found = []
     for level in range(_SHUFFLED_LEVELS + 1):
         large = scratch.materialize(_large_regions(members, level, task_load))
@@ -54,16 +54,22 @@ def _kind(level: int) -> str:
 
 
 def _large_regions(members: DataFrame, level: int, task_load: int) -> DataFrame:
+    """The regions that fit in no task. They are ``stalled`` if the cut that made them did not pay."""
     chunks = [F.ceil(F.expr(f"sum(if({_kind(level)} = {kind}, load, 0))") * 2 / task_load) for kind in range(4)]
-    stalled = (F.sum("load") > STALLED_SHARE * F.max("parent_load")) | F.lit(level == _SHUFFLED_LEVELS)
-    regions = members.groupBy("region").agg(
+    origin = ["parent", "parent_load", "parent_copies"] if level else []
+    regions = members.groupBy("region", *origin).agg(
         F.count("*").alias("members"),
         F.sum("load").alias("region_load"),
         (F.bit_and("mask") == 0).alias("open"),
-        stalled.alias("stalled"),
         F.array(chunks).alias("chunks"),
     )
-    return regions.where((F.col("region_load") > task_load) & (F.col("members") > 2))
+    copies, stalled = F.lit(1.0), F.lit(False)
+    if level:
+        share, siblings = F.expr("if(open, region_load / parent_load, 0)"), Window.partitionBy("parent")
+        copies = F.col("parent_copies") * F.sum(share).over(siblings)
+        stalled = (F.sum(share**2).over(siblings) > PAIRS_LEFT) | (copies > COPIES) | F.lit(level == _SHUFFLED_LEVELS)
+    judged = regions.withColumns({"copies": copies, "stalled": stalled}).drop(*origin)
+    return judged.where((F.col("region_load") > task_load) & (F.col("members") > 2))
 
 
 def _join_in_tasks(members: DataFrame, space: JaccardSpace, level: int) -> DataFrame:
@@ -88,7 +94,7 @@ def _cut(members: DataFrame, space: JaccardSpace, level: int, task_load: int) ->
         return pa.concat_tables(map(partial(_cell_rows, rows, pivots["node"].to_numpy()), cells))
 
     draw, shares = F.xxhash64(F.lit(level), "node"), F.ceil(F.col("region_load") / task_load)
-    members = members.select(*_MEMBER, "region_load")
+    members = members.select(*_MEMBER, "region_load", "copies")
     pivots = (
         members.groupBy("region", F.pmod(draw, F.lit(_SHUFFLED_PIVOTS)))
         .agg(F.min_by(F.struct(*members.columns), draw).alias("pivot"))
@@ -96,8 +102,8 @@ def _cut(members: DataFrame, space: JaccardSpace, level: int, task_load: int) ->
         .select("*", F.explode(F.sequence(F.lit(0), shares - 1)).alias("share"), F.lit(True).alias("is_pivot"))
     )
     dealt = members.withColumns({"share": F.pmod(F.hash("node"), shares), "is_pivot": F.lit(False)})
-    cells = dealt.unionByName(pivots).groupBy("region", "share").applyInArrow(assign, f"{_CELL_DDL}, parent_load long")
-    return cells.withColumn("region", F.xxhash64("region", "cell"))
+    cells = dealt.unionByName(pivots).groupBy("region", "share").applyInArrow(assign, _CELL_DDL)
+    return cells.withColumnRenamed("region", "parent").withColumn("region", F.xxhash64("parent", "cell"))
 
 
 def _cell_rows(rows: pa.Table, pivot_nodes: np.ndarray, cell: Cell) -> pa.Table:
@@ -107,6 +113,7 @@ def _cell_rows(rows: pa.Table, pivot_nodes: np.ndarray, cell: Cell) -> pa.Table:
         "cell": np.full(count, cell.pivot, np.int32),
         "linked_to": pa.array(np.full(count, pivot_nodes[cell.pivot]), mask=~cell.settled),
         "parent_load": taken["region_load"],
+        "parent_copies": taken["copies"],
     }
     return pa.table({name: taken[name] for name in _MEMBER} | changed)
 

@@ -6,7 +6,7 @@ set in that window also visits the cell if it comes earlier than its own, and ce
 
 Every set carries a mask, and two sets are compared only if their masks share no bit. Each level of the recursion has
 two bits. Visitors get the first, as their pairs are found elsewhere; that makes every pair be examined exactly once.
-When only connectivity matters, the sets linked to a cell's pivot get the second, as they are connected already.
+When only connectivity matters, the sets known to be connected with a cell's pivot get the second.
 """
 
 from collections.abc import Iterator, Sequence
@@ -17,10 +17,13 @@ import numpy as np
 import pandas as pd
 
 from forecourt.llm.texts import offsets_of, owners_of, run_sums
+from forecourt.operators.components import smallest_connected
 
 MAX_LEVELS = 31
-# A cell that keeps more than this share of its region is not worth cutting again.
-STALLED_SHARE = 0.9
+# Where sets lie close together, the windows overlap and cutting would only multiply them. So a cut must leave at most
+# this share of a region's pairs, and all cuts on the way down together may make only so many copies of a set.
+PAIRS_LEFT = 0.8
+COPIES = 3.0
 
 _PIVOTS = 8
 _LEAF_SETS = 8
@@ -33,7 +36,7 @@ _INCIDENCE_CELLS = 1 << 22
 
 @dataclass(frozen=True)
 class Cell:
-    """Some ``members`` of a region with their new ``masks``. Those ``settled`` are linked to the ``pivot``."""
+    """Some ``members`` of a region with their new ``masks``. Those ``settled`` are connected with the ``pivot``."""
 
     pivot: int
     members: np.ndarray
@@ -48,18 +51,23 @@ class JaccardSpace:
     threshold: Fraction
     every_link: bool
 
-    def links(self, sets: Sequence[np.ndarray], masks: np.ndarray, level: int) -> np.ndarray:
+    def links(self, sets: Sequence[np.ndarray], masks: np.ndarray, level: int, copies: float = 1.0) -> np.ndarray:
         """The linked pairs among the sorted ``sets`` that their masks leave open, as two rows of positions."""
-        if len(sets) < 2 or np.bitwise_and.reduce(masks):
+        if not _is_open(masks):
             return np.empty((2, 0), np.int64)
         if len(sets) <= _LEAF_SETS or level >= MAX_LEVELS:
             return self._compare_all(sets, masks)
         pivots = np.random.default_rng(level).choice(len(sets), _PIVOTS, replace=False)
+        cells = list(self.cells(sets, masks, [sets[pivot] for pivot in pivots], level))
+        shares = np.array([len(cell.members) / len(sets) for cell in cells if _is_open(cell.masks)])
+        copies *= shares.sum()
+        if shares @ shares > PAIRS_LEFT or copies > COPIES:
+            return self._compare_all(sets, masks)
         found = []
-        for cell in self.cells(sets, masks, [sets[pivot] for pivot in pivots], level):
-            next_level = MAX_LEVELS if len(cell.members) > STALLED_SHARE * len(sets) else level + 1
-            found.append(cell.members[self.links([sets[member] for member in cell.members], cell.masks, next_level)])
-            found.append(np.stack(np.broadcast_arrays(cell.members[cell.settled], pivots[cell.pivot])))
+        for cell in cells:
+            within = self.links([sets[member] for member in cell.members], cell.masks, level + 1, copies)
+            to_pivot = np.stack(np.broadcast_arrays(cell.members[cell.settled], pivots[cell.pivot]))
+            found += [cell.members[within], to_pivot]
         return np.hstack(found)
 
     def cells(
@@ -67,10 +75,15 @@ class JaccardSpace:
     ) -> Iterator[Cell]:
         """Deal ``sets`` to their own cells and to the windows they lie in. The outer cell has pivot -1."""
         window = 2 * float(1 - self.threshold) + _ROUNDING
-        chosen = _far_apart(pivots, window)
-        shared, united = _against_pivots(sets, [pivots[pivot] for pivot in chosen])
-        distances = np.column_stack([1 - shared / united, np.full(len(sets), _OUTER_DISTANCE)])
-        settled = np.column_stack([self._linked(shared, united) & (not self.every_link), np.zeros(len(sets), bool)])
+        between = _against_pivots(pivots, pivots)
+        chosen = _far_apart(1 - np.divide(*between), window)
+        shared, united = _against_pivots(sets, pivots)
+        distances = np.column_stack([1 - shared[:, chosen] / united[:, chosen], np.full(len(sets), _OUTER_DISTANCE)])
+        settled = np.zeros(distances.shape, bool)
+        if not self.every_link:
+            # A pivot that gets no cell still connects the sets linked to it with the pivots that it is linked to.
+            families = smallest_connected(len(pivots), np.array(np.nonzero(self._linked(*between))))
+            settled[:, :-1] = self._linked(shared, united) @ (families[:, None] == families[chosen])
         homes, nearest = distances.argmin(axis=1), distances.min(axis=1)
         for cell, pivot in enumerate([*chosen, -1]):
             members = np.flatnonzero((homes >= cell) & (distances[:, cell] <= nearest + window))
@@ -86,6 +99,10 @@ class JaccardSpace:
         return np.array(np.nonzero(np.triu(linked, 1)))
 
 
+def _is_open(masks: np.ndarray) -> bool:
+    return len(masks) > 1 and not np.bitwise_and.reduce(masks)
+
+
 def _against_pivots(sets: Sequence[np.ndarray], pivots: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """The sizes of the intersection and of the union of each set with each pivot."""
     values, offsets = np.concatenate([np.empty(0, np.uint64), *sets]), offsets_of([len(each) for each in sets])
@@ -94,12 +111,11 @@ def _against_pivots(sets: Sequence[np.ndarray], pivots: Sequence[np.ndarray]) ->
     return shared, np.diff(offsets)[:, None] + [len(pivot) for pivot in pivots] - shared
 
 
-def _far_apart(pivots: Sequence[np.ndarray], window: float) -> list[int]:
-    """The pivots to use. Of two within a window's width, one's whole cell would visit the other's."""
-    shared, united = _against_pivots(pivots, pivots)
+def _far_apart(distances: np.ndarray, window: float) -> list[int]:
+    """The pivots that get a cell, central ones first. Of two within a window, one's cell would all visit the other."""
     chosen: list[int] = []
-    for pivot, distances in enumerate(1 - shared / united):
-        if (distances[chosen] > window).all():
+    for pivot in np.argsort(distances.sum(axis=1), kind="stable").tolist():
+        if (distances[pivot, chosen] > window).all():
             chosen.append(pivot)
     return chosen
 

@@ -11,8 +11,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from forecourt.llm.near_duplicates import Similarity, drop_near_duplicates, group_near_duplicates
+from forecourt.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
 from forecourt.llm.shingles import shingle_sets
+from forecourt.llm.similarity import Similarity
 from forecourt.llm.voronoi import JaccardSpace
 from forecourt.operators.components import smallest_connected
 from tests.helpers import assert_same_rows
@@ -100,6 +101,22 @@ def test_a_dense_group_is_connected_without_comparing_its_pairs():
     assert links.shape[1] == 500 and not smallest_connected(500, links).any()
 
 
+def test_overlapping_windows_do_not_multiply_the_work(monkeypatch):
+    rng, cells, dealt = random.Random(4), JaccardSpace.cells, []
+    base = prose(rng, 150)
+    values, offsets = shingle_sets(pa.array([edited(rng, base, rng.randint(1, 8)) for _ in range(600)]), 5)
+
+    def counting(space, sets, *others):
+        dealt.append(len(sets))
+        assert sum(dealt) < 20 * 600
+        return cells(space, sets, *others)
+
+    monkeypatch.setattr(JaccardSpace, "cells", counting)
+    sets = np.split(values, offsets[1:-1])
+    links = JaccardSpace(Fraction(4, 5), every_link=True).links(sets, np.zeros(600, np.int64), 0)
+    assert links.shape[1] == len(all_links([set(each.tolist()) for each in sets], Fraction(4, 5)))
+
+
 @settings(deadline=None)
 @given(st.lists(st.none() | st.text("ab \n\x0b\x1c ", max_size=30)), st.integers(1, 5))
 def test_set_sizes_are_those_of_plain_shingling(texts, width):
