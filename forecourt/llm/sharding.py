@@ -16,6 +16,8 @@ from forecourt.runtime import scratch
 
 # Iterating ends when, twice in a row, at most this share of the linked documents may move.
 _SETTLED_SHARE = 0.001
+# There is at most one flow per pair of shards. Up to this many need no further shuffles to be given their quotas.
+_FLOWS_IN_ONE_TASK = 1_000_000
 
 
 def text_group() -> Column:
@@ -48,12 +50,13 @@ def shard_documents(
     total = nodes.count()
 
     edges = scratch.materialize(_edges(nodes, links))
-    placed = edges.groupBy("node").agg(F.count("*").alias("degree"), (F.col("node") % shards).cast("int").alias("shard"))
-    placed = _propagate(placed, edges, total, shards, max_iterations)
+    dealt = edges.groupBy("node").agg(F.count("*").alias("degree"), F.expr(f"int(node % {shards}) AS shard"))
+    placed = _propagate(scratch.materialize(dealt), edges, total, shards, max_iterations)
 
-    queued = _numbered(nodes.select("node", "row_id", "draw").join(placed, "node", "left"), "turn", ["shard"])
-    free_seat = _shard_with_seat(F.col("turn"), placed, total, shards)
-    seated = scratch.materialize(queued.select("row_id", "draw", F.coalesce("shard", free_seat).alias("shard")))
+    known = scratch.materialize(nodes.join(placed, "node", "left").select("row_id", "draw", "shard"))
+    queued = _numbered(known.where("shard IS NULL"), "turn", [])
+    filling = queued.withColumn("shard", _shard_with_seat(F.col("turn"), placed, total, shards)).drop("turn")
+    seated = scratch.materialize(known.where("shard IS NOT NULL").unionByName(filling))
     slots = _numbered(seated, "slot", ["shard"])
     return unwrap(rows.select("row", "row_id").join(slots, "row_id"), shard=F.col("shard"), slot=F.col("slot"))
 
@@ -127,6 +130,8 @@ def _quotas(wishes: DataFrame, total: int, shards: int) -> DataFrame:
     flows = wishes.groupBy("shard", "target").agg(
         F.count("*").alias("wishing"), F.count_if("pulled").alias("pulled"), F.max("gain").alias("gain")
     )
+    if shards**2 <= _FLOWS_IN_ONE_TASK:
+        flows = flows.coalesce(1)
     both_ways = F.sum(wishing).over(Window.partitionBy(F.least("shard", "target"), F.greatest("shard", "target")))
     flows = flows.withColumn("swapped", F.least(wishing, both_ways - wishing))
 
