@@ -21,8 +21,9 @@ _PLACE = [*_DOC, "number"]
 # Screening extends each prefix by so many tokens, and then asks for as many more shared ones. A stock phrase or two
 # then no longer sends a line into the join.
 _EXTRA_TOKENS = 2
-# The commonest tokens in this share of the rows are kept out of the shuffles by token. That changes no result.
-_HOT_TOKENS = 10_000
+# The commonest tokens in a share of the rows are kept out of the shuffles by token, which changes no result. Any other
+# token has under about a thousandth of the postings.
+_HOT_TOKENS = 1000
 _PROBED_SHARE = 0.01
 
 
@@ -88,7 +89,7 @@ def _rare_prefixes(sets: DataFrame, threshold: Fraction) -> DataFrame:
     Tokens of a single set come first in that order, but can match nothing and are left out.
     """
     postings = _flag_hot(sets, lambda rows: rows.select("line", "size", F.explode("tokens").alias("token")))
-    hot_counts = postings.where("hot").groupBy("token").count()
+    hot_counts = postings.groupBy(F.when(F.col("hot"), F.col("token")).alias("token")).count()
     frequency = F.coalesce("count", F.count("*").over(Window.partitionBy("meeting")))
     counted = postings.join(F.broadcast(hot_counts), "token", "left").withColumn("frequency", frequency)
     commonest_first = Window.partitionBy("line").orderBy(F.desc("frequency"), F.desc("token"))
@@ -115,7 +116,7 @@ def _verified(meetings: DataFrame, sets: DataFrame, threshold: Fraction) -> Data
 
 def _first_occurrences(rows: DataFrame) -> DataFrame:
     """The ``place`` where each distinct line with words first occurs, and that of every line without."""
-    place, worded = F.struct(*_PLACE), F.col("line").rlike(r"\S")
+    place, worded = F.struct(*_PLACE), (F.ascii("line") > ord(" ")) | F.col("line").rlike(r"\S")
     lines = rows.select(*_DOC, F.posexplode(_lines()).alias("number", "line"))
     identified = lines.select(digest("line").alias("id"), place.alias("place"), F.when(~worded, place).alias("blank"))
     return identified.groupBy("id.high", "id.low", "blank").agg(F.min("place").alias("place")).select("high", "place")
@@ -155,7 +156,7 @@ def _flag_hot(rows: DataFrame, postings_of: Callable[[DataFrame], DataFrame]) ->
 
     Nearly all shingles occur once, so aggregating before the shuffle would cost much and shrink nothing.
     """
-    seen = postings_of(rows.sample(_PROBED_SHARE, seed=0)).groupBy("token").count().where("count > 3")
+    seen = postings_of(rows.sample(_PROBED_SHARE, seed=0)).groupBy("token").count()
     hot = store(seen.orderBy(F.desc("count"), "token").limit(_HOT_TOKENS).selectExpr("token", "true AS hot"))
     postings = postings_of(rows).join(F.broadcast(hot), "token", "left")
     return postings.withColumn("meeting", F.expr("if(hot, xxhash64(*, spark_partition_id()), token)"))
