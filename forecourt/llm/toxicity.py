@@ -72,7 +72,9 @@ class ToxicityModel:
         return pa.array(sigmoid(np.bincount(rows, values * self.weights[columns], len(texts)) + self.bias))
 
 
-def learn_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings = ToxicitySettings()) -> ToxicityModel:
+def learn_toxicity(
+    docs: DataFrame, labels: DataFrame, settings: ToxicitySettings = ToxicitySettings()
+) -> ToxicityModel:
     """Fit a model to the whole ``text`` of the documents that ``labels`` (``doc_id``, ``toxic``) marks 0 or 1.
 
     Labels with a null id or value are ignored, a document with several labels is toxic if one says so, and rows

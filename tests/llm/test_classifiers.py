@@ -33,7 +33,8 @@ def labels_of(spark, rows):
 
 def test_toxicity_of_held_out_and_odd_documents(spark):
     rows, clean = list(labelled_texts(600)), prose(random.Random(2), 150_000)
-    odd = [(-1, None), (-2, ""), (None, "ZORBLAX!"), (-3, clean), (-4, f"{clean} {' '.join(INSULTS * 1000)}"), rows[7][:2]]
+    ends_badly = " ".join([clean, *INSULTS * 1000])
+    odd = [(-1, None), (-2, ""), (None, "ZORBLAX!"), (-3, clean), (-4, ends_badly), rows[7][:2]]
     docs = documents(spark, [row[:2] for row in rows] + odd).withColumn("SCORE", F.lit("stale"))
     labels = labels_of(spark, [(doc_id, toxic) for doc_id, _, toxic in rows[:400]] + [(None, 1), (1, None), (7, 0)])
     model = toxicity.learn_toxicity(docs, labels, toxicity.ToxicitySettings(max_labels=350, rows_per_fit=200))
@@ -72,7 +73,7 @@ def test_languages_of_held_out_and_odd_documents(spark):
     rows = [(doc_id, prose(rng, rng.randint(3, 80), lang), lang) for doc_id, lang in enumerate(langs)]
     ends_otherwise = f"{prose(rng, 2000, 'aa')} {prose(rng, 200_000, 'bb')}"
     unknown_script = "".join(chr(0x4E00 + rng.randrange(3000)) for _ in range(20_000))
-    odd = [(-1, None, "aa"), (-2, "", "dd"), (-3, "12 + 3 ́!", None), (None, "ДАНИ", None), (-4, ends_otherwise, None)]
+    odd = [(-1, None, "aa"), (-2, "", "dd"), (-3, "12 + 3 \u0301!", None), (None, "ДАНИ"), (-4, ends_otherwise)]
     docs = documents(spark, [*rows, *odd, (-5, unknown_script, None)])
     profiles = language.learn_languages(docs.where("doc_id < 200"))
     found = language.identify_languages(docs, profiles).collect()
@@ -88,8 +89,8 @@ def test_languages_of_held_out_and_odd_documents(spark):
 
 def test_without_languages_all_is_undetermined_and_a_tie_goes_to_the_first(spark):
     docs = documents(spark, [(1, "same", "zz"), (2, "same", "yy")])
-    assert values(language.identify_languages(docs, language.learn_languages(docs.limit(0))), "lang_pred") == ["und"] * 2
-    assert values(language.identify_languages(docs, language.learn_languages(docs)), "lang_pred") == ["yy"] * 2
+    for labelled, lang in ((docs.limit(0), "und"), (docs, "yy")):
+        assert values(language.identify_languages(docs, language.learn_languages(labelled)), "lang_pred") == [lang] * 2
 
 
 def test_profiles_keep_the_cosine_between_trigram_counts():

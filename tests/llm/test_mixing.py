@@ -27,14 +27,16 @@ def test_excess_is_reshared_until_no_source_is_above_its_cap(spark, budget):
     rng = random.Random(2)
     sizes = {source: rng.choice([0, 10, 1000, rng.randrange(10**6)]) for source in range(30)}
     weights = {source: rng.randint(0, 9) for source in sizes}
-    sources = literal_table(spark, [(s, sizes[s], weights[s]) for s in sizes], "source int, source_size long, weight int")
+    rows = [(source, sizes[source], weights[source]) for source in sizes]
+    sources = literal_table(spark, rows, "source int, source_size long, weight int")
     found = mixing.fill_to_caps(sources, budget, 2).select("source", "target")
     assert_same_rows(found, exact_targets(sizes, weights, budget, 2).items())
 
 
 def test_a_mix_meets_its_targets_in_any_plan(spark, monkeypatch):
     rng, names = random.Random(3), ["", "B", "a", "hot", "wordless", "é", "😀", None]
-    rows = [(n, "w " * rng.randint(1, 40), None, rng.choice([*names[:4], "hot", "hot", *names[5:]])) for n in range(900)]
+    worded = [*names[:4], "hot", "hot", *names[5:]]
+    rows = [(n, "w " * rng.randint(1, 40), None, rng.choice(worded)) for n in range(900)]
     rows += [(-1, None, None, "wordless"), (-2, " \t\r\n", None, "a"), (None, "no\xa0id here", None, "a"), rows[0]]
     sizes = Counter()
     for _, text, _, source in rows:
@@ -44,7 +46,8 @@ def test_a_mix_meets_its_targets_in_any_plan(spark, monkeypatch):
 
     found = mixing.mix_sources(documents(spark, rows), mix).collect()
     assert len(found) == len(rows) and all(row.taken == row.repeats * row.size <= 2 * row.size for row in found)
-    assert all((row.source_size, row.target) == pytest.approx((sizes[row.source], targets[row.source])) for row in found)
+    assert {row.source: row.source_size for row in found} == dict(sizes)
+    assert all(row.target == pytest.approx(targets[row.source]) for row in found)
     for source, target in targets.items():
         assert sum(row.taken for row in found if row.source == source) == pytest.approx(target, abs=40)
     assert_bystanders_kept(found)

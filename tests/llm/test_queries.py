@@ -22,13 +22,10 @@ QUERIES = [
 ]
 
 
-@pytest.mark.parametrize(
-    ("query", "statement"),
-    [(queries.nearest_vectors, statements.NEAREST_VECTORS), (queries.jaccard_components, statements.JACCARD_COMPONENTS)],
-    ids=["nearest_vectors", "jaccard_components"],
-)
-def test_query_equals_its_statement(spark, medium_data, query, statement):
-    found, expected = query(spark, medium_data), connect(medium_data).sql(statement)
+@pytest.mark.parametrize("name", ["nearest_vectors", "jaccard_components"])
+def test_query_equals_its_statement(spark, medium_data, name):
+    found = getattr(queries, name)(spark, medium_data)
+    expected = connect(medium_data).sql(getattr(statements, name.upper()))
     assert found.columns == expected.columns
     assert_same_rows(found, expected.fetchall())
 
@@ -48,8 +45,8 @@ def test_held_out_accuracy_on_the_sample_corpus(spark, medium_data):
 def test_empty_tables_give_empty_results(spark, small_data, tmp_path):
     for table in ("documents", "labels", "embeddings", "benchmark"):
         pq.write_table(pq.read_schema(f"{small_data}/{table}.parquet").empty_table(), tmp_path / f"{table}.parquet")
-    counts = in_parallel(spark, lambda query: len(query(spark, str(tmp_path)).collect()), [*QUERIES, corpus_pipeline.run])
-    assert counts == [0] * 11
+    results = in_parallel(spark, lambda query: query(spark, str(tmp_path)).collect(), [corpus_pipeline.run, *QUERIES])
+    assert results == [[]] * 11
 
 
 def test_each_stage_of_the_pipeline_takes_effect(spark, small_data):
@@ -57,7 +54,8 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, small_data):
     item = read_table(spark, small_data, "benchmark").first().text
     original = sample.where("n_chars > 3000").orderBy("doc_id").first().text
     # Made-up rows: no text, no letters, a near copy, a leak, and a repeated row full of nulls.
-    planted = [(-1, None), (-2, "12 34"), (9001, f"{original} more"), (9002, f"Was it {item}"), *[(None, "the and of")] * 2]
+    planted = [(-1, None), (-2, "12 34"), (9001, f"{original} more"), (9002, f"Was it {item}")]
+    planted += [(None, "the and of")] * 2
     odd = spark.createDataFrame(planted, "doc_id long, text string")
     docs = sample.unionByName(odd, allowMissingColumns=True).withColumns({"score": F.lit("x"), "size": F.lit("x")})
 

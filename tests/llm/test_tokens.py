@@ -19,7 +19,7 @@ from tests.llm.corpus import assert_bystanders_kept, documents, prose, tokenizer
 
 BYTE_LEVEL, WORD_LEVEL = "byte_bpe_50k.json", "word_bpe_49k.json"
 
-PIECES = [*"'stremvldA1!  \n\t\r\x0b\x1c\x85\xa0　\x00\x01é́Σİ中😀٣", "'re", "'ll", "aaaa", "====", " the"]
+PIECES = [*"'stremvldA1!  \n\t\r\x0b\x1c\x85\xa0\u3000\x00\x01é\u0301Σİ中😀٣", "'re", "'ll", "aaaa", "====", " the"]
 PIECES += ["<|endoftext|>", "<|startoftext|>", "<|endoftext"]
 TRICKY_TEXTS = st.lists(st.lists(st.sampled_from(PIECES)).map("".join) | st.text(), min_size=1, max_size=8)
 
