@@ -165,13 +165,14 @@ def _flag_hot(rows: DataFrame, postings_of: Callable[[DataFrame], DataFrame]) ->
 def _token_sets(rows: DataFrame, places: DataFrame, width: int) -> DataFrame:
     """The ``place`` and ``tokens`` of the lines at these places."""
     wanted = places.groupBy(*_DOC).agg(F.collect_list("number").alias("numbers"))
+    # Lines are picked before they become rows, or each row would carry a copy of its whole document.
+    picked = F.transform("numbers", lambda at: F.struct(at.alias("number"), F.get("lines", at).alias("line")))
     starts = F.sequence(F.lit(0), _shingle_count(width) - 1)
     return (
         rows.join(wanted, _DOC)
         .select(*_DOC, _lines().alias("lines"), "numbers")
-        .select(*_DOC, "lines", F.explode("numbers").alias("number"))
-        .select(F.struct(*_PLACE).alias("place"), F.get("lines", "number").alias("line"))
-        .select("place", _words())
+        .select(*_DOC, F.inline(picked))
+        .select(F.struct(*_PLACE).alias("place"), _words())
         .select("place", F.array_distinct(F.transform(starts, lambda start: _shingle(start, width))).alias("tokens"))
     )
 
