@@ -6,7 +6,9 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import DataFrame
 
-from forecourt.operators import repeats
+from forecourt.operators import profiling, repeats, tallies
+from forecourt.runtime import workload
+from forecourt.sources.namespace import Namespace
 from tests.helpers import assert_same_rows
 
 ROWS = 20_000
@@ -44,3 +46,32 @@ def test_keys_that_share_a_bit_of_the_bitmap_are_still_flagged_exactly(few_repea
     monkeypatch.setattr(repeats, "BITMAP_WORDS", 1)
     expected = [(None if n < 10 else n, n, n < 10, n == 0 or n >= 10) for n in range(ROWS)]
     assert_same_rows(repeats.flag_survivors(few_repeats, ["key"], ["size"]), expected)
+
+
+def test_a_profile_ranks_only_a_shortlist_of_each_block_and_stays_exact(spark, monkeypatch):
+    monkeypatch.setattr(tallies, "BLOCK_BYTES", 1)
+    table = spark.range(2 * ROWS, numPartitions=2).selectExpr(
+        "if(id IN (7, 30000), 'twice', string(id)) AS label",
+        "CAST(99999999999999000 + id * 0.001 AS decimal(20,3)) AS wide",
+        "CASE id WHEN 5 THEN double('NaN') WHEN 6 THEN NULL ELSE double(id - 20) END AS real",
+    )
+    profile = profiling.profile_columns({"table": table}, frequent=2).drop("table_name", "data_type", "missing_pct")
+    assert_same_rows(
+        profile,
+        [
+            ("label", 2 * ROWS, 0, 2 * ROWS - 1, "0", "twice", "twice (2) | 0 (1)"),
+            ("wide", 2 * ROWS, 0, 2 * ROWS, "99999999999999000.000", "99999999999999039.999", None),
+            ("real", 2 * ROWS, 1, 2 * ROWS - 1, "-20.0", "NaN", None),
+        ],
+    )
+    assert max(shuffles(profile)) < ROWS / 100
+
+
+def test_the_number_of_small_partitions_follows_the_size_of_a_published_table(spark, monkeypatch):
+    monkeypatch.setattr(workload, "SOURCE_BYTES_PER_PARTITION", 8 * ROWS // spark.sparkContext.defaultParallelism)
+    namespace, counts = Namespace.in_scratch(spark, "test"), []
+    for size in (ROWS, 4 * ROWS):
+        keys = spark.range(size, numPartitions=1).selectExpr("md5(string(id)) AS key", "id % 2 AS part")
+        stored = namespace.publish("keys", keys, ["part"])
+        counts.append(workload.in_small_partitions(stored, "key").rdd.getNumPartitions())
+    assert counts[1] == pytest.approx(4 * counts[0], rel=0.15)
