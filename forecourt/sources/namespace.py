@@ -125,4 +125,6 @@ class Namespace:
             raise FileExistsError(f"{self.location}/{table} holds files but is not a table of {self.name}; attach it")
         self._create()
         writer = rows.write.format(self.file_format)
+        if self.file_format == "parquet":
+            writer = writer.options(**scratch.PARQUET_OPTIONS)
         return writer.option("path", storage.join(self.location, table)) if self.location else writer

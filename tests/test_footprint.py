@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from forecourt.operators import profiling, repeats, tallies
-from forecourt.runtime import workload
+from forecourt.runtime import storage, workload
 from forecourt.sources.namespace import Namespace
 from tests.helpers import assert_same_rows
 
@@ -75,3 +75,10 @@ def test_the_number_of_small_partitions_follows_the_size_of_a_published_table(sp
         stored = namespace.publish("keys", keys, ["part"])
         counts.append(workload.in_small_partitions(stored, "key").rdd.getNumPartitions())
     assert counts[1] == pytest.approx(4 * counts[0], rel=0.15)
+
+
+def test_a_published_row_key_takes_little_more_than_its_32_bytes(spark):
+    keys = spark.range(ROWS, numPartitions=1).selectExpr("sha2(string(id), 256) AS row_key")
+    (stored,) = Namespace.in_scratch(spark, "test").publish("keys", keys).inputFiles()
+    with storage.open_file(stored) as file:
+        assert file.size() < 40 * ROWS
