@@ -6,6 +6,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import DataFrame
 
+from forecourt.model import prices
 from forecourt.operators import profiling, repeats, tallies
 from forecourt.runtime import storage, workload
 from forecourt.sources.namespace import Namespace
@@ -82,3 +83,11 @@ def test_a_published_row_key_takes_little_more_than_its_32_bytes(spark):
     (stored,) = Namespace.in_scratch(spark, "test").publish("keys", keys).inputFiles()
     with storage.open_file(stored) as file:
         assert file.size() < 40 * ROWS
+
+
+def test_weekly_prices_shuffle_each_observation_once(spark):
+    eligible = spark.range(ROWS, numPartitions=4).selectExpr(
+        "string(id % 50) AS code", "'SP' || id % 2 AS state", "string(id % 3) AS product", "string(id) AS tax_id",
+        "date_add(DATE '2023-01-01', int(id % 31)) AS obs_date", "CAST(id AS decimal(20,3)) AS price",
+    )
+    assert shuffles(prices.weekly(eligible)) == [ROWS]
