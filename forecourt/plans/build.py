@@ -31,10 +31,10 @@ FACT_VIEWS = {
 }
 
 # The large facts with their date. They are stored in one partition per year and sorted by it, so a filter on
-# ``PARTITION_YEAR`` prunes folders, and one on the date skips files and row groups by their statistics.
+# ``PARTITION_YEAR`` prunes folders, and one on the date skips files and row groups by their statistics. Conformed
+# prices have the same partitions but keep the order of their deliveries, since sorting them would spill them whole.
 PARTITION_YEAR = "partition_year"
 FACT_DATES = {
-    "conform_prices": "obs_date",
     "price_outliers": "obs_date",
     "weekly_prices": "week_start",
     "conform_seller_volumes": "month_start",
@@ -62,7 +62,11 @@ def publish_model(raw: RawBatch, namespace: Namespace, settings: ModelSettings =
     def publish(table: str) -> None:
         for source in TABLE_INPUTS[table]:
             written[source].result()
-        stored = _store(namespace, table, getattr(model, table).withColumn(BATCH_ID, F.lit(raw.batch_id)))
+        rows = getattr(model, table).withColumn(BATCH_ID, F.lit(raw.batch_id))
+        if table == "conform_prices":
+            stored = _store_year_by_year(namespace, table, rows, settings)
+        else:
+            stored = _store(namespace, table, rows)
         model.use_stored(table, stored.drop(BATCH_ID, PARTITION_YEAR))
 
     # Independent tables are written side by side; each waits only for its own inputs.
@@ -137,6 +141,16 @@ def _store(namespace: Namespace, table: str, rows: DataFrame) -> DataFrame:
     return namespace.publish(table, dated.sortWithinPartitions(PARTITION_YEAR, FACT_DATES[table]), [PARTITION_YEAR])
 
 
+def _store_year_by_year(namespace: Namespace, table: str, rows: DataFrame, settings: ModelSettings) -> DataFrame:
+    dated = rows.withColumn(PARTITION_YEAR, F.year("obs_date"))
+    namespace.publish(table, dated.limit(0), [PARTITION_YEAR])
+    for year in range(settings.first_year, settings.last_year + 1):
+        # Unlike a filter on the year, a range of days reaches the scan and skips row groups.
+        in_year = F.expr(f"obs_date BETWEEN make_date({year}, 1, 1) AND make_date({year}, 12, 31)")
+        namespace.append_partition(table, dated.where(in_year), PARTITION_YEAR, year)
+    return namespace.measured(table)
+
+
 def _check_batch(raw: RawBatch) -> DataFrame:
     """Fail before any write unless the batch is committed, has rows and has the required columns."""
     if raw.batch_id is None:

@@ -73,6 +73,20 @@ class Namespace:
             )
         self._writer(table, rows).mode("append").partitionBy(*partition_by).saveAsTable(self.identifier(table))
 
+    def append_partition(self, table: str, rows: DataFrame, column: str, value: str | int) -> None:
+        """``append`` rows that all have ``value`` in the table's partition ``column``.
+
+        Unless it is told the partition, Spark sorts each task's rows by that column, and spills them if they are many.
+        """
+        self.append(table, rows.limit(0), [column])
+        # An empty partition would leave a folder from which ``attach`` can read no schema.
+        if rows.isEmpty():
+            return
+        stored = self.read(table).drop(column).columns
+        aligned = rows.selectExpr(*(f"`{name}`" if name in rows.columns else f"NULL AS `{name}`" for name in stored))
+        target = f"{self.identifier(table)} PARTITION (`{column}` = :value)"
+        self.spark.sql(f"INSERT INTO {target} SELECT * FROM {{rows}}", {"value": value}, rows=aligned)
+
     def expose(self, view: str, table: str) -> None:
         """Offer a table under a second name, without copying it."""
         self.spark.sql(

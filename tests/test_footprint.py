@@ -10,7 +10,7 @@ from forecourt.model import prices
 from forecourt.operators import profiling, repeats, tallies
 from forecourt.runtime import storage, workload
 from forecourt.sources.namespace import Namespace
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_same_rows, values
 
 ROWS = 20_000
 
@@ -91,3 +91,19 @@ def test_weekly_prices_shuffle_each_observation_once(spark):
         "date_add(DATE '2023-01-01', int(id % 31)) AS obs_date", "CAST(id AS decimal(20,3)) AS price",
     )
     assert shuffles(prices.weekly(eligible)) == [ROWS]
+
+
+def last_write(spark, table: str) -> str:
+    """The plan of the latest write to the table."""
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    runs = spark._jsparkSession.sharedState().statusStore().executionsList()
+    plans = (runs.apply(index).physicalPlanDescription() for index in reversed(range(runs.size())))
+    return next(plan for plan in plans if re.search(rf"Arguments: \S+/{table},", plan))
+
+
+def test_a_named_partition_is_appended_by_column_name_without_a_sort(spark):
+    namespace = Namespace.in_scratch(spark, "test")
+    namespace.append_partition("parts", spark.range(2).selectExpr("id AS a", "'x' AS part"), "part", "x")
+    namespace.append_partition("parts", spark.range(1).selectExpr("id AS b", "\"it's\" AS part"), "part", "it's")
+    assert "Sort" not in last_write(spark, "parts")
+    assert values(namespace.read("parts"), "part", "a", "b") == [("it's", None, 0), ("x", 0, None), ("x", 1, None)]
