@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.dates import parse_day
-from forecourt.functions.identifiers import clean_tax_id, is_state, is_tax_id, row_key
+from forecourt.functions.identifiers import clean_tax_id, is_state, is_tax_id, key_text, row_key
 from forecourt.functions.ratios import percent
 from forecourt.functions.text import fold, smallest_filled
 from forecourt.model import labels
@@ -38,7 +38,8 @@ def typed(outlet_registry: DataFrame) -> DataFrame:
 
 def conform(snapshot: DataFrame) -> DataFrame:
     """One typed snapshot, keyed by tax id, state and brand, with repeated keys flagged."""
-    return flag_repeats(snapshot.withColumn("row_key", row_key("tax_id", "state", "brand")), ["row_key"])
+    keyed = snapshot.withColumn("row_key", key_text("tax_id", "state", "brand"))
+    return flag_repeats(keyed, ["row_key"]).withColumn("row_key", row_key("row_key"))
 
 
 def outlets(entries: DataFrame, within: Sequence[str] = ()) -> DataFrame:

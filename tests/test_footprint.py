@@ -107,3 +107,9 @@ def test_a_named_partition_is_appended_by_column_name_without_a_sort(spark):
     namespace.append_partition("parts", spark.range(1).selectExpr("id AS b", "\"it's\" AS part"), "part", "it's")
     assert "Sort" not in last_write(spark, "parts")
     assert values(namespace.read("parts"), "part", "a", "b") == [("it's", None, 0), ("x", 0, None), ("x", 1, None)]
+
+
+def test_only_keys_that_may_repeat_are_counted_in_full(few_repeats):
+    flagged = repeats.flag_repeats(few_repeats, ["key"])
+    assert sum(shuffles(flagged)) < ROWS / 100
+    assert values(flagged.where("repeated"), "size") == list(range(10))
