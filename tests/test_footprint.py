@@ -6,7 +6,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import DataFrame
 
-from forecourt.model import prices
+from forecourt.model import market, prices
 from forecourt.operators import profiling, repeats, tallies
 from forecourt.runtime import storage, workload
 from forecourt.sources.namespace import Namespace
@@ -113,3 +113,15 @@ def test_only_keys_that_may_repeat_are_counted_in_full(few_repeats):
     flagged = repeats.flag_repeats(few_repeats, ["key"])
     assert sum(shuffles(flagged)) < ROWS / 100
     assert values(flagged.where("repeated"), "size") == list(range(10))
+
+
+def test_seller_balances_shuffle_each_total_once(spark):
+    totals = spark.range(ROWS, numPartitions=4).selectExpr(
+        "add_months(DATE '2023-01-01', int(id % 12)) AS month_start", "string(id % 5) AS state",
+        "string(id % 3) AS product", "string(id % 7) AS source_product", "string(id) AS seller_key",
+        "1L AS rows", "1L AS eligible_rows", "CAST(id AS decimal(30,3)) AS net_litres", "0L AS negative_rows",
+    )
+    sellers = spark.range(1).selectExpr(
+        "string(id) AS seller_key", "'A' AS company", "'B' AS seller_group", "TRUE AS is_mapped"
+    )
+    assert shuffles(market.seller_net_volume(totals, sellers)) == [ROWS]
