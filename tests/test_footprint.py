@@ -125,3 +125,11 @@ def test_seller_balances_shuffle_each_total_once(spark):
         "string(id) AS seller_key", "'A' AS company", "'B' AS seller_group", "TRUE AS is_mapped"
     )
     assert shuffles(market.seller_net_volume(totals, sellers)) == [ROWS]
+
+
+def test_digests_are_shuffled_as_bytes_and_come_back_as_written(spark):
+    texts = spark.range(ROWS, numPartitions=1).selectExpr("sha2(string(id), 256) AS text")
+    texts = texts.union(spark.range(1).selectExpr("upper(sha2(string(id), 256))"))
+    counts = profiling._NumberedColumns({"table": texts}).value_counts()
+    assert sum(shuffles(counts, "shuffleBytesWritten")) < 56 * ROWS
+    assert_same_rows(counts, texts.selectExpr("0", "text", "1"))
