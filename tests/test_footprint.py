@@ -6,11 +6,12 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import DataFrame
 
-from forecourt.model import market, prices
+from forecourt.model import market, observations, prices
+from forecourt.model.settings import DEFAULT_SETTINGS
 from forecourt.operators import profiling, repeats, tallies
 from forecourt.runtime import storage, workload
 from forecourt.sources.namespace import Namespace
-from tests.helpers import assert_same_rows, values
+from tests.helpers import assert_same_rows, executed_plan, values
 
 ROWS = 20_000
 
@@ -133,3 +134,11 @@ def test_digests_are_shuffled_as_bytes_and_come_back_as_written(spark):
     counts = profiling._NumberedColumns({"table": texts}).value_counts()
     assert sum(shuffles(counts, "shuffleBytesWritten")) < 56 * ROWS
     assert_same_rows(counts, texts.selectExpr("0", "text", "1"))
+
+
+def test_survivors_are_not_found_by_sorting_a_whole_input_split(spark):
+    names = (*observations.CONTEST_KEY, *observations.SURVIVOR_ORDER)
+    resolved = spark.range(100, numPartitions=2).selectExpr(*(f"id % 10 AS {name}" for name in names))
+    survivors = observations.survivors(resolved, DEFAULT_SETTINGS)
+    assert len(survivors.collect()) == 10
+    assert "Sort" not in executed_plan(survivors).rpartition("Exchange")[2]
