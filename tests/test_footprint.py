@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from forecourt.model import market, observations, prices
 from forecourt.model.settings import DEFAULT_SETTINGS
-from forecourt.operators import profiling, repeats, tallies
+from forecourt.operators import distribution, groups, profiling, repeats, tallies
 from forecourt.runtime import storage, workload
 from forecourt.sources.namespace import Namespace
 from tests.helpers import assert_same_rows, executed_plan, values
@@ -142,3 +142,30 @@ def test_survivors_are_not_found_by_sorting_a_whole_input_split(spark):
     survivors = observations.survivors(resolved, DEFAULT_SETTINGS)
     assert len(survivors.collect()) == 10
     assert "Sort" not in executed_plan(survivors).rpartition("Exchange")[2]
+
+
+@pytest.fixture
+def eligible(spark):
+    """Observations of two years, of which half are from one municipality."""
+    return spark.range(ROWS, numPartitions=4).selectExpr(
+        "string(if(id % 2 = 0, 0, id % 10)) AS code", "'S' || id % 3 AS state", "'P' || id % 7 DIV 6 AS product",
+        "'G' || id % 7 AS source_product", "string(id % 997) AS tax_id",
+        "date_add(DATE '2022-12-20', int(id % 31)) AS obs_date",
+        "CAST(if(id % 101 = 0, id * 9, id % 3001) AS decimal(20,3)) AS price",
+    )
+
+
+def test_outliers_shuffle_each_observation_once(eligible):
+    *others, largest = sorted(shuffles(prices.outliers(eligible)))
+    assert largest == ROWS and sum(others) < ROWS / 100
+
+
+def test_crowded_groups_are_not_gathered_and_get_the_same_fences(eligible, monkeypatch):
+    monkeypatch.setattr(groups, "CROWDED_ROWS", ROWS // 4)
+    rows = eligible.selectExpr("nullif(code, '0') AS code", "nullif(product, 'P1') AS kind", "price")
+    keys = ["code", "kind"]
+    parts = groups.gather(rows, keys)
+    assert set(values(parts.crowded, *keys)) == {(None, "P0")}
+    quartiles = distribution.describe(rows, keys, "price", distribution.QUARTILES)
+    expected = distribution.flag_outliers(rows, quartiles, keys, "price")
+    assert_same_rows(distribution.flag_exact_outliers(parts, keys, "price"), expected)
