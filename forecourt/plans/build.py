@@ -12,10 +12,13 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.model import observations, prices
 from forecourt.model.settings import DEFAULT_SETTINGS, ModelSettings
 from forecourt.model.tables import MODEL_TABLES, TABLE_INPUTS, MarketModel
+from forecourt.operators.groups import Groups, crowded_keys, gather
 from forecourt.operators.joins import union_all
 from forecourt.plans.ingest import open_batch
+from forecourt.runtime import scratch
 from forecourt.runtime.parallel import in_parallel
 from forecourt.sources import feeds
 from forecourt.sources.batches import BatchError, RawBatch, utc_now, wall_time
@@ -68,6 +71,8 @@ def publish_model(raw: RawBatch, namespace: Namespace, settings: ModelSettings =
         else:
             stored = _store(namespace, table, rows)
         model.use_stored(table, stored.drop(BATCH_ID, PARTITION_YEAR))
+        if table == "conform_prices" and namespace.file_format == "parquet":
+            model.municipal_prices = _by_municipal_year(namespace, model.eligible_prices)
 
     # Independent tables are written side by side; each waits only for its own inputs.
     with ThreadPoolExecutor(len(TABLE_INPUTS)) as pool:
@@ -151,6 +156,13 @@ def _store_year_by_year(namespace: Namespace, table: str, rows: DataFrame, setti
     return namespace.measured(table)
 
 
+def _by_municipal_year(namespace: Namespace, eligible: DataFrame) -> Groups:
+    """The eligible prices, shuffled once for all municipal facts."""
+    rows, keys = prices.municipal_rows(eligible), prices.MUNICIPAL_YEAR
+    gathered, crowded = gather(rows, keys, scratch.materialize(crowded_keys(rows, keys)))
+    return Groups(namespace.bucketed(gathered, keys, observations.NATURAL_KEY), crowded)
+
+
 def _check_batch(raw: RawBatch) -> DataFrame:
     """Fail before any write unless the batch is committed, has rows and has the required columns."""
     if raw.batch_id is None:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from forecourt.runtime import scratch, storage
 from forecourt.runtime.literals import literal_table
+from forecourt.runtime.workload import small_partition_count
 
 _WORD = re.compile(r"\w+", re.ASCII)
 _NAME = re.compile(r"\w+(\.\w+)?", re.ASCII)
@@ -87,6 +88,22 @@ class Namespace:
         target = f"{self.identifier(table)} PARTITION (`{column}` = :value)"
         self.spark.sql(f"INSERT INTO {target} SELECT * FROM {{rows}}", {"value": value}, rows=aligned)
 
+    def bucketed(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
+        """``rows`` in working storage, in small buckets, so that later jobs group them by ``keys`` without a shuffle.
+
+        Spark knows buckets only of a table. Its name is given up at once, and the result goes on reading the files.
+        """
+        folder = scratch.new_folder(self.spark, "buckets")
+        name = self.identifier(posixpath.basename(folder))
+        buckets = small_partition_count(rows) or self.spark.sparkContext.defaultParallelism
+        writer = rows.repartition(buckets, *keys).write.bucketBy(buckets, *keys).sortBy(*keys, *order)
+        self._create()
+        try:
+            writer.saveAsTable(name, "parquet", path=folder, **scratch.PARQUET_OPTIONS)
+            return self.spark.table(name)
+        finally:
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+
     def expose(self, view: str, table: str) -> None:
         """Offer a table under a second name, without copying it."""
         self.spark.sql(

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from forecourt.model import market, observations, prices
 from forecourt.model.settings import DEFAULT_SETTINGS
 from forecourt.operators import distribution, groups, profiling, repeats, tallies
+from forecourt.plans import build
 from forecourt.runtime import storage, workload
 from forecourt.sources.namespace import Namespace
 from tests.helpers import assert_same_rows, executed_plan, values
@@ -169,3 +170,22 @@ def test_crowded_groups_are_not_gathered_and_get_the_same_fences(eligible, monke
     quartiles = distribution.describe(rows, keys, "price", distribution.QUARTILES)
     expected = distribution.flag_outliers(rows, quartiles, keys, "price")
     assert_same_rows(distribution.flag_exact_outliers(parts, keys, "price"), expected)
+
+
+def test_the_municipal_facts_of_a_build_share_one_shuffle_and_leave_no_table(spark, eligible):
+    namespace = Namespace.in_scratch(spark, "test")
+    stored = build._by_municipal_year(namespace, eligible)
+    weekly = prices.weekly(stored)
+    for fact in (weekly, prices.annual(weekly, stored, DEFAULT_SETTINGS), prices.outliers(stored)):
+        assert sum(shuffles(fact)) < ROWS / 20
+    assert namespace.tables() == {}
+
+
+def test_municipal_facts_from_buckets_include_the_crowded_groups(spark, eligible, monkeypatch):
+    outliers = prices.outliers(eligible)
+    monkeypatch.setattr(groups, "CROWDED_ROWS", ROWS // 10)
+    stored = build._by_municipal_year(Namespace.in_scratch(spark, "test"), eligible)
+    assert 0 < stored.crowded.count() < ROWS
+    assert_same_rows(prices.weekly(stored), prices.weekly(eligible))
+    assert_same_rows(*(prices.annual(prices.weekly(rows), rows, DEFAULT_SETTINGS) for rows in (stored, eligible)))
+    assert_same_rows(prices.outliers(stored), outliers)
