@@ -189,3 +189,10 @@ def test_municipal_facts_from_buckets_include_the_crowded_groups(spark, eligible
     assert_same_rows(prices.weekly(stored), prices.weekly(eligible))
     assert_same_rows(*(prices.annual(prices.weekly(rows), rows, DEFAULT_SETTINGS) for rows in (stored, eligible)))
     assert_same_rows(prices.outliers(stored), outliers)
+
+
+def test_a_published_amount_with_few_values_takes_about_one_byte(spark):
+    amounts = spark.range(ROWS, numPartitions=1).selectExpr("CAST(pmod(hash(id), 250) / 37 AS decimal(20,3)) AS price")
+    (stored,) = Namespace.in_scratch(spark, "test").publish("amounts", amounts).inputFiles()
+    with storage.open_file(stored) as file:
+        assert file.size() < 1.3 * ROWS
