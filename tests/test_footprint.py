@@ -10,7 +10,7 @@ from forecourt.model import market, observations, prices
 from forecourt.model.settings import DEFAULT_SETTINGS
 from forecourt.operators import distribution, groups, profiling, repeats, tallies
 from forecourt.plans import build
-from forecourt.runtime import storage, workload
+from forecourt.runtime import scratch, storage, workload
 from forecourt.sources.namespace import Namespace
 from tests.helpers import assert_same_rows, executed_plan, values
 
@@ -204,3 +204,13 @@ def test_declarations_are_published_by_year_without_a_sort_and_with_the_undated_
     stored = build._store_year_by_year(Namespace.in_scratch(spark, "test"), table, rows, DEFAULT_SETTINGS)
     assert "Sort" not in last_write(spark, table)
     assert values(stored, "id", build.PARTITION_YEAR) == [(0, None), (1, 2022), (2, 2023), (3, 2024)]
+
+
+def test_the_partitions_in_which_survivors_are_decided_do_not_grow_with_the_input(spark, monkeypatch):
+    monkeypatch.setattr(workload, "SOURCE_BYTES_PER_PARTITION", 8 * ROWS // spark.sparkContext.defaultParallelism)
+    others, largest = (*observations.CONTEST_KEY[1:], *observations.SURVIVOR_ORDER), []
+    for size in (ROWS, 4 * ROWS):
+        rows = spark.range(size, numPartitions=1).selectExpr("md5(string(id)) AS tax_id", *(f"0 {n}" for n in others))
+        survivors = observations.survivors(scratch.materialize(rows), DEFAULT_SETTINGS)
+        largest.append(survivors.selectExpr("spark_partition_id()").toPandas().value_counts().max())
+    assert largest[1] < 1.3 * largest[0]
