@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame
 
 from forecourt.model import market, observations, prices
 from forecourt.model.settings import DEFAULT_SETTINGS
-from forecourt.operators import distribution, groups, profiling, repeats, tallies
+from forecourt.operators import distribution, groups, joins, profiling, repeats, tallies
 from forecourt.plans import build
 from forecourt.runtime import scratch, storage, workload
 from forecourt.sources.namespace import Namespace
-from tests.helpers import assert_same_rows, executed_plan, values
+from tests.helpers import assert_same_rows, executed_plan, settings_changed, values
 
 ROWS = 20_000
 
@@ -214,3 +214,12 @@ def test_the_partitions_in_which_survivors_are_decided_do_not_grow_with_the_inpu
         survivors = observations.survivors(scratch.materialize(rows), DEFAULT_SETTINGS)
         largest.append(survivors.selectExpr("spark_partition_id()").toPandas().value_counts().max())
     assert largest[1] < 1.3 * largest[0]
+
+
+def test_a_large_dimension_of_which_little_is_used_is_attached_without_a_shuffle(spark):
+    dimension = spark.range(ROWS).selectExpr("nullif(id, 0) AS key", "md5(string(id)) AS code")
+    rows = spark.range(ROWS, numPartitions=4).selectExpr("nullif(id % 20 - 1, 0) AS key")
+    with settings_changed(spark, {"spark.sql.autoBroadcastJoinThreshold": "32k"}):
+        found = joins.dimension_lookup(rows, dimension, ["key"])
+        assert shuffles(found) == []
+    assert_same_rows(found, joins.lookup(rows, dimension, ["key"]))
