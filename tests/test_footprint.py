@@ -223,3 +223,9 @@ def test_a_large_dimension_of_which_little_is_used_is_attached_without_a_shuffle
         found = joins.dimension_lookup(rows, dimension, ["key"])
         assert shuffles(found) == []
     assert_same_rows(found, joins.lookup(rows, dimension, ["key"]))
+
+
+def test_few_unique_keys_become_suspects_when_the_bitmap_fills(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "BITMAP_WORDS", 25)
+    rows = spark.range(ROWS, numPartitions=4).selectExpr("if(id < 200, id DIV 2, id) AS key", "id AS size")
+    assert max(shuffles(repeats.flag_survivors(rows, ["key"], ["size"]))) < 200 + ROWS / 100
