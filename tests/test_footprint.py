@@ -229,3 +229,11 @@ def test_few_unique_keys_become_suspects_when_the_bitmap_fills(spark, monkeypatc
     monkeypatch.setattr(repeats, "BITMAP_WORDS", 25)
     rows = spark.range(ROWS, numPartitions=4).selectExpr("if(id < 200, id DIV 2, id) AS key", "id AS size")
     assert max(shuffles(repeats.flag_survivors(rows, ["key"], ["size"]))) < 200 + ROWS / 100
+
+
+def test_counting_the_values_of_a_flagged_table_does_not_shuffle_its_unique_rows(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "BITMAP_WORDS", 25)
+    rows = spark.range(ROWS, numPartitions=4).selectExpr("if(id < 200, id DIV 2, id) AS key", "id AS size")
+    tables = {"table": repeats.flag_survivors(rows, ["key"], ["size"]).select("repeated")}
+    assert max(shuffles(profiling._NumberedColumns(tables).value_counts())) < 200 + ROWS / 100
+    assert values(profiling.frequent_values(tables), "top_values") == [f"false ({ROWS - 200}) | true (200)"]
