@@ -237,3 +237,15 @@ def test_counting_the_values_of_a_flagged_table_does_not_shuffle_its_unique_rows
     tables = {"table": repeats.flag_survivors(rows, ["key"], ["size"]).select("repeated")}
     assert max(shuffles(profiling._NumberedColumns(tables).value_counts())) < 200 + ROWS / 100
     assert values(profiling.frequent_values(tables), "top_values") == [f"false ({ROWS - 200}) | true (200)"]
+
+
+@pytest.fixture
+def resolved(eligible):
+    """The same observations, before their repeats are resolved."""
+    return eligible.selectExpr("*", "TRUE AS is_main", "'a.csv' AS source_file", "'A' AS brand")
+
+
+def test_the_outlets_of_a_municipal_year_are_counted_where_the_survivors_lie(resolved):
+    survivors = observations.survivors(resolved, DEFAULT_SETTINGS)
+    annual = prices.annual(prices.weekly(survivors), survivors, DEFAULT_SETTINGS)
+    assert sum(shuffles(annual)) < 3.1 * ROWS
