@@ -249,3 +249,12 @@ def test_the_outlets_of_a_municipal_year_are_counted_where_the_survivors_lie(res
     survivors = observations.survivors(resolved, DEFAULT_SETTINGS)
     annual = prices.annual(prices.weekly(survivors), survivors, DEFAULT_SETTINGS)
     assert sum(shuffles(annual)) < 3.1 * ROWS
+
+
+def test_locating_prices_without_a_broadcast_does_not_multiply_the_municipalities(spark):
+    places = spark.range(ROWS).selectExpr("'SP' AS state", "string(id) AS folded_name", "string(id) AS code")
+    rows = spark.range(ROWS, numPartitions=4).selectExpr("'SP' AS state", "string(id) AS municipality")
+    with settings_changed(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        located = observations.locate(rows, places)
+        assert sum(shuffles(located)) < 2.1 * ROWS
+    assert_same_rows(located.select("municipality", "code"), places.select("folded_name", "code"))
