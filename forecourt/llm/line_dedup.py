@@ -40,7 +40,7 @@ def remove_repeated_lines(docs: DataFrame, similarity: Similarity = Similarity()
     """
     doc_order = F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1))
     rows = wrap(docs, doc_order=doc_order, doc_hash=F.xxhash64("text"))
-    firsts = _first_occurrences(rows).join(store(_suspects(rows, similarity)), "high", "left")
+    firsts = _first_occurrences(rows).join(store(_suspects(rows, similarity)), "tag", "left")
     firsts = store(firsts.select("place.*", "suspect"))
     sets = _token_sets(rows, firsts.where("suspect"), similarity.width)
     staying = firsts.join(later_matches(sets, similarity.fraction).select("place.*"), _PLACE, "left_anti")
@@ -66,7 +66,7 @@ def later_matches(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """
     sets = store(sets.withColumns({"line": F.monotonically_increasing_id(), "size": F.size("tokens")}))
     entry = F.struct("place", "line", "size", "rest").alias("entry")
-    prefixes = store(_rare_prefixes(sets, threshold).join(sets.select("line", "place"), "line").select("token", entry))
+    prefixes = store(_rare_prefixes(sets, threshold).select("token", entry))
     plainest = F.min(F.struct(F.expr("entry.size - entry.rest"), "entry"))["entry"]
     listed = attach_group_stats(prefixes, ["token"], leaders=F.array(F.min("entry"), plainest), length=F.count("*"))
     listed = store(listed.where("length > 1"))
@@ -88,13 +88,21 @@ def _rare_prefixes(sets: DataFrame, threshold: Fraction) -> DataFrame:
 
     Tokens of a single set come first in that order, but can match nothing and are left out.
     """
-    postings = _flag_hot(sets, lambda rows: rows.select("line", "size", F.explode("tokens").alias("token")))
+    postings = _flag_hot(sets, lambda rows: rows.select("line", F.explode("tokens").alias("token")))
     hot_counts = postings.groupBy(F.when(F.col("hot"), F.col("token")).alias("token")).count()
     frequency = F.coalesce("count", F.count("*").over(Window.partitionBy("meeting")))
     counted = postings.join(F.broadcast(hot_counts), "token", "left").withColumn("frequency", frequency)
-    commonest_first = Window.partitionBy("line").orderBy(F.desc("frequency"), F.desc("token"))
-    ordered = counted.where("frequency > 1").withColumn("rest", F.row_number().over(commonest_first))
-    return ordered.where(F.col("rest") >= _at_least(threshold, F.col("size")))
+    # A set's tokens lie all over the partitions, so collecting them before the shuffle would shrink nothing.
+    by_line = counted.where("frequency > 1").repartition("line").groupBy("line")
+    shared = by_line.agg(F.collect_list(F.struct("frequency", "token")).alias("shared"))
+    length = (F.size("shared") - _at_least(threshold, F.col("size")) + 1).cast("int")
+    prefix = F.posexplode(F.slice(F.sort_array("shared")["token"], 1, length)).alias("rarer", "token")
+    return (
+        shared.join(sets, "line")
+        .where(length > 0)
+        .select("place", "line", "size", F.size("shared").alias("rest"), prefix)
+        .withColumn("rest", F.col("rest") - F.col("rarer"))
+    )
 
 
 def _verified(meetings: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
@@ -119,16 +127,19 @@ def _first_occurrences(rows: DataFrame) -> DataFrame:
     place, worded = F.struct(*_PLACE), (F.ascii("line") > ord(" ")) | F.col("line").rlike(r"\S")
     lines = rows.select(*_DOC, F.posexplode(_lines()).alias("number", "line"))
     identified = lines.select(digest("line").alias("id"), place.alias("place"), F.when(~worded, place).alias("blank"))
-    return identified.groupBy("id.high", "id.low", "blank").agg(F.min("place").alias("place")).select("high", "place")
+    firsts = identified.groupBy("id.high", "id.low", "blank").agg(F.min("place").alias("place"))
+    return firsts.select(_tag(F.col("high")), "place")
 
 
 def _suspects(rows: DataFrame, similarity: Similarity) -> DataFrame:
-    """The hash, ``high``, of each line that may match a different one. The join need not order the others' tokens."""
+    """The ``tag`` of each line that may match a different one. The join need not order the others' tokens."""
     postings = _flag_hot(rows, partial(_screening_prefixes, similarity=similarity))
+    # These are by far the most rows to be shuffled and sorted, so the two small values ride in the tag's free byte.
+    packed = postings.selectExpr("meeting", "tag | must_share * 2 | if(hot, 1, 0) AS mark")
     meeting = Window.partitionBy("meeting")
-    shared = F.col("hot") | (F.min("high").over(meeting) != F.max("high").over(meeting))
-    counts = postings.withColumn("shared", shared).where("shared").groupBy("high", "must_share").count()
-    return counts.where("count >= must_share").selectExpr("high", "true AS suspect").distinct()
+    shared = F.expr("mark & 1 = 1") | (F.min("mark").over(meeting) != F.max("mark").over(meeting))
+    counts = packed.withColumn("shared", shared).where("shared").groupBy(F.expr("mark & ~1 AS mark")).count()
+    return counts.where("count * 2 >= mark & 255").select(_tag(F.col("mark")), F.lit(True).alias("suspect")).distinct()
 
 
 def _screening_prefixes(rows: DataFrame, similarity: Similarity) -> DataFrame:
@@ -140,14 +151,19 @@ def _screening_prefixes(rows: DataFrame, similarity: Similarity) -> DataFrame:
     count, threshold = _shingle_count(similarity.width), similarity.fraction
     prefix_words = (count - _at_least(threshold, count) + 1 + _EXTRA_TOKENS).cast("int")
     must_share = F.least(_at_least(threshold, F.size("starts")), F.lit(1 + _EXTRA_TOKENS)).alias("must_share")
+    # Long words seldom repeat, so the head of the order nearly always holds enough distinct ones.
+    head = F.array_distinct(F.slice("ordered", 1, prefix_words + F.shiftright(prefix_words, 1)))
+    starts = F.when(F.size("head") > prefix_words, F.col("head")).otherwise(F.array_distinct("ordered"))
     return (
         rows.select(F.explode(_lines()).alias("line"))
-        .select(digest("line")["high"].alias("high"), _words())
-        .withColumn("starts", F.array_distinct(F.sort_array(F.slice("words", 1, count))))
-        .select("high", "words", must_share, F.get("starts", prefix_words).alias("beyond"))
+        .select(_tag(digest("line")["high"]), _words(_long_words_first))
+        .withColumn("ordered", F.sort_array(F.slice("words", 1, count)))
+        .withColumn("head", head)
+        .withColumn("starts", starts)
+        .select("tag", "words", must_share, F.get("starts", prefix_words).alias("beyond"))
         .select("*", F.posexplode(F.slice("words", 1, count)).alias("start", "word"))
         .where("(word >= beyond) IS NOT TRUE")
-        .select("high", "must_share", _shingle(F.col("start"), similarity.width).alias("token"))
+        .select("tag", "must_share", _shingle(F.col("start"), similarity.width).alias("token"))
     )
 
 
@@ -172,29 +188,36 @@ def _token_sets(rows: DataFrame, places: DataFrame, width: int) -> DataFrame:
         rows.join(wanted, _DOC)
         .select(*_DOC, _lines().alias("lines"), "numbers")
         .select(*_DOC, F.inline(picked))
-        .select(F.struct(*_PLACE).alias("place"), _words())
+        .select(F.struct(*_PLACE).alias("place"), _words(lambda word: F.xxhash64(word)))
         .select("place", F.array_distinct(F.transform(starts, lambda start: _shingle(start, width))).alias("tokens"))
     )
 
 
-def _lines() -> Column:
-    return F.split("row.text", "\n")
+def _tag(line_hash: Column) -> Column:
+    """What names a line during screening: its hash, with the lowest byte left free."""
+    return line_hash.bitwiseAND(~255).alias("tag")
 
 
-def _words() -> Column:
-    """The words of ``line`` as hashes that sort long words, which tend to be rare, first."""
+def _lines() -> Column:
+    return F.split("row.text", "\n")
 
-    def hashed(word: Column) -> Column:
-        return F.shiftleft(F.bitwise_not(F.octet_length(word)).cast("long"), 58).bitwiseOR(
-            F.shiftrightunsigned(F.xxhash64(word), 6)
-        )
 
+def _words(hashed: Callable[[Column], Column]) -> Column:
+    """The hashes of the words of ``line``."""
     # Splitting at a plain space needs no pattern matching.
     other_spaces = F.greatest(*(F.col("line").contains(space) for space in "\t\v\f\r"))
     pieces = F.when(other_spaces, F.split(F.lower("line"), r"\s")).otherwise(F.split(F.lower("line"), " "))
     return F.array_remove(F.transform(pieces, hashed), hashed(F.lit(""))).alias("words")
 
 
+def _long_words_first(word: Column) -> Column:
+    """A hash that is mostly smaller for long words, which tend to be rare. Words that collide only add suspects.
+
+    Spark interprets a function inside ``transform`` operator by operator for every word, so it has as few as possible.
+    """
+    return F.call_function("shiftrightunsigned", F.xxhash64(word), F.octet_length(word))
+
+
 def _shingle_count(width: int) -> Column:
     return F.greatest(F.size("words") - (width - 1), F.lit(1))
 

@@ -5,11 +5,13 @@ import random
 import pytest
 
 from forecourt.llm import line_dedup
+from forecourt.llm.frames import wrap
 from forecourt.llm.line_dedup import remove_repeated_lines
 from forecourt.llm.similarity import Similarity
 from forecourt.runtime import scratch
 from tests.helpers import assert_same_rows, executed_plan
 from tests.llm.corpus import assert_bystanders_kept, documents, edited, prose, shingles
+from tests.test_footprint import shuffles
 
 
 def brute_force(rows, similarity):
@@ -64,3 +66,13 @@ def test_an_empty_table_stays_empty_and_no_step_runs_python(spark, monkeypatch):
     cleaned = remove_repeated_lines(documents(spark, []))
     assert cleaned.collect() == []
     assert not any(word in plan for plan in [*plans, executed_plan(cleaned)] for word in ("Python", "Arrow", "Pandas"))
+
+
+def test_a_screened_token_crosses_the_shuffle_as_two_numbers(spark):
+    rng = random.Random(9)
+    lines = [prose(rng, 60) for _ in range(200)]
+    rows = wrap(documents(spark, list(enumerate([*lines, f"{lines[0]} more"]))))
+    suspects = line_dedup._suspects(rows, Similarity())
+    postings, size = max(zip(shuffles(suspects), shuffles(suspects, "dataSize"), strict=True))
+    assert size <= 24 * postings
+    assert 2 <= suspects.count() < 20
