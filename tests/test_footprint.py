@@ -258,3 +258,11 @@ def test_locating_prices_without_a_broadcast_does_not_multiply_the_municipalitie
         located = observations.locate(rows, places)
         assert sum(shuffles(located)) < 2.1 * ROWS
     assert_same_rows(located.select("municipality", "code"), places.select("folded_name", "code"))
+
+
+def test_the_products_of_a_municipal_week_stay_together_however_many_partitions_there_are(eligible, monkeypatch):
+    monkeypatch.setattr(workload, "small_partition_count", lambda rows: 64)
+    weekly = prices.weekly(eligible)
+    placed = weekly.selectExpr("code", "week_start", "spark_partition_id()").collect()
+    assert len(set(placed)) == len({row[:2] for row in placed})
+    assert_same_rows(weekly, prices.weekly(groups.gather(prices.municipal_rows(eligible), prices.MUNICIPAL_YEAR)))
