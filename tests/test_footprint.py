@@ -266,3 +266,12 @@ def test_the_products_of_a_municipal_week_stay_together_however_many_partitions_
     placed = weekly.selectExpr("code", "week_start", "spark_partition_id()").collect()
     assert len(set(placed)) == len({row[:2] for row in placed})
     assert_same_rows(weekly, prices.weekly(groups.gather(prices.municipal_rows(eligible), prices.MUNICIPAL_YEAR)))
+
+
+def test_many_keys_without_an_entry_do_not_cost_a_lookup_its_broadcast(spark):
+    dimension = spark.range(ROWS).selectExpr("md5(string(nullif(id, 0))) AS key", "nullif(id, 2) AS code")
+    rows = spark.range(ROWS, numPartitions=4).selectExpr("md5(string(if(id % 2 = 0, nullif(id % 20, 0), -id))) AS key")
+    with settings_changed(spark, {"spark.sql.autoBroadcastJoinThreshold": "32k"}):
+        found = joins.dimension_lookup(rows, dimension, ["key"])
+        assert shuffles(found) == []
+    assert_same_rows(found, joins.lookup(rows, dimension, ["key"]))
