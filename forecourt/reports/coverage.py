@@ -33,7 +33,7 @@ def comparable_municipalities(model: MarketModel) -> DataFrame:
 
     These are the municipal mart's publishable rows, but the relative price is rounded from its two exact medians.
     """
-    priced = model.annual_prices.withColumn("relative_price", rounded_ratio("median_price", "state_median", 24, 3))
+    priced = model.mart_annual_prices.withColumn("relative_price", rounded_ratio("median_price", "state_median", 24, 3))
     return (
         marts.municipal_year(model.mapped_sales, priced, model.dim_product)
         .where("publishable")

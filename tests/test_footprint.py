@@ -6,13 +6,15 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import DataFrame
 
-from forecourt.model import market, observations, prices
+from forecourt.model import market, marts, observations, prices
 from forecourt.model.settings import DEFAULT_SETTINGS
 from forecourt.operators import distribution, groups, joins, profiling, repeats, tallies
 from forecourt.plans import build
+from forecourt.queries.model import open_model
+from forecourt.reports import coverage
 from forecourt.runtime import scratch, storage, workload
 from forecourt.sources.namespace import Namespace
-from tests.helpers import assert_same_rows, executed_plan, settings_changed, values
+from tests.helpers import assert_same_rows, executed_plan, settings_changed, values, write_raw_tables
 
 ROWS = 20_000
 
@@ -275,3 +277,49 @@ def test_many_keys_without_an_entry_do_not_cost_a_lookup_its_broadcast(spark):
         found = joins.dimension_lookup(rows, dimension, ["key"])
         assert shuffles(found) == []
     assert_same_rows(found, joins.lookup(rows, dimension, ["key"]))
+
+
+@pytest.fixture
+def few_main_prices(tmp_path):
+    """A market made up for the tests. One price in fifty is of ethanol, which only the sales feed calls main."""
+    rules = [("PRECOS", "ETANOL", "E", "0"), ("PRECOS", "DIESEL", "D", "0"), ("VENDAS_MUNICIPAIS", "ETANOL", "E", "1")]
+    rule_columns = ("fonte", "produto_origem_normalizado", "produto_analitico", "usar_analise_principal")
+    sale = {"ano": "2023", "uf": "AA", "codigo_ibge": "1000001", "municipio": "Alfa", "produto": "ETANOL"}
+    survey = [
+        {
+            "estado_sigla": "AA",
+            "municipio": "ALFA",
+            "cnpj_da_revenda": str(n),
+            "produto": "DIESEL" if n % 50 else "ETANOL",
+            "data_da_coleta": f"2023-03-{1 + n % 31:02}",
+            "valor_de_venda": f"4,{n % 97:02}",
+        }
+        for n in range(ROWS)
+    ]
+    return write_raw_tables(
+        tmp_path,
+        product_map=[dict(zip(rule_columns, rule, strict=True)) for rule in rules],
+        municipal_ethanol=[sale | {"vendas": "100"}],
+        price_survey=survey,
+    )
+
+
+@pytest.mark.parametrize("places_fit_broadcast", [True, False])
+def test_the_municipal_mart_shuffles_only_main_products(spark, few_main_prices, monkeypatch, places_fit_broadcast):
+    # A large table is not spread.
+    monkeypatch.setattr("forecourt.model.tables.spread", lambda rows: rows)
+    monkeypatch.setattr(joins, "fits_broadcast", lambda table: places_fit_broadcast)
+    model = open_model(spark, few_main_prices)
+    for rows in (model.municipal_year_mart, coverage.comparable_municipalities(model)):
+        assert max(shuffles(rows)) == ROWS // 50
+        assert values(rows, "product", "outlets") == [("E", ROWS // 50)]
+    from_all_prices = marts.municipal_year(model.mapped_sales, model.annual_prices, model.dim_product)
+    assert_same_rows(model.municipal_year_mart, from_all_prices)
+
+
+@pytest.mark.parametrize("table", ["conform_prices", "annual_prices"])
+def test_the_municipal_mart_starts_from_stored_prices(spark, few_main_prices, table):
+    lazy, model = (open_model(spark, few_main_prices) for _ in range(2))
+    model.use_stored(table, scratch.materialize(getattr(lazy, table)))
+    assert not any("price_survey" in path for path in model.municipal_year_mart.inputFiles())
+    assert_same_rows(model.municipal_year_mart, lazy.municipal_year_mart)
